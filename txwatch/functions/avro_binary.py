@@ -1,0 +1,67 @@
+"""Avro's binary encoding of ints, floats and strings, as built-in expressions.
+
+`from_avro` needs an extra package, and it accepts trailing bytes and broken UTF-8 that have to be
+quarantined here. The readers take upper-case hex text, which regular expressions can cut up.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A variable-length integer of at most 32 bits, which writers may pad with empty groups.
+INT_PATTERN = "^(?:(?:[89A-F].){0,3}[0-7].|(?:[89A-F].){4}(?:0.|8.(?:80){0,4}00))"
+FLOAT_PATTERN = "^.{8}"
+
+
+def int_bytes(token: str) -> Column:
+    """The first five bytes of the hex column `token` as one number, for `read_int`."""
+    return F.conv(F.rpad(token, 10, "0"), 16, 10).cast("long")
+
+
+def read_int(packed: str) -> Column:
+    """Gather seven bits from each byte, lowest first, and undo the zigzag sign."""
+    zigzag = " | ".join(f"((({packed} >> {32 - 8 * place}) & 127) << {7 * place})" for place in range(5))
+    return F.expr(f"CAST((({zigzag}) >> 1) ^ -(({packed} >> 32) & 1) AS INT)")
+
+
+def float_bits(token: str) -> Column:
+    """The little-endian bytes of the hex column `token` as one number, for `read_float`."""
+    return F.conv(F.concat(*(F.substring(token, start, 2) for start in (7, 5, 3, 1))), 16, 10).cast("long")
+
+
+def read_float(bits: str) -> Column:
+    """IEEE 754 single precision. NaN reads as infinite, and callers reject both."""
+    exponent = f"(({bits} >> 23) & 255)"
+    significand = f"(({bits} & 8388607) + IF({exponent} > 0, 8388608, 0))"
+    sign = f"IF({bits} >> 31 = 1, -1D, 1D)"
+    return F.expr(f"CAST({sign} * {significand} * pow(2, greatest({exponent}, 1) - 150) AS FLOAT)")
+
+
+def write_long(value: str, n_bits: int = 64) -> Column:
+    """The shortest encoding of the SQL expression `value`, which fits `n_bits` signed bits."""
+    zigzag = f"((CAST({value} AS BIGINT) << 1) ^ (CAST({value} AS BIGINT) >> 63))"
+    groups = []
+    for shift in range(0, n_bits, 7):
+        rest = f"({zigzag} >>> {shift})"
+        group = f"unhex(hex(({rest} & 127) | IF({rest} >>> 7 = 0, 0, 128)))"
+        groups.append(f"IF({rest} = 0, X'', {group})" if shift else group)
+    return F.expr(f"concat({', '.join(groups)})")
+
+
+def write_float(name: str) -> Column:
+    """The four bytes of the finite float column `name`.
+
+    A logarithm that falls just short of a power of two doubles the significand, and its carry
+    puts the exponent right again.
+    """
+    size = f"abs(CAST({name} AS DOUBLE))"
+    exponent = f"greatest(floor(log2({size})), -126)"
+    sign = f"IF({name} < 0 OR ({name} = 0 AND atan2({name}, -1) < 0), 2147483648, 0)"
+    bits = F.expr(f"{sign} + (({exponent} + 126) << 23) + CAST({size} * pow(2, 23 - {exponent}) AS BIGINT)")
+    return F.unhex(F.regexp_replace(F.lpad(F.hex(bits), 8, "0"), "(..)(..)(..)(..)", "$4$3$2$1"))
+
+
+def write_string(text: str) -> Column:
+    """The length and bytes of the SQL expression `text`."""
+    return F.concat(write_long(f"octet_length({text})", 32), F.expr(text).cast("binary"))
