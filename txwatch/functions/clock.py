@@ -18,8 +18,12 @@ def period_of(seconds: Column, length: int) -> Column:
     return F.floor(seconds / length)
 
 
+def utc_day(seconds: Column) -> Column:
+    return F.date_from_unix_date(period_of(seconds, DAY).cast("int"))
+
+
 def created_day() -> Column:
-    return F.date_from_unix_date(period_of(F.col("created_at"), DAY).cast("int"))
+    return utc_day(F.col("created_at"))
 
 
 def arrival_second() -> Column:

@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.settings import BROADCAST_BYTES
+from txwatch.workspace import stored_bytes
 
 SALTS = 64
 
+# How many times larger than its compressed files a table is allowed to turn out.
+GREATEST_EXPANSION = 1000
+
 
 def table_bytes(table: DataFrame) -> Column:
     """An aggregate that measures a table by the size of its rows as text."""
@@ -27,7 +31,9 @@ class Lookup:
 
     @classmethod
     def measure(cls, table: DataFrame) -> Lookup:
-        return cls(table, table.agg(table_bytes(table)).first()[0])
+        """Size a table by a pass over it, unless its files are so small that any expansion would fit."""
+        bounded = cls(table, stored_bytes(table) * GREATEST_EXPANSION)
+        return bounded if bounded.fits_broadcast else cls(table, table.agg(table_bytes(table)).first()[0])
 
     @property
     def fits_broadcast(self) -> bool:

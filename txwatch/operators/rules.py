@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txwatch.operators.lookup import Lookup, table_bytes
+from txwatch.operators.lookup import Lookup
 from txwatch.operators.running import asof_join
+from txwatch.operators.runs import STORED_ROW_BYTES
+from txwatch.workspace import stored_bytes
 
 # Up to this many versions per card type, testing each against every transaction beats a shuffle.
 MOST_VERSIONS_TO_SCAN = 500
@@ -40,15 +44,18 @@ def join_in_force(transactions: DataFrame, terms: DataFrame, keep_unruled: bool
     A log that measures small is broadcast as ranges of `seq`, so transactions are not shuffled.
     A larger one is merged with them by an as-of join.
     """
-    n_bytes, n_versions = terms.agg(table_bytes(terms), F.count("*")).first()
-    if n_versions > MOST_VERSIONS_TO_SCAN:
-        n_versions = terms.groupBy("card_type").count().agg(F.max("count")).first()[0]
-    versions = Lookup(terms.withColumn("_until", F.lead("seq").over(version_order())).drop("seq"), n_bytes)
-
-    if versions.fits_broadcast and n_versions <= MOST_VERSIONS_TO_SCAN:
+    versions = Lookup.measure(terms)
+    if versions.fits_broadcast and _few_versions(terms):
+        versions = replace(versions, table=terms.withColumn("_until", F.lead("seq").over(version_order())).drop("seq"))
         seq, until = F.col("seq"), F.col("_until")
         in_force = (F.col("rule_seq") <= seq) & (until.isNull() | (seq < until))
         joined = versions.join_to(transactions, ["card_type"], "left", in_force).drop("_until")
     else:
         joined = asof_join(transactions, terms, ["card_type"], "seq")
     return joined if keep_unruled else joined.where(F.col("rule_seq").isNotNull())
+
+
+def _few_versions(terms: DataFrame) -> bool:
+    if stored_bytes(terms) <= MOST_VERSIONS_TO_SCAN * STORED_ROW_BYTES:
+        return True
+    return terms.groupBy("card_type").count().where(F.col("count") > MOST_VERSIONS_TO_SCAN).isEmpty()

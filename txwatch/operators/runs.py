@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from txwatch.operators.lookup import Lookup, table_bytes
 from txwatch.settings import ROWS_PER_RUN
-from txwatch.workspace import materialize_measured
+from txwatch.workspace import materialize_measured, stored_bytes
 
 RUN = "_run"
 WHOLE_KEY = -1
@@ -25,6 +25,9 @@ WHOLE_KEY = -1
 SAMPLES_PER_RUN = 16
 SEARCH_FANOUT = 64
 
+# About what a row takes in Parquet. Files too small for two runs are not worth sampling.
+STORED_ROW_BYTES = 40
+
 # Runs exchange summaries pairwise. Giving a key of n rows runs of at least 8 * sqrt(n) rows keeps
 # that traffic under n / 64 however large the key is.
 RUN_GROWTH = 8
@@ -96,6 +99,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq
     This runs a job over `rows`. Any cheaper table with about the same keys will do in their place.
     """
     run_rows = ROWS_PER_RUN.of(rows.sparkSession)
+    if stored_bytes(rows) <= 2 * run_rows * STORED_ROW_BYTES:
+        return Cuts(keys, order)
     per_run = min(SAMPLES_PER_RUN, run_rows)
     fraction = per_run / run_rows
     sample = rows.select(*keys, _position(order).alias("_start")).sample(fraction, seed=1)

@@ -78,14 +78,29 @@ class Layout:
 
     def compute(self, rows: Columns, group: np.ndarray) -> dict[str, np.ndarray]:
         """Window totals for rows that are sorted by group and then by arrival."""
-        entries = self.entries(rows, group)
-        first, last = (
-            to_slot(group, np.stack([rows[name].to_numpy() for name in names])) for names in (self.firsts, self.lasts)
-        )
+        return self._totals(self.entries(rows, group), self._bounds(rows, group))
+
+    def compute_after(self, history: Entries, rows: Columns, group: np.ndarray) -> tuple[dict[str, np.ndarray], Entries]:
+        """Window totals for rows in arrival order that follow `history`, and what is held after them."""
+        n_held, bounds = len(history.slot), self._bounds(rows, group)
+        entries = history.extend(self.entries(rows, group))
+        inert = np.broadcast_to(to_slot(history.group, EARLIEST), (len(bounds), n_held))
+        by_group = np.argsort(entries.group, kind="stable")
+        entries, bounds = entries.take(by_group), np.hstack([inert, bounds])[:, by_group]
+        places = np.argsort(by_group)[n_held:]
+        totals = {name: total[places] for name, total in self._totals(entries, bounds).items()}
+        return totals, entries.surviving(bounds[-1]) if self.erasing else entries
+
+    def _bounds(self, rows: Columns, group: np.ndarray) -> np.ndarray:
+        names = [*self.firsts, *self.lasts, *([CUTOFF] if self.erasing else [])]
+        return to_slot(group, np.stack([rows[name].to_numpy() for name in names]))
+
+    def _totals(self, entries: Entries, bounds: np.ndarray) -> dict[str, np.ndarray]:
+        first, last, cutoff = np.split(bounds, [len(self.firsts), 2 * len(self.firsts)])
         if self.erasing:
-            totals = erasing_totals(entries, first, last, to_slot(group, rows[CUTOFF].to_numpy()))
+            totals = erasing_totals(entries, first, last, cutoff[0])
         else:
-            totals = range_totals(entries, first, last, np.arange(len(group)) + self.include_current)
+            totals = range_totals(entries, first, last, np.arange(len(entries.slot)) + self.include_current)
         return {name: total for names, spans in zip(self.totals, totals) for name, total in zip(names, spans)}
 
 
@@ -137,6 +152,10 @@ class WindowSpec:
             working[CUTOFF] = F.coalesce(self.erase_before, F.lit(EARLIEST))
         return rows.withColumns(working)
 
+    def merged_values(self) -> list[Column]:
+        """Aggregates that merge prepared rows into one entry."""
+        return [measure.aggregate(name).alias(name) for name, measure in zip(self.layout.values, self.measures.values())]
+
     def present(self, totalled: DataFrame) -> DataFrame:
         """Turn the greatest or least value of an empty window into null."""
         layout, schema = self.layout, totalled.schema
@@ -215,7 +234,7 @@ def summarize_runs(located: DataFrame, spec: WindowSpec) -> DataFrame:
         .select(*run, F.inline(marks), *layout.values)
         .where(F.col(TIME).isNotNull())
         .groupBy(*run, ROLE, TIME)
-        .agg(*(measure.aggregate(name).alias(name) for name, measure in zip(layout.values, spec.measures.values())))
+        .agg(*spec.merged_values())
     )
 
 

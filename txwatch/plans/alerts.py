@@ -20,7 +20,7 @@ from txwatch.plans.inputs import Inputs
 from txwatch.schemas import ALERT, CARD, RULE, TRANSACTION
 from txwatch.sources.codecs import AVRO, JSON, Codec
 from txwatch.sources.tables import invalid_rows
-from txwatch.workspace import Folder, output_folder, write_table
+from txwatch.workspace import Folder, concurrently, output_folder, write_table
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,8 +31,6 @@ def fraud_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     invalid input rows to `quarantine`; a rerun replaces both.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    write_table(invalid_rows(inputs.deliveries, TRANSACTION), f"{output}/quarantine/transactions")
-    write_table(invalid_rows(inputs.table("rule_updates"), RULE), f"{output}/quarantine/rules")
     alerts = inputs.alerts("id").select(
         "seq",
         "id",
@@ -44,7 +42,13 @@ def fraud_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = No
         alert_message().alias("message"),
         wall_clock().alias("alerted_at"),
     )
-    return write_table(alerts, f"{output}/alerts")
+    written, *_ = concurrently(
+        spark,
+        lambda: write_table(alerts, f"{output}/alerts"),
+        lambda: write_table(invalid_rows(inputs.deliveries, TRANSACTION), f"{output}/quarantine/transactions"),
+        lambda: write_table(invalid_rows(inputs.table("rule_updates"), RULE), f"{output}/quarantine/rules"),
+    )
+    return written
 
 
 def score_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -56,7 +56,7 @@ class Codec(ABC):
         """Write records of the type `name` as a folder of files for downstream readers."""
 
     @abstractmethod
-    def read_files(self, spark: SparkSession, record: StructType, name: str, path: str) -> DataFrame:
+    def read_files(self, spark: SparkSession, record: StructType, name: str, path: str | list[str]) -> DataFrame:
         """Read what `write_files` wrote to `path` or its subfolders."""
 
 
@@ -100,7 +100,7 @@ class JsonCodec(Codec):
     def write_files(self, rows: DataFrame, record: StructType, name: str, path: str) -> None:
         rows.select(self.encode(record).cast("string").alias("line")).write.mode("overwrite").text(path)
 
-    def read_files(self, spark: SparkSession, record: StructType, name: str, path: str) -> DataFrame:
+    def read_files(self, spark: SparkSession, record: StructType, name: str, path: str | list[str]) -> DataFrame:
         lines = spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", "payload")
         return lines.select(F.from_json("payload", record).alias("record"), "payload").select("record.*", "payload")
 
@@ -181,7 +181,7 @@ class AvroCodec(Codec):
         writer = rows.select(*record.names).write.format(self.FILE_FORMAT).mode("overwrite")
         writer.option("avroSchema", self.schema_text(record, name)).save(path)
 
-    def read_files(self, spark: SparkSession, record: StructType, name: str, path: str) -> DataFrame:
+    def read_files(self, spark: SparkSession, record: StructType, name: str, path: str | list[str]) -> DataFrame:
         reader = spark.read.format(self.FILE_FORMAT).schema(record).option("recursiveFileLookup", True)
         return reader.option("avroSchema", self.schema_text(record, name)).load(path)
 

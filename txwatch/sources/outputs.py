@@ -30,7 +30,10 @@ def write_routed(rows: DataFrame, path: str, route: Column, tables: Mapping[str,
 
 
 class BatchLog:
-    """An append-only table with one folder per numbered batch. Repeating a batch adds nothing."""
+    """An append-only table with one folder per numbered batch. Repeating a batch adds nothing.
+
+    A batch is written under a name that readers skip, and then renamed, so it appears whole.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
@@ -46,32 +49,28 @@ class BatchLog:
     def batches(self) -> list[int]:
         return sorted(int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
 
-    def draft(self) -> Folder:
-        """A folder to fill, which readers of the log do not see."""
-        return self.folder / f"_draft-{uuid.uuid4().hex}"
-
-    def publish(self, draft: Folder, batch_id: int) -> None:
-        draft.publish_as(self._batch(batch_id))
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, before_publishing: Callable[[], None] | None = None) -> None:
         """Write the log's columns of `rows` as this batch, unless an earlier attempt has."""
         if batch_id not in self:
-            draft = self.draft()
+            draft = self.folder / f"_draft-{uuid.uuid4().hex}"
             self._write(rows.select(*self.schema.names), draft.path)
-            self.publish(draft, batch_id)
+            if before_publishing:
+                before_publishing()
+            draft.publish_as(self._batch(batch_id))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        paths = [self.folder.path] if batch_ids is None else [self._batch(batch_id).path for batch_id in batch_ids]
-        return reader.parquet(*paths)
+        return self._read([self.folder.path] if batch_ids is None else [self._batch(n).path for n in batch_ids])
 
     def read_previous(self, batch_id: int) -> DataFrame:
-        """What the batch before this one wrote; no rows for the first."""
-        return self.read([batch_id - 1] if batch_id - 1 in self else [])
+        """The last batch written before this one; no rows if there is none."""
+        return self.read(next(([earlier] for earlier in reversed(range(batch_id)) if earlier in self), []))
 
     def stream(self) -> DataFrame:
         """The log as a stream of whole batches, with their number in the column `batch`."""

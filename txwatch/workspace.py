@@ -10,8 +10,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,6 +61,32 @@ def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tupl
     return materialize(observed, label), observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame, **metrics: Column) -> Iterator[dict]:
+    """Compute all of `rows` now and keep them for a `with` block, which receives the `metrics`."""
+    observation = Observation()
+    rows.persist()
+    try:
+        named = (metric.alias(name) for name, metric in {"n_rows": F.count("*"), **metrics}.items())
+        rows.observe(observation, *named).write.format("noop").mode("append").save()
+        yield observation.get
+    finally:
+        rows.unpersist()
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files behind `rows`, known without a job. It is huge if they are not files."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, and return their results in order."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
+
+
 class Folder:
     """A path on any Hadoop-compatible file system."""
 
