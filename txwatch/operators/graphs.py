@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txwatch.operators.runs import Cuts, find_cuts
@@ -26,7 +26,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.withColumns({end: F.col(other) for end, other in OTHER_END.items()}))
 
 
-def _describe_ends(edges: DataFrame, nodes: DataFrame, name: str, scope: tuple[str, ...] = ()) -> DataFrame:
+def describe_ends(edges: DataFrame, nodes: DataFrame, name: str, scope: tuple[str, ...] = ()) -> DataFrame:
     """Add the column `name` of both ends as `source_<name>` and `target_<name>`; unlisted nodes drop out."""
     described = edges
     for end, other in OTHER_END.items():
@@ -50,7 +50,7 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
         .where(F.col("n_out").between(1, F.col("degree") - 1))
         .withColumn("rank", F.struct("degree", "node"))
     )
-    ranked = _describe_ends(edges, ranks, "rank", ("graph",))
+    ranked = describe_ends(edges, ranks, "rank", ("graph",))
     rises = (F.col("source_rank") < F.col("target_rank")).alias("rises")
     ranked = materialize(ranked.select("graph", "source", "target", rises), "ranked-edges")
     leaving = ranked.where("rises").drop("rises").toDF("graph", "first", "second")
@@ -77,7 +77,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lots = (F.struct(F.xxhash64(end, F.lit(len(merges))).alias("lot"), F.col(end).alias("id")) for end in OTHER_END)
         leaders = both_ways(edges).groupBy(F.col("source").alias("node")).agg(F.min(F.least(*lots))["id"].alias("into"))
         merges.append(materialize(leaders, "merges"))
-        merged = _describe_ends(edges, merges[-1], "into").select("source_into", "target_into")
+        merged = describe_ends(edges, merges[-1], "into").select("source_into", "target_into")
         edges, n_edges = simple(merged.toDF("source", "target"))
 
     roots = edges.coalesce(1).mapInArrow(_roots_in_memory, "node BIGINT, root BIGINT")
@@ -140,3 +140,34 @@ def personalized_rank(edges: DataFrame, nodes: DataFrame, damping: float, iterat
         ranked, totals = materialize_measured(summed, "ranks", moving=can_move)
         moving = totals["moving"]
     return ranked.drop("_out")
+
+
+def tight_groups(edges: DataFrame, resolution: float, iterations: int) -> DataFrame:
+    """Each `node` of a weighted graph with its `community`, by label moves under the constant Potts model.
+
+    A node joins the community to which its ties most exceed `resolution` per member. A tie is an
+    edge's weight over the geometric mean of its ends' total weights. The squares of a node's ties
+    sum to at most 1, so hubs attract nobody and no community grows with the graph. Half the nodes
+    move at a time, which keeps neighbours from swapping labels forever.
+    """
+    links = materialize(both_ways(edges).groupBy(*OTHER_END).agg(F.sum("weight").alias("weight")), "links")
+    nodes = materialize(links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total")), "nodes")
+    tie = F.col("weight") / F.sqrt("source_total") / F.sqrt("target_total")
+    ties = materialize(describe_ends(links, nodes, "total").select(*OTHER_END, tie.alias("tie")), "ties")
+    cuts = hub_cuts(ties, "target")
+
+    labels = nodes.select("node", F.col("node").alias("community"), F.lit(1).alias("size"))
+    for iteration in range(iterations):
+        moves_now = F.pmod(F.hash("source", F.lit(iteration // 2)), F.lit(2)) == iteration % 2
+        offers = cuts.join(ties.where(moves_now), labels.withColumnRenamed("node", "target"))
+        offers = offers.select(F.col("source").alias("node"), "community", "size", "tie")
+        staying = labels.withColumns({"size": F.col("size") - 1, "tie": F.lit(0.0)})
+        chosen = (
+            offers.unionByName(staying)
+            .groupBy("node", "community")
+            .agg((F.sum("tie") - resolution * F.min("size")).cast("float").alias("gain"))
+            .groupBy("node")
+            .agg(F.max_by("community", F.struct("gain", F.xxhash64("community"))).alias("community"))
+        )
+        labels = materialize(chosen.withColumn("size", F.count("*").over(Window.partitionBy("community"))), "labels")
+    return labels.select("node", F.min("node").over(Window.partitionBy("community")).alias("community"), "size")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions.clock import DAY
 from txwatch.functions.measures import min_of
-from txwatch.operators.graphs import connected_components, hub_cuts, personalized_rank
+from txwatch.operators.graphs import connected_components, describe_ends, hub_cuts, personalized_rank, tight_groups
+from txwatch.operators.lookup import join_lookup
 from txwatch.operators.windows import WindowSpec, trailing, window_totals
 from txwatch.plans.inputs import Inputs
 from txwatch.workspace import materialize, materialize_measured
@@ -75,3 +76,48 @@ def fraud_money_trail(spark: SparkSession, data_dir: str, most_hops: int = 5, wi
         looked = window_totals(sides, looking_back).where("is_waiting")
         pending = looked.select(*columns, F.col("paid_origin").alias("origin_seq"))
     return reduce(DataFrame.unionByName, trail).select("seq", "user_id", "receiver", "amount", "hops", "origin_seq")
+
+
+def payment_communities(
+    spark: SparkSession, data_dir: str, resolution: float = 0.005, iterations: int = 8, prior_payments: int = 10
+) -> DataFrame:
+    """Split the users who pay each other into tightly knit groups, ranked by the fraud among them.
+
+    One row per account, with its community's figures. `fraud_rate` is the share of the payments
+    within the community that are confirmed fraud, diluted by `prior_payments` clean ones so that a
+    single bad payment does not make a ring. Rank 1 is the most suspect, and equal rates share a rank.
+    """
+    inputs = Inputs(spark, data_dir)
+    edges = (
+        inputs.with_verdicts(inputs.payments(), "left")
+        .groupBy(F.col("user_id").alias("source"), F.col("receiver").alias("target"))
+        .agg(
+            F.count("*").alias("weight"),
+            F.count_if("is_fraud").alias("n_fraud"),
+            F.sum(F.when(F.col("is_fraud"), F.col("amount")).otherwise(0.0)).alias("fraud_amount"),
+        )
+    )
+    edges = materialize(_between_users(edges, inputs), "user-edges")
+    members = materialize(tight_groups(edges, resolution, iterations), "members")
+
+    internal = (
+        describe_ends(edges, members, "community")
+        .where(F.col("source_community") == F.col("target_community"))
+        .groupBy(F.col("source_community").alias("community"))
+        .agg(F.sum("weight").alias("n_payments"), *(F.sum(name).alias(name) for name in ("n_fraud", "fraud_amount")))
+    )
+    # With four decimals there are at most 10,001 different rates to put in order.
+    rate = F.floor(10_000 * F.col("n_fraud") / (F.col("n_payments") + prior_payments)) / 10_000
+    rated = materialize(members.join(internal, "community", "left").fillna(0).withColumn("fraud_rate", rate), "rated")
+    rank = F.sum("count").over(Window.orderBy(F.desc("fraud_rate"))) - F.col("count") + 1
+    ranks = rated.where("node = community").groupBy("fraud_rate").count().withColumn("community_rank", rank)
+    return join_lookup(rated, ranks, ["fraud_rate"]).select(
+        F.col("node").alias("account"),
+        F.col("community").alias("community_id"),
+        "community_rank",
+        F.col("size").alias("n_members"),
+        "n_payments",
+        "n_fraud",
+        "fraud_amount",
+        "fraud_rate",
+    )

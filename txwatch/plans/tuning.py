@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.alerts import window_mean, window_peak
@@ -15,7 +15,7 @@ from txwatch.operators.windows import WindowSpec, trailing, window_totals
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD, RULE
 from txwatch.sources.codecs import JSON
-from txwatch.workspace import materialize, output_folder
+from txwatch.workspace import materialize, output_folder, small_table
 
 WINDOW_INPUT = ("seq", *CARD, "created_at", "amount")
 PICKS = "pick_order INT, candidate_id BIGINT, n_new_fraud BIGINT, n_new_false BIGINT, n_fraud_so_far BIGINT"
@@ -97,7 +97,7 @@ def select_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
     for place, pick in enumerate(sorted(picks, key=lambda pick: (-pick.n_fraud, pick.candidate_id)), start=1):
         so_far += pick.n_fraud
         ranked.append((place, *pick, so_far))
-    return spark.createDataFrame(ranked, PICKS)
+    return small_table(spark, ranked, PICKS)
 
 
 def _best_per_card_type(patterns: DataFrame) -> DataFrame:
