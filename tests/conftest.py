@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.awkward import store_awkward_tables
 from txwatch.session import build_session
 from txwatch.settings import ROWS_PER_RUN, overridden
 
@@ -38,3 +39,20 @@ def any_run_size(request, spark):
     """Run a test once as is, and once with runs so short that its busier keys are cut."""
     with overridden(spark, {ROWS_PER_RUN.key: request.param}):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return store_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def short_runs(spark):
+    """Runs so short that the dominant keys of the awkward tables are cut, even within a micro-batch."""
+    with overridden(spark, {ROWS_PER_RUN.key: 50}):
+        yield
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"], ids=["sample", "awkward"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)

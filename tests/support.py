@@ -85,3 +85,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
     expected = relation.fetchall()
     assert_same_rows(result.collect(), expected)
     return len(expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

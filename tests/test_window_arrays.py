@@ -3,7 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import Payment, own_cutoff, own_span, totals_of, windows_of
-from txwatch.operators.window_arrays import Entries, erasing_totals, nth_entries, range_totals, to_slot
+from txwatch.operators.window_arrays import Entries, TopEntries, erasing_totals, nth_entries, range_totals, to_slot
 
 thorough = settings(max_examples=300, deadline=None, database=None)
 
@@ -61,6 +61,17 @@ def test_nth_entries_match_a_sorted_window(payments, pick):
     assert list(found) == [window[place - 1].seq for window, place in zip(windows, nth)]
 
 
+@thorough
+@given(chunks(), st.integers(1, 4))
+def test_top_entries_match_a_sorted_window(payments, top):
+    entries, first, last = arrays_of(payments)
+    arrivals = np.arange(len(payments))
+    ranked = TopEntries(entries.slot, [entries.values[1], arrivals], ["max", "min"], top)
+    _, found = ranked.totals(first[None], last[None], arrivals + 1)
+    windows = [sorted(rows, key=lambda row: (-row.amount, row.seq)) for rows in windows_of(payments, own_span).values()]
+    assert [list(seqs[seqs < len(payments)]) for seqs in found.T] == [[row.seq for row in rows[:top]] for rows in windows]
+
+
 def test_a_huge_amount_does_not_blur_later_windows():
     payments = [Payment(0, 0, 0, 3e38, 5, 0), Payment(1, 0, 10, 0.25, 5, 0), Payment(2, 0, 11, 0.5, 5, 0)]
     entries, first, last = arrays_of(payments)

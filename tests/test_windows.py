@@ -2,11 +2,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import PAYMENT, awkward_payments, own_cutoff, own_span, totals_of, windows_of
-from txwatch.functions.measures import amount_measures, count_of
+from txwatch.functions.measures import amount_measures, count_of, max_of, min_of
 from txwatch.operators import groups, runs, window_ranks
 from txwatch.operators.window_distinct import window_distinct
 from txwatch.operators.window_ranks import nth_in_window
 from txwatch.operators.windows import WindowSpec, trailing, window_totals
+from txwatch.settings import overridden
 
 PAYMENTS = awkward_payments(3000)
 
@@ -17,11 +18,13 @@ def payments(spark):
 
 
 @pytest.fixture(autouse=True)
-def narrow_searches(monkeypatch):
+def narrow_searches(spark, monkeypatch):
     """Make these few rows take the several search steps and chunks that large inputs take."""
     monkeypatch.setattr(runs, "SEARCH_FANOUT", 3)
     monkeypatch.setattr(window_ranks, "BAND_FANOUT", 3)
     monkeypatch.setattr(groups, "CHUNK_ROWS", 50)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
+        yield
 
 
 def totals_by_seq(result, span):
@@ -58,6 +61,14 @@ def test_no_rows_give_no_totals(payments):
     assert window_totals(payments.where(F.col("seq") < 0), spec).collect() == []
 
 
+def test_top_rows_match_a_sorted_window(payments, any_run_size):
+    spec = WindowSpec(["key"], {"own": trailing(F.col("duration"))}, {"amount": max_of("amount"), "seq": min_of("seq")}, top=3)
+    result = window_totals(payments, spec).select("seq", F.array_compact(F.array("own_seq_1", "own_seq_2", "own_seq_3")))
+    windows = windows_of(PAYMENTS, own_span)
+    largest = {seq: sorted(rows, key=lambda row: (-row.amount, row.seq))[:3] for seq, rows in windows.items()}
+    assert dict(result.collect()) == {seq: [row.seq for row in rows] for seq, rows in largest.items()}
+
+
 def test_nth_row_matches_a_sorted_window(spark, payments, any_run_size):
     windows = windows_of(PAYMENTS, own_span)
     wanted = {seq: seq % len(window) + 1 for seq, window in windows.items() if seq % 5}

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The text of an alert: the window's value, then the rule's limit.
-MESSAGE_FORMAT = "Rule violated! %s is greater than limit %s"
+MESSAGE_FORMAT = "Rule violated! {} is greater than limit {}"
 
 # What an alert table says about each alerting transaction.
 ALERT_COLUMNS = ("seq", "user_id", "card_type", "window_type", "agg_value", "rule_amount")
@@ -42,4 +42,5 @@ def reaches_limit(value: Column, limit: str = "rule_amount") -> Column:
 
 
 def alert_message() -> Column:
-    return F.format_string(MESSAGE_FORMAT, "agg_value", "rule_amount")
+    opening, middle, _ = map(F.lit, MESSAGE_FORMAT.split("{}"))
+    return F.concat(opening, F.col("agg_value").cast("string"), middle, F.col("rule_amount").cast("string"))

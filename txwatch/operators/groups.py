@@ -6,55 +6,70 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+KEY_HASH = "_key_hash"
 CHUNK_ROWS = 16_384
 
 
-def map_sorted_groups(
-    rows: DataFrame,
+def gather_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by `keys` and bring each key's rows together, ready for `map_groups`.
+
+    Sorting on one hash lets Spark use a radix sort; the exact order is made within each chunk.
+    """
+    return rows.repartition(*keys).withColumn(KEY_HASH, F.xxhash64(*keys)).sortWithinPartitions(KEY_HASH)
+
+
+def map_groups(
+    gathered: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     function: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: StructType,
 ) -> DataFrame:
-    """Shuffle by the non-null `keys`, sort by `order` and call `function` on chunks of whole groups.
+    """Call `function` on chunks of whole groups, each sorted by the integer columns `order`.
 
-    It receives the rows and their group numbers, counted from 0. Unlike `applyInArrow`, this makes
-    one Python call per chunk instead of one per key, which matters when most keys are tiny.
+    It receives the rows and their ascending group numbers. Unlike `applyInArrow`, this makes one
+    Python call per chunk instead of one per key, which matters when most keys are tiny.
     """
-    keys = list(keys)
+    keys, order = list(keys), list(order)
 
     def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, group in _whole_groups(batches, keys):
-            yield from function(chunk, group).to_batches()
+        for chunk in _whole_groups(batches):
+            _, group = number_rows(chunk.select(keys))
+            positions = (chunk[name].cast(pa.int64()).fill_null(0).to_numpy() for name in reversed(order))
+            in_order = np.lexsort([*positions, group])
+            yield from function(chunk.take(in_order), group[in_order]).select(schema.names).to_batches()
+
+    return gathered.mapInArrow(each_chunk, schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(each_chunk, schema)
 
+def number_rows(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The distinct rows of `table`, and each row's number among them."""
+    number = np.zeros(table.num_rows, np.int64)
+    for column in table.columns:
+        codes = column.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        _, firsts, number = np.unique(number * table.num_rows + codes, return_index=True, return_inverse=True)
+    return table.take(firsts), number
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    held, n_held, threshold = [], 0, CHUNK_ROWS
+
+def with_arrays(table: pa.Table, arrays: dict[str, np.ndarray]) -> pa.Table:
+    for name, values in arrays.items():
+        table = table.append_column(name, pa.array(values))
+    return table
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, n_held = [], 0
     for batch in batches:
+        hashes = batch[KEY_HASH].to_numpy()
+        last_group = int(hashes.searchsorted(hashes[-1]))
+        if last_group and n_held + last_group >= CHUNK_ROWS:
+            yield pa.Table.from_batches([*held, batch.slice(0, last_group)])
+            held, n_held, batch = [], 0, batch.slice(last_group)
         held.append(batch)
         n_held += batch.num_rows
-        if n_held >= threshold:
-            table = pa.Table.from_batches(held)
-            group = _group_numbers(table, keys)
-            n_complete = int(group.searchsorted(group[-1]))
-            if n_complete:
-                yield table.slice(0, n_complete), group[:n_complete]
-            held, n_held = table.slice(n_complete).to_batches(), n_held - n_complete
-            threshold = max(CHUNK_ROWS, 2 * n_held)
     if n_held:
-        table = pa.Table.from_batches(held)
-        yield table, _group_numbers(table, keys)
-
-
-def _group_numbers(table: pa.Table, keys: list[str]) -> np.ndarray:
-    changes = np.zeros(table.num_rows, bool)
-    for key in keys:
-        column = table[key].combine_chunks()
-        changes[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-    return np.cumsum(changes)
+        yield pa.Table.from_batches(held)

@@ -53,14 +53,16 @@ def running_totals(
         return scan(rows, keys)
 
     located = cuts.locate(rows)
-    own_run = (measure.aggregate(measure.value).alias(name) for name, measure, *_ in wanted)
-    other_runs = (
-        measure.aggregate(name).over(frame(keys, [RUN], way, -1 if end == Window.currentRow else end)).alias(f"_{name}")
-        for name, measure, way, end in wanted
-    )
-    carried = located.where(F.col(RUN) != WHOLE_KEY).groupBy(*keys, RUN).agg(*own_run).select(*keys, RUN, *other_runs)
-    merged = (measure.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, measure, *_ in wanted)
-    return scan(located, [*keys, RUN]).join(carried, [*keys, RUN], "left").select(*rows.columns, *merged)
+    per_run = located.where(F.col(RUN) != WHOLE_KEY).groupBy(*keys, RUN)
+    per_run = per_run.agg(*(measure.aggregate(measure.value).alias(name) for name, measure, *_ in wanted))
+    carried, merged = [], []
+    for name, measure, way, end in wanted:
+        is_overall, own, others = end == Window.unboundedFollowing, F.col(name), F.col(f"_runs_{name}")
+        across_runs = frame(keys, [RUN], way, end if is_overall else -1)
+        carried.append(measure.aggregate(name).over(across_runs).alias(f"_runs_{name}"))
+        merged.append((F.coalesce(others, own) if is_overall else measure.merge(others, own)).alias(name))
+    joined = scan(located, [*keys, RUN]).join(per_run.select(*keys, RUN, *carried), [*keys, RUN], "left")
+    return joined.select(*rows.columns, *merged)
 
 
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], on: str, *, strict: bool = False) -> DataFrame:

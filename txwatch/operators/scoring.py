@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from txwatch.functions.aggregates import Aggregate
 from txwatch.functions.alerts import reaches_limit, rule_value
 from txwatch.functions.measures import amount_measures, max_of
+from txwatch.operators.lookup import join_lookup
 from txwatch.operators.running import running_totals
 from txwatch.operators.runs import Cuts
 from txwatch.operators.window_ranks import nth_in_window
@@ -68,7 +69,8 @@ def _with_ranked_amounts(totalled: DataFrame, custom: Mapping[str, Aggregate]) -
         return totalled
     totalled = materialize(totalled, "totalled")
     requests = totalled.select("seq", *CARD, "created_at", "duration", F.inline(F.array(*wanted))).dropna(subset="nth")
-    found = nth_in_window(totalled, requests, CARD, trailing(F.col("duration")), "nth", ["amount", "seq"], ["amount"])
+    history = join_lookup(totalled, requests.select("card_type").distinct(), ["card_type"], "left_semi")
+    found = nth_in_window(history, requests, CARD, trailing(F.col("duration")), "nth", ["amount", "seq"], ["amount"])
     names = dict.fromkeys(name for aggregate in custom.values() for name in aggregate.ranks)
     amount = F.col("nth_amount").cast("double")
     amounts = found.groupBy("seq").agg(*(F.max(F.when(F.col("rank") == n, amount)).alias(f"window_{n}") for n in names))

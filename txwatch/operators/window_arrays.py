@@ -48,11 +48,11 @@ class Entries:
         return (self.slot & TIME_MASK) + EARLIEST
 
     def take(self, rows: np.ndarray) -> Entries:
-        return Entries(self.slot[rows], [values[rows] for values in self.values], self.kinds)
+        return replace(self, slot=self.slot[rows], values=[values[rows] for values in self.values])
 
     def extend(self, other: Entries) -> Entries:
         values = [np.concatenate(pair) for pair in zip(self.values, other.values)]
-        return Entries(np.concatenate([self.slot, other.slot]), values, self.kinds)
+        return replace(self, slot=np.concatenate([self.slot, other.slot]), values=values)
 
     def condense(self, labels: np.ndarray) -> Entries:
         """Merge each stretch of equal, non-negative labels into its first entry."""
@@ -70,6 +70,49 @@ class Entries:
         horizon = np.maximum.accumulate((cutoff - flip)[::-1])[::-1] + flip
         return self.take(self.slot >= horizon)
 
+    def totals(self, first: np.ndarray, last: np.ndarray, seen: np.ndarray) -> list[np.ndarray]:
+        return range_totals(self, first, last, seen)
+
+
+@dataclass(frozen=True)
+class TopEntries(Entries):
+    """History of which only the `top` entries of any window matter, ranked by the measures in turn."""
+
+    top: int
+
+    def _best_first(self) -> np.ndarray:
+        ranks = [np.unique(values, return_inverse=True)[1] for values in self.values]
+        return np.lexsort([-rank if kind == "max" else rank for kind, rank in zip(self.kinds, ranks)][::-1])
+
+    def condense(self, labels: np.ndarray) -> Entries:
+        """Keep the best entries of each stretch of equal, ascending labels."""
+        best_first = self._best_first()
+        by_label = best_first[np.argsort(labels[best_first], kind="stable")]
+        return self.take(np.sort(by_label[np.arange(len(labels)) - labels.searchsorted(labels) < self.top]))
+
+    def totals(self, first: np.ndarray, last: np.ndarray, seen: np.ndarray) -> list[np.ndarray]:
+        """Each range's best entries, place by place. Taking one leaves a range on either side of it."""
+        size, best_first, by_time = len(self.slot), self._best_first(), np.argsort(self.slot, kind="stable")
+        ranked = Entries(np.argsort(by_time), [np.argsort(best_first)], ["min"])
+        low = self.slot[by_time].searchsorted(first, "left")[None]
+        high = self.slot[by_time].searchsorted(last, "right")[None] - 1
+        lows, highs, bests, picks = low[:0], high[:0], low[:0], []
+        for _ in range(self.top):
+            (best,) = range_totals(ranked, low, high, seen)
+            lows, highs, bests = np.vstack([lows, low]), np.vstack([highs, high]), np.vstack([bests, best.clip(max=size)])
+            chosen = bests.argmin(axis=0)[None]
+            low, high, best = (np.take_along_axis(options, chosen, axis=0) for options in (lows, highs, bests))
+            np.put_along_axis(bests, chosen, size, axis=0)
+            picks.append(np.append(best_first, size)[best[0]])
+            taken, high = ranked.slot.take(picks[-1], mode="clip")[None], np.where(best < size, high, -1)
+            low, high = np.vstack([low, taken + 1]), np.vstack([np.minimum(taken - 1, high), high])
+        return [values[np.vstack(picks)] for values in _padded(self)]
+
+
+def _padded(entries: Entries) -> list[np.ndarray]:
+    """The values, with one more that stands for no entry."""
+    return [np.append(values, _neutral(kind, values.dtype)) for kind, values in zip(entries.kinds, entries.values)]
+
 
 def range_totals(entries: Entries, first: np.ndarray, last: np.ndarray, seen: np.ndarray | int) -> list[np.ndarray]:
     """For each range of slots, total those of the first `seen` entries that lie in it."""
@@ -78,7 +121,7 @@ def range_totals(entries: Entries, first: np.ndarray, last: np.ndarray, seen: np
     by_time = entries.slot[arrivals]
     low, high = by_time.searchsorted(first.ravel(), "left"), by_time.searchsorted(last.ravel(), "right")
     seen, asking = np.broadcast_to(seen, first.shape).ravel(), np.arange(first.size)
-    padded = [np.append(values, _neutral(kind, values.dtype)) for kind, values in zip(entries.kinds, entries.values)]
+    padded = _padded(entries)
     totals = [np.full(first.size, values[-1]) for values in padded]
 
     width = 1

@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.functions.measures import Measure, max_of, min_of, sum_of
+from txwatch.functions.measures import Measure, count_of, max_of, min_of, sum_of
 from txwatch.operators.runs import find_cuts
 from txwatch.operators.window_arrays import EARLIEST
 from txwatch.operators.windows import WindowSpec, trailing, window_totals
+from txwatch.workspace import materialize
 
 
 def window_distinct(
@@ -18,10 +19,10 @@ def window_distinct(
 ) -> DataFrame:
     """Add `window_distinct`, the number of different non-null `value`s in each row's window.
 
-    A row makes its value visible to windows that end in the `duration` seconds from its creation.
-    Only part of that stretch is new, the part that its nearest earlier arrivals with the same value
-    leave uncovered. Marking each new part with +1 at its start and -1 after its end turns the
-    distinct count into a sum. The other `measures` are added as `window_<name>` in the same pass.
+    A row counts for the windows that end in the `duration` seconds from its creation. For a first
+    and a last part of that stretch it adds nothing new, because its nearest earlier arrivals with the
+    same value count there too. Marking those parts with +1 at their start and -1 at their end makes
+    the number of repeats a sum. The other `measures` are added as `window_<name>` in the same pass.
     """
     time = F.col("created_at").cast("long")
     neighbours = WindowSpec(
@@ -30,30 +31,34 @@ def window_distinct(
         measures={"latest": max_of(time), "earliest": min_of(time)},
         include_current=False,
     )
-    start = F.greatest(time, F.col("before_latest") + duration + 1)
-    end = F.least(time + duration + 1, F.col("after_earliest"))
+    expiry = time + duration + 1
+    new_from = F.coalesce(F.col("before_latest") + duration + 1, time)
+    new_until = F.greatest(new_from, F.coalesce("after_earliest", expiry))
 
-    def mark(at: Column, change: int) -> Column:
-        return F.struct(at.alias("_at"), F.lit(change).alias("_change"))
+    def ends_of(start: Column, end: Column) -> list[Column]:
+        pairs = ((start, 1), (end, -1))
+        return [F.struct(F.when(start < end, at).alias("_at"), F.lit(change).alias("_change")) for at, change in pairs]
 
     marks = (
         window_totals(rows.where(F.col(value).isNotNull()).select(*keys, value, "seq", "created_at"), neighbours)
-        .where(start < end)
-        .select(*keys, "seq", F.inline(F.array(mark(start, 1), mark(end, -1))))
+        .select(*keys, "seq", F.inline(F.array(*ends_of(time, new_from), *ends_of(new_until, expiry))))
+        .dropna(subset="_at")
     )
+    if cuts := find_cuts(rows, keys):
+        marks = materialize(marks, "repeat-marks")
     is_row = F.col("_is_row")
     together = rows.withColumn("_at", time).unionByName(marks, allowMissingColumns=True)
     spec = WindowSpec(
         keys=keys,
         spans={"window": trailing(duration), "_so_far": (F.lit(EARLIEST), time)},
         measures={
-            "change": sum_of("_change"),
+            "repeats": sum_of("_change"),
+            "values": count_of(F.col(value).isNotNull()),
             **{name: Measure(measure.kind, F.when(is_row, measure.value)) for name, measure in measures.items()},
         },
         order=["seq", "_is_row"],
         time="_at",
     )
-    totalled = window_totals(together.withColumn("_is_row", F.col("_change").isNull()), spec, find_cuts(rows, keys))
-    return totalled.where(is_row).select(
-        *rows.columns, F.col("_so_far_change").alias("window_distinct"), *(f"window_{name}" for name in measures)
-    )
+    totalled = window_totals(together.withColumn("_is_row", F.col("_change").isNull()), spec, cuts)
+    distinct = (F.col("window_values") - F.col("_so_far_repeats")).alias("window_distinct")
+    return totalled.where(is_row).select(*rows.columns, distinct, *(f"window_{name}" for name in measures))

@@ -1,4 +1,4 @@
-"""The n-th row of a trailing window in some order: medians, percentiles and largest payments.
+"""The n-th row of a trailing window in some order: medians and other percentiles.
 
 Order statistics do not merge, so a busy key is cut into bands along that order instead. Counting
 windows narrow each request down to the band that holds its answer, and only that band is searched.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from txwatch.functions.measures import count_of
-from txwatch.operators.groups import map_sorted_groups
+from txwatch.operators.groups import gather_groups, map_groups
 from txwatch.operators.runs import RUN, WHOLE_KEY, Cuts, find_cuts
 from txwatch.operators.window_arrays import nth_entries, to_slot
 from txwatch.operators.windows import Span, WindowSpec, window_totals
@@ -87,7 +87,7 @@ def nth_in_window(
 
     together = entries.unionByName(asking, allowMissingColumns=True)
     schema = StructType([StructField(name, together.schema[name].dataType) for name in (*request_columns, *fetched)])
-    return map_sorted_groups(together, groups, ["seq", "_asks"], search, schema)
+    return map_groups(gather_groups(together, groups), groups, ["seq", "_asks"], search, schema)
 
 
 def _narrow_to_bands(entries: DataFrame, asking: DataFrame, bands: Cuts) -> DataFrame:

@@ -18,28 +18,29 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
 from txwatch.functions.measures import Measure
-from txwatch.functions.validity import INFINITY
-from txwatch.operators.groups import map_sorted_groups
+from txwatch.operators.groups import gather_groups, map_groups
 from txwatch.operators.runs import RUN, WHOLE_KEY, Cuts, find_cuts
-from txwatch.operators.window_arrays import EARLIEST, LATEST, Entries, erasing_totals, range_totals, to_slot
+from txwatch.operators.window_arrays import EARLIEST, LATEST
+from txwatch.operators.window_tasks import CUTOFF, ENTRY, ROLE, ROW, RUN_END, TIME, Layout
 from txwatch.workspace import materialize
 
-TIME, CUTOFF, ROLE = "_time", "_cutoff", "_role"
+Span = tuple[Column, Column]
 
-# What a working row stands for: history only, a row to score, an edge of some window in a run,
-# or the end of a run, whose time is the run's greatest cutoff.
-ENTRY, ROW, EDGE, RUN_END = range(4)
+# The value that changes no total of each kind, as SQL for whole numbers and for doubles.
+NEUTRAL = {
+    "sum": ("0L", "0D"),
+    "max": (f"{-(2**63)}L", "double('-inf')"),
+    "min": (f"{2**63 - 1}L", "double('inf')"),
+}
 
-Span = tuple[Column, Column]
-Columns = pa.Table | pd.DataFrame
+
+def _neutral(kind: str, field: StructField) -> str:
+    return NEUTRAL[kind][not isinstance(field.dataType, IntegralType)]
 
 
 def trailing(duration: Column | int, time: str = "created_at") -> Span:
@@ -48,68 +49,14 @@ def trailing(duration: Column | int, time: str = "created_at") -> Span:
     return end - duration, end
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The names of a `WindowSpec`'s working columns, and how a task reads them."""
-
-    keys: list[str]
-    firsts: list[str]
-    lasts: list[str]
-    values: list[str]
-    kinds: list[str]
-    totals: list[list[str]]
-    erasing: bool
-    include_current: bool
-
-    def result_schema(self, prepared: StructType) -> StructType:
-        working = {TIME, CUTOFF, ROLE, RUN, *self.firsts, *self.lasts, *self.values}
-        return StructType([field for field in prepared if field.name not in working] + self.total_fields(prepared))
-
-    def total_fields(self, prepared: StructType) -> list[StructField]:
-        pairs = zip(self.values, self.totals)
-        return [StructField(name, prepared[value].dataType) for value, names in pairs for name in names]
-
-    def entries(self, rows: Columns, group: np.ndarray | int) -> Entries:
-        values = [rows[name].to_numpy() for name in self.values]
-        return Entries(to_slot(group, rows[TIME].to_numpy()), values, self.kinds)
-
-    def columns(self, entries: Entries) -> dict[str, np.ndarray]:
-        return {TIME: entries.time, **dict(zip(self.values, entries.values))}
-
-    def compute(self, rows: Columns, group: np.ndarray) -> dict[str, np.ndarray]:
-        """Window totals for rows that are sorted by group and then by arrival."""
-        return self._totals(self.entries(rows, group), self._bounds(rows, group))
-
-    def compute_after(self, history: Entries, rows: Columns, group: np.ndarray) -> tuple[dict[str, np.ndarray], Entries]:
-        """Window totals for rows in arrival order that follow `history`, and what is held after them."""
-        n_held, bounds = len(history.slot), self._bounds(rows, group)
-        entries = history.extend(self.entries(rows, group))
-        inert = np.broadcast_to(to_slot(history.group, EARLIEST), (len(bounds), n_held))
-        by_group = np.argsort(entries.group, kind="stable")
-        entries, bounds = entries.take(by_group), np.hstack([inert, bounds])[:, by_group]
-        places = np.argsort(by_group)[n_held:]
-        totals = {name: total[places] for name, total in self._totals(entries, bounds).items()}
-        return totals, entries.surviving(bounds[-1]) if self.erasing else entries
-
-    def _bounds(self, rows: Columns, group: np.ndarray) -> np.ndarray:
-        names = [*self.firsts, *self.lasts, *([CUTOFF] if self.erasing else [])]
-        return to_slot(group, np.stack([rows[name].to_numpy() for name in names]))
-
-    def _totals(self, entries: Entries, bounds: np.ndarray) -> dict[str, np.ndarray]:
-        first, last, cutoff = np.split(bounds, [len(self.firsts), 2 * len(self.firsts)])
-        if self.erasing:
-            totals = erasing_totals(entries, first, last, cutoff[0])
-        else:
-            totals = range_totals(entries, first, last, np.arange(len(entries.slot)) + self.include_current)
-        return {name: total for names, spans in zip(self.totals, totals) for name, total in zip(names, spans)}
-
-
 @dataclass(frozen=True)
 class WindowSpec:
     """Which totals to compute. Each span and measure gives a column `<span>_<measure>`.
 
     A span is a pair of inclusive bounds on `time`, in whole seconds; a null bound makes it empty.
     With `erase_before`, every row first erases for good its key's rows from before that time.
+    With `top`, the measures rank a window's rows instead, the later ones breaking ties, and their
+    values in the best rows are the columns `<span>_<measure>_<place>`, from place 1 to `top`.
     """
 
     keys: Sequence[str]
@@ -119,137 +66,80 @@ class WindowSpec:
     time: str = "created_at"
     erase_before: Column | None = None
     include_current: bool = True
+    top: int | None = None
 
     def __post_init__(self):
-        if self.erase_before is not None and not self.include_current:
-            raise ValueError("A window that erases history always includes the current row.")
+        if self.erase_before is not None and (self.top or not self.include_current):
+            raise ValueError("A window that erases history gives plain totals that include the current row.")
 
     @property
     def layout(self) -> Layout:
+        places = [f"_{place + 1}" for place in range(self.top)] if self.top else [""]
         return Layout(
             keys=list(self.keys),
             firsts=[f"_first_{span}" for span in self.spans],
             lasts=[f"_last_{span}" for span in self.spans],
             values=[f"_value_{name}" for name in self.measures],
             kinds=[measure.kind for measure in self.measures.values()],
-            totals=[[f"{span}_{name}" for span in self.spans] for name in self.measures],
+            totals=[[f"{span}_{name}{place}" for place in places for span in self.spans] for name in self.measures],
             erasing=self.erase_before is not None,
             include_current=self.include_current,
+            top=self.top,
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Evaluate bounds and measures into working columns without nulls."""
-        layout = self.layout
+        """Evaluate bounds and measures into 64-bit working columns without nulls."""
+        layout, earliest, latest = self.layout, F.lit(EARLIEST), F.lit(LATEST)
         working = {TIME: F.col(self.time).cast("long")}
         for first, last, (start, end) in zip(layout.firsts, layout.lasts, self.spans.values()):
-            working[first] = F.coalesce(start, F.lit(LATEST))
-            working[last] = F.coalesce(end, F.lit(EARLIEST))
+            working[first], working[last] = F.coalesce(start, latest), F.coalesce(end, earliest)
         fields = rows.select(*(measure.value for measure in self.measures.values())).schema
         for name, measure, field in zip(layout.values, self.measures.values(), fields):
-            data_type = LongType() if isinstance(field.dataType, IntegralType) else DoubleType()
-            working[name] = F.coalesce(measure.value.cast(data_type), _neutral(measure.kind, data_type))
+            working[name] = F.coalesce(measure.value, F.expr(_neutral(measure.kind, field)))
         if layout.erasing:
-            working[CUTOFF] = F.coalesce(self.erase_before, F.lit(EARLIEST))
+            working[CUTOFF] = F.coalesce(self.erase_before, earliest)
         return rows.withColumns(working)
 
-    def merged_values(self) -> list[Column]:
-        """Aggregates that merge prepared rows into one entry."""
-        return [measure.aggregate(name).alias(name) for name, measure in zip(self.layout.values, self.measures.values())]
+    def total_fields(self, prepared: StructType) -> list[StructField]:
+        pairs = zip(self.layout.values, self.layout.totals)
+        return [StructField(name, prepared[value].dataType) for value, names in pairs for name in names]
 
     def present(self, totalled: DataFrame) -> DataFrame:
         """Turn the greatest or least value of an empty window into null."""
-        layout, schema = self.layout, totalled.schema
-        return totalled.withColumns(
-            {
-                name: F.nullif(F.col(name), _neutral(kind, schema[name].dataType))
-                for kind, names in zip(layout.kinds, layout.totals)
-                for name in names
-                if kind != "sum"
-            }
-        )
-
-
-def _neutral(kind: str, data_type: DataType) -> Column:
-    low, high = (-(2**63), 2**63 - 1) if isinstance(data_type, IntegralType) else (-INFINITY, INFINITY)
-    return F.lit({"sum": 0, "max": low, "min": high}[kind]).cast(data_type)
+        layout = self.layout
+        kinds = {name: kind for kind, names in zip(layout.kinds, layout.totals) for name in names if kind != "sum"}
+        extremes = (field for field in totalled.schema if field.name in kinds)
+        return totalled.withColumns({f.name: F.expr(f"nullif(`{f.name}`, {_neutral(kinds[f.name], f)})") for f in extremes})
 
 
-def window_totals(rows: DataFrame, spec: WindowSpec, cuts: Cuts | None = None) -> DataFrame:
-    """Add the totals that `spec` asks for to every row.
+def window_totals(rows: DataFrame, spec: WindowSpec, cuts: Cuts | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Add the totals that `spec` asks for to every row. All columns pass through the shuffle, so select first.
 
-    All columns of `rows` pass through the shuffle, so select first. Pass `cuts` if `rows` is
-    costly to compute, since finding them reads it once more.
+    Busy keys are found and summarized in passes of their own. If `rows` is costly to compute, name
+    as `source` a cheaper table for those passes, with the same rows and the columns that `spec` reads.
     """
+    source = rows if source is None else source
     if cuts is None:
-        cuts = find_cuts(rows, spec.keys, spec.order)
-    prepared = spec.prepare(rows)
+        cuts = find_cuts(source, spec.keys, spec.order)
     if not cuts:
-        return spec.present(_total_groups(prepared, spec.layout, spec.keys, spec.order))
+        return _score(spec.prepare(gather_groups(rows, spec.keys)), rows, spec, spec.keys, spec.order)
 
-    located = cuts.locate(prepared).withColumn(ROLE, F.lit(ROW))
-    summaries = summarize_runs(located.where(F.col(RUN) != WHOLE_KEY), spec)
-    history = widen(carry_history(summaries, spec.layout), located.schema)
-    return spec.present(total_runs(located.unionByName(history), spec))
+    summaries = summarize_runs(cuts.locate(source).where(F.col(RUN) != WHOLE_KEY), spec)
+    return total_runs(cuts.locate(rows), carry_history(summaries, spec.layout), spec)
 
 
-def total_runs(rows_and_history: DataFrame, spec: WindowSpec) -> DataFrame:
-    """Score the rows of each run behind the entries that stand in for its history."""
-    return _total_groups(rows_and_history, spec.layout, [*spec.keys, RUN], [ROLE, *spec.order])
-
-
-def _total_groups(prepared: DataFrame, layout: Layout, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    schema = layout.result_schema(prepared.schema)
-
-    def total_chunk(chunk: pa.Table, group: np.ndarray) -> pa.Table:
-        for name, total in layout.compute(chunk, group).items():
-            chunk = chunk.append_column(name, pa.array(total))
-        if ROLE in chunk.column_names:
-            chunk = chunk.filter(chunk[ROLE].to_numpy() == ROW)
-        return chunk.select(schema.names)
-
-    return map_sorted_groups(prepared, groups, order, total_chunk, schema)
+def _score(prepared: DataFrame, rows: DataFrame, spec: WindowSpec, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    schema = StructType([*rows.schema, *spec.total_fields(prepared.schema)])
+    return spec.present(map_groups(prepared, groups, order, spec.layout.score, schema))
 
 
 def summarize_runs(located: DataFrame, spec: WindowSpec) -> DataFrame:
-    """Reduce each run to an `ENTRY` per surviving second, its distinct `EDGE`s and a `RUN_END`."""
+    """What later runs need to know of each run, and what it needs to ask of earlier ones."""
     layout, run = spec.layout, [*spec.keys, RUN]
-    edges = [*map(F.col, layout.firsts), *(F.col(last) + 1 for last in layout.lasts)]
-    horizon = final_horizon = F.lit(EARLIEST)
-    if layout.erasing:
-        backwards = Window.partitionBy(*run).orderBy(*map(F.desc, spec.order))
-        horizon = F.max(CUTOFF).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        final_horizon = F.max(CUTOFF).over(backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        edges.append(F.col(CUTOFF))
-
-    def mark(role: int, time: Column) -> Column:
-        return F.struct(F.lit(role).alias(ROLE), time.alias(TIME))
-
-    marks = F.array(
-        mark(ENTRY, F.when(F.col(TIME) >= F.col("_horizon"), F.col(TIME))),
-        mark(RUN_END, F.col("_final_horizon")),
-        *(mark(EDGE, edge) for edge in edges),
-    )
-    return (
-        located.withColumns({"_horizon": horizon, "_final_horizon": final_horizon})
-        .select(*run, F.inline(marks), *layout.values)
-        .where(F.col(TIME).isNotNull())
-        .groupBy(*run, ROLE, TIME)
-        .agg(*spec.merged_values())
-    )
-
-
-def pass_run(history: Entries, summary: Entries, role: np.ndarray) -> tuple[Entries, Entries]:
-    """Take time-sorted history through one run of one key.
-
-    Returns what the run needs to know of the history, and the history after the run. No edge of
-    the run separates the seconds that are merged for it, so its windows cannot tell them apart.
-    """
-    run_end = summary.take(role == RUN_END)
-    own = history.group == run_end.group
-    before = history.take(own)
-    context = before.condense(np.sort(summary.slot[role == EDGE]).searchsorted(before.slot, "right"))
-    kept = history.take(~own | (history.slot >= run_end.slot))
-    return context, kept.extend(summary.take(role == ENTRY)).per_second()
+    prepared = spec.prepare(gather_groups(located, run))
+    prepared = prepared.drop(*set(located.columns).difference(run, spec.order))
+    schema = prepared.select(*run, TIME, *layout.values).schema.add(ROLE, IntegerType())
+    return map_groups(prepared, run, spec.order, layout.summarize, schema)
 
 
 def carry_history(summaries: DataFrame, layout: Layout) -> DataFrame:
@@ -258,44 +148,28 @@ def carry_history(summaries: DataFrame, layout: Layout) -> DataFrame:
     Seconds are independent of each other, so the time axis is cut into slabs with a task each.
     A run's end is sent to every slab up to its latest edge, and it hears back from each of them.
     """
-    run = [*layout.keys, RUN]
+    run, slab = [*layout.keys, RUN], F.col("_slab")
     summaries = materialize(summaries, "run-summaries")
     placed = find_cuts(summaries, layout.keys, [TIME]).locate(summaries, "_slab")
-    reach = placed.groupBy(*run).agg(F.max("_slab").alias("_slab"))
     run_ends = (
         summaries.where(F.col(ROLE) == RUN_END)
-        .join(reach, run)
-        .withColumn("_slab", F.explode(F.sequence(F.least(F.col("_slab"), F.lit(0)), "_slab")))
+        .join(placed.groupBy(*run).agg(F.max(slab).alias("_slab")), run)
+        .withColumn("_slab", F.explode(F.sequence(F.least(slab, F.lit(0)), slab)))
     )
-
-    def through_runs(slab: pa.Table) -> pa.Table:
-        slab = slab.sort_by(RUN)
-        entries, role = layout.entries(slab, 0), slab[ROLE].to_numpy()
-        history, contexts, senders = entries.take(slice(0)), [], []
-        for rows in np.split(np.arange(slab.num_rows), np.flatnonzero(np.diff(slab[RUN].to_numpy())) + 1):
-            context, history = pass_run(history, entries.take(rows), role[rows])
-            contexts.append(layout.columns(context))
-            senders.append(np.full(len(context.slot), rows[0]))
-        answer = slab.select(run).take(np.concatenate(senders))
-        for name in contexts[0]:
-            answer = answer.append_column(name, pa.array(np.concatenate([context[name] for context in contexts])))
-        return answer
-
     return (
         placed.where(F.col(ROLE) != RUN_END)
         .unionByName(run_ends)
         .groupBy(*layout.keys, "_slab")
-        .applyInArrow(through_runs, summaries.drop(ROLE).schema)
-        .withColumn(ROLE, F.lit(ENTRY))
+        .applyInArrow(lambda marks: layout.carry(marks), summaries.drop(ROLE).schema)
     )
 
 
-def widen(entries: DataFrame, schema: StructType) -> DataFrame:
-    """Pad summary rows to the schema of prepared rows, with fillers that erase nothing."""
-
-    def filler(field: StructField) -> Column:
-        value = EARLIEST if field.name == CUTOFF else 0 if isinstance(field.dataType, IntegralType) else None
-        return F.lit(value).cast(field.dataType).alias(field.name)
-
-    present = set(entries.columns)
-    return entries.select(*(field.name if field.name in present else filler(field) for field in schema))
+def total_runs(located: DataFrame, history: DataFrame, spec: WindowSpec) -> DataFrame:
+    """Score the rows of each run behind the entries that stand in for its history."""
+    run, carried = [*spec.keys, RUN], [TIME, *spec.layout.values]
+    entries = history.select(*run, F.struct(*carried).alias("_entry"))
+    prepared = spec.prepare(gather_groups(located.unionByName(entries, allowMissingColumns=True), run))
+    replaced = {name: f"_entry.`{name}`" for name in carried} | dict.fromkeys(spec.layout.bounds, EARLIEST)
+    overlay = {name: F.expr(f"IF(_entry IS NULL, `{name}`, {value})") for name, value in replaced.items()}
+    prepared = prepared.withColumns({**overlay, ROLE: F.expr(f"IF(_entry IS NULL, {ROW}, {ENTRY})")}).drop("_entry")
+    return _score(prepared, located.drop(RUN), spec, run, [ROLE, *spec.order])

@@ -13,7 +13,6 @@ from txwatch.functions.alerts import ALERT_COLUMNS, alert_message, reaches_limit
 from txwatch.functions.clock import DAY, created_day, epoch_seconds, wall_clock
 from txwatch.operators.lookup import join_lookup
 from txwatch.operators.rules import join_in_force, latest_rules, rule_terms
-from txwatch.operators.runs import find_cuts
 from txwatch.operators.scoring import SCORING_COLUMNS, rule_window, score
 from txwatch.operators.windows import window_totals
 from txwatch.plans.inputs import Inputs
@@ -95,9 +94,9 @@ def custom_aggregate_alerts(
 def cross_card_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that stay under their limit only because the user spreads payments over card types."""
     inputs = Inputs(spark, data_dir)
-    by_user = rule_window("user", ["user_id"])
+    ruled = inputs.ruled()
     return (
-        window_totals(inputs.scored(), by_user, find_cuts(inputs.deliveries, by_user.keys))
+        window_totals(score(ruled, inputs.card_cuts), rule_window("user", ["user_id"]), source=ruled)
         .withColumns({"user_value": rule_value("user"), "n_other": F.col("user_count") - F.col("window_count")})
         .where(~F.col("is_alert") & (F.col("n_other") > 0) & reaches_limit(F.col("user_value")))
         .select("seq", *CARD, "agg_value", "user_value", "rule_amount", "n_other")

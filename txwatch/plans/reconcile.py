@@ -11,8 +11,7 @@ from txwatch.functions.alerts import reaches_limit, rule_value
 from txwatch.functions.measures import Measure, amount_measures
 from txwatch.operators.deliveries import flag_repeats
 from txwatch.operators.rules import join_in_force, rule_terms
-from txwatch.operators.runs import find_cuts
-from txwatch.operators.scoring import SCORING_COLUMNS, decide, rule_window
+from txwatch.operators.scoring import SCORING_COLUMNS, decide, rule_window, score
 from txwatch.operators.windows import WindowSpec, trailing, window_totals
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
@@ -26,20 +25,20 @@ def late_arrival_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     first, last = trailing(F.col("duration"))
     spec = WindowSpec(CARD, {"late": (first, last - 1)}, amount_measures(), order=["countdown"])
-    countdown = F.bitwise_not("seq")
-    cuts = find_cuts(inputs.deliveries.withColumn("countdown", countdown), CARD, spec.order)
+    ruled = inputs.ruled().withColumn("countdown", F.bitwise_not("seq"))
     hindsight = {
         f"hindsight_{name}": measure.merge(F.col(f"window_{name}"), F.col(f"late_{name}"))
         for name, measure in spec.measures.items()
     }
-    totalled = window_totals(inputs.scored().withColumn("countdown", countdown), spec, cuts)
+    totalled = window_totals(score(ruled, inputs.card_cuts), spec, source=ruled)
     return _compared(totalled.withColumns({**hindsight, "n_late": F.col("late_count")}), "n_late", "hindsight")
 
 
 def eviction_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that the live job scores on less history than a replay, having erased some of it."""
     inputs = Inputs(spark, data_dir)
-    totalled = window_totals(inputs.scored(), rule_window("live", erasing=True), inputs.card_cuts)
+    ruled, cuts = inputs.ruled(), inputs.card_cuts
+    totalled = window_totals(score(ruled, cuts), rule_window("live", erasing=True), cuts, source=ruled)
     return _compared(totalled.withColumn("n_erased", F.col("window_count") - F.col("live_count")), "n_erased", "live")
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions.clock import HOUR, created_day, period_of
-from txwatch.operators.window_ranks import nth_in_window
-from txwatch.operators.windows import trailing
+from txwatch.functions.measures import max_of, min_of
+from txwatch.operators.scoring import score
+from txwatch.operators.windows import WindowSpec, trailing, window_totals
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
 from txwatch.workspace import materialize
@@ -66,26 +67,24 @@ def alert_episodes(spark: SparkSession, data_dir: str, gap_seconds: int = HOUR)
 
 def alert_evidence(spark: SparkSession, data_dir: str, n_payments: int = 3) -> DataFrame:
     """The `n_payments` largest payments in the window behind each alert; ties go to the earlier arrival."""
-    scored = Inputs(spark, data_dir).scored("receiver")
-    columns = ("seq", *CARD, "created_at", "duration", "window_count")
-    scored = materialize(scored.select(*columns, "amount", "receiver", "is_alert"), "scored")
-    places = F.sequence(F.lit(1), F.least("window_count", F.lit(n_payments)).cast("int"))
-    found = nth_in_window(
-        scored.withColumn("smallness", -F.col("amount")),
-        scored.where("is_alert").select(*columns, F.explode(places).alias("evidence_rank")),
-        CARD,
-        trailing(F.col("duration")),
-        "evidence_rank",
-        by=["smallness", "seq"],
-        fetch=["seq", "receiver", "amount"],
+    inputs = Inputs(spark, data_dir)
+    ruled = inputs.ruled("receiver")
+    ranking = {"amount": max_of("amount"), "seq": min_of("seq"), "receiver": min_of("receiver")}
+    largest = WindowSpec(CARD, {"top": trailing(F.col("duration"))}, ranking, top=n_payments)
+    evidence = (
+        F.struct(
+            F.lit(place).alias("evidence_rank"),
+            F.col(f"top_seq_{place}").alias("evidence_seq"),
+            F.col(f"top_receiver_{place}").alias("receiver"),
+            F.col(f"top_amount_{place}").cast("float").alias("amount"),
+        )
+        for place in range(1, n_payments + 1)
     )
-    return found.select(
-        F.col("seq").alias("alert_seq"),
-        "evidence_rank",
-        F.col("nth_seq").alias("evidence_seq"),
-        F.col("nth_receiver").alias("receiver"),
-        F.col("nth_amount").alias("amount"),
-        "window_count",
+    return (
+        window_totals(score(ruled, inputs.card_cuts), largest, inputs.card_cuts, source=ruled)
+        .where("is_alert")
+        .select(F.col("seq").alias("alert_seq"), F.inline(F.array(*evidence)), "window_count")
+        .where(F.col("evidence_rank") <= F.col("window_count"))
     )
 
 

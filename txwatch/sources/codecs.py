@@ -7,24 +7,28 @@ fields are null unless the status is 'ok'.
 from __future__ import annotations
 
 import json
-import operator
 from abc import ABC, abstractmethod
-from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType
 
-from txwatch.functions import avro_binary
 from txwatch.functions.validity import is_valid
 from txwatch.schemas import RULE, TRANSACTION
+from txwatch.sources import avro_binary
 
 OK, MALFORMED, MISSING_FIELD, BAD_VALUE = "ok", "malformed", "missing_field", "bad_value"
 
 
-def _evaluate_once(rows: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
+def _evaluate_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add costly columns behind a generator, so that later filters cannot each get a copy of them."""
-    return rows.select(*keep, F.inline_outer(F.array(F.struct(*(col.alias(name) for name, col in columns.items())))))
+    return rows.select("*", F.inline_outer(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
+def _kind(variant: str) -> str:
+    """SQL for the kind of value in a variant; null both for a JSON null and for an absent field."""
+    return f"nullif(schema_of_variant({variant}), 'VOID')"
 
 
 class Codec(ABC):
@@ -41,7 +45,7 @@ class Codec(ABC):
         parsed = self._parse(messages, record, F.col("payload") if payload is None else payload)
         status = F.coalesce("_problem", F.when(is_valid(record), OK).otherwise(BAD_VALUE))
         accepted = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in record.names)
-        return parsed.withColumn("status", status).select(*messages.columns, "status", *accepted)
+        return _evaluate_once(parsed, {"status": status}).select(*messages.columns, "status", *accepted)
 
     @abstractmethod
     def _parse(self, messages: DataFrame, record: StructType, payload: Column) -> DataFrame:
@@ -49,7 +53,7 @@ class Codec(ABC):
 
     @abstractmethod
     def encode(self, record: StructType) -> Column:
-        """One binary message from the columns that `record` names."""
+        """One binary message from the columns that `record` names, of which the required ones are not null."""
 
     @abstractmethod
     def write_files(self, rows: DataFrame, record: StructType, name: str, path: str) -> None:
@@ -63,36 +67,43 @@ class Codec(ABC):
 class JsonCodec(Codec):
     """Exactly one standard UTF-8 object per message. Nothing is coerced: "5" is not a number."""
 
-    STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    NUMBER_KINDS = "^(BIGINT|DECIMAL|DOUBLE)"
+    STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
     def _parse(self, messages: DataFrame, record: StructType, payload: Column) -> DataFrame:
-        # Spark's parser stops after the first value. Reading `[payload, seal]` instead shows whether
-        # anything follows it, and a payload cannot hold its own hash to forge the seal.
-        seal = F.xxhash64(payload)
-        text = F.concat(F.lit("["), F.try_validate_utf8(payload.cast("string")), F.lit(',{"_seal":'), seal, F.lit("}]"))
-        loose = ", ".join(f"{name}: VARIANT" for name in (*record.names, "_seal"))
-        pair = F.from_json(text, f"ARRAY<STRUCT<{loose}>>", self.STRICT)
-        parsed = _evaluate_once(messages, messages.columns, {"_pair": pair})
-
-        found, closing = F.get("_pair", 0), F.get("_pair", 1)
-        whole = (F.size("_pair") == 2) & found.isNotNull() & (closing["_seal"].try_cast("long") == seal)
-        absent = (F.coalesce(F.schema_of_variant(found[f.name]) == "VOID", F.lit(True)) for f in record if not f.nullable)
-        problem = F.when(whole, F.when(reduce(operator.or_, absent), MISSING_FIELD)).otherwise(MALFORMED)
-        fields = {field.name: self._typed(found[field.name], field, payload) for field in record}
-        return _evaluate_once(parsed, messages.columns, {"_problem": problem, **fields})
-
-    def _typed(self, value: Column, field: StructField, payload: Column) -> Column:
-        kind = F.schema_of_variant(value)
-        if isinstance(field.dataType, StringType):
-            return F.when(kind == "STRING", value.cast("string"))
-        if not isinstance(field.dataType, FloatType):
-            return F.when(kind == "BIGINT", value.try_cast(field.dataType))
-        # A variant holds decimals, which have no negative zero, so zeros are read from the text.
-        number = value.try_cast("double")
-        zero = F.get_json_object(payload.cast("string"), f"$.{field.name}").try_cast("double")
-        signed = F.when(number == 0, F.coalesce(zero, number)).otherwise(number)
-        return F.when(kind.rlike(self.NUMBER_KINDS), signed.cast("float"))
+        # Spark would read a number as a string, so text is read as a variant, which keeps its kind.
+        texts = [field.name for field in record if isinstance(field.dataType, StringType)]
+        typed = {field.name: "VARIANT" if field.name in texts else field.dataType.simpleString() for field in record}
+        parsed = _evaluate_once(messages, {"_typed": self._sole_object(payload, typed)})
+        # The few payloads that do not fit are read again without types, to tell what is wrong.
+        untyped = self._sole_object(payload, dict.fromkeys(typed, "VARIANT"))
+        parsed = _evaluate_once(parsed, {"_untyped": F.when(F.isnull("_typed"), untyped)})
+
+        required = [field.name for field in record if not field.nullable]
+        lacks_typed = " OR ".join(f"{_kind(f'_typed.{n}') if n in texts else f'_typed.{n}'} IS NULL" for n in required)
+        lacks_untyped = " OR ".join(f"{_kind(f'_untyped.{name}')} IS NULL" for name in required)
+        not_text = " OR ".join(f"{_kind(f'_typed.{name}')} <> 'STRING'" for name in texts)
+        problem = f"""CASE
+            WHEN _typed IS NULL AND _untyped IS NULL THEN '{MALFORMED}'
+            WHEN IF(_typed IS NULL, {lacks_untyped}, {lacks_typed}) THEN '{MISSING_FIELD}'
+            WHEN _typed IS NULL OR {not_text} THEN '{BAD_VALUE}' END AS _problem"""
+        fields = (f"CAST(_typed.{field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in record)
+        return parsed.selectExpr(*messages.columns, problem, *fields)
+
+    def _sole_object(self, payload: Column, types: dict[str, str]) -> Column:
+        """The fields of a payload that is one object with fields of these types and nothing else, or null.
+
+        Spark's parser stops after the first value. Reading the pair [payload, seal] instead shows
+        whether anything follows it, and a payload cannot hold its own hash to forge the seal.
+        """
+        seal, text = F.xxhash64(payload).cast("string"), F.try_validate_utf8(payload.cast("string"))
+        fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
+        wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+        parsed = F.from_json(wrapped, f"pair ARRAY<STRUCT<{fields}, _seal: STRING>>, unread STRING", self.STRICT)
+
+        def first_if_sealed(found: Column) -> Column:
+            return F.when(found["unread"].isNull() & (F.get(found["pair"], 1)["_seal"] == seal), F.get(found["pair"], 0))
+
+        return F.transform(F.array(parsed), first_if_sealed)[0]
 
     def encode(self, record: StructType) -> Column:
         return F.to_json(F.struct(*record.names), {"ignoreNullFields": "false"}).cast("binary")
@@ -121,51 +132,37 @@ class AvroCodec(Codec):
     def decode_rules(self, messages: DataFrame) -> DataFrame:
         if "writer_version" not in messages.columns:
             return self.decode(messages, RULE)
-        upgraded = F.concat(avro_binary.write_string(f"'{self.DEFAULT_RULE_TYPE}'"), "payload")
-        untyped = F.col("writer_version") == self.UNTYPED_RULE_VERSION
-        return self.decode(messages, RULE, F.when(untyped, upgraded).otherwise(F.col("payload")))
+        default = avro_binary.write_field(pa.array([self.DEFAULT_RULE_TYPE]), "string", nullable=False)[0].as_py()
+        lacking = F.when(F.col("writer_version") == self.UNTYPED_RULE_VERSION, default).otherwise(b"")
+        return self.decode(messages, RULE, F.concat(lacking, "payload"))
 
     def _parse(self, messages: DataFrame, record: StructType, payload: Column) -> DataFrame:
-        cursor = messages.withColumn("_unread", F.hex(payload))
-        for field in record:
-            cursor = self._read_field(cursor, field)
-        whole = reduce(operator.and_, (F.col(name).isNotNull() for name in record.names), F.col("_unread") == "")
-        problem = F.when(whole, None).otherwise(MALFORMED)
-        return _evaluate_once(cursor, messages.columns, {"_problem": problem, **{n: F.col(n) for n in record.names}})
-
-    def _read_field(self, cursor: DataFrame, field: StructField) -> DataFrame:
-        """Move one field from the front of `_unread` to its column, which is null if it is not there."""
-        if isinstance(field.dataType, FloatType):
-            cursor = self._take(cursor, avro_binary.FLOAT_PATTERN).withColumn("_bits", avro_binary.float_bits("_token"))
-            return cursor.withColumn(field.name, avro_binary.read_float("_bits"))
-        cursor = self._take(cursor, avro_binary.INT_PATTERN).withColumn("_bits", avro_binary.int_bytes("_token"))
-        if not isinstance(field.dataType, StringType):
-            return cursor.withColumn(field.name, avro_binary.read_int("_bits"))
-        size = avro_binary.read_int("_bits")
-        cursor = cursor.withColumn("_digits", F.when(size.between(0, F.length("_unread") / 2), size * 2))
-        text = F.try_validate_utf8(F.unhex(F.left("_unread", "_digits")).cast("string"))
-        return cursor.withColumns({field.name: text, "_unread": F.substr("_unread", F.col("_digits") + 1)})
-
-    @staticmethod
-    def _take(cursor: DataFrame, pattern: str) -> DataFrame:
-        cursor = cursor.withColumn("_token", F.regexp_extract("_unread", pattern, 0))
-        return cursor.withColumn("_unread", F.when(F.col("_token") != "", F.substr("_unread", F.length("_token") + 1)))
+        types = {field.name: self.TYPE_NAMES[field.dataType] for field in record}
+        raw = ", ".join(f"{name} {'binary' if kind == 'string' else kind}" for name, kind in types.items())
+
+        @F.arrow_udf(f"{raw}, intact boolean")
+        def read_records(payloads: pa.Array) -> pa.Array:
+            reader = avro_binary.RecordReader(payloads)
+            columns = [reader.read(kind) for kind in types.values()]
+            return pa.StructArray.from_arrays([*columns, pa.array(reader.intact)], [*types, "intact"])
+
+        fields = (
+            f"try_validate_utf8(string(_raw.{name})) AS {name}" if kind == "string" else f"_raw.{name}"
+            for name, kind in types.items()
+        )
+        parsed = _evaluate_once(messages, {"_raw": read_records(payload)}).selectExpr("*", *fields)
+        whole = " AND ".join(f"{name} IS NOT NULL" for name in types)
+        return parsed.selectExpr("*", f"IF(_raw.intact AND {whole}, NULL, '{MALFORMED}') AS _problem")
 
     def encode(self, record: StructType) -> Column:
-        return F.concat(*map(self._write_field, record))
-
-    @staticmethod
-    def _write_field(field: StructField) -> Column:
-        if isinstance(field.dataType, StringType):
-            written = avro_binary.write_string(field.name)
-        elif isinstance(field.dataType, FloatType):
-            written = avro_binary.write_float(field.name)
-        else:
-            written = avro_binary.write_long(field.name, 32 if isinstance(field.dataType, IntegerType) else 64)
-        if not field.nullable:
-            return written
-        null_branch, value_branch = avro_binary.write_long("0", 7), avro_binary.write_long("1", 7)
-        return F.coalesce(F.concat(value_branch, written), null_branch)
+        layout = [(self.TYPE_NAMES[field.dataType], field.nullable) for field in record]
+
+        @F.arrow_udf("binary")
+        def write_records(*columns: pa.Array) -> pa.Array:
+            written = (avro_binary.write_field(values, *field) for values, field in zip(columns, layout))
+            return avro_binary.concatenated(*written)
+
+        return write_records(*record.names)
 
     def schema_text(self, record: StructType, name: str) -> str:
         """The Avro schema of what `encode` and `write_files` produce."""

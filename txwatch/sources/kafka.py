@@ -19,6 +19,14 @@ Start = str | Mapping[int, int | None]
 PARTITION_BITS, OFFSET_BITS = 9, 12
 
 
+def parse_start(text: str) -> Start:
+    """Read 'earliest', 'latest' or per-partition positions such as '0=120,1=latest'."""
+    if text in ("earliest", "latest"):
+        return text
+    positions = (position.split("=") for position in text.split(","))
+    return {int(partition): None if at == "latest" else int(at) for partition, at in positions}
+
+
 def as_messages(records: DataFrame) -> DataFrame:
     """Kafka records in the layout of the stored message tables.
 

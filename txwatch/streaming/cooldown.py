@@ -16,7 +16,6 @@ from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
 from txwatch.sources.outputs import BatchLog
 from txwatch.sources.sinks import Sink
-from txwatch.streaming.intake import quarantine_in
 from txwatch.streaming.jobs import LiveJob, StreamOptions, start_stateful_query
 from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, Replay
 from txwatch.streaming.scoring import alerts_only, start_scoring
@@ -39,12 +38,7 @@ def bursts(alerts: DataFrame) -> DataFrame:
 
 
 def start_notifying(
-    transactions: DataFrame,
-    rules: DataFrame,
-    sink: Sink,
-    options: StreamOptions,
-    quarantine: Sink | None = None,
-    cooldown: int = HOUR,
+    transactions: DataFrame, rules: DataFrame, sink: Sink, options: StreamOptions, cooldown: int = HOUR
 ) -> LiveJob:
     """Score live, and give `sink` a card's alert only if it was created `cooldown` seconds after its last."""
     spark = transactions.sparkSession
@@ -72,7 +66,7 @@ def start_notifying(
     )
     notifying = start_stateful_query(notifications, sink, options.eager(), "cooldowns")
     enqueue = alerts_only(lambda alerts, batch_id: queue.append(bursts(alerts), batch_id, notifying.processAllAvailable))
-    return LiveJob(*start_scoring(transactions, rules, enqueue, options, quarantine).queries, notifying)
+    return LiveJob(*start_scoring(transactions, rules, enqueue, options).queries, notifying)
 
 
 def stream_alert_cooldown(
@@ -80,8 +74,7 @@ def stream_alert_cooldown(
 ) -> DataFrame:
     """Score the typed feeds live, and write to `notifications` at most one alert per card and `cooldown`."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    sent, quarantine = BatchLog(spark, f"{output}/notifications", NOTIFICATIONS), quarantine_in(spark, output)
+    sent = BatchLog(spark, f"{output}/notifications", NOTIFICATIONS)
     replay = Replay(output, pace, inputs.deliveries, inputs.table("rule_updates"))
-    feeds = replay.leader, replay.follower
-    replay.play(lambda: start_notifying(*feeds, sent.append, replay.options, quarantine.append, cooldown))
+    replay.play(lambda: start_notifying(replay.leader, replay.follower, sent.append, replay.options, cooldown))
     return sent.read()

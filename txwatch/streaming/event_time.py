@@ -13,7 +13,7 @@ from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
 from txwatch.sources.outputs import BatchLog
 from txwatch.sources.sinks import Sink
-from txwatch.streaming.intake import ARRIVALS, Arrivals, RuleBook, no_arrivals, quarantine_in, start_intake
+from txwatch.streaming.intake import ARRIVALS, Arrivals, RuleBook, no_ruled_arrivals, start_intake
 from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.streaming.live_windows import LiveWindows
 from txwatch.streaming.progress import Progress
@@ -44,7 +44,7 @@ def start_late_routing(
                 lambda: late(marked.where(is_late), arrivals.batch_id),
             )
 
-    return LiveJob(start_intake(options, transactions=transactions, on_arrivals=route))
+    return LiveJob(start_intake(transactions, route, options))
 
 
 def stream_late_routing(
@@ -67,33 +67,19 @@ class EventTimeScoring(LiveJob):
     """
 
     def __init__(
-        self,
-        transactions: DataFrame,
-        rules: DataFrame,
-        sink: Sink,
-        dropped: Sink,
-        options: StreamOptions,
-        quarantine: Sink | None = None,
-        wait: int = 10,
+        self, transactions: DataFrame, rules: DataFrame, sink: Sink, dropped: Sink, options: StreamOptions, wait: int = 10
     ):
         spark = transactions.sparkSession
         self._dropped, self._wait = dropped, wait
         self._book = RuleBook(spark, options)
         self._progress = Progress(spark, options, arrival_second())
-        ruled = self._book.apply_to(no_arrivals(spark))
+        ruled = no_ruled_arrivals(spark)
         self._held = BatchLog(spark, f"{options.checkpoint}/held", ruled.schema)
         self._windows = LiveWindows(ruled, replace(rule_window(erasing=True), order=["created_at", "seq"]), options)
 
         scoring = self._windows.start(lambda totalled, batch_id: sink(decide(totalled), batch_id))
-        intake = start_intake(
-            options,
-            transactions=transactions,
-            on_arrivals=self._take,
-            rules=rules,
-            on_rules=self._book.append,
-            quarantine=quarantine,
-        )
-        super().__init__(intake, scoring)
+        following = self._book.follow(rules)
+        super().__init__(start_intake(transactions, self._take, options), following, scoring)
 
     def _take(self, arrivals: Arrivals) -> None:
         # Batches take the even steps, which leaves an odd one after each for `finish`.
@@ -128,6 +114,6 @@ def stream_event_time_alerts(
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     log, late = alert_log_in(spark, output), BatchLog(spark, f"{output}/late", LATE_ROWS)
     replay = Replay(output, pace, inputs.deliveries, inputs.table("rule_updates"))
-    sinks, quarantine = (alerts_only(log.append), late.append), quarantine_in(spark, output).append
-    replay.play(lambda: EventTimeScoring(replay.leader, replay.follower, *sinks, replay.options, quarantine, wait))
+    sinks = alerts_only(log.append), late.append
+    replay.play(lambda: EventTimeScoring(replay.leader, replay.follower, *sinks, replay.options, wait))
     return log.read()

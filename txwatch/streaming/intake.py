@@ -1,4 +1,4 @@
-"""The first query of a live job: it records rules, sets bad input aside and passes transactions on."""
+"""The first queries of a live job: they read a feed, set bad input aside and pass the rest on."""
 
 from __future__ import annotations
 
@@ -16,22 +16,31 @@ from txwatch.operators.scoring import SCORING_COLUMNS
 from txwatch.schemas import RULE, TABLES, TRANSACTION
 from txwatch.sources.codecs import BAD_VALUE, JSON, OK
 from txwatch.sources.outputs import BatchLog
-from txwatch.sources.sinks import Sink
 from txwatch.streaming.jobs import StreamOptions, start_query
-from txwatch.workspace import cached, concurrently
+from txwatch.workspace import cached, concurrently, small_table
 
 # A rejected message keeps its payload; a rejected typed row is kept as JSON.
-QUARANTINE = "feed STRING, seq BIGINT, arrived_at TIMESTAMP, status STRING, payload BINARY"
-ARRIVALS = TABLES["card_transactions"].replace("created_at INT", "created_at BIGINT")
+QUARANTINE = "seq BIGINT, arrived_at TIMESTAMP, status STRING, payload BINARY"
+ARRIVALS = (
+    "seq BIGINT, id BIGINT, user_id BIGINT, receiver BIGINT, amount FLOAT, created_at BIGINT, "
+    "card_type STRING, arrived_at TIMESTAMP"
+)
 
 
-def quarantine_in(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/quarantine", QUARANTINE)
+@dataclass(frozen=True)
+class Feed:
+    name: str
+    record: StructType
+    columns: str
+
+
+TRANSACTION_FEED = Feed("transactions", TRANSACTION, ARRIVALS)
+RULE_FEED = Feed("rules", RULE, TABLES["rule_updates"])
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The valid transactions of one micro-batch. They are cached, so they may be read several times."""
+    """The valid rows of one micro-batch. They are cached, so they may be read several times."""
 
     rows: DataFrame
     n_rows: int
@@ -39,67 +48,68 @@ class Arrivals:
 
 
 def no_arrivals(spark: SparkSession) -> DataFrame:
-    """An empty table shaped like `Arrivals.rows`, for working out the columns of later steps."""
-    return spark.createDataFrame([], ARRIVALS)
+    """An empty table of arriving transactions, for working out the columns of later steps."""
+    return small_table(spark, [], ARRIVALS)
 
 
-class RuleBook(BatchLog):
-    """Every rule accepted so far, kept beside the checkpoint.
+def no_ruled_arrivals(spark: SparkSession) -> DataFrame:
+    """The same after `RuleBook.apply_to`."""
+    terms = rule_terms(small_table(spark, [], RULE_FEED.columns))
+    return no_arrivals(spark).join(terms, ["card_type", "seq"]).select(*SCORING_COLUMNS)
 
-    It is joined to each micro-batch by `seq`. An update thus reaches all users at once, one that
-    is read early waits for its turn, and a silent rule feed holds nothing up.
-    """
 
-    def __init__(self, spark: SparkSession, options: StreamOptions):
-        super().__init__(spark, f"{options.checkpoint}/rule_book", TABLES["rule_updates"])
+def start_intake(
+    stream: DataFrame, handle: Callable[[Arrivals], None], options: StreamOptions, feed: Feed = TRANSACTION_FEED
+) -> StreamingQuery:
+    """Give `handle` each batch's valid rows, if it has any. `stream` is typed rows or decoded messages."""
+    spark, accepted = stream.sparkSession, F.col("status") == OK
+    if "status" not in stream.columns:
+        status = F.when(is_valid(feed.record), OK).otherwise(BAD_VALUE)
+        stream = stream.withColumns({"status": status, "payload": JSON.encode(feed.record)})
+    fields = StructType.fromDDL(feed.columns)
+    typed = (F.col(field.name).cast(field.dataType) for field in fields)
+    checked = stream.select(*typed, "status", F.when(~accepted, F.col("payload")).alias("payload"))
+    quarantine = options.quarantine and BatchLog(spark, f"{options.quarantine}/{feed.name}", QUARANTINE)
 
-    def apply_to(self, transactions: DataFrame) -> DataFrame:
-        """The transactions that have a rule, ready for scoring."""
-        return join_in_force(transactions, rule_terms(self.read())).select(*SCORING_COLUMNS)
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        def pass_on() -> None:
+            if found["n_valid"]:
+                handle(Arrivals(batch.where(accepted).drop("status", "payload"), found["n_valid"], batch_id))
 
+        def set_aside() -> None:
+            if quarantine and found["n_valid"] < found["n_rows"]:
+                quarantine.append(batch.where(~accepted), batch_id)
 
-def _checked(stream: DataFrame, record: StructType, feed: str) -> DataFrame:
-    """Decoded messages have a status and a payload already; typed rows get them here."""
-    if "status" not in stream.columns:
-        status = F.when(is_valid(record), OK).otherwise(BAD_VALUE)
-        stream = stream.withColumns({"status": status, "payload": JSON.encode(record)})
-    evidence = F.when(F.col("status") != OK, F.col("payload")).alias("payload")
-    return stream.select(F.lit(feed).alias("feed"), "seq", "arrived_at", "status", evidence, *record.names)
+        with cached(batch, n_valid=F.count_if(accepted)) as found:
+            concurrently(batch.sparkSession, pass_on, set_aside)
 
+    return start_query(checked, take_in, options, feed.name)
 
-def start_intake(
-    options: StreamOptions,
-    *,
-    transactions: DataFrame | None = None,
-    on_arrivals: Callable[[Arrivals], None] | None = None,
-    rules: DataFrame | None = None,
-    on_rules: Sink | None = None,
-    quarantine: Sink | None = None,
-    name: str = "intake",
-) -> StreamingQuery:
-    """Read either feed or both, typed or decoded. A batch's rules are handed over before its transactions."""
-    feeds = [(transactions, TRANSACTION, "transactions"), (rules, RULE, "rules")]
-    merged, *others = (_checked(*feed) for feed in feeds if feed[0] is not None)
-    for other in others:
-        merged = merged.unionByName(other, allowMissingColumns=True)
 
-    accepted = F.col("status") == OK
-    kinds = {"rejected": ~accepted, **{feed: accepted & (F.col("feed") == feed) for *_, feed in feeds}}
-    counts = {kind: F.count_if(condition) for kind, condition in kinds.items()}
-    typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(ARRIVALS)]
+class RuleBook:
+    """Every rule accepted so far, in a log beside the checkpoint that its own `query` keeps up to date.
 
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        def set_aside() -> None:
-            if quarantine and found["rejected"]:
-                quarantine(batch.where(kinds["rejected"]), batch_id)
+    The log is joined to each micro-batch of transactions by `seq`. An update thus reaches all users
+    at once, one that is read early waits for its turn, and a silent rule feed holds nothing up.
+    """
 
-        def pass_on() -> None:
-            if found["rules"]:
-                on_rules(batch.where(kinds["rules"]), batch_id)
-            if found["transactions"]:
-                on_arrivals(Arrivals(batch.where(kinds["transactions"]).select(*typed), found["transactions"], batch_id))
+    def __init__(self, spark: SparkSession, options: StreamOptions):
+        self.log = BatchLog(spark, f"{options.checkpoint}/rule_book", RULE_FEED.columns)
+        self.query: StreamingQuery | None = None
+        self._options = options
 
-        with cached(batch, **counts) as found:
-            concurrently(batch.sparkSession, pass_on, set_aside)
+    def follow(self, rules: DataFrame) -> StreamingQuery:
+        def record(updates: Arrivals) -> None:
+            self.log.append(updates.rows, updates.batch_id)
+
+        self.query = start_intake(rules, record, self._options.eager(), RULE_FEED)
+        return self.query
+
+    def apply_to(self, transactions: DataFrame, catch_up: bool = True) -> DataFrame:
+        """The transactions that have a rule, ready for scoring.
 
-    return start_query(merged, take_in, options, name)
+        With `catch_up`, every rule that was published before they were read is taken into account.
+        """
+        if catch_up and self.query:
+            self.query.processAllAvailable()
+        return join_in_force(transactions, rule_terms(self.log.read())).select(*SCORING_COLUMNS)

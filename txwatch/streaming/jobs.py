@@ -12,6 +12,11 @@ from txwatch.settings import overridden
 from txwatch.sources.sinks import Sink
 from txwatch.workspace import Folder, cached
 
+MICRO_BATCHES = {
+    # A batch is cached for seconds only, so compressing it costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.streaming.pollingDelay": "50ms",
+}
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = {
     STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -32,9 +37,11 @@ class StreamOptions:
     It takes a micro-batch and checkpoints under `checkpoint` every `interval`. State is kept in
     `shards` records, spread over `partitions` tasks; both are fixed by the first start. A batch
     rewrites only the shards that it touches, so allow one shard per few hundred cards or fewer.
+    Rejected input is kept under `quarantine`.
     """
 
     checkpoint: str
+    quarantine: str | None = None
     interval: str = "2 seconds"
     shards: int = 4096
     partitions: int | None = None
@@ -52,7 +59,9 @@ class StreamOptions:
 
 def start_writer(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions, name: str) -> StreamingQuery:
     """Start a query under `<checkpoint>/<name>`, with state off the heap unless the session says otherwise."""
-    settings = {} if spark.conf.get(STATE_PROVIDER, None) else dict(ROCKSDB)
+    settings = dict(MICRO_BATCHES)
+    if not spark.conf.get(STATE_PROVIDER, None):
+        settings.update(ROCKSDB)
     if Folder(spark, options.checkpoint).is_local():
         settings.update(LOCAL_CHECKPOINTS)
     if options.partitions:

@@ -1,8 +1,8 @@
 """Trailing windows over a stream, with the same results as `window_totals` however it is batched.
 
 History lives in Spark's state store as one total per key and second, so its size follows the time
-that windows cover and not the traffic. Spark allows one custom stateful step per query and has no
-broadcast state, so rows are prepared by an earlier query and handed over through a queue of files.
+that windows cover and not the traffic. Spark has no broadcast state, and one query cannot sample
+its own input, so rows are prepared by an earlier query and handed over through a queue of files.
 
 A key that is busy within a batch is cut into runs there. Only the summaries of its runs visit its
 state, which answers with their history; the rows themselves are scored afterwards, a run to a task.
@@ -10,161 +10,78 @@ state, which answers with their history; the rows themselves are scored afterwar
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import replace
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import ArrayType, NumericType, StructField, StructType
 
-from txwatch.functions.clock import HOUR
 from txwatch.functions.measures import max_of
+from txwatch.operators.lookup import join_lookup
 from txwatch.operators.running import running_totals
-from txwatch.operators.runs import RUN, WHOLE_KEY, Cuts, find_cuts
-from txwatch.operators.window_arrays import Entries
-from txwatch.operators.windows import (
-    CUTOFF,
-    ENTRY,
-    ROLE,
-    ROW,
-    TIME,
-    Layout,
-    WindowSpec,
-    pass_run,
-    summarize_runs,
-    total_runs,
-    widen,
-)
+from txwatch.operators.runs import RUN, WHOLE_KEY, find_cuts
+from txwatch.operators.window_tasks import CUTOFF, ENTRY, ROLE, ROW, RUN_END, TIME
+from txwatch.operators.windows import WindowSpec, summarize_runs, total_runs
 from txwatch.settings import ROWS_PER_RUN
 from txwatch.sources.outputs import BatchLog
 from txwatch.sources.sinks import Sink
 from txwatch.streaming.jobs import StreamOptions, start_query
+from txwatch.streaming.window_state import SEED_BATCH, ShardStep, unpack_history
 from txwatch.workspace import cached
 
 CLOCK = "_clock"
-SEED_BATCH = -1
-
-# Timers fire on the hour, so that a shard is not woken for every second that expires.
-SWEEP_SECONDS = HOUR
-
-
-@dataclass(frozen=True)
-class ShardStep:
-    """Takes one shard of keys through one micro-batch. Its state is its history as an Arrow table."""
-
-    layout: Layout
-    order: Sequence[str]
-    passed_on: Sequence[str]
-    expiring: bool
-
-    def __call__(self, _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        layout = self.layout
-        rows = pd.concat(list(chunks)).sort_values(list(self.order), ignore_index=True)
-        held = [unpack_history(state.get[0])] if state.exists else []
-        arrived = [pa.Table.from_pandas(rows[layout.keys])] if len(rows) else []
-        keys, group = _number_keys(pa.concat_tables([table.select(layout.keys) for table in held + arrived]))
-        n_held = len(group) - len(rows)
-        history = layout.entries(held[0] if held else rows[:0], group[:n_held])
-
-        for (batch_id, run), step in rows.assign(_group=group[n_held:]).groupby(["batch", RUN]):
-            if batch_id == SEED_BATCH:
-                history = history.extend(layout.entries(step, step["_group"].to_numpy())).per_second()
-            elif run == WHOLE_KEY:
-                scored, history = self._score(step, history)
-                yield scored
-            else:
-                for code, summary in step.groupby("_group"):
-                    context, history = pass_run(history, layout.entries(summary, code), summary[ROLE].to_numpy())
-                    yield self._as_answer(context, summary)
-
-        self._save(state, keys, history)
-
-    def _score(self, rows: pd.DataFrame, history: Entries) -> tuple[pd.DataFrame, Entries]:
-        layout, group = self.layout, rows["_group"].to_numpy()
-        totals, history = layout.compute_after(history, rows, group)
-        return rows[list(self.passed_on)].assign(**totals), history.per_second()
-
-    def _as_answer(self, context: Entries, summary: pd.DataFrame) -> pd.DataFrame:
-        """History for a run, addressed by copies of one of its summary rows."""
-        blanks = {name: 0 for names in self.layout.totals for name in names}
-        addressed = summary[list(self.passed_on)].iloc[np.zeros(len(context.slot), int)]
-        return addressed.assign(**{ROLE: ENTRY}, **self.layout.columns(context), **blanks)
-
-    def _save(self, state: GroupState, keys: pa.Table, history: Entries) -> None:
-        if self.expiring:
-            history = history.take(history.values[-1] >= state.getCurrentWatermarkMs() // 1000)
-        if not len(history.slot):
-            state.remove()
-            return
-        table = keys.take(history.group)
-        for name, values in self.layout.columns(history).items():
-            table = table.append_column(name, pa.array(values))
-        state.update((pack_history(table),))
-        if self.expiring:
-            state.setTimeoutTimestamp((int(history.values[-1].min()) // SWEEP_SECONDS + 1) * SWEEP_SECONDS * 1000)
-
-
-def _number_keys(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """The distinct rows of `table`, and each row's number among them."""
-    group = np.zeros(table.num_rows, np.int64)
-    for column in table.columns:
-        codes = column.combine_chunks().dictionary_encode().indices.to_numpy()
-        _, firsts, group = np.unique(group * table.num_rows + codes, return_index=True, return_inverse=True)
-    return table.take(firsts), group
-
-
-def pack_history(table: pa.Table) -> bytes:
-    buffer = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    with pa.ipc.new_stream(buffer, table.schema.remove_metadata(), options=options) as writer:
-        writer.write_table(table)
-    return buffer.getvalue().to_pybytes()
-
-
-def unpack_history(packed: bytes) -> pa.Table:
-    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
 class LiveWindows:
     """The stateful query of a live job: `start` it, then `submit` each micro-batch from the query before.
 
-    `like` is any table with the columns that will be submitted; their integers must not be null.
-    With `expires_at`, timers also drop each row once the submitted clock has passed that time, which
-    clears the keys that have gone idle.
+    `like` is any table with the columns that will be submitted: strings, and numbers that are not
+    null. With `expires_at`, timers also drop each row once the submitted clock has passed that time,
+    which clears the keys that have gone idle.
     """
 
     def __init__(self, like: DataFrame, spec: WindowSpec, options: StreamOptions, expires_at: Column | None = None):
         self._expiring = expires_at is not None
         if self._expiring:
             spec = replace(spec, measures={**spec.measures, "expires_at": max_of(expires_at)})
-        self._spark, self._spec, self._options = like.sparkSession, spec, options
+        self._spark, self._spec, self._options, self._columns = like.sparkSession, spec, options, like.columns
         self._query: StreamingQuery | None = None
-        queued = self._stamped(self._as_rows(like, Cuts(spec.keys, spec.order)), 0)
+        located = like.withColumn(RUN, F.lit(WHOLE_KEY))
+        queued = self._stamped(self._to_score(located), 0)
         self._queue = BatchLog(self._spark, f"{options.checkpoint}/queue", queued.schema)
+        self._busy_rows = BatchLog(self._spark, f"{options.checkpoint}/busy_rows", located.schema)
 
-    def _as_rows(self, rows: DataFrame, cuts: Cuts) -> DataFrame:
-        return cuts.locate(self._spec.prepare(rows)).withColumn(ROLE, F.lit(ROW))
+    def _to_score(self, located: DataFrame) -> DataFrame:
+        return self._spec.prepare(located).withColumn(ROLE, F.lit(ROW))
 
     def _stamped(self, rows: DataFrame, clock: int | None) -> DataFrame:
         return rows.withColumn(CLOCK, F.timestamp_seconds(F.lit(clock))) if self._expiring else rows
 
-    def seed(self, earlier: DataFrame, cuts: Cuts | None = None) -> None:
+    def _padded(self, summaries: DataFrame) -> DataFrame:
+        """Summary rows in the queue's schema. A null would make pandas turn a column of integers into floats."""
+
+        def filler(field: StructField) -> Column:
+            return F.lit(0 if isinstance(field.dataType, NumericType) else None).cast(field.dataType).alias(field.name)
+
+        present = set(summaries.columns)
+        return summaries.select(*(field.name if field.name in present else filler(field) for field in self._queue.schema))
+
+    def seed(self, earlier: DataFrame) -> None:
         """Before the first start, take `earlier` rows as history without scoring them."""
         if SEED_BATCH in self._queue:
             return
         spec, layout = self._spec, self._spec.layout
         rows = spec.prepare(earlier)
         if layout.erasing:
-            rows = running_totals(rows, spec.keys, spec.order, onward={"_horizon": max_of(CUTOFF)}, cuts=cuts)
+            rows = running_totals(rows, spec.keys, spec.order, onward={"_horizon": max_of(CUTOFF)})
             rows = rows.where(F.col(TIME) >= F.col("_horizon"))
-        entries = rows.groupBy(*spec.keys, TIME).agg(*spec.merged_values())
-        entries = entries.withColumns({RUN: F.lit(WHOLE_KEY), ROLE: F.lit(ENTRY)})
-        self._queue.append(widen(entries, self._queue.schema), SEED_BATCH)
+        totals = (measure.aggregate(name).alias(name) for name, measure in zip(layout.values, spec.measures.values()))
+        self._queue.append(self._padded(rows.groupBy(*spec.keys, TIME).agg(*totals)), SEED_BATCH)
 
     def submit(self, rows: DataFrame, batch_id: int, at_most: int | None = None, clock: int | None = None) -> None:
         """Queue rows that come after all earlier ones. `at_most` bounds their number, if that is known.
@@ -172,46 +89,63 @@ class LiveWindows:
         A batch is published only when the one before has been scored, so the stateful query never
         faces a backlog in which an ordinary key has grown large.
         """
-        spec = self._spec
-        is_small = at_most is not None and at_most <= 2 * ROWS_PER_RUN.of(self._spark)
-        cuts = Cuts(spec.keys, spec.order) if is_small else find_cuts(rows, spec.keys, spec.order)
-        queued = self._as_rows(rows, cuts)
-        if cuts:
-            summaries = summarize_runs(queued.where(F.col(RUN) != WHOLE_KEY), spec)
-            queued = queued.unionByName(widen(summaries, queued.schema))
+        spec, in_run = self._spec, F.col(RUN) != WHOLE_KEY
+        if at_most is None or at_most > 2 * ROWS_PER_RUN.of(self._spark):
+            if batch_id not in self._queue and (cuts := find_cuts(rows, spec.keys, spec.order)):
+                self._busy_rows.append(cuts.locate(rows).where(in_run), batch_id)
+
+        queued = self._to_score(rows.withColumn(RUN, F.lit(WHOLE_KEY)))
+        if batch_id in self._busy_rows:
+            # A retry may sample other keys as busy, so what was written decides.
+            busy = self._busy_rows.read([batch_id])
+            ordinary = join_lookup(queued, busy.select(*spec.keys).distinct(), spec.keys, "left_anti")
+            queued = self._padded(ordinary).unionByName(self._padded(summarize_runs(busy, spec)))
         self._queue.append(self._stamped(queued, clock), batch_id, before_publishing=self._query.processAllAvailable)
 
     def start(self, sink: Sink) -> StreamingQuery:
         """Start giving `sink` the submitted rows with their window totals."""
-        spec, layout = self._spec, self._spec.layout
-        queued = self._queue.stream()
-        working = queued.drop("batch", CLOCK).schema
-        passed_on = [field for field in working if field.name not in (*layout.firsts, *layout.lasts, CUTOFF)]
-        step = ShardStep(layout, spec.order, [field.name for field in passed_on], self._expiring)
-
-        in_run = F.col(RUN) != WHOLE_KEY
-        is_deferred = in_run & (F.col(ROLE) == ROW)
-        visiting = queued.where(~is_deferred).withColumn("_shard", self._options.shard_of(self._spark, *spec.keys))
-        # The submitted clock never goes back, so this watermark drives timers and drops no row.
-        visiting = visiting.withWatermark(CLOCK, "1 second") if self._expiring else visiting
-        answered = visiting.groupBy("_shard").applyInPandasWithState(
-            step.__call__,
-            StructType(passed_on + layout.total_fields(working)),
-            "history BINARY",
-            "append",
-            GroupStateTimeout.EventTimeTimeout if self._expiring else GroupStateTimeout.NoTimeout,
-        )
-        stream = answered.unionByName(queued.where(is_deferred).drop("batch", CLOCK), allowMissingColumns=True)
-        results = layout.result_schema(working).names
-
-        def deliver(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch, n_in_runs=F.count_if(in_run)) as found:
-                totalled = batch.where(~in_run).select(*results)
-                if found["n_in_runs"]:
-                    history = batch.where(in_run & ~is_deferred).select(*spec.keys, RUN, ROLE, TIME, *layout.values)
-                    runs = batch.where(is_deferred).select(*working.names).unionByName(widen(history, working))
-                    totalled = totalled.unionByName(total_runs(runs, spec))
-                sink(spec.present(totalled), batch_id)
-
-        self._query = start_query(stream, deliver, self._options.eager(), "windows")
+        spec, role = self._spec, F.col(ROLE)
+        results = [*self._columns, *(field.name for field in spec.total_fields(self._queue.schema))]
+        with_runs = F.collect_set(F.when(role == RUN_END, F.col("batch")))
+
+        def deliver(answers: DataFrame, batch_id: int) -> None:
+            with cached(answers, with_runs=with_runs) as found:
+                totalled = spec.present(answers.where(role == ROW).select(*results))
+                if found["with_runs"]:
+                    busy = self._busy_rows.read(found["with_runs"])
+                    totalled = totalled.unionByName(total_runs(busy, answers.where(role == ENTRY), spec))
+                sink(totalled, batch_id)
+
+        self._query = start_query(self._answers(), deliver, self._options.eager(), "windows")
         return self._query
+
+    def _answers(self) -> DataFrame:
+        spec, queued = self._spec, self._queue.stream()
+        working = queued.drop(CLOCK).schema
+        answers = StructType([field for field in working if field.name not in spec.layout.bounds] + spec.total_fields(working))
+        step = ShardStep(spec.layout, spec.order, to_arrow_schema(working), to_arrow_schema(answers), self._expiring)
+
+        timers = GroupStateTimeout.NoTimeout
+        if self._expiring:
+            # The submitted clock never goes back, so this watermark drives timers and drops no row.
+            queued, timers = queued.withWatermark(CLOCK, "1 second"), GroupStateTimeout.EventTimeTimeout
+        arrays = StructType([StructField(field.name, ArrayType(field.dataType)) for field in answers])
+        return (
+            queued.withColumn("_shard", self._options.shard_of(self._spark, *spec.keys))
+            .groupBy("_shard")
+            .applyInPandasWithState(step.advance, arrays, "history BINARY", "append", timers)
+            .select(F.inline(F.arrays_zip(*answers.names)))
+        )
+
+    def read_state(self) -> DataFrame:
+        """The history in the checkpoint, whether or not the job is running: each key's measures per second."""
+        spec, layout = self._spec, self._spec.layout
+        schema = StructType([self._queue.schema[name] for name in (*spec.keys, TIME, *layout.values)]).toNullable()
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard in batch["history"]:
+                    yield from unpack_history(shard.as_py()).to_batches()
+
+        shards = self._spark.read.format("statestore").load(f"{self._options.checkpoint}/windows")
+        return shards.select("value.groupState.history").mapInArrow(unpack, schema).toDF(*spec.keys, spec.time, *spec.measures)

@@ -15,7 +15,7 @@ from txwatch.sources.codecs import CODECS, Codec
 from txwatch.sources.outputs import BatchLog
 from txwatch.sources.sinks import AlertLines, AlertMessages, Sink, fan_out
 from txwatch.sources.tables import read_table
-from txwatch.streaming.intake import Arrivals, RuleBook, no_arrivals, quarantine_in, start_intake
+from txwatch.streaming.intake import Arrivals, RuleBook, no_ruled_arrivals, start_intake
 from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.streaming.live_windows import LiveWindows
 from txwatch.streaming.progress import Progress
@@ -36,58 +36,37 @@ def _as_alerts(sink: Sink) -> Sink:
     return publish
 
 
-def start_monitor(
-    transactions: DataFrame, rules: DataFrame, codec: Codec, sink: Sink, quarantine: Sink, options: StreamOptions
-) -> LiveJob:
+def start_monitor(transactions: DataFrame, rules: DataFrame, codec: Codec, sink: Sink, options: StreamOptions) -> LiveJob:
     """Decode two streams of messages, score every arrival and give the alerts to `sink`.
 
     Positions, rules and history are checkpointed together, so a job that is started again with the
     same options goes on where it stopped, and every alert is delivered at least once.
     """
     decoded = codec.decode_transactions(transactions), codec.decode_rules(rules)
-    return start_scoring(*decoded, _as_alerts(sink), options, quarantine)
+    return start_scoring(*decoded, _as_alerts(sink), options)
 
 
 def start_unordered_monitor(
-    transactions: DataFrame,
-    rules: DataFrame,
-    codec: Codec,
-    sink: Sink,
-    quarantine: Sink,
-    options: StreamOptions,
-    lateness: int = 10,
+    transactions: DataFrame, rules: DataFrame, codec: Codec, sink: Sink, options: StreamOptions, lateness: int = 10
 ) -> LiveJob:
     """`start_monitor` for feeds that move at their own pace, with history that clears itself.
 
-    Each feed has its own query, so neither waits for the other, and a transaction meets only the
-    rules that have been read by then. Timers drop an entry `lateness` seconds after its window has
+    Neither feed waits for the other, so a transaction meets only the rules that have been read by
+    then. Timers drop an entry `lateness` seconds after its window has
     passed, even if its user never pays again. They follow the arrival times of transactions alone.
     """
     spark = transactions.sparkSession
     book, progress = RuleBook(spark, options), Progress(spark, options, arrival_second())
     expires_at = F.col("created_at") + F.col("duration") + lateness
-    windows = LiveWindows(book.apply_to(no_arrivals(spark)), rule_window(erasing=True), options, expires_at)
+    windows = LiveWindows(no_ruled_arrivals(spark), rule_window(erasing=True), options, expires_at)
 
     def score(arrivals: Arrivals) -> None:
-        windows.submit(book.apply_to(arrivals.rows), arrivals.batch_id, arrivals.n_rows, progress.advance(arrivals))
-
-    # The two queries number their batches apart, so they share the quarantine by odd and even.
-    rule_intake = start_intake(
-        options,
-        rules=codec.decode_rules(rules),
-        on_rules=book.append,
-        quarantine=lambda rejected, batch_id: quarantine(rejected, 2 * batch_id + 1),
-        name="rule_intake",
-    )
+        now = progress.advance(arrivals)
+        windows.submit(book.apply_to(arrivals.rows, catch_up=False), arrivals.batch_id, arrivals.n_rows, now)
+
+    following = book.follow(codec.decode_rules(rules))
     scoring = windows.start(lambda totalled, batch_id: _as_alerts(sink)(decide(totalled), batch_id))
-    rule_intake.processAllAvailable()
-    intake = start_intake(
-        options,
-        transactions=codec.decode_transactions(transactions),
-        on_arrivals=score,
-        quarantine=lambda rejected, batch_id: quarantine(rejected, 2 * batch_id),
-    )
-    return LiveJob(intake, rule_intake, scoring)
+    return LiveJob(start_intake(codec.decode_transactions(transactions), score, options), following, scoring)
 
 
 def _replay_monitor(
@@ -99,9 +78,8 @@ def _replay_monitor(
     sink = fan_out(
         AlertMessages(spark, f"{output}/messages", codec).append, AlertLines(spark, f"{output}/printed").append, log.append
     )
-    quarantine = quarantine_in(spark, output).append
     replay = Replay(output, pace, *(read_table(spark, data_dir, f"{kind}_{feed}") for kind in ("transaction", "rule")))
-    replay.play(lambda: start(replay.leader, replay.follower, codec, sink, quarantine, replay.options))
+    replay.play(lambda: start(replay.leader, replay.follower, codec, sink, replay.options))
     return log.read()
 
 

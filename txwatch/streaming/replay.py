@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.operators.slices import slice_ends, slice_number
@@ -15,7 +16,7 @@ from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.workspace import Folder, concurrently, stored_bytes
 
 STORED_BYTES_PER_SHARD = 256 << 10
-MOST_SLICES_PER_TASK = 16
+SHARDS_PER_TASK = 3
 
 
 @dataclass(frozen=True)
@@ -43,27 +44,29 @@ class Replay:
         spark, size = leader.sparkSession, stored_bytes(leader)
         self._pace, self._root = pace, Folder(spark, f"{folder}/replay")
         self._feeds = {"leader": leader} if follower is None else {"follower": follower, "leader": leader}
+        n_slices = max(pace.batches, math.ceil(size / BYTES_PER_BATCH.of(spark)))
+        shards = max(2 * SHARDS_PER_TASK, size // STORED_BYTES_PER_SHARD)
+        n_tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), shards // SHARDS_PER_TASK)
         if not (self._root / "inbox").exists():
-            self._stage(F.col(position), max(pace.batches, math.ceil(size / BYTES_PER_BATCH.of(spark))))
+            self._stage(F.col(position), n_slices, n_tasks)
 
-        cores = spark.sparkContext.defaultParallelism
-        shards = max(3 * cores, size // STORED_BYTES_PER_SHARD)
-        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), shards // 3)
-        self.options = StreamOptions(f"{folder}/checkpoint", shards=shards, partitions=partitions).eager()
+        self.options = StreamOptions(f"{folder}/checkpoint", f"{folder}/quarantine", shards=shards, partitions=n_tasks)
+        self.options = self.options.eager()
         self.leader = self._watch("leader")
         self.follower = None if follower is None else self._watch("follower")
 
-    def _stage(self, position, n_slices: int) -> None:
+    def _stage(self, position: Column, n_slices: int, files_per_slice: int) -> None:
         leader = self._feeds["leader"]
         number = slice_number(position, slice_ends(leader, position, n_slices))
 
         def write(name: str) -> None:
             sliced = self._feeds[name].withColumn("slice", number)
-            if n_slices > MOST_SLICES_PER_TASK:
-                sliced = sliced.hint("rebalance", "slice")
+            if name == "leader":
+                file = F.col("slice") * files_per_slice + F.pmod(F.hash("seq"), F.lit(files_per_slice))
+                sliced = sliced.repartitionById(n_slices * files_per_slice, file)
             sliced.write.mode("overwrite").partitionBy("slice").parquet(f"{self._root.path}/staged/{name}")
 
-        concurrently(leader.sparkSession, *(lambda name=name: write(name) for name in self._feeds))
+        concurrently(leader.sparkSession, *(partial(write, name) for name in self._feeds))
 
     def _watch(self, name: str) -> DataFrame:
         table, inbox = self._feeds[name], (self._root / f"inbox/{name}").create()
@@ -73,32 +76,23 @@ class Replay:
         names = (self._root / f"staged/{name}").names()
         return {int(entry.removeprefix("slice=")) for entry in names if entry.startswith("slice=")}
 
-    def _release(self, name: str, through: int) -> None:
-        for number in sorted(self._waiting(name)):
-            if number <= through:
-                (self._root / f"staged/{name}/slice={number}").publish_as(self._root / f"inbox/{name}/{number}")
+    def _release(self, number: int) -> None:
+        for name in self._feeds:
+            if (staged := self._root / f"staged/{name}/slice={number}").exists():
+                staged.publish_as(self._root / f"inbox/{name}/{number}")
+
+    def _feed(self, job: LiveJob, numbers: list[int]) -> None:
+        for number in numbers:
+            self._release(number)
+            job.queries[0].processAllAvailable()
 
     def play(self, start: Callable[[], LiveJob]) -> None:
-        """Run the job that `start` starts over all slices, stopping and restarting it as the pace says.
-
-        A query lists its two sources at slightly different moments, so the follower is kept one
-        slice ahead: it is then never missing for rows of the leader.
-        """
-        numbers, stop = sorted(self._waiting("leader")), self._pace.stop_after or 0
-        stints = [numbers[:stop], numbers[stop:]] if 0 < stop < len(numbers) else [numbers]
-        self._release("follower", min(numbers, default=math.inf))
-        for stint in stints:
-            for number in stint[:1]:
-                self._release_step(number)
+        """Run the job that `start` starts over all slices, stopping and restarting it as the pace says."""
+        numbers, stop = sorted(set().union(*map(self._waiting, self._feeds))), self._pace.stop_after or 0
+        if stop:
             with start() as job:
-                for number in stint[1:]:
-                    job.queries[0].processAllAvailable()
-                    self._release_step(number)
-                if stint is stints[-1]:
-                    job.finish()
-                else:
-                    job.catch_up()
-
-    def _release_step(self, number: int) -> None:
-        self._release("follower", number + 1)
-        self._release("leader", number)
+                self._feed(job, numbers[:stop])
+                job.catch_up()
+        with start() as job:
+            self._feed(job, numbers[stop:])
+            job.finish()

@@ -15,10 +15,11 @@ from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
 from txwatch.sources.outputs import BatchLog, KeyedTable
 from txwatch.sources.sinks import Sink, fan_out
-from txwatch.streaming.intake import Arrivals, RuleBook, no_arrivals, quarantine_in, start_intake
+from txwatch.streaming.intake import Arrivals, RuleBook, no_ruled_arrivals, start_intake
 from txwatch.streaming.jobs import LiveJob, StreamOptions
-from txwatch.streaming.live_windows import SEED_BATCH, LiveWindows
+from txwatch.streaming.live_windows import LiveWindows
 from txwatch.streaming.replay import STRAIGHT_THROUGH, WITH_RESTART, Pace, Replay
+from txwatch.streaming.window_state import SEED_BATCH
 from txwatch.workspace import output_folder
 
 Position = Literal["earliest", "latest"]
@@ -29,12 +30,15 @@ STATUS_TABLE = (
 )
 
 
+def scoring_windows(spark: SparkSession, options: StreamOptions) -> LiveWindows:
+    return LiveWindows(no_ruled_arrivals(spark), rule_window(erasing=True), options)
+
+
 def start_scoring(
     transactions: DataFrame,
     rules: DataFrame,
     sink: Sink,
     options: StreamOptions,
-    quarantine: Sink | None = None,
     earlier: tuple[DataFrame, DataFrame] | None = None,
 ) -> LiveJob:
     """Score two streams, and give `sink` every ruled transaction with its `agg_value` and `is_alert`.
@@ -43,20 +47,17 @@ def start_scoring(
     loads its rules and history from them in bulk, without alerting on them.
     """
     spark = transactions.sparkSession
-    book = RuleBook(spark, options)
-    windows = LiveWindows(book.apply_to(no_arrivals(spark)), rule_window(erasing=True), options)
+    book, windows = RuleBook(spark, options), scoring_windows(spark, options)
     if earlier:
-        book.append(earlier[1], SEED_BATCH)
+        book.log.append(earlier[1], SEED_BATCH)
         windows.seed(book.apply_to(earlier[0]))
 
     def score(arrivals: Arrivals) -> None:
         windows.submit(book.apply_to(arrivals.rows), arrivals.batch_id, arrivals.n_rows)
 
     scoring = windows.start(lambda totalled, batch_id: sink(decide(totalled), batch_id))
-    intake = start_intake(
-        options, transactions=transactions, on_arrivals=score, rules=rules, on_rules=book.append, quarantine=quarantine
-    )
-    return LiveJob(intake, scoring)
+    following = book.follow(rules)
+    return LiveJob(start_intake(transactions, score, options), following, scoring)
 
 
 def alerts_only(sink: Sink) -> Sink:
@@ -74,10 +75,11 @@ def replay_scoring(
     output: str,
     pace: Pace,
     earlier: tuple[DataFrame, DataFrame] | None = None,
-) -> None:
-    """Run `start_scoring` over stored tables."""
-    replay, quarantine = Replay(output, pace, transactions, rules), quarantine_in(rules.sparkSession, output)
-    replay.play(lambda: start_scoring(replay.leader, replay.follower, sink, replay.options, quarantine.append, earlier))
+) -> StreamOptions:
+    """Run `start_scoring` over stored tables, and return the options with which the job can go on."""
+    replay = Replay(output, pace, transactions, rules)
+    replay.play(lambda: start_scoring(replay.leader, replay.follower, sink, replay.options, earlier))
+    return replay.options
 
 
 def stream_alerts_restart(
@@ -169,3 +171,13 @@ def stream_alert_status(
     both = fan_out(alerts_only(alert_log_in(spark, output).append), status_updates(status))
     replay_scoring(inputs.deliveries, inputs.table("rule_updates"), both, output, pace)
     return status.read()
+
+
+def stream_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = STRAIGHT_THROUGH
+) -> DataFrame:
+    """Score the typed feeds live, then read from the checkpoint what the job holds per card and second."""
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    alerts = alerts_only(alert_log_in(spark, output).append)
+    options = replay_scoring(inputs.deliveries, inputs.table("rule_updates"), alerts, output, pace)
+    return scoring_windows(spark, options).read_state().toDF(*CARD, "created_at", "n_entries", "total_amount", "max_amount")

@@ -1,6 +1,6 @@
 """What the jobs in `scoring` return, in DuckDB SQL."""
 
-from txwatch.plans.inputs_sql import LIVE_SCORED, LIVES, RULES, SELECT_ALERTS, STILL_HELD, TRANSACTIONS, ruled, scored
+from txwatch.plans.inputs_sql import LIVE_SCORED, LIVES, RULED, RULES, SELECT_ALERTS, STILL_HELD, TRANSACTIONS, ruled, scored
 
 _SEEN = "WHERE arrived_at >= TIMESTAMPTZ '2025-03-17 00:00:00+00'"
 
@@ -16,3 +16,8 @@ CARD_STATUS = f"""{LIVE_SCORED}
 SELECT user_id, card_type, count(*) AS n_scored, count(*) FILTER (is_alert) AS n_alerts, max(seq) AS last_seq,
        arg_max(agg_value, seq) AS last_value, arg_max(is_alert, seq) AS in_violation
 FROM scored GROUP BY ALL"""
+
+HELD_TOTALS = f"""{RULED},{LIVES}
+SELECT user_id, card_type, created_at, count(*) AS n_entries, sum(amount::DOUBLE) AS total_amount,
+       max(amount::DOUBLE) AS max_amount
+FROM lives WHERE erased_by IS NULL GROUP BY ALL"""

@@ -11,7 +11,7 @@ from txwatch.schemas import CARD
 from txwatch.sources.outputs import BatchLog, KeyedTable, latest_by
 from txwatch.sources.sinks import Sink
 from txwatch.sources.tables import valid_transactions
-from txwatch.streaming.intake import Arrivals, quarantine_in, start_intake
+from txwatch.streaming.intake import RULE_FEED, Arrivals, start_intake
 from txwatch.streaming.jobs import LiveJob, StreamOptions, start_stateful_query
 from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, Replay
 from txwatch.workspace import concurrently, output_folder
@@ -41,13 +41,12 @@ def stream_current_rules(
         totals = latest_by("seq", "seq", "type", "amount", "duration"), F.sum("n_updates").alias("n_updates")
         return rows.groupBy("card_type").agg(*totals).select("card_type", "latest.*", "n_updates")
 
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        table.upsert(updates.withColumn("n_updates", F.lit(1)), batch_id)
+    def upsert(updates: Arrivals) -> None:
+        table.upsert(updates.rows.withColumn("n_updates", F.lit(1)), updates.batch_id)
 
     table = KeyedTable(spark, f"{output}/current_rules", CURRENT_RULES, merge)
-    quarantine = quarantine_in(spark, output).append
     replay = Replay(output, pace, Inputs(spark, data_dir).table("rule_updates"))
-    replay.play(lambda: LiveJob(start_intake(replay.options, rules=replay.leader, on_rules=upsert, quarantine=quarantine)))
+    replay.play(lambda: LiveJob(start_intake(replay.leader, upsert, replay.options, RULE_FEED)))
     return table.read()
 
 
@@ -157,7 +156,7 @@ def stream_heavy_keys(
         summaries.append(merged, arrivals.batch_id)
 
     replay = Replay(output, pace, Inputs(spark, data_dir).deliveries)
-    replay.play(lambda: LiveJob(start_intake(replay.options, transactions=replay.leader, on_arrivals=count)))
+    replay.play(lambda: LiveJob(start_intake(replay.leader, count, replay.options)))
 
     counters, is_total = summaries.read(summaries.batches()[-1:]), F.col("side") == "all"
     n_total = counters.where(is_total).agg(F.sum("estimated_count")).first()[0] or 0

@@ -60,8 +60,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once, for a result that is read several times or feeds an iteration."""
-    return write_table(rows, new_folder(rows.sparkSession, label))
+    """Compute `rows` once, for a result that is read several times or feeds an iteration.
+
+    The table is a new folder of its own, which is removed again when the application ends.
+    """
+    folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, label))
+    rows.write.parquet(folder.path)
+    folder._files.deleteOnExit(folder._handle)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
