@@ -40,9 +40,9 @@ CLOCK = "_clock"
 class LiveWindows:
     """The stateful query of a live job: `start` it, then `submit` each micro-batch from the query before.
 
-    `like` is any table with the columns that will be submitted: strings, and numbers that are not
-    null. With `expires_at`, timers also drop each row once the submitted clock has passed that time,
-    which clears the keys that have gone idle.
+    `like` is any table with the columns that will be submitted: strings and numbers, with no nulls
+    among integers too large for a double. With `expires_at`, timers also drop each row once the
+    submitted clock has passed that time, which clears the keys that have gone idle.
     """
 
     def __init__(self, like: DataFrame, spec: WindowSpec, options: StreamOptions, expires_at: Column | None = None):

@@ -72,7 +72,7 @@ class ShardStep:
     def _as_arrow(self, chunk: pd.DataFrame) -> pa.Table:
         if chunk.empty:
             return self.queued.empty_table()
-        return pa.table([pa.array(chunk[field.name].to_numpy(), field.type) for field in self.queued], schema=self.queued)
+        return pa.table([pa.array(chunk[field.name], field.type) for field in self.queued], schema=self.queued)
 
     def _answer(self, rows: pa.Table) -> pd.DataFrame:
         """Each column as one array, since a stateful function's output costs Python time for every row."""
