@@ -27,13 +27,10 @@ def window_peak(span: str = "window") -> Column:
     return F.greatest(F.col(f"{span}_max"), F.lit(0.0))
 
 
-def pick_by_type(rule_type: Column, total: Column, peak: Column, mean: Column) -> Column:
-    return F.when(rule_type == "SUM", total).when(rule_type == "MAX", peak).otherwise(mean)
-
-
 def rule_value(span: str = "window", rule_type: str = "window_type") -> Column:
     """The aggregate that a rule names, from the columns `<span>_count`, `_sum` and `_max`."""
-    return pick_by_type(F.col(rule_type), F.col(f"{span}_sum"), window_peak(span), window_mean(span))
+    kind = F.col(rule_type)
+    return F.when(kind == "SUM", F.col(f"{span}_sum")).when(kind == "MAX", window_peak(span)).otherwise(window_mean(span))
 
 
 def reaches_limit(value: Column, limit: str = "rule_amount") -> Column:

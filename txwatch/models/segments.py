@@ -38,9 +38,9 @@ class Segmentation:
     def fit(cls, users: DataFrame, n_segments: int) -> Segmentation:
         logs = [F.log1p(name) for name in FIGURES]
         scales = (F.when(F.min(log) < F.max(log), F.try_divide(F.lit(1), F.stddev_pop(log))).otherwise(0) for log in logs)
-        n_users, means, scales = users.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*scales)).first()
+        means, scales = users.agg(F.array(*map(F.avg, logs)), F.array(*scales)).first()
         scaling = cls(means, scales, [[0.0] * len(FIGURES)])
-        if not n_users:
+        if not any(scales):
             return scaling
         points = users.select(array_to_vector(scaling.point()).alias("features"))
         fitted = KMeans(k=n_segments, seed=1, maxIter=50, tol=0.01).fit(points)

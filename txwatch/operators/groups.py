@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import queue
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,9 @@ from pyspark.sql.types import StructType
 
 KEY_HASH = "_key_hash"
 CHUNK_ROWS = 16_384
+BATCHES_AHEAD = 16
+
+Batch = TypeVar("Batch")
 
 
 def gather_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,11 +43,11 @@ def map_groups(
     keys, order = list(keys), list(order)
 
     def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _whole_groups(batches):
+        for chunk in _whole_groups(read_ahead(batches)):
             _, group = number_rows(chunk.select(keys))
             positions = (chunk[name].cast(pa.int64()).fill_null(0).to_numpy() for name in reversed(order))
             in_order = np.lexsort([*positions, group])
-            yield from function(chunk.take(in_order), group[in_order]).select(schema.names).to_batches()
+            yield from function(chunk.take(in_order), group[in_order]).select(schema.names).to_batches(CHUNK_ROWS)
 
     return gathered.mapInArrow(each_chunk, schema)
 
@@ -61,6 +67,32 @@ def with_arrays(table: pa.Table, arrays: dict[str, np.ndarray]) -> pa.Table:
     return table
 
 
+def read_ahead(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """A task's input, read by a second thread a few batches ahead of its use.
+
+    Transfer then overlaps with computing. While output is stalled the thread still takes a batch
+    every second, because a TCP connection that is full in both directions can stay stuck for good.
+    """
+    room, ready, end = threading.Semaphore(BATCHES_AHEAD), queue.SimpleQueue(), object()
+
+    def read() -> None:
+        try:
+            for batch in batches:
+                ready.put(batch)
+                while room.acquire(timeout=1) and ready.qsize() > BATCHES_AHEAD:
+                    pass
+            ready.put(end)
+        except Exception as error:
+            ready.put(error)
+
+    threading.Thread(target=read, daemon=True).start()
+    while (batch := ready.get()) is not end:
+        if isinstance(batch, Exception):
+            raise batch
+        room.release()
+        yield batch
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, n_held = [], 0
     for batch in batches:

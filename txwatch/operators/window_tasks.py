@@ -102,12 +102,14 @@ class Layout:
         kept = history.take(~own | (history.slot >= marks.slot[role == RUN_END]))
         return with_arrays(addressed, self.columns(context)), kept.extend(marks.take(role == ENTRY)).per_second()
 
-    def carry(self, slab: pa.Table) -> pa.Table:
-        """`pass_run` for each run in turn, over the summaries of one key's slab of time."""
-        history, contexts = self.entries(slab.slice(0, 0), 0), []
-        for summary in split_by(slab.sort_by(RUN), RUN):
-            context, history = self.pass_run(history, summary, 0)
-            contexts.append(context)
+    def carry(self, marks: pa.Table, slab: np.ndarray) -> pa.Table:
+        """`pass_run` for each run in turn, over summaries sorted by a key's slab of time and by run."""
+        contexts = []
+        for of_slab in split_by(with_arrays(marks, {"_group": slab}), "_group"):
+            history = self.entries(of_slab.slice(0, 0), 0)
+            for summary in split_by(of_slab, RUN):
+                context, history = self.pass_run(history, summary, 0)
+                contexts.append(context)
         return pa.concat_tables(contexts).combine_chunks()
 
 

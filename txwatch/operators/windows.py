@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,13 +73,23 @@ class WindowSpec:
         if self.erase_before is not None and (self.top or not self.include_current):
             raise ValueError("A window that erases history gives plain totals that include the current row.")
 
-    @property
+    @cached_property
+    def _times(self) -> dict[str, tuple[str, Column]]:
+        """A working column for each different bound, by its text. Most spans end at the row's own time."""
+        own = F.col(self.time).cast("long")
+        times = {f"last {own}": (TIME, own)}
+        for span, (first, last) in self.spans.items():
+            times.setdefault(f"first {first}", (f"_first_{span}", F.coalesce(first, F.lit(LATEST))))
+            times.setdefault(f"last {last}", (f"_last_{span}", F.coalesce(last, F.lit(EARLIEST))))
+        return times
+
+    @cached_property
     def layout(self) -> Layout:
         places = [f"_{place + 1}" for place in range(self.top)] if self.top else [""]
         return Layout(
             keys=list(self.keys),
-            firsts=[f"_first_{span}" for span in self.spans],
-            lasts=[f"_last_{span}" for span in self.spans],
+            firsts=[self._times[f"first {first}"][0] for first, _ in self.spans.values()],
+            lasts=[self._times[f"last {last}"][0] for _, last in self.spans.values()],
             values=[f"_value_{name}" for name in self.measures],
             kinds=[measure.kind for measure in self.measures.values()],
             totals=[[f"{span}_{name}{place}" for place in places for span in self.spans] for name in self.measures],
@@ -89,15 +100,12 @@ class WindowSpec:
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Evaluate bounds and measures into 64-bit working columns without nulls."""
-        layout, earliest, latest = self.layout, F.lit(EARLIEST), F.lit(LATEST)
-        working = {TIME: F.col(self.time).cast("long")}
-        for first, last, (start, end) in zip(layout.firsts, layout.lasts, self.spans.values()):
-            working[first], working[last] = F.coalesce(start, latest), F.coalesce(end, earliest)
+        layout, working = self.layout, dict(self._times.values())
         fields = rows.select(*(measure.value for measure in self.measures.values())).schema
         for name, measure, field in zip(layout.values, self.measures.values(), fields):
             working[name] = F.coalesce(measure.value, F.expr(_neutral(measure.kind, field)))
         if layout.erasing:
-            working[CUTOFF] = F.coalesce(self.erase_before, earliest)
+            working[CUTOFF] = F.coalesce(self.erase_before, F.lit(EARLIEST))
         return rows.withColumns(working)
 
     def total_fields(self, prepared: StructType) -> list[StructField]:
@@ -156,12 +164,9 @@ def carry_history(summaries: DataFrame, layout: Layout) -> DataFrame:
         .join(placed.groupBy(*run).agg(F.max(slab).alias("_slab")), run)
         .withColumn("_slab", F.explode(F.sequence(F.least(slab, F.lit(0)), slab)))
     )
-    return (
-        placed.where(F.col(ROLE) != RUN_END)
-        .unionByName(run_ends)
-        .groupBy(*layout.keys, "_slab")
-        .applyInArrow(lambda marks: layout.carry(marks), summaries.drop(ROLE).schema)
-    )
+    slabs = [*layout.keys, "_slab"]
+    marks = gather_groups(placed.where(F.col(ROLE) != RUN_END).unionByName(run_ends), slabs)
+    return map_groups(marks, slabs, [RUN], layout.carry, summaries.drop(ROLE).schema)
 
 
 def total_runs(located: DataFrame, history: DataFrame, spec: WindowSpec) -> DataFrame:
@@ -169,7 +174,7 @@ def total_runs(located: DataFrame, history: DataFrame, spec: WindowSpec) -> Data
     run, carried = [*spec.keys, RUN], [TIME, *spec.layout.values]
     entries = history.select(*run, F.struct(*carried).alias("_entry"))
     prepared = spec.prepare(gather_groups(located.unionByName(entries, allowMissingColumns=True), run))
-    replaced = {name: f"_entry.`{name}`" for name in carried} | dict.fromkeys(spec.layout.bounds, EARLIEST)
-    overlay = {name: F.expr(f"IF(_entry IS NULL, `{name}`, {value})") for name, value in replaced.items()}
+    # An entry's other columns are null, so it asks for an empty window and erases nothing.
+    overlay = {name: F.expr(f"coalesce(_entry.`{name}`, `{name}`)") for name in carried}
     prepared = prepared.withColumns({**overlay, ROLE: F.expr(f"IF(_entry IS NULL, {ROW}, {ENTRY})")}).drop("_entry")
     return _score(prepared, located.drop(RUN), spec, run, [ROLE, *spec.order])

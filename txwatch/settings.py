@@ -25,7 +25,7 @@ ROWS_PER_RUN = Setting("spark.txwatch.rowsPerRun", 100_000)
 BROADCAST_BYTES = Setting("spark.txwatch.broadcastBytes", 32 << 20)
 
 # A replay adds micro-batches until each takes at most about this many bytes of the stored table.
-BYTES_PER_BATCH = Setting("spark.txwatch.bytesPerBatch", 16 << 30)
+BYTES_PER_BATCH = Setting("spark.txwatch.bytesPerBatch", 1 << 30)
 
 
 @contextmanager

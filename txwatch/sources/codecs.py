@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType
 
 from txwatch.functions.validity import is_valid
+from txwatch.operators.groups import read_ahead
 from txwatch.schemas import RULE, TRANSACTION
 from txwatch.sources import avro_binary
 
@@ -141,10 +143,10 @@ class AvroCodec(Codec):
         raw = ", ".join(f"{name} {'binary' if kind == 'string' else kind}" for name, kind in types.items())
 
         @F.arrow_udf(f"{raw}, intact boolean")
-        def read_records(payloads: pa.Array) -> pa.Array:
-            reader = avro_binary.RecordReader(payloads)
-            columns = [reader.read(kind) for kind in types.values()]
-            return pa.StructArray.from_arrays([*columns, pa.array(reader.intact)], [*types, "intact"])
+        def read_records(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for reader in map(avro_binary.RecordReader, read_ahead(batches)):
+                columns = [reader.read(kind) for kind in types.values()]
+                yield pa.StructArray.from_arrays([*columns, pa.array(reader.intact)], [*types, "intact"])
 
         fields = (
             f"try_validate_utf8(string(_raw.{name})) AS {name}" if kind == "string" else f"_raw.{name}"
@@ -158,9 +160,10 @@ class AvroCodec(Codec):
         layout = [(self.TYPE_NAMES[field.dataType], field.nullable) for field in record]
 
         @F.arrow_udf("binary")
-        def write_records(*columns: pa.Array) -> pa.Array:
-            written = (avro_binary.write_field(values, *field) for values, field in zip(columns, layout))
-            return avro_binary.concatenated(*written)
+        def write_records(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            for columns in read_ahead(batches):
+                written = (avro_binary.write_field(values, *field) for values, field in zip(columns, layout))
+                yield avro_binary.concatenated(*written)
 
         return write_records(*record.names)
 

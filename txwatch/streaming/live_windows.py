@@ -32,7 +32,7 @@ from txwatch.sources.outputs import BatchLog
 from txwatch.sources.sinks import Sink
 from txwatch.streaming.jobs import StreamOptions, start_query
 from txwatch.streaming.window_state import SEED_BATCH, ShardStep, unpack_history
-from txwatch.workspace import cached
+from txwatch.workspace import Folder, cached
 
 CLOCK = "_clock"
 
@@ -122,7 +122,8 @@ class LiveWindows:
     def _answers(self) -> DataFrame:
         spec, queued = self._spec, self._queue.stream()
         working = queued.drop(CLOCK).schema
-        answers = StructType([field for field in working if field.name not in spec.layout.bounds] + spec.total_fields(working))
+        answered = (*self._columns, "batch", RUN, ROLE, TIME, *spec.layout.values)
+        answers = StructType([working[name] for name in answered] + spec.total_fields(working))
         step = ShardStep(spec.layout, spec.order, to_arrow_schema(working), to_arrow_schema(answers), self._expiring)
 
         timers = GroupStateTimeout.NoTimeout
@@ -147,5 +148,8 @@ class LiveWindows:
                 for shard in batch["history"]:
                     yield from unpack_history(shard.as_py()).to_batches()
 
-        shards = self._spark.read.format("statestore").load(f"{self._options.checkpoint}/windows")
-        return shards.select("value.groupState.history").mapInArrow(unpack, schema).toDF(*spec.keys, spec.time, *spec.measures)
+        history, checkpoint = self._queue.read([]).select(*schema.names), f"{self._options.checkpoint}/windows"
+        if Folder(self._spark, f"{checkpoint}/commits").names():
+            shards = self._spark.read.format("statestore").load(checkpoint)
+            history = shards.select("value.groupState.history").mapInArrow(unpack, schema)
+        return history.toDF(*spec.keys, spec.time, *spec.measures)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.operators.slices import slice_ends, slice_number
@@ -15,7 +15,8 @@ from txwatch.settings import BYTES_PER_BATCH
 from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.workspace import Folder, concurrently, stored_bytes
 
-STORED_BYTES_PER_SHARD = 256 << 10
+STORED_BYTES_PER_SHARD = 128 << 10
+STORED_BYTES_PER_TASK = 8 << 20
 SHARDS_PER_TASK = 3
 
 
@@ -31,6 +32,13 @@ STRAIGHT_THROUGH = Pace()
 WITH_RESTART = Pace(stop_after=1)
 
 
+def _state_sizing(spark: SparkSession, table_bytes: int, batch_bytes: int) -> tuple[int, int]:
+    """Shards and tasks. Each shard that a batch touches costs a call, plus the size of its state."""
+    shards = max(2 * SHARDS_PER_TASK, math.isqrt(table_bytes * batch_bytes) // STORED_BYTES_PER_SHARD)
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), shards // SHARDS_PER_TASK)
+    return shards, max(usual, batch_bytes // STORED_BYTES_PER_TASK)
+
+
 class Replay:
     """Tables as file streams. `leader` is cut into consecutive slices of `position`, and `follower` alike.
 
@@ -45,8 +53,7 @@ class Replay:
         self._pace, self._root = pace, Folder(spark, f"{folder}/replay")
         self._feeds = {"leader": leader} if follower is None else {"follower": follower, "leader": leader}
         n_slices = max(pace.batches, math.ceil(size / BYTES_PER_BATCH.of(spark)))
-        shards = max(2 * SHARDS_PER_TASK, size // STORED_BYTES_PER_SHARD)
-        n_tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), shards // SHARDS_PER_TASK)
+        shards, n_tasks = _state_sizing(spark, size, size // n_slices)
         if not (self._root / "inbox").exists():
             self._stage(F.col(position), n_slices, n_tasks)
 
