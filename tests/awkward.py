@@ -47,7 +47,8 @@ def _rule(draw: random.Random) -> tuple:
     rule_type = draw.choice(["SUM", "SUM", "MAX", "AVG", "sum", None, "MEDIAN", "COUNT"])
     limit = {"SUM": 500.0, "MAX": 400.0, "COUNT": 3.0}.get(rule_type, 100.0)
     duration = draw.choice([0, 60, 600, 3600, 3600, DAY, 7 * DAY, 2**31 - 1, -1, None])
-    return rule_type, draw.choice([limit] * 9 + [0.0, None, float("nan")]), duration, draw.choice([*CARD_TYPES[:-1], None])
+    limit = draw.choice([limit] * 9 + [0.0, None, float("nan")])
+    return rule_type, limit, duration, draw.choice([*CARD_TYPES[:-1], None])
 
 
 def store_awkward_tables(folder, count: int = 1500, seed: int = 3) -> str:

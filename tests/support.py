@@ -48,7 +48,7 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
 @cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'; SET enable_progress_bar = false")
+    connection.execute("SET GLOBAL TimeZone = 'UTC'")
     for name in TABLES:
         if os.path.exists(path := f"{data_dir}/{name}.parquet"):
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
@@ -56,7 +56,7 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    return _database(data_dir).sql(sql).fetchall()
+    return _database(data_dir).cursor().sql(sql).fetchall()
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -79,7 +79,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
     """Names, types and rows all agree. Returns the number of rows."""
-    relation = _database(data_dir).sql(sql)
+    relation = _database(data_dir).cursor().sql(sql)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
     assert result.dtypes == list(zip(relation.columns, types)), f"{result.dtypes} != {relation.columns} {types}"
     expected = relation.fetchall()

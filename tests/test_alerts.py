@@ -62,7 +62,8 @@ def test_a_long_rule_log_and_a_local_time_zone_change_nothing(spark, awkward_dir
 def test_an_export_reads_back_unchanged_and_is_replaced_by_a_rerun(spark, small_dir, awkward_dir, tmp_path, job):
     job(spark, small_dir, str(tmp_path))
     exported = [row.asDict() for row in job(spark, awkward_dir, str(tmp_path)).collect()]
-    found = [(a["user_id"], a["card_type"], a["alerted_at"], a["window_type"], *numbers_in(a["message"])) for a in exported]
+    echoed = ("user_id", "card_type", "alerted_at", "window_type")
+    found = [(*map(alert.get, echoed), *numbers_in(alert["message"])) for alert in exported]
     assert_same_rows(found, [row[2:] for row in sql_rows(awkward_dir, REPLAYED_ALERTS)])
     if job is alerts.export_alerts_json:
         assert all(json.loads(alert.pop("payload")) == alert for alert in exported)

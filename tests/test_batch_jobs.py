@@ -1,5 +1,7 @@
 """Every batch job whose result SQL can state, on the sample tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -25,6 +27,7 @@ from txwatch.plans import (
     tuning,
     tuning_sql,
 )
+from txwatch.settings import ROWS_PER_RUN
 
 STATEMENTS = {
     alerts.score_transactions: alerts_sql.AUDIT_TRAIL,
@@ -66,14 +69,26 @@ STATEMENTS = {
     networks.risk_propagation: networks_sql.PROPAGATED_RISK,
     networks.fraud_money_trail: networks_sql.MONEY_TRAIL,
 }
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
-@each_job
-def test_matches_sql_on_the_sample_tables(spark, medium_dir, job):
-    assert assert_matches_sql(job(spark, medium_dir), medium_dir, STATEMENTS[job]) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_dir, awkward_dir):
+    """The selected comparisons, run a few at a time, since small jobs leave most cores idle."""
+    cutting = spark.newSession()
+    cutting.conf.set(ROWS_PER_RUN.key, "50")
+    setups = {"sample": (spark, medium_dir), "awkward-and-cut": (cutting, awkward_dir)}
+
+    def compare(job, tables: str) -> int:
+        session, data_dir = setups[tables]
+        return assert_matches_sql(job(session, data_dir), data_dir, STATEMENTS[job])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    threads = ThreadPoolExecutor(4)
+    yield {(case["job"], case["tables"]): threads.submit(compare, **case) for case in selected}
+    threads.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_matches_sql_on_awkward_tables_with_busy_keys_cut(spark, awkward_dir, short_runs, job):
-    assert assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job]) > 0
+@pytest.mark.parametrize("tables", ["sample", "awkward-and-cut"])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_matches_sql(comparisons, job, tables):
+    assert comparisons[job, tables].result() > 0

@@ -68,7 +68,9 @@ def decoded(spark, codec, payloads, record=TRANSACTION) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("codec", "cases", "plain"), [(JSON, JSON_CASES, decode_json), (AVRO, AVRO_CASES, decode_avro)], ids=["json", "avro"]
+    ("codec", "cases", "plain"),
+    [(JSON, JSON_CASES, decode_json), (AVRO, AVRO_CASES, decode_avro)],
+    ids=["json", "avro"],
 )
 def test_each_kind_of_payload_gets_its_status(spark, codec, cases, plain):
     labelled = [(payload, status) for status, payloads in cases.items() for payload in payloads]
@@ -89,7 +91,8 @@ def test_randomly_damaged_payloads_decode_as_one_at_a_time(spark, codec, origina
         payload = bytearray(original)
         for _ in range(draw.randint(1, 2)):
             place = draw.randrange(len(payload))
-            payload[place : place + draw.randint(0, 2)] = draw.choices(b'{}[]",:\\ 0e-.9\x00\x02\x80\xff', k=draw.randint(0, 2))
+            noise = draw.choices(b'{}[]",:\\ 0e-.9\x00\x02\x80\xff', k=draw.randint(0, 2))
+            payload[place : place + draw.randint(0, 2)] = noise
         payloads.append(bytes(payload))
     found = decoded(spark, codec, payloads)
     assert [pair for pair in zip(payloads, found) if pair[1] != plain(pair[0], TRANSACTION)] == []

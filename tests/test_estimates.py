@@ -45,10 +45,12 @@ def test_rules_are_picked_as_by_a_plain_greedy_loop(spark, any_dir):
 
 
 def test_learned_rules_never_exceed_the_learned_limit(spark, small_dir, tmp_path):
-    limits = {row.card_type: row.learned_limit for row in tuning.learned_rule_limits(spark, small_dir, str(tmp_path)).collect()}
+    limits = dict(row[:2] for row in tuning.learned_rule_limits(spark, small_dir, str(tmp_path)).collect())
     written = [json.loads(line.value) for line in spark.read.text(f"{tmp_path}/learned_rules").collect()]
-    assert {(rule["type"], rule["duration"], rule["card_type"]) for rule in written} == {("SUM", 3600, c) for c in limits}
-    for card_type, amount in spark.read.schema("card_type STRING, amount FLOAT").json(f"{tmp_path}/learned_rules").collect():
+    terms = {rule["card_type"]: (rule["type"], rule["duration"]) for rule in written}
+    assert terms == dict.fromkeys(limits, ("SUM", 3600))
+    amounts = spark.read.schema("card_type STRING, amount FLOAT").json(f"{tmp_path}/learned_rules")
+    for card_type, amount in amounts.collect():
         assert 0 <= limits[card_type] - amount <= abs(amount) * 1e-6
 
 

@@ -14,7 +14,8 @@ def plain_gaps(messages: list[dict]) -> list[tuple]:
         sizes = [len(message["payload"] or b"") for message in held]
         offsets = sorted({message["msg_offset"] for message in held})
         gaps = [later - earlier - 1 for earlier, later in zip(offsets, offsets[1:]) if later - earlier > 1]
-        report.append((*partition, len(held), sizes.count(0), sum(sizes), offsets[0], offsets[-1], len(gaps), sum(gaps)))
+        volume = len(held), sizes.count(0), sum(sizes)
+        report.append((*partition, *volume, offsets[0], offsets[-1], len(gaps), sum(gaps)))
     return sorted(report)
 
 
@@ -22,7 +23,8 @@ def test_the_archive_keeps_every_message_once_across_runs(spark, small_dir, tmp_
     messages = [{**message, "feed": feed} for feed in RAW_FEEDS for message in stored_rows(small_dir, feed)]
     for _ in range(2):
         assert sorted(stream_archive_messages(spark, small_dir, str(tmp_path)).collect()) == plain_gaps(messages)
-    archived = spark.read.parquet(f"{tmp_path}/archive").select("feed", "seq", "payload", "writer_version", "arrival_date")
+    archived = spark.read.parquet(f"{tmp_path}/archive")
+    archived = archived.select("feed", "seq", "payload", "writer_version", "arrival_date")
     expected = [(m["feed"], m["seq"], m["payload"], m.get("writer_version"), m["arrived_at"].date()) for m in messages]
     assert sorted(archived.collect()) == sorted(expected)
 

@@ -11,7 +11,8 @@ EDGES = "source BIGINT, target BIGINT"
 def test_components_of_a_chain_a_star_and_pairs(spark):
     chain = random.Random(0).sample(range(300), 300)
     groups = [chain, [1000, *range(900, 1000)], [-7, 2**62], [2000, 2001]]
-    edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(900, 1000)), (2**62, -7), (2000, 2001), (2001, 2000)]
+    star, pairs = [(1000, leaf) for leaf in range(900, 1000)], [(2**62, -7), (2000, 2001), (2001, 2000)]
+    edges = [*zip(chain, chain[1:]), *star, *pairs]
     expected = sorted((node, min(group), len(group)) for group in groups for node in group)
     for run_rows in (40, ROWS_PER_RUN.default):
         with overridden(spark, {ROWS_PER_RUN.key: run_rows}):

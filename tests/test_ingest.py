@@ -58,7 +58,8 @@ def test_the_ledger_holds_each_payments_latest_delivery(spark, small_dir):
     typed = f"{TRANSACTIONS} SELECT id, user_id, receiver, amount, created_at, card_type, seq FROM transactions"
     deliveries = [(*row, "card_transactions") for row in sql_rows(small_dir, typed)]
     for feed in ("transaction_avro", "transaction_json"):
-        deliveries += [(*fields, seq, feed) for seq, status, *fields in plainly_decoded(small_dir, feed) if status == "ok"]
+        decoded = plainly_decoded(small_dir, feed)
+        deliveries += [(*fields, seq, feed) for seq, status, *fields in decoded if status == "ok"]
     latest = {row[0]: row for row in sorted(reversed(deliveries), key=lambda row: row[6])}
     counts = Counter(row[0] for row in deliveries)
     expected = [(*row, counts[payment]) for payment, row in latest.items()]
@@ -73,7 +74,8 @@ def test_merge_order_and_repetition_change_nothing(spark, tmp_path):
         transaction_avro=[(seq, 0, seq, at(0), encode_avro(seq // 10, 2, 3, 20.0, 5, "A")) for seq in (10, 20)],
         transaction_json=[(seq, 0, seq, at(0), as_json % (seq // 10)) for seq in (10, 20, 30)],
     )
-    ledger = ingest.merge_transaction_feeds(spark, data_dir, feeds=(*reversed(ingest.FEEDS), "transaction_json"))
+    for feeds in (ingest.FEEDS[::-1], ("transaction_json",)):
+        ledger = ingest.merge_transaction_feeds(spark, data_dir, str(tmp_path / "out"), feeds)
     assert sorted(ledger.select("id", "amount", "feed", "n_deliveries").collect()) == [
         (1, 10.0, "card_transactions", 4),
         (2, 20.0, "transaction_avro", 2),

@@ -4,7 +4,16 @@ import pytest
 
 from tests.support import assert_matches_sql, sql_rows
 from txwatch.plans.inputs_sql import LIVE_SCORED, TRANSACTIONS
-from txwatch.streaming import event_time, event_time_sql, scoring, scoring_sql, tracking, tracking_sql, traffic, traffic_sql
+from txwatch.streaming import (
+    event_time,
+    event_time_sql,
+    scoring,
+    scoring_sql,
+    tracking,
+    tracking_sql,
+    traffic,
+    traffic_sql,
+)
 from txwatch.streaming.cooldown import stream_alert_cooldown
 from txwatch.streaming.replay import Pace
 
@@ -56,7 +65,8 @@ def test_both_sinks_agree_after_a_failure_between_their_writes(spark, awkward_di
         scoring.stream_alert_status(spark, awkward_dir, str(tmp_path))
     assert (tmp_path / "alert_log/batch=1").exists() and not spark.streams.active
 
-    assert_matches_sql(scoring.stream_alert_status(spark, awkward_dir, str(tmp_path)), awkward_dir, scoring_sql.CARD_STATUS)
+    status = scoring.stream_alert_status(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(status, awkward_dir, scoring_sql.CARD_STATUS)
     assert_matches_sql(scoring.alert_log_in(spark, str(tmp_path)).read(), awkward_dir, scoring_sql.LIVE_ALERTS)
 
 
@@ -69,7 +79,8 @@ def test_late_routing_loses_no_row(spark, awkward_dir, short_runs, tmp_path):
 def test_event_time_scoring_releases_everything_it_held(spark, awkward_dir, short_runs, tmp_path):
     result = event_time.stream_event_time_alerts(spark, awkward_dir, str(tmp_path), RESUMED)
     assert assert_matches_sql(result, awkward_dir, event_time_sql.EVENT_TIME_ALERTS) > 0
-    too_late = f"{TRANSACTIONS} SELECT seq FROM transactions QUALIFY created_at < max(arrival_second) OVER (ORDER BY seq) - 10"
+    too_late = f"""{TRANSACTIONS}
+        SELECT seq FROM transactions QUALIFY created_at < max(arrival_second) OVER (ORDER BY seq) - 10"""
     assert assert_matches_sql(spark.read.parquet(f"{tmp_path}/late").select("seq"), awkward_dir, too_late) > 0
 
 

@@ -19,12 +19,14 @@ CUT = datetime(2025, 3, 31, tzinfo=UTC)
 
 def area_under_curve(scores: list[tuple[int, float]], data_dir: str) -> float:
     verdicts = dict(sql_rows(data_dir, f"WITH {VERDICTS} SELECT * FROM verdicts"))
-    is_fraud, score = map(np.array, zip(*((verdicts[payment], value) for payment, value in scores if payment in verdicts)))
+    labelled = [(verdicts[payment], value) for payment, value in scores if payment in verdicts]
+    is_fraud, score = map(np.array, zip(*labelled))
     return (pd.Series(score).rank()[is_fraud].mean() - (is_fraud.sum() + 1) / 2) / (~is_fraud).sum()
 
 
 def valid_seqs(data_dir: str, condition: str = "true") -> list[int]:
-    return [seq for (seq,) in sql_rows(data_dir, f"{TRANSACTIONS} SELECT seq FROM transactions WHERE {condition} ORDER BY 1")]
+    rows = sql_rows(data_dir, f"{TRANSACTIONS} SELECT seq FROM transactions WHERE {condition}")
+    return sorted(seq for (seq,) in rows)
 
 
 def test_the_classifier_ranks_held_out_fraud_high(spark, medium_dir, tmp_path):

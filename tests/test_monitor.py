@@ -40,7 +40,9 @@ def quick_options(folder) -> StreamOptions:
     return StreamOptions(f"{folder}/checkpoint", shards=8, partitions=2).eager()
 
 
-@pytest.mark.parametrize(("feed", "job"), [("json", monitor.monitor_json_stream), ("avro", monitor.monitor_avro_stream)])
+@pytest.mark.parametrize(
+    ("feed", "job"), [("json", monitor.monitor_json_stream), ("avro", monitor.monitor_avro_stream)]
+)
 def test_the_application_scores_what_it_can_decode(spark, medium_dir, tmp_path, feed, job):
     started, typed, rejected = int(time.time()), {}, {}
     for kind, record in (("transaction", TRANSACTION), ("rule", RULE)):
@@ -89,7 +91,8 @@ def test_timers_clear_an_idle_user_while_the_rule_feed_is_silent(spark, tmp_path
         sums.update(alerts.select("seq", "agg_value").collect())
 
     rules.send((0, 0, 0, at(NOW), rule(0)))
-    with monitor.start_unordered_monitor(transactions.stream(), rules.stream(), JSON, note, quick_options(tmp_path)) as job:
+    streams = transactions.stream(), rules.stream()
+    with monitor.start_unordered_monitor(*streams, JSON, note, quick_options(tmp_path)) as job:
         job.catch_up()
         arrivals = [(1, NOW, NOW), (1, NOW + 1, NOW + 1), (2, NOW + 9000, NOW + 9000), (1, NOW + 2, NOW + 9000)]
         for seq, (user, created_at, arrived) in enumerate(arrivals, start=1):
@@ -102,7 +105,8 @@ def test_timers_clear_an_idle_user_while_the_rule_feed_is_silent(spark, tmp_path
 
 def test_independent_feeds_raise_the_same_alerts_when_rules_keep_up(spark, small_dir):
     ordered = monitor.monitor_json_stream(spark, small_dir).select("seq", "agg_value").collect()
-    assert ordered and sorted(monitor.monitor_unordered_feeds(spark, small_dir).select("seq", "agg_value").collect()) == sorted(ordered)
+    unordered = monitor.monitor_unordered_feeds(spark, small_dir).select("seq", "agg_value").collect()
+    assert ordered and sorted(unordered) == sorted(ordered)
 
 
 def test_broker_options():
@@ -119,9 +123,12 @@ def test_broker_options():
 
 def test_the_command_line_runs_the_monitor_on_folders(spark, tmp_path, capsys):
     data_dir = store(
-        tmp_path / "in", rule_json=[(0, 0, 0, at(NOW), rule(5))], transaction_json=[(1, 0, 0, at(NOW), payment(4, 6, NOW))]
+        tmp_path / "in",
+        rule_json=[(0, 0, 0, at(NOW), rule(5))],
+        transaction_json=[(1, 0, 0, at(NOW), payment(4, 6, NOW))],
     )
-    main(f"monitor --data-dir {data_dir} --output-dir {tmp_path} --checkpoint {tmp_path}/state --once --preview".split())
+    folders = ["--data-dir", data_dir, "--output-dir", str(tmp_path), "--checkpoint", f"{tmp_path}/state"]
+    main(["monitor", *folders, "--once", "--preview"])
     assert [alert.user_id for alert in AlertMessages(spark, f"{tmp_path}/messages", JSON).read().collect()] == [4]
     assert "Rule violated! 6.0 is greater than limit 5.0" in capsys.readouterr().out
 

@@ -21,7 +21,9 @@ CASES = {
     "no rule, no history": Case([Pay(0, 500), SUM, Pay(1, 60)], {}),
     "the window's start counts": Case([SUM, Pay(0, 60), Pay(10, 40), Pay(21, 60)], {3: 100}),
     "one second, in arrival order": Case([SUM, Pay(5, 60), Pay(5, 60)], {3: 120}),
-    "cards are independent": Case([SUM, SUM._replace(card="BLUE"), Pay(0, 60), Pay(1, 60, 2), Pay(2, 60, 1, "BLUE")], {}),
+    "cards are independent": Case(
+        [SUM, SUM._replace(card="BLUE"), Pay(0, 60), Pay(1, 60, 2), Pay(2, 60, 1, "BLUE")], {}
+    ),
     "alerts repeat": Case([Rule("MAX", 100, 10), Pay(0, 150), Pay(5, 1), Pay(11, 1)], {2: 150, 3: 150}),
     "a maximum is at least 0": Case([Rule("MAX", 0, 10), Pay(0, -5)], {2: 0}),
     "a mean rises and falls": Case([Rule("AVG", 50, 10), Pay(0, 20), Pay(1, 80), Pay(2, 20)], {3: 50}),

@@ -69,7 +69,8 @@ def test_top_entries_match_a_sorted_window(payments, top):
     ranked = TopEntries(entries.slot, [entries.values[1], arrivals], ["max", "min"], top)
     _, found = ranked.totals(first[None], last[None], arrivals + 1)
     windows = [sorted(rows, key=lambda row: (-row.amount, row.seq)) for rows in windows_of(payments, own_span).values()]
-    assert [list(seqs[seqs < len(payments)]) for seqs in found.T] == [[row.seq for row in rows[:top]] for rows in windows]
+    expected = [[row.seq for row in rows[:top]] for rows in windows]
+    assert [list(seqs[seqs < len(payments)]) for seqs in found.T] == expected
 
 
 def test_a_huge_amount_does_not_blur_later_windows():

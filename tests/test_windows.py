@@ -28,7 +28,8 @@ def narrow_searches(spark, monkeypatch):
 
 
 def totals_by_seq(result, span):
-    return {row[0]: tuple(row[1:]) for row in result.select("seq", f"{span}_count", f"{span}_sum", f"{span}_max").collect()}
+    totals = result.select("seq", f"{span}_count", f"{span}_sum", f"{span}_max")
+    return {row.seq: row[1:] for row in totals.collect()}
 
 
 @pytest.mark.parametrize("erasing", [False, True], ids=["kept", "erased"])
@@ -62,8 +63,10 @@ def test_no_rows_give_no_totals(payments):
 
 
 def test_top_rows_match_a_sorted_window(payments, any_run_size):
-    spec = WindowSpec(["key"], {"own": trailing(F.col("duration"))}, {"amount": max_of("amount"), "seq": min_of("seq")}, top=3)
-    result = window_totals(payments, spec).select("seq", F.array_compact(F.array("own_seq_1", "own_seq_2", "own_seq_3")))
+    ranking = {"amount": max_of("amount"), "seq": min_of("seq")}
+    spec = WindowSpec(["key"], {"own": trailing(F.col("duration"))}, ranking, top=3)
+    top_seqs = F.array_compact(F.array("own_seq_1", "own_seq_2", "own_seq_3"))
+    result = window_totals(payments, spec).select("seq", top_seqs)
     windows = windows_of(PAYMENTS, own_span)
     largest = {seq: sorted(rows, key=lambda row: (-row.amount, row.seq))[:3] for seq, rows in windows.items()}
     assert dict(result.collect()) == {seq: [row.seq for row in rows] for seq, rows in largest.items()}

@@ -30,7 +30,8 @@ def window_peak(span: str = "window") -> Column:
 def rule_value(span: str = "window", rule_type: str = "window_type") -> Column:
     """The aggregate that a rule names, from the columns `<span>_count`, `_sum` and `_max`."""
     kind = F.col(rule_type)
-    return F.when(kind == "SUM", F.col(f"{span}_sum")).when(kind == "MAX", window_peak(span)).otherwise(window_mean(span))
+    named = F.when(kind == "SUM", F.col(f"{span}_sum")).when(kind == "MAX", window_peak(span))
+    return named.otherwise(window_mean(span))
 
 
 def reaches_limit(value: Column, limit: str = "rule_amount") -> Column:

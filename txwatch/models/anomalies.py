@@ -56,7 +56,8 @@ def _surprises(histograms: DataFrame) -> Column:
     def surprise(trait: str, bins: Counter) -> Column:
         table = F.map_from_arrays(F.lit(list(bins)).cast("array<int>"), F.lit(list(bins.values())).cast("array<long>"))
         seen = F.coalesce(F.try_element_at(table, trait), F.lit(0))
-        return F.struct(F.ln((max(bins.values(), default=0) + 1) / (seen + 1)).alias("size"), F.lit(trait).alias("trait"))
+        commonest = max(bins.values(), default=0)
+        return F.struct(F.ln((commonest + 1) / (seen + 1)).alias("size"), F.lit(trait).alias("trait"))
 
     return F.array(*(surprise(trait, bins) for trait, bins in counts.items()))
 

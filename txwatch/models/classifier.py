@@ -38,11 +38,12 @@ class FraudModel:
     def train(cls, labelled: DataFrame) -> FraudModel:
         """Fit to rows with window totals and `is_fraud`. Without both verdicts, every score is 0.5."""
         columns = features()
-        examples = labelled.select(F.array(*columns.values()).alias("x"), F.col("is_fraud").cast("double").alias("label"))
+        examples = labelled.select(F.array(*columns.values()), F.col("is_fraud").cast("double")).toDF("x", "label")
         examples, seen = materialize_measured(examples, "examples", least=F.min("label"), most=F.max("label"))
         if seen["least"] == seen["most"]:
             return cls({INTERCEPT: 0.0})
-        fitted = LogisticRegression(regParam=0.003, maxIter=25).fit(examples.withColumn("features", array_to_vector("x")))
+        vectors = examples.withColumn("features", array_to_vector("x"))
+        fitted = LogisticRegression(regParam=0.003, maxIter=25).fit(vectors)
         weights = {INTERCEPT: fitted.intercept, **dict(zip(columns, fitted.coefficients))}
         # The last digits depend on the order in which tasks finish, so they are not kept.
         return cls({name: float(f"{weight:.6f}") for name, weight in weights.items()})

@@ -37,7 +37,8 @@ class Segmentation:
     @classmethod
     def fit(cls, users: DataFrame, n_segments: int) -> Segmentation:
         logs = [F.log1p(name) for name in FIGURES]
-        scales = (F.when(F.min(log) < F.max(log), F.try_divide(F.lit(1), F.stddev_pop(log))).otherwise(0) for log in logs)
+        spreads = (F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs)
+        scales = (F.coalesce(1 / spread, F.lit(0.0)) for spread in spreads)
         means, scales = users.agg(F.array(*map(F.avg, logs)), F.array(*scales)).first()
         scaling = cls(means, scales, [[0.0] * len(FIGURES)])
         if not any(scales):
@@ -59,7 +60,7 @@ class Segmentation:
     def assign(self, users: DataFrame) -> DataFrame:
         """Add the `segment` with the nearest centre, to known and new users alike."""
         distances = F.array(
-            *(F.expr(" + ".join(f"pow(_point[{n}] - {x!r}D, 2)" for n, x in enumerate(centre))) for centre in self.centres)
+            *(sum((F.col("_point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in self.centres)
         )
         placed = users.withColumn("_point", self.point()).withColumn("_distances", distances)
         nearest = F.array_position("_distances", F.array_min("_distances")) - 1

@@ -49,10 +49,11 @@ def score(ruled: DataFrame, cuts: Cuts | None = None, custom: Mapping[str, Aggre
     scored = decide(_with_ranked_amounts(totalled, custom))
     for rule_type, aggregate in custom.items():
         chosen, value = F.col("window_type") == rule_type, aggregate.value.cast("double")
+        violated = aggregate.violated(value, F.col("rule_amount"))
         scored = scored.withColumns(
             {
                 "agg_value": F.when(chosen, value).otherwise(F.col("agg_value")),
-                "is_alert": F.when(chosen, aggregate.violated(value, F.col("rule_amount"))).otherwise(F.col("is_alert")),
+                "is_alert": F.when(chosen, violated).otherwise(F.col("is_alert")),
             }
         )
     return scored
@@ -60,8 +61,9 @@ def score(ruled: DataFrame, cuts: Cuts | None = None, custom: Mapping[str, Aggre
 
 def _with_ranked_amounts(totalled: DataFrame, custom: Mapping[str, Aggregate]) -> DataFrame:
     """Add `window_<rank>` for the rows whose rule needs that order statistic."""
+    size = F.col("window_count")
     wanted = [
-        F.struct(F.lit(name).alias("rank"), F.when(F.col("window_type") == kind, at(F.col("window_count"))).alias("nth"))
+        F.struct(F.lit(name).alias("rank"), F.when(F.col("window_type") == kind, at(size)).alias("nth"))
         for kind, aggregate in custom.items()
         for name, at in aggregate.ranks.items()
     ]

@@ -92,20 +92,22 @@ class TopEntries(Entries):
 
     def totals(self, first: np.ndarray, last: np.ndarray, seen: np.ndarray) -> list[np.ndarray]:
         """Each range's best entries, place by place. Taking one leaves a range on either side of it."""
-        size, best_first, by_time = len(self.slot), self._best_first(), np.argsort(self.slot, kind="stable")
-        ranked = Entries(np.argsort(by_time), [np.argsort(best_first)], ["min"])
-        low = self.slot[by_time].searchsorted(first, "left")[None]
-        high = self.slot[by_time].searchsorted(last, "right")[None] - 1
-        lows, highs, bests, picks = low[:0], high[:0], low[:0], []
+        nothing, best_first, by_time = len(self.slot), self._best_first(), np.argsort(self.slot, kind="stable")
+        ranked = Entries(slot=np.argsort(by_time), values=[np.argsort(best_first)], kinds=["min"])
+        times = self.slot[by_time]
+        unsearched = [(times.searchsorted(first, "left"), times.searchsorted(last, "right") - 1)]
+        options, picks = np.empty((3, 0, *first.shape), np.int64), []
         for _ in range(self.top):
+            low, high = np.stack(unsearched, axis=1)
             (best,) = range_totals(ranked, low, high, seen)
-            lows, highs, bests = np.vstack([lows, low]), np.vstack([highs, high]), np.vstack([bests, best.clip(max=size)])
-            chosen = bests.argmin(axis=0)[None]
-            low, high, best = (np.take_along_axis(options, chosen, axis=0) for options in (lows, highs, bests))
-            np.put_along_axis(bests, chosen, size, axis=0)
-            picks.append(np.append(best_first, size)[best[0]])
-            taken, high = ranked.slot.take(picks[-1], mode="clip")[None], np.where(best < size, high, -1)
-            low, high = np.vstack([low, taken + 1]), np.vstack([np.minimum(taken - 1, high), high])
+            options = np.concatenate([options, [best.clip(max=nothing), low, high]], axis=1)
+            chosen = options[:1].argmin(axis=1, keepdims=True)
+            best, low, high = np.take_along_axis(options, chosen, axis=1)[:, 0]
+            np.put_along_axis(options[:1], chosen, nothing, axis=1)
+
+            picks.append(np.append(best_first, nothing)[best])
+            taken, high = ranked.slot.take(picks[-1], mode="clip"), np.where(best == nothing, -1, high)
+            unsearched = [(low, np.minimum(taken - 1, high)), (taken + 1, high)]
         return [values[np.vstack(picks)] for values in _padded(self)]
 
 

@@ -86,7 +86,8 @@ class Layout:
         survivors = entries.surviving(cutoff).per_second()
         summary = survivors.extend(Entries(marks, blanks, self.kinds))
         role = np.repeat(np.int32([ENTRY, EDGE, RUN_END]), [len(survivors.slot), len(edges), len(starts)])
-        return with_arrays(rows.select([*self.keys, RUN]).take(starts[summary.group]), {ROLE: role, **self.columns(summary)})
+        addressed = rows.select([*self.keys, RUN]).take(starts[summary.group])
+        return with_arrays(addressed, {ROLE: role, **self.columns(summary)})
 
     def pass_run(self, history: Entries, summary: pa.Table, group: int) -> tuple[pa.Table, Entries]:
         """Take time-sorted history through one run of the key numbered `group`.

@@ -117,10 +117,13 @@ class WindowSpec:
         layout = self.layout
         kinds = {name: kind for kind, names in zip(layout.kinds, layout.totals) for name in names if kind != "sum"}
         extremes = (field for field in totalled.schema if field.name in kinds)
-        return totalled.withColumns({f.name: F.expr(f"nullif(`{f.name}`, {_neutral(kinds[f.name], f)})") for f in extremes})
+        empty = {field.name: _neutral(kinds[field.name], field) for field in extremes}
+        return totalled.withColumns({name: F.expr(f"nullif(`{name}`, {value})") for name, value in empty.items()})
 
 
-def window_totals(rows: DataFrame, spec: WindowSpec, cuts: Cuts | None = None, source: DataFrame | None = None) -> DataFrame:
+def window_totals(
+    rows: DataFrame, spec: WindowSpec, cuts: Cuts | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """Add the totals that `spec` asks for to every row. All columns pass through the shuffle, so select first.
 
     Busy keys are found and summarized in passes of their own. If `rows` is costly to compute, name
@@ -136,7 +139,9 @@ def window_totals(rows: DataFrame, spec: WindowSpec, cuts: Cuts | None = None, s
     return total_runs(cuts.locate(rows), carry_history(summaries, spec.layout), spec)
 
 
-def _score(prepared: DataFrame, rows: DataFrame, spec: WindowSpec, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _score(
+    prepared: DataFrame, rows: DataFrame, spec: WindowSpec, groups: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     schema = StructType([*rows.schema, *spec.total_fields(prepared.schema)])
     return spec.present(map_groups(prepared, groups, order, spec.layout.score, schema))
 

@@ -19,7 +19,7 @@ from txwatch.operators.windows import window_totals
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD, TABLES, TRANSACTION
 from txwatch.sources.outputs import BatchLog
-from txwatch.workspace import output_folder, write_table
+from txwatch.workspace import concurrently, output_folder, write_table
 
 # Entries of one second are erased together, so their totals are all that later runs need.
 SAVED_HISTORY = "user_id BIGINT, card_type STRING, created_at BIGINT, seq BIGINT, count BIGINT, sum DOUBLE, max DOUBLE"
@@ -98,8 +98,11 @@ class IncrementalScorer:
         cuts = find_cuts(rows, CARD)
 
         scored = decide(window_totals(rows, replace(rule_window(erasing=True), measures=totals), cuts))
-        self.alerts.append(scored.where("is_alert"), end)
-        self.rules.append(latest_rules(rules), end)
+        concurrently(
+            rows.sparkSession,
+            lambda: self.alerts.append(scored.where("is_alert"), end),
+            lambda: self.rules.append(latest_rules(rules), end),
+        )
         per_second = (measure.aggregate(name).alias(name) for name, measure in totals.items())
         survivors = surviving_history(rows, cuts).groupBy(*CARD, "created_at")
         self.history.append(survivors.agg(F.max("seq").alias("seq"), *per_second), end)

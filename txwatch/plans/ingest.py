@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from txwatch.schemas import RULE, TRANSACTION
 from txwatch.sources.codecs import AVRO, BAD_VALUE, JSON, OK
 from txwatch.sources.outputs import KeyedTable, latest_by, write_routed
 from txwatch.sources.tables import invalid_rows, read_table
-from txwatch.workspace import output_folder, write_table
+from txwatch.workspace import concurrently, output_folder, write_table
 
 # The feeds of the ledger. When two deliveries have the same `seq`, the earlier feed here wins.
 FEEDS = ("card_transactions", "transaction_avro", "transaction_json")
@@ -109,12 +112,15 @@ def merge_transaction_feeds(
     """
     output = output_folder(spark, output_dir)
     ledger = KeyedTable(spark, f"{output}/ledger", LEDGER, lambda rows: _latest_deliveries(rows, F.max))
-    for feed in feeds:
+
+    def accept(feed: str) -> DataFrame:
         checked = _checked_feed(read_table(spark, data_dir, feed), feed)
         tables = {"accepted": ["seq", *TRANSACTION.names], "quarantine": checked.columns}
         accepted, _ = write_routed(checked, f"{output}/{feed}", _by_status(), tables)
-        ones = {f"n_{name}": F.lit(int(name == feed)) for name in FEEDS}
-        ledger.upsert(_latest_deliveries(accepted.withColumns({"feed": F.lit(feed), **ones}), F.sum))
+        return accepted.withColumns({"feed": F.lit(feed), **{f"n_{name}": F.lit(int(name == feed)) for name in FEEDS}})
+
+    for deliveries in concurrently(spark, *(partial(accept, feed) for feed in dict.fromkeys(feeds))):
+        ledger.upsert(_latest_deliveries(deliveries, F.sum))
     n_deliveries = sum(F.col(f"n_{feed}") for feed in FEEDS)
     return ledger.read().select("id", *DELIVERY_COLUMNS, n_deliveries.alias("n_deliveries"))
 
@@ -132,7 +138,7 @@ def _checked_feed(rows: DataFrame, feed: str) -> DataFrame:
     return decoded.withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
 
 
-def _latest_deliveries(rows: DataFrame, combine_counts) -> DataFrame:
+def _latest_deliveries(rows: DataFrame, combine_counts: Callable[[str], Column]) -> DataFrame:
     precedence = F.struct("seq", -F.find_in_set("feed", F.lit(",".join(FEEDS))))
     counts = [f"n_{feed}" for feed in FEEDS]
     return (

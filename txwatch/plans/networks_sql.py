@@ -22,7 +22,8 @@ flows{next} AS MATERIALIZED (
     FROM risks{step} JOIN parts ON account = user_id GROUP BY receiver
 ),
 risks{next} AS MATERIALIZED (
-    SELECT account, is_source, coalesce(inflow, 0) + risk * (SELECT 1 - coalesce(sum(inflow), 0) FROM flows{next}) AS risk
+    SELECT account, is_source,
+           coalesce(inflow, 0) + risk * (SELECT 1 - coalesce(sum(inflow), 0) FROM flows{next}) AS risk
     FROM risks0 LEFT JOIN flows{next} USING (account)
 )"""
 

@@ -13,12 +13,16 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Joins on an account or a payment id split their skewed partitions even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Not for clusters, whose temporary folders can have names too long for a socket.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session; `master` is left to `spark-submit` unless given."""
-    builder = SparkSession.builder.appName("txwatch").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("txwatch").config(map=DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -25,7 +25,8 @@ OK, MALFORMED, MISSING_FIELD, BAD_VALUE = "ok", "malformed", "missing_field", "b
 
 def _evaluate_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add costly columns behind a generator, so that later filters cannot each get a copy of them."""
-    return rows.select("*", F.inline_outer(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+    evaluated = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline_outer(F.array(evaluated)))
 
 
 def _kind(variant: str) -> str:
@@ -103,7 +104,8 @@ class JsonCodec(Codec):
         parsed = F.from_json(wrapped, f"pair ARRAY<STRUCT<{fields}, _seal: STRING>>, unread STRING", self.STRICT)
 
         def first_if_sealed(found: Column) -> Column:
-            return F.when(found["unread"].isNull() & (F.get(found["pair"], 1)["_seal"] == seal), F.get(found["pair"], 0))
+            first, second = F.get(found["pair"], 0), F.get(found["pair"], 1)
+            return F.when(found["unread"].isNull() & (second["_seal"] == seal), first)
 
         return F.transform(F.array(parsed), first_if_sealed)[0]
 

@@ -102,7 +102,7 @@ class KeyedTable:
         """Merge `rows` in. A numbered batch takes effect once, however often it is retried."""
         if batch_id is None:
             batch_id = max(self.changes.batches(), default=-1) + 1
-        self.changes.append(self.merge(rows), batch_id)
+        self.changes.append(rows, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self.snapshots.append(self.read(), batch_id)
 

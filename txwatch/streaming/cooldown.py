@@ -18,7 +18,7 @@ from txwatch.sources.outputs import BatchLog
 from txwatch.sources.sinks import Sink
 from txwatch.streaming.jobs import LiveJob, StreamOptions, start_stateful_query
 from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, Replay
-from txwatch.streaming.scoring import alerts_only, start_scoring
+from txwatch.streaming.scoring import start_scoring
 from txwatch.workspace import output_folder
 
 BURSTS = "seq BIGINT, user_id BIGINT, card_type STRING, created_at BIGINT, n_alerts BIGINT"
@@ -65,12 +65,19 @@ def start_notifying(
         .applyInPandasWithState(throttle, NOTIFICATIONS, COOLDOWNS, "append", GroupStateTimeout.NoTimeout)
     )
     notifying = start_stateful_query(notifications, sink, options.eager(), "cooldowns")
-    enqueue = alerts_only(lambda alerts, batch_id: queue.append(bursts(alerts), batch_id, notifying.processAllAvailable))
+
+    def enqueue(scored: DataFrame, batch_id: int) -> None:
+        queue.append(bursts(scored.where("is_alert")), batch_id, before_publishing=notifying.processAllAvailable)
+
     return LiveJob(*start_scoring(transactions, rules, enqueue, options).queries, notifying)
 
 
 def stream_alert_cooldown(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = STRAIGHT_THROUGH, cooldown: int = HOUR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = STRAIGHT_THROUGH,
+    cooldown: int = HOUR,
 ) -> DataFrame:
     """Score the typed feeds live, and write to `notifications` at most one alert per card and `cooldown`."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)

@@ -67,7 +67,13 @@ class EventTimeScoring(LiveJob):
     """
 
     def __init__(
-        self, transactions: DataFrame, rules: DataFrame, sink: Sink, dropped: Sink, options: StreamOptions, wait: int = 10
+        self,
+        transactions: DataFrame,
+        rules: DataFrame,
+        sink: Sink,
+        dropped: Sink,
+        options: StreamOptions,
+        wait: int = 10,
     ):
         spark = transactions.sparkSession
         self._dropped, self._wait = dropped, wait

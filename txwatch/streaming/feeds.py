@@ -85,7 +85,8 @@ def resume_from_committed_offsets(
     """
     output = output_folder(spark, output_dir)
     positions = BatchLog(spark, f"{output}/positions", POSITIONS)
-    ends = read_table(spark, data_dir, "transaction_json").groupBy("partition_id").agg(F.max("msg_offset").alias("last"))
+    stored = read_table(spark, data_dir, "transaction_json")
+    ends = stored.groupBy("partition_id").agg(F.max("msg_offset").alias("last"))
     starts = ends.join(committed_offsets(read_table(spark, data_dir, "offset_commits"), group), "partition_id", "left")
     starts = starts.withColumns(
         {"start_offset": F.coalesce("next_offset", F.col("last") + 1), "from_commit": F.col("next_offset").isNotNull()}
@@ -111,7 +112,10 @@ def resume_from_committed_offsets(
     )
     report = saved.select("partition_id", "start_offset", "from_commit").join(totals, "partition_id", "full")
     report = report.fillna({"from_commit": False, "n_consumed": 0}).withColumns(
-        {"start_offset": F.coalesce("start_offset", "least"), "end_offset": F.coalesce(F.col("greatest") + 1, "start_offset")}
+        {
+            "start_offset": F.coalesce("start_offset", "least"),
+            "end_offset": F.coalesce(F.col("greatest") + 1, "start_offset"),
+        }
     )
     positions.append(report, run + 1)
     return positions.read([run + 1])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ class StreamOptions:
     It takes a micro-batch and checkpoints under `checkpoint` every `interval`. State is kept in
     `shards` records, spread over `partitions` tasks; both are fixed by the first start. A batch
     rewrites only the shards that it touches, so allow one shard per few hundred cards or fewer.
-    Rejected input is kept under `quarantine`.
+    Rejected input is kept under `quarantine`, and `settings` are Spark settings for this job alone.
     """
 
     checkpoint: str
@@ -45,6 +46,7 @@ class StreamOptions:
     interval: str = "2 seconds"
     shards: int = 4096
     partitions: int | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def eager(self) -> StreamOptions:
         """For a query that follows another, and should not add a wait of its own."""
@@ -66,11 +68,13 @@ def start_writer(spark: SparkSession, writer: DataStreamWriter, options: StreamO
         settings.update(LOCAL_CHECKPOINTS)
     if options.partitions:
         settings["spark.sql.shuffle.partitions"] = options.partitions
-    with overridden(spark, settings):
+    with overridden(spark, {**settings, **options.settings}):
         return writer.option("checkpointLocation", f"{options.checkpoint}/{name}").start()
 
 
-def start_query(stream: DataFrame, sink: Sink, options: StreamOptions, name: str, mode: str = "append") -> StreamingQuery:
+def start_query(
+    stream: DataFrame, sink: Sink, options: StreamOptions, name: str, mode: str = "append"
+) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(processingTime=options.interval)
     return start_writer(stream.sparkSession, writer, options, name)
 

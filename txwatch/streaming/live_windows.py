@@ -69,7 +69,8 @@ class LiveWindows:
             return F.lit(0 if isinstance(field.dataType, NumericType) else None).cast(field.dataType).alias(field.name)
 
         present = set(summaries.columns)
-        return summaries.select(*(field.name if field.name in present else filler(field) for field in self._queue.schema))
+        columns = (field.name if field.name in present else filler(field) for field in self._queue.schema)
+        return summaries.select(*columns)
 
     def seed(self, earlier: DataFrame) -> None:
         """Before the first start, take `earlier` rows as history without scoring them."""

@@ -19,7 +19,7 @@ from txwatch.streaming.intake import Arrivals, RuleBook, no_ruled_arrivals, star
 from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.streaming.live_windows import LiveWindows
 from txwatch.streaming.progress import Progress
-from txwatch.streaming.replay import STRAIGHT_THROUGH, WITH_RESTART, Pace, Replay
+from txwatch.streaming.replay import IN_LOCKSTEP, WITH_RESTART, Pace, Replay
 from txwatch.streaming.scoring import start_scoring
 from txwatch.workspace import output_folder
 
@@ -36,7 +36,9 @@ def _as_alerts(sink: Sink) -> Sink:
     return publish
 
 
-def start_monitor(transactions: DataFrame, rules: DataFrame, codec: Codec, sink: Sink, options: StreamOptions) -> LiveJob:
+def start_monitor(
+    transactions: DataFrame, rules: DataFrame, codec: Codec, sink: Sink, options: StreamOptions
+) -> LiveJob:
     """Decode two streams of messages, score every arrival and give the alerts to `sink`.
 
     Positions, rules and history are checkpointed together, so a job that is started again with the
@@ -76,7 +78,9 @@ def _replay_monitor(
     output, codec = output_folder(spark, output_dir), CODECS[feed]
     log = BatchLog(spark, f"{output}/alert_log", PUBLISHED_ALERTS)
     sink = fan_out(
-        AlertMessages(spark, f"{output}/messages", codec).append, AlertLines(spark, f"{output}/printed").append, log.append
+        AlertMessages(spark, f"{output}/messages", codec).append,
+        AlertLines(spark, f"{output}/printed").append,
+        log.append,
     )
     replay = Replay(output, pace, *(read_table(spark, data_dir, f"{kind}_{feed}") for kind in ("transaction", "rule")))
     replay.play(lambda: start(replay.leader, replay.follower, codec, sink, replay.options))
@@ -98,7 +102,7 @@ def monitor_avro_stream(
 
 
 def monitor_unordered_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = STRAIGHT_THROUGH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = IN_LOCKSTEP
 ) -> DataFrame:
     """Run the application with independent feeds and self-clearing history over the stored JSON feeds."""
     return _replay_monitor(spark, data_dir, output_dir, pace, "json", start_unordered_monitor)

@@ -22,14 +22,20 @@ SHARDS_PER_TASK = 3
 
 @dataclass(frozen=True)
 class Pace:
-    """A replay takes at least `batches` micro-batches, and may stop and resume after `stop_after` of them."""
+    """A replay takes at least `batches` micro-batches, and may stop and resume after `stop_after` of them.
+
+    In `lockstep` the job settles before each slice of the leader, so that even a job whose feeds
+    race each other gives the same result every time.
+    """
 
     batches: int = 3
     stop_after: int | None = None
+    lockstep: bool = False
 
 
 STRAIGHT_THROUGH = Pace()
 WITH_RESTART = Pace(stop_after=1)
+IN_LOCKSTEP = Pace(lockstep=True)
 
 
 def _state_sizing(spark: SparkSession, table_bytes: int, batch_bytes: int) -> tuple[int, int]:
@@ -77,20 +83,22 @@ class Replay:
 
     def _watch(self, name: str) -> DataFrame:
         table, inbox = self._feeds[name], (self._root / f"inbox/{name}").create()
-        return table.sparkSession.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox.path)
+        return table.sparkSession.readStream.schema(table.schema).parquet(inbox.path, recursiveFileLookup=True)
 
     def _waiting(self, name: str) -> set[int]:
         names = (self._root / f"staged/{name}").names()
         return {int(entry.removeprefix("slice=")) for entry in names if entry.startswith("slice=")}
 
-    def _release(self, number: int) -> None:
-        for name in self._feeds:
-            if (staged := self._root / f"staged/{name}/slice={number}").exists():
-                staged.publish_as(self._root / f"inbox/{name}/{number}")
+    def _release(self, name: str, number: int) -> None:
+        if (staged := self._root / f"staged/{name}/slice={number}").exists():
+            staged.publish_as(self._root / f"inbox/{name}/{number}")
 
     def _feed(self, job: LiveJob, numbers: list[int]) -> None:
         for number in numbers:
-            self._release(number)
+            self._release("follower", number)
+            if self._pace.lockstep:
+                job.catch_up()
+            self._release("leader", number)
             job.queries[0].processAllAvailable()
 
     def play(self, start: Callable[[], LiveJob]) -> None:

@@ -154,7 +154,7 @@ def status_updates(status: KeyedTable) -> Sink:
     def upsert(scored: DataFrame, batch_id: int) -> None:
         counted = scored.withColumns({"n_scored": F.lit(1), "n_alerts": F.col("is_alert").cast("int")})
         renames = {"seq": "last_seq", "agg_value": "last_value", "is_alert": "in_violation"}
-        status.upsert(counted.withColumnsRenamed(renames), batch_id)
+        status.upsert(status.merge(counted.withColumnsRenamed(renames)), batch_id)
 
     return upsert
 
@@ -180,4 +180,5 @@ def stream_history(
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     alerts = alerts_only(alert_log_in(spark, output).append)
     options = replay_scoring(inputs.deliveries, inputs.table("rule_updates"), alerts, output, pace)
-    return scoring_windows(spark, options).read_state().toDF(*CARD, "created_at", "n_entries", "total_amount", "max_amount")
+    held = scoring_windows(spark, options).read_state()
+    return held.withColumnsRenamed({"count": "n_entries", "sum": "total_amount", "max": "max_amount"})

@@ -1,6 +1,16 @@
 """What the jobs in `scoring` return, in DuckDB SQL."""
 
-from txwatch.plans.inputs_sql import LIVE_SCORED, LIVES, RULED, RULES, SELECT_ALERTS, STILL_HELD, TRANSACTIONS, ruled, scored
+from txwatch.plans.inputs_sql import (
+    LIVE_SCORED,
+    LIVES,
+    RULED,
+    RULES,
+    SELECT_ALERTS,
+    STILL_HELD,
+    TRANSACTIONS,
+    ruled,
+    scored,
+)
 
 _SEEN = "WHERE arrived_at >= TIMESTAMPTZ '2025-03-17 00:00:00+00'"
 

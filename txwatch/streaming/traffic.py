@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,12 @@ MATCHES = (
 LATE_AFTER_SECONDS = 10
 MICROSECONDS = 1_000_000
 
+# A join stores every transaction. Spare it a lookup per write, and batches that would only evict.
+LEAN_JOIN_STATE = {
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def stream_current_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = STRAIGHT_THROUGH
@@ -42,7 +50,7 @@ def stream_current_rules(
         return rows.groupBy("card_type").agg(*totals).select("card_type", "latest.*", "n_updates")
 
     def upsert(updates: Arrivals) -> None:
-        table.upsert(updates.rows.withColumn("n_updates", F.lit(1)), updates.batch_id)
+        table.upsert(merge(updates.rows.withColumn("n_updates", F.lit(1))), updates.batch_id)
 
     table = KeyedTable(spark, f"{output}/current_rules", CURRENT_RULES, merge)
     replay = Replay(output, pace, Inputs(spark, data_dir).table("rule_updates"))
@@ -106,7 +114,8 @@ def stream_hourly_volume(
     output = output_folder(spark, output_dir)
 
     def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hour_start", "card_type").agg(latest_by("n_transactions", *rows.columns)).select("latest.*")
+        fullest = latest_by("n_transactions", *rows.columns)
+        return rows.groupBy("hour_start", "card_type").agg(fullest).select("latest.*")
 
     table = KeyedTable(spark, f"{output}/hourly_volume", HOURLY_VOLUME, newest)
     replay = Replay(output, pace, Inputs(spark, data_dir).deliveries)
@@ -124,13 +133,14 @@ def merge_counters(counters: DataFrame, transactions: DataFrame, capacity: int)
     sides = F.create_map(F.lit("payer"), "user_id", F.lit("receiver"), "receiver", F.lit("all"), F.lit(0))
     ones = transactions.select(F.explode(sides), F.lit(1))
     count, of_side = F.col("estimated_count"), Window.partitionBy("side")
+    at_capacity = F.sum(F.when(F.col("rank") == capacity, count).otherwise(0)).over(of_side)
     return (
         counters.union(ones)
         .groupBy("side", "account")
         .agg(F.sum(count).alias("estimated_count"))
         .withColumn("rank", F.row_number().over(of_side.orderBy(count.desc(), "account")))
         .where(F.col("rank") <= capacity)
-        .withColumn("estimated_count", count - F.sum(F.when(F.col("rank") == capacity, count).otherwise(0)).over(of_side))
+        .withColumn("estimated_count", count - at_capacity)
         .where(count > 0)
     )
 
@@ -199,5 +209,6 @@ def stream_review_matching(
     reviews = inputs.table("fraud_reviews").withColumn("moment", F.unix_seconds("reviewed_at"))
     replay = Replay(output, pace, transactions, reviews, position="moment")
     matches = match_reviews(replay.leader, replay.follower)
-    replay.play(lambda: LiveJob(start_stateful_query(matches, labelled.append, replay.options, "matching")))
+    options = replace(replay.options, settings=LEAN_JOIN_STATE)
+    replay.play(lambda: LiveJob(start_stateful_query(matches, labelled.append, options, "matching")))
     return labelled.read()

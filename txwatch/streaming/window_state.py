@@ -24,7 +24,8 @@ SWEEP_SECONDS = HOUR
 
 def pack_history(table: pa.Table) -> bytes:
     buffer = pa.BufferOutputStream()
-    with pa.ipc.new_stream(buffer, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)) as out:
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(buffer, table.schema, options=options) as out:
         out.write_table(table)
     return buffer.getvalue().to_pybytes()
 
