@@ -34,6 +34,15 @@ def test_a_batch_appears_whole_and_once(spark, tmp_path):
     assert log.read_previous(3).collect() == []
 
 
+def test_a_working_log_prunes_only_what_it_wrote_itself(spark, tmp_path):
+    rows = small_table(spark, [("a", 1)], COUNTS)
+    BatchLog(spark, str(tmp_path), COUNTS, keep_last=2).append(rows, 0)
+    restarted = BatchLog(spark, str(tmp_path), COUNTS, keep_last=2)
+    for batch_id in range(5):
+        restarted.append(rows, batch_id)
+    assert restarted.batches() == [0, 3, 4]
+
+
 def test_upserts_survive_retries_and_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2)
     for batch_id in (0, 1, 1, 2):

@@ -73,14 +73,14 @@ def read_ahead(batches: Iterator[Batch]) -> Iterator[Batch]:
     Transfer then overlaps with computing. While output is stalled the thread still takes a batch
     every second, because a TCP connection that is full in both directions can stay stuck for good.
     """
-    room, ready, end = threading.Semaphore(BATCHES_AHEAD), queue.SimpleQueue(), object()
+    ready, taken, end = queue.SimpleQueue(), threading.Condition(), object()
 
     def read() -> None:
         try:
             for batch in batches:
                 ready.put(batch)
-                while room.acquire(timeout=1) and ready.qsize() > BATCHES_AHEAD:
-                    pass
+                with taken:
+                    taken.wait_for(lambda: ready.qsize() <= BATCHES_AHEAD, timeout=1)
             ready.put(end)
         except Exception as error:
             ready.put(error)
@@ -89,7 +89,8 @@ def read_ahead(batches: Iterator[Batch]) -> Iterator[Batch]:
     while (batch := ready.get()) is not end:
         if isinstance(batch, Exception):
             raise batch
-        room.release()
+        with taken:
+            taken.notify()
         yield batch
 
 

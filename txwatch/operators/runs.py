@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from txwatch.operators.lookup import Lookup, table_bytes
 from txwatch.settings import ROWS_PER_RUN
-from txwatch.workspace import materialize_measured, stored_bytes
+from txwatch.workspace import cached, materialize_measured, stored_bytes
 
 RUN = "_run"
 WHOLE_KEY = -1
@@ -96,7 +96,7 @@ class Cuts:
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> Cuts:
     """Find the keys with more than about two runs' worth of rows, and cut them along `order`.
 
-    This runs a job over `rows`. Any cheaper table with about the same keys will do in their place.
+    This reads `rows` once. Any cheaper table with about the same keys will do in their place.
     """
     run_rows = ROWS_PER_RUN.of(rows.sparkSession)
     if stored_bytes(rows) <= 2 * run_rows * STORED_ROW_BYTES:
@@ -106,15 +106,15 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq
     sample = rows.select(*keys, _position(order).alias("_start")).sample(fraction, seed=1)
     sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
     busy = sizes.where(F.col("_rows") > 2 * run_rows)
-    if busy.isEmpty():
-        return Cuts(keys, order)
-
-    thinned = sample.join(busy, list(keys)).where(F.rand(seed=2) < run_rows / (RUN_GROWTH * F.sqrt("_rows")))
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_start")) - 1
-    starts = (
-        thinned.withColumn("_place", place)
-        .where(F.col("_place") % per_run == 0)
-        .select(*keys, (F.col("_place") / per_run).cast("int").alias("_index"), "_start")
-    )
-    starts, measured = materialize_measured(starts, "cuts", n_bytes=table_bytes(starts), last=F.max("_index"))
+    with cached(sample):
+        if busy.isEmpty():
+            return Cuts(keys, order)
+        thinned = sample.join(busy, list(keys)).where(F.rand(seed=2) < run_rows / (RUN_GROWTH * F.sqrt("_rows")))
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("_start")) - 1
+        starts = (
+            thinned.withColumn("_place", place)
+            .where(F.col("_place") % per_run == 0)
+            .select(*keys, (F.col("_place") / per_run).cast("int").alias("_index"), "_start")
+        )
+        starts, measured = materialize_measured(starts, "cuts", n_bytes=table_bytes(starts), last=F.max("_index"))
     return Cuts(keys, order, Lookup(starts, measured["n_bytes"]), (measured["last"] or 0) + 1)

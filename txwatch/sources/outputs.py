@@ -1,12 +1,12 @@
 """Output tables on plain Parquet that tolerate retries and interruptions.
 
 They rely on the atomic folder renames of HDFS and similar stores, as Spark's own checkpoints do.
-Published folders are never changed or removed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from txwatch.workspace import Folder
 
+# How many batches a working log keeps: the newest, one still being read, and one for a retry.
+WORKING_BATCHES = 3
+
 
 def write_routed(rows: DataFrame, path: str, route: Column, tables: Mapping[str, Sequence[str]]) -> list[DataFrame]:
     """Fill several tables in one pass: each row goes to the one that `route` names.
@@ -32,13 +35,16 @@ def write_routed(rows: DataFrame, path: str, route: Column, tables: Mapping[str,
 class BatchLog:
     """An append-only table with one folder per numbered batch. Repeating a batch adds nothing.
 
-    A batch is written under a name that readers skip, and then renamed, so it appears whole.
+    A batch is written under a name that readers skip, and then renamed, so it appears whole. A
+    working log sets `keep_last`: of the batches that this object wrote, it keeps only that many.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keep_last: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path).create()
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._keep_last = keep_last
+        self._written: deque[Folder] = deque()
 
     def __contains__(self, batch_id: int) -> bool:
         return self._batch(batch_id).exists()
@@ -56,7 +62,11 @@ class BatchLog:
             self._write(rows.select(*self.schema.names), draft.path)
             if before_publishing:
                 before_publishing()
-            draft.publish_as(self._batch(batch_id))
+            draft.publish_as(published := self._batch(batch_id))
+            if self._keep_last:
+                self._written.append(published)
+                if len(self._written) > self._keep_last:
+                    self._written.popleft().remove()
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
@@ -75,14 +85,17 @@ class BatchLog:
     def stream(self) -> DataFrame:
         """The log as a stream of whole batches, with their number in the column `batch`."""
         numbered = StructType(list(self.schema)).add("batch", "long")
-        return self.spark.readStream.schema(numbered).option("basePath", self.folder.path).parquet(self.folder.path)
+        # A batch that was consumed long ago may be removed while the folder is being listed.
+        reader = self.spark.readStream.options(basePath=self.folder.path, ignoreMissingFiles=bool(self._keep_last))
+        return reader.schema(numbered).parquet(self.folder.path)
 
 
 class KeyedTable:
     """A table that takes upserts at a cost that follows the change, not the table.
 
     Each upsert is stored as it comes, and `merge` folds rows of one key together when the table is
-    read. Every `compact_every` upserts the merged table is saved, so a read never folds more.
+    read. Every `compact_every` upserts the merged table is saved, so a read never folds more. What
+    a save replaces stays readable for the next two.
     """
 
     def __init__(
@@ -91,25 +104,30 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 50,
+        compact_every: int = 30,
     ):
-        self.changes = BatchLog(spark, f"{path}/changes", schema)
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self.changes = BatchLog(spark, f"{path}/changes", schema, keep_last=WORKING_BATCHES * compact_every)
+        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema, keep_last=WORKING_BATCHES)
         self.merge = merge
         self.compact_every = compact_every
 
+    def _current(self) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if any, and the changes since."""
+        saved = self.snapshots.batches()[-1:]
+        return saved, [batch_id for batch_id in self.changes.batches() if not saved or batch_id > saved[0]]
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge `rows` in. A numbered batch takes effect once, however often it is retried."""
         if batch_id is None:
             batch_id = max(self.changes.batches(), default=-1) + 1
         self.changes.append(rows, batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            self.snapshots.append(self.read(), batch_id)
+        _, unsaved = self._current()
+        if len(unsaved) >= self.compact_every:
+            self.snapshots.append(self.read(), unsaved[-1])
 
     def read(self) -> DataFrame:
-        saved = self.snapshots.batches()[-1:]
-        later = [batch_id for batch_id in self.changes.batches() if not saved or batch_id > saved[0]]
-        merged = self.merge(self.snapshots.read(saved).unionByName(self.changes.read(later)))
+        saved, unsaved = self._current()
+        merged = self.merge(self.snapshots.read(saved).unionByName(self.changes.read(unsaved)))
         return merged.select(*self.changes.schema.names)
 
 

@@ -14,7 +14,7 @@ from txwatch.functions.measures import max_of
 from txwatch.operators.running import running_totals
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
-from txwatch.sources.outputs import BatchLog
+from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.sources.sinks import Sink
 from txwatch.streaming.jobs import LiveJob, StreamOptions, start_stateful_query
 from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, Replay
@@ -42,7 +42,7 @@ def start_notifying(
 ) -> LiveJob:
     """Score live, and give `sink` a card's alert only if it was created `cooldown` seconds after its last."""
     spark = transactions.sparkSession
-    queue = BatchLog(spark, f"{options.checkpoint}/bursts", BURSTS)
+    queue = BatchLog(spark, f"{options.checkpoint}/bursts", BURSTS, WORKING_BATCHES)
 
     def throttle(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         cards = {tuple(card[:2]): tuple(card[2:]) for card in state.get[0]} if state.exists else {}

@@ -11,7 +11,7 @@ from txwatch.functions.clock import arrival_second
 from txwatch.operators.scoring import decide, rule_window
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
-from txwatch.sources.outputs import BatchLog
+from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.sources.sinks import Sink
 from txwatch.streaming.intake import ARRIVALS, Arrivals, RuleBook, no_ruled_arrivals, start_intake
 from txwatch.streaming.jobs import LiveJob, StreamOptions
@@ -80,7 +80,7 @@ class EventTimeScoring(LiveJob):
         self._book = RuleBook(spark, options)
         self._progress = Progress(spark, options, arrival_second())
         ruled = no_ruled_arrivals(spark)
-        self._held = BatchLog(spark, f"{options.checkpoint}/held", ruled.schema)
+        self._held = BatchLog(spark, f"{options.checkpoint}/held", ruled.schema, WORKING_BATCHES)
         self._windows = LiveWindows(ruled, replace(rule_window(erasing=True), order=["created_at", "seq"]), options)
 
         scoring = self._windows.start(lambda totalled, batch_id: sink(decide(totalled), batch_id))

@@ -15,7 +15,7 @@ from txwatch.operators.rules import join_in_force, rule_terms
 from txwatch.operators.scoring import SCORING_COLUMNS
 from txwatch.schemas import RULE, TABLES, TRANSACTION
 from txwatch.sources.codecs import BAD_VALUE, JSON, OK
-from txwatch.sources.outputs import BatchLog
+from txwatch.sources.outputs import BatchLog, KeyedTable
 from txwatch.streaming.jobs import StreamOptions, start_query
 from txwatch.workspace import cached, concurrently, small_table
 
@@ -94,13 +94,13 @@ class RuleBook:
     """
 
     def __init__(self, spark: SparkSession, options: StreamOptions):
-        self.log = BatchLog(spark, f"{options.checkpoint}/rule_book", RULE_FEED.columns)
+        self.log = KeyedTable(spark, f"{options.checkpoint}/rule_book", RULE_FEED.columns, lambda versions: versions)
         self.query: StreamingQuery | None = None
         self._options = options
 
     def follow(self, rules: DataFrame) -> StreamingQuery:
         def record(updates: Arrivals) -> None:
-            self.log.append(updates.rows, updates.batch_id)
+            self.log.upsert(updates.rows, updates.batch_id)
 
         self.query = start_intake(rules, record, self._options.eager(), RULE_FEED)
         return self.query

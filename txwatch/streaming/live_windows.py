@@ -28,7 +28,7 @@ from txwatch.operators.runs import RUN, WHOLE_KEY, find_cuts
 from txwatch.operators.window_tasks import CUTOFF, ENTRY, ROLE, ROW, RUN_END, TIME
 from txwatch.operators.windows import WindowSpec, summarize_runs, total_runs
 from txwatch.settings import ROWS_PER_RUN
-from txwatch.sources.outputs import BatchLog
+from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.sources.sinks import Sink
 from txwatch.streaming.jobs import StreamOptions, start_query
 from txwatch.streaming.window_state import SEED_BATCH, ShardStep, unpack_history
@@ -53,8 +53,8 @@ class LiveWindows:
         self._query: StreamingQuery | None = None
         located = like.withColumn(RUN, F.lit(WHOLE_KEY))
         queued = self._stamped(self._to_score(located), 0)
-        self._queue = BatchLog(self._spark, f"{options.checkpoint}/queue", queued.schema)
-        self._busy_rows = BatchLog(self._spark, f"{options.checkpoint}/busy_rows", located.schema)
+        self._queue = BatchLog(self._spark, f"{options.checkpoint}/queue", queued.schema, WORKING_BATCHES)
+        self._busy_rows = BatchLog(self._spark, f"{options.checkpoint}/busy_rows", located.schema, WORKING_BATCHES)
 
     def _to_score(self, located: DataFrame) -> DataFrame:
         return self._spec.prepare(located).withColumn(ROLE, F.lit(ROW))
@@ -74,7 +74,7 @@ class LiveWindows:
 
     def seed(self, earlier: DataFrame) -> None:
         """Before the first start, take `earlier` rows as history without scoring them."""
-        if SEED_BATCH in self._queue:
+        if self._queue.batches():
             return
         spec, layout = self._spec, self._spec.layout
         rows = spec.prepare(earlier)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txwatch.operators.slices import slice_ends, slice_number
 from txwatch.settings import ROWS_PER_RUN
-from txwatch.sources.outputs import BatchLog
+from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.streaming.intake import Arrivals
 from txwatch.streaming.jobs import StreamOptions
 
@@ -23,7 +23,7 @@ class Progress:
 
     def __init__(self, spark: SparkSession, options: StreamOptions, clock: Column):
         self._spark, self._clock = spark, clock
-        self._saved = BatchLog(spark, f"{options.checkpoint}/progress", "progress BIGINT")
+        self._saved = BatchLog(spark, f"{options.checkpoint}/progress", "progress BIGINT", WORKING_BATCHES)
 
     def advance(self, arrivals: Arrivals) -> int:
         """The progress after this batch."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txwatch.functions.clock import HOUR, WEEK, arrival_second, period_of
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
-from txwatch.sources.outputs import BatchLog, KeyedTable, latest_by
+from txwatch.sources.outputs import WORKING_BATCHES, BatchLog, KeyedTable, latest_by
 from txwatch.sources.sinks import Sink
 from txwatch.sources.tables import valid_transactions
 from txwatch.streaming.intake import RULE_FEED, Arrivals, start_intake
@@ -159,7 +159,7 @@ def stream_heavy_keys(
     true count could reach that share, so none that does is missed.
     """
     output = output_folder(spark, output_dir)
-    summaries = BatchLog(spark, f"{output}/counters", COUNTERS)
+    summaries = BatchLog(spark, f"{output}/counters", COUNTERS, WORKING_BATCHES)
 
     def count(arrivals: Arrivals) -> None:
         merged = merge_counters(summaries.read_previous(arrivals.batch_id), arrivals.rows, capacity)

@@ -66,7 +66,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, label))
     rows.write.parquet(folder.path)
-    folder._files.deleteOnExit(folder._handle)
+    folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -134,3 +134,10 @@ class Folder:
         """Make a finished folder visible in one step. An existing target is never replaced."""
         if target.exists() or not self._files.rename(self._handle, target._handle):
             raise OSError(f"Could not publish {self.path} as {target.path}")
+
+    def remove(self) -> None:
+        """Only for a folder that the caller itself has just made."""
+        self._files.delete(self._handle, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._handle)
