@@ -38,21 +38,32 @@ def latest_rules(rules: DataFrame) -> DataFrame:
     return rules.groupBy("card_type").agg(last).select("last.*")
 
 
-def join_in_force(transactions: DataFrame, terms: DataFrame, keep_unruled: bool = False) -> DataFrame:
-    """Give each transaction the `rule_terms` of its card type's last update up to its own `seq`.
+class RuleVersions:
+    """A log of `rule_terms`, sized once so that it can be joined to any number of tables.
 
     A log that measures small is broadcast as ranges of `seq`, so transactions are not shuffled.
     A larger one is merged with them by an as-of join.
     """
-    versions = Lookup.measure(terms)
-    if versions.fits_broadcast and _few_versions(terms):
-        versions = replace(versions, table=terms.withColumn("_until", F.lead("seq").over(version_order())).drop("seq"))
-        seq, until = F.col("seq"), F.col("_until")
-        in_force = (F.col("rule_seq") <= seq) & (until.isNull() | (seq < until))
-        joined = versions.join_to(transactions, ["card_type"], "left", in_force).drop("_until")
-    else:
-        joined = asof_join(transactions, terms, ["card_type"], "seq")
-    return joined if keep_unruled else joined.where(F.col("rule_seq").isNotNull())
+
+    def __init__(self, terms: DataFrame):
+        self._terms, self._ranges = terms, None
+        sized = Lookup.measure(terms)
+        if sized.fits_broadcast and _few_versions(terms):
+            ranges = terms.withColumn("_until", F.lead("seq").over(version_order())).drop("seq")
+            self._ranges = replace(sized, table=ranges)
+
+    def join_to(self, transactions: DataFrame, keep_unruled: bool = False) -> DataFrame:
+        if self._ranges:
+            in_force = F.expr("rule_seq <= seq AND (_until IS NULL OR seq < _until)")
+            joined = self._ranges.join_to(transactions, ["card_type"], "left", in_force).drop("_until")
+        else:
+            joined = asof_join(transactions, self._terms, ["card_type"], "seq")
+        return joined if keep_unruled else joined.where(F.col("rule_seq").isNotNull())
+
+
+def join_in_force(transactions: DataFrame, terms: DataFrame, keep_unruled: bool = False) -> DataFrame:
+    """Give each transaction the `rule_terms` of its card type's last update up to its own `seq`."""
+    return RuleVersions(terms).join_to(transactions, keep_unruled)
 
 
 def _few_versions(terms: DataFrame) -> bool:

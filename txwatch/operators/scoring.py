@@ -16,11 +16,11 @@ from txwatch.operators.running import running_totals
 from txwatch.operators.runs import Cuts
 from txwatch.operators.window_ranks import nth_in_window
 from txwatch.operators.windows import WindowSpec, trailing, window_totals
-from txwatch.schemas import CARD
+from txwatch.schemas import CARD, WINDOW_INPUT
 from txwatch.workspace import materialize
 
 # What scoring reads of a transaction and of its rule.
-SCORING_COLUMNS = ("seq", *CARD, "created_at", "amount", "window_type", "rule_amount", "duration")
+SCORING_COLUMNS = (*WINDOW_INPUT, "window_type", "rule_amount", "duration")
 
 
 def rule_window(span: str = "window", keys: Sequence[str] = CARD, erasing: bool = False) -> WindowSpec:

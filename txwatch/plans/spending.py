@@ -15,7 +15,7 @@ from txwatch.operators.running import running_totals
 from txwatch.operators.runs import find_cuts
 from txwatch.operators.windows import WindowSpec, trailing, window_totals
 from txwatch.plans.inputs import Inputs
-from txwatch.schemas import CARD
+from txwatch.schemas import CARD, WINDOW_INPUT
 from txwatch.workspace import materialize, output_folder, write_table
 
 HORIZONS = {"1h": HOUR, "1d": DAY, "7d": WEEK}
@@ -31,7 +31,7 @@ def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's count, sum, mean and maximum over the last hour, day and week, as known on arrival."""
     inputs = Inputs(spark, data_dir)
     spec = WindowSpec(CARD, {name: trailing(seconds) for name, seconds in HORIZONS.items()}, amount_measures())
-    totalled = window_totals(inputs.transactions.select("seq", *CARD, "created_at", "amount"), spec, inputs.card_cuts)
+    totalled = window_totals(inputs.transactions.select(*WINDOW_INPUT), spec, inputs.card_cuts)
     features = []
     for horizon in HORIZONS:
         features += [

@@ -13,11 +13,10 @@ from txwatch.operators.quantiles import exact_quantile
 from txwatch.operators.running import running_totals
 from txwatch.operators.windows import WindowSpec, trailing, window_totals
 from txwatch.plans.inputs import Inputs
-from txwatch.schemas import CARD, RULE
+from txwatch.schemas import CARD, RULE, WINDOW_INPUT
 from txwatch.sources.codecs import JSON
 from txwatch.workspace import materialize, output_folder, small_table
 
-WINDOW_INPUT = ("seq", *CARD, "created_at", "amount")
 PICKS = "pick_order INT, candidate_id BIGINT, n_new_fraud BIGINT, n_new_false BIGINT, n_fraud_so_far BIGINT"
 
 

@@ -5,6 +5,9 @@ from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, Stru
 # One user's history on one card type is scored as a unit.
 CARD = ("user_id", "card_type")
 
+# All that a window over a card's amounts reads of a transaction.
+WINDOW_INPUT = ("seq", *CARD, "created_at", "amount")
+
 # Message records, in wire order. Times and durations are in seconds; money is a 32-bit float.
 TRANSACTION = StructType(
     [

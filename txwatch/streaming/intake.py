@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from txwatch.functions.validity import is_valid
-from txwatch.operators.rules import join_in_force, rule_terms
+from txwatch.operators.rules import RuleVersions, rule_terms
 from txwatch.operators.scoring import SCORING_COLUMNS
 from txwatch.schemas import RULE, TABLES, TRANSACTION
 from txwatch.sources.codecs import BAD_VALUE, JSON, OK
@@ -87,29 +87,36 @@ def start_intake(
 
 
 class RuleBook:
-    """Every rule accepted so far, in a log beside the checkpoint that its own `query` keeps up to date.
+    """Every rule accepted so far, in a log beside the checkpoint that its own query keeps up to date.
 
     The log is joined to each micro-batch of transactions by `seq`. An update thus reaches all users
     at once, one that is read early waits for its turn, and a silent rule feed holds nothing up.
     """
 
     def __init__(self, spark: SparkSession, options: StreamOptions):
-        self.log = KeyedTable(spark, f"{options.checkpoint}/rule_book", RULE_FEED.columns, lambda versions: versions)
-        self.query: StreamingQuery | None = None
+        self._log = KeyedTable(spark, f"{options.checkpoint}/rule_book", RULE_FEED.columns, lambda versions: versions)
         self._options = options
+        self._query: StreamingQuery | None = None
+        self._reload()
 
-    def follow(self, rules: DataFrame) -> StreamingQuery:
-        def record(updates: Arrivals) -> None:
-            self.log.upsert(updates.rows, updates.batch_id)
+    def _reload(self) -> None:
+        self._versions = RuleVersions(rule_terms(self._log.read()))
+
+    def record(self, valid_rules: DataFrame, batch_id: int) -> None:
+        self._log.upsert(valid_rules, batch_id)
+        self._reload()
 
-        self.query = start_intake(rules, record, self._options.eager(), RULE_FEED)
-        return self.query
+    def follow(self, rules: DataFrame) -> StreamingQuery:
+        """Start the query that records the stream `rules`."""
+        options = self._options.eager()
+        self._query = start_intake(rules, lambda new: self.record(new.rows, new.batch_id), options, RULE_FEED)
+        return self._query
 
     def apply_to(self, transactions: DataFrame, catch_up: bool = True) -> DataFrame:
         """The transactions that have a rule, ready for scoring.
 
         With `catch_up`, every rule that was published before they were read is taken into account.
         """
-        if catch_up and self.query:
-            self.query.processAllAvailable()
-        return join_in_force(transactions, rule_terms(self.log.read())).select(*SCORING_COLUMNS)
+        if catch_up and self._query:
+            self._query.processAllAvailable()
+        return self._versions.join_to(transactions).select(*SCORING_COLUMNS)

@@ -17,6 +17,8 @@ MICRO_BATCHES = {
     # A batch is cached for seconds only, so compressing it costs more than it saves.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.streaming.pollingDelay": "50ms",
+    # Listing a few hundred batch folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = {

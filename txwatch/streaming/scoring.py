@@ -49,7 +49,7 @@ def start_scoring(
     spark = transactions.sparkSession
     book, windows = RuleBook(spark, options), scoring_windows(spark, options)
     if earlier:
-        book.log.upsert(earlier[1], SEED_BATCH)
+        book.record(earlier[1], SEED_BATCH)
         windows.seed(book.apply_to(earlier[0]))
 
     def score(arrivals: Arrivals) -> None:
