@@ -1,9 +1,12 @@
 """Live jobs against SQL or a row-by-row replay. Every one is stopped midway and resumed."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import assert_matches_sql, sql_rows
+from txwatch.plans.inputs import Inputs
 from txwatch.plans.inputs_sql import LIVE_SCORED, TRANSACTIONS
+from txwatch.sources.tables import stream_table
 from txwatch.streaming import (
     event_time,
     event_time_sql,
@@ -15,6 +18,7 @@ from txwatch.streaming import (
     traffic_sql,
 )
 from txwatch.streaming.cooldown import stream_alert_cooldown
+from txwatch.streaming.jobs import StreamOptions
 from txwatch.streaming.replay import Pace
 
 RESUMED = Pace(batches=3, stop_after=1)
@@ -70,6 +74,26 @@ def test_both_sinks_agree_after_a_failure_between_their_writes(spark, awkward_di
     assert_matches_sql(scoring.alert_log_in(spark, str(tmp_path)).read(), awkward_dir, scoring_sql.LIVE_ALERTS)
 
 
+def test_losing_cached_batches_counts_nothing_twice(spark, awkward_dir, tmp_path):
+    inputs, log = Inputs(spark, awkward_dir), scoring.alert_log_in(spark, str(tmp_path))
+
+    def after_losing_the_cache(scored, batch_id):
+        spark.catalog.clearCache()
+        log.append(scored.where("is_alert"), batch_id)
+
+    rules = inputs.table("rule_updates")
+    scoring.replay_scoring(inputs.deliveries, rules, after_losing_the_cache, str(tmp_path), RESUMED)
+    assert_matches_sql(log.read(), awkward_dir, scoring_sql.LIVE_ALERTS)
+
+
+def test_a_job_that_cannot_start_leaves_no_query_running(spark, awkward_dir, tmp_path):
+    incomplete = stream_table(spark, awkward_dir, "card_transactions").drop("amount")
+    rules = stream_table(spark, awkward_dir, "rule_updates")
+    with pytest.raises(AnalysisException, match="amount"):
+        scoring.start_scoring(incomplete, rules, print, StreamOptions(str(tmp_path)))
+    assert not spark.streams.active
+
+
 def test_late_routing_loses_no_row(spark, awkward_dir, short_runs, tmp_path):
     late = event_time.stream_late_routing(spark, awkward_dir, str(tmp_path), RESUMED)
     n_late = assert_matches_sql(late, awkward_dir, event_time_sql.LATE_TRANSACTIONS)

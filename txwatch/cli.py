@@ -72,6 +72,7 @@ def _add_monitor(commands) -> None:
     command.add_argument("--format", choices=CODECS, default="json")
     command.add_argument("--interval", default=StreamOptions.interval, help="time between checkpoints")
     command.add_argument("--shards", type=int, default=StreamOptions.shards, help="records that history is kept in")
+    command.add_argument("--partitions", type=int, help="tasks that share them; default: shuffle partitions")
     for feed, start in (("transactions", "latest"), ("rules", "earliest")):
         about = "where a new Kafka job starts: earliest, latest, or offsets such as 0=120,1=latest"
         command.add_argument(f"--{feed}-from", type=parse_start, default=start, help=about)
@@ -91,7 +92,7 @@ def _run_monitor(spark: SparkSession, given: argparse.Namespace) -> None:
         streams = [stream_table(spark, given.data_dir, f"{kind}_{given.format}") for kind in ("transaction", "rule")]
         publish = AlertMessages(spark, f"{output}/messages", codec).append
     sinks = [publish, AlertLines(spark, f"{output}/printed").append, *([preview_alerts] if given.preview else [])]
-    options = StreamOptions(given.checkpoint, f"{output}/quarantine", given.interval, given.shards)
+    options = StreamOptions(given.checkpoint, f"{output}/quarantine", given.interval, given.shards, given.partitions)
     start = monitor.start_unordered_monitor if given.expire_idle else monitor.start_monitor
     with start(*streams, codec, fan_out(*sinks), options) as job:
         if given.once:

@@ -76,7 +76,9 @@ def _with_ranked_amounts(totalled: DataFrame, custom: Mapping[str, Aggregate]) -
     names = dict.fromkeys(name for aggregate in custom.values() for name in aggregate.ranks)
     amount = F.col("nth_amount").cast("double")
     amounts = found.groupBy("seq").agg(*(F.max(F.when(F.col("rank") == n, amount)).alias(f"window_{n}") for n in names))
-    return totalled.join(amounts, "seq", "left")
+    is_ranked = F.col("window_type").isin([kind for kind, aggregate in custom.items() if aggregate.ranks])
+    others = totalled.where(~is_ranked.eqNullSafe(True))
+    return totalled.where(is_ranked).join(amounts, "seq", "left").unionByName(others, allowMissingColumns=True)
 
 
 def surviving_history(ruled: DataFrame, cuts: Cuts | None = None) -> DataFrame:

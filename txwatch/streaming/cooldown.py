@@ -16,7 +16,7 @@ from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
 from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.sources.sinks import Sink
-from txwatch.streaming.jobs import LiveJob, StreamOptions, start_stateful_query
+from txwatch.streaming.jobs import LiveJob, StreamOptions, start_stateful_query, wait_for
 from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, Replay
 from txwatch.streaming.scoring import start_scoring
 from txwatch.workspace import output_folder
@@ -67,9 +67,13 @@ def start_notifying(
     notifying = start_stateful_query(notifications, sink, options.eager(), "cooldowns")
 
     def enqueue(scored: DataFrame, batch_id: int) -> None:
-        queue.append(bursts(scored.where("is_alert")), batch_id, before_publishing=notifying.processAllAvailable)
+        queue.append(bursts(scored.where("is_alert")), batch_id, before_publishing=lambda: wait_for(notifying))
 
-    return LiveJob(*start_scoring(transactions, rules, enqueue, options).queries, notifying)
+    try:
+        return LiveJob(*start_scoring(transactions, rules, enqueue, options).queries, notifying)
+    except BaseException:
+        notifying.stop()
+        raise
 
 
 def stream_alert_cooldown(

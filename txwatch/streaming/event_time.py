@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.clock import arrival_second
-from txwatch.operators.scoring import decide, rule_window
+from txwatch.operators.scoring import rule_window
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
 from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.sources.sinks import Sink
 from txwatch.streaming.intake import ARRIVALS, Arrivals, RuleBook, no_ruled_arrivals, start_intake
-from txwatch.streaming.jobs import LiveJob, StreamOptions
+from txwatch.streaming.jobs import LiveJob, StreamOptions, wait_for
 from txwatch.streaming.live_windows import LiveWindows
 from txwatch.streaming.progress import Progress
 from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, Replay
-from txwatch.streaming.scoring import alert_log_in, alerts_only
+from txwatch.streaming.scoring import alert_log_in, alerts_only, start_scoring_queries
 from txwatch.workspace import cached, concurrently, output_folder
 
 LATE_ROWS = f"{ARRIVALS}, progress BIGINT"
@@ -82,10 +82,8 @@ class EventTimeScoring(LiveJob):
         ruled = no_ruled_arrivals(spark)
         self._held = BatchLog(spark, f"{options.checkpoint}/held", ruled.schema, WORKING_BATCHES)
         self._windows = LiveWindows(ruled, replace(rule_window(erasing=True), order=["created_at", "seq"]), options)
-
-        scoring = self._windows.start(lambda totalled, batch_id: sink(decide(totalled), batch_id))
-        following = self._book.follow(rules)
-        super().__init__(start_intake(transactions, self._take, options), following, scoring)
+        queries = start_scoring_queries(transactions, self._take, rules, self._book, self._windows, sink, options)
+        super().__init__(*queries)
 
     def _take(self, arrivals: Arrivals) -> None:
         # Batches take the even steps, which leaves an odd one after each for `finish`.
@@ -105,7 +103,7 @@ class EventTimeScoring(LiveJob):
             )
 
     def finish(self) -> None:
-        self.queries[0].processAllAvailable()
+        wait_for(self.queries[0])
         for step in self._held.batches()[-1:]:
             if step % 2 == 0:
                 self._windows.submit(self._held.read([step]), step + 1)

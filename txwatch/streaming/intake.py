@@ -16,7 +16,7 @@ from txwatch.operators.scoring import SCORING_COLUMNS
 from txwatch.schemas import RULE, TABLES, TRANSACTION
 from txwatch.sources.codecs import BAD_VALUE, JSON, OK
 from txwatch.sources.outputs import BatchLog, KeyedTable
-from txwatch.streaming.jobs import StreamOptions, start_query
+from txwatch.streaming.jobs import StreamOptions, start_query, wait_for
 from txwatch.workspace import cached, concurrently, small_table
 
 # A rejected message keeps its payload; a rejected typed row is kept as JSON.
@@ -118,5 +118,5 @@ class RuleBook:
         With `catch_up`, every rule that was published before they were read is taken into account.
         """
         if catch_up and self._query:
-            self._query.processAllAvailable()
+            wait_for(self._query)
         return self._versions.join_to(transactions).select(*SCORING_COLUMNS)

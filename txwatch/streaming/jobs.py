@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,6 +93,25 @@ def start_stateful_query(
     return start_query(stream, deliver, options, name, mode)
 
 
+def start_chain(*starts: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
+    """Start queries from the last to the first, since each feeds the later ones. A failure leaves none running."""
+    started = []
+    try:
+        for start in reversed(starts):
+            started.insert(0, start())
+    except BaseException:
+        LiveJob(*started).stop()
+        raise
+    return started
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until `query` has taken in all that is available. A stopped query has not, so that is an error."""
+    query.processAllAvailable()
+    if not query.isActive:
+        raise RuntimeError(f"Streaming query {query.id} was stopped while another depended on it.")
+
+
 class LiveJob:
     """Running queries, listed so that each is fed by those before it. Leaving a `with` block stops them."""
 
@@ -108,7 +127,7 @@ class LiveJob:
     def catch_up(self) -> None:
         """Wait until all input that is available now has reached the sinks."""
         for query in self.queries:
-            query.processAllAvailable()
+            wait_for(query)
 
     def finish(self) -> None:
         """Catch up at the end of the input, holding nothing back."""

@@ -30,7 +30,7 @@ from txwatch.operators.windows import WindowSpec, summarize_runs, total_runs
 from txwatch.settings import ROWS_PER_RUN
 from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.sources.sinks import Sink
-from txwatch.streaming.jobs import StreamOptions, start_query
+from txwatch.streaming.jobs import StreamOptions, start_query, wait_for
 from txwatch.streaming.window_state import SEED_BATCH, ShardStep, unpack_history
 from txwatch.workspace import Folder, cached
 
@@ -101,7 +101,7 @@ class LiveWindows:
             busy = self._busy_rows.read([batch_id])
             ordinary = join_lookup(queued, busy.select(*spec.keys).distinct(), spec.keys, "left_anti")
             queued = self._padded(ordinary).unionByName(self._padded(summarize_runs(busy, spec)))
-        self._queue.append(self._stamped(queued, clock), batch_id, before_publishing=self._query.processAllAvailable)
+        self._queue.append(self._stamped(queued, clock), batch_id, before_publishing=lambda: wait_for(self._query))
 
     def start(self, sink: Sink) -> StreamingQuery:
         """Start giving `sink` the submitted rows with their window totals."""

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from txwatch.functions.alerts import ALERT_TABLE, alert_message
 from txwatch.functions.clock import arrival_second
-from txwatch.operators.scoring import decide, rule_window
+from txwatch.operators.scoring import rule_window
 from txwatch.sources.codecs import CODECS, Codec
 from txwatch.sources.outputs import BatchLog
 from txwatch.sources.sinks import AlertLines, AlertMessages, Sink, fan_out
 from txwatch.sources.tables import read_table
-from txwatch.streaming.intake import Arrivals, RuleBook, no_ruled_arrivals, start_intake
+from txwatch.streaming.intake import Arrivals, RuleBook, no_ruled_arrivals
 from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.streaming.live_windows import LiveWindows
 from txwatch.streaming.progress import Progress
 from txwatch.streaming.replay import IN_LOCKSTEP, WITH_RESTART, Pace, Replay
-from txwatch.streaming.scoring import start_scoring
+from txwatch.streaming.scoring import start_scoring, start_scoring_queries
 from txwatch.workspace import output_folder
 
 PUBLISHED_ALERTS = f"{ALERT_TABLE}, message STRING, alerted_at BIGINT"
@@ -66,9 +66,8 @@ def start_unordered_monitor(
         now = progress.advance(arrivals)
         windows.submit(book.apply_to(arrivals.rows, catch_up=False), arrivals.batch_id, arrivals.n_rows, now)
 
-    following = book.follow(codec.decode_rules(rules))
-    scoring = windows.start(lambda totalled, batch_id: _as_alerts(sink)(decide(totalled), batch_id))
-    return LiveJob(start_intake(codec.decode_transactions(transactions), score, options), following, scoring)
+    transactions, rules = codec.decode_transactions(transactions), codec.decode_rules(rules)
+    return LiveJob(*start_scoring_queries(transactions, score, rules, book, windows, _as_alerts(sink), options))
 
 
 def _replay_monitor(

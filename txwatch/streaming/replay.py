@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txwatch.operators.slices import slice_ends, slice_number
 from txwatch.settings import BYTES_PER_BATCH
-from txwatch.streaming.jobs import LiveJob, StreamOptions
+from txwatch.streaming.jobs import LiveJob, StreamOptions, wait_for
 from txwatch.workspace import Folder, concurrently, stored_bytes
 
 STORED_BYTES_PER_SHARD = 128 << 10
@@ -99,7 +99,7 @@ class Replay:
             if self._pace.lockstep:
                 job.catch_up()
             self._release("leader", number)
-            job.queries[0].processAllAvailable()
+            wait_for(job.queries[0])
 
     def play(self, start: Callable[[], LiveJob]) -> None:
         """Run the job that `start` starts over all slices, stopping and restarting it as the pace says."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from txwatch.functions.alerts import ALERT_TABLE
 from txwatch.functions.clock import instant
@@ -16,7 +18,7 @@ from txwatch.schemas import CARD
 from txwatch.sources.outputs import BatchLog, KeyedTable
 from txwatch.sources.sinks import Sink, fan_out
 from txwatch.streaming.intake import Arrivals, RuleBook, no_ruled_arrivals, start_intake
-from txwatch.streaming.jobs import LiveJob, StreamOptions
+from txwatch.streaming.jobs import LiveJob, StreamOptions, start_chain
 from txwatch.streaming.live_windows import LiveWindows
 from txwatch.streaming.replay import STRAIGHT_THROUGH, WITH_RESTART, Pace, Replay
 from txwatch.streaming.window_state import SEED_BATCH
@@ -34,6 +36,23 @@ def scoring_windows(spark: SparkSession, options: StreamOptions) -> LiveWindows:
     return LiveWindows(no_ruled_arrivals(spark), rule_window(erasing=True), options)
 
 
+def start_scoring_queries(
+    transactions: DataFrame,
+    handle: Callable[[Arrivals], None],
+    rules: DataFrame,
+    book: RuleBook,
+    windows: LiveWindows,
+    sink: Sink,
+    options: StreamOptions,
+) -> list[StreamingQuery]:
+    """The three queries of live scoring: transactions to `handle`, rules to `book`, and `windows` to `sink`."""
+    return start_chain(
+        lambda: start_intake(transactions, handle, options),
+        lambda: book.follow(rules),
+        lambda: windows.start(lambda totalled, batch_id: sink(decide(totalled), batch_id)),
+    )
+
+
 def start_scoring(
     transactions: DataFrame,
     rules: DataFrame,
@@ -55,9 +74,7 @@ def start_scoring(
     def score(arrivals: Arrivals) -> None:
         windows.submit(book.apply_to(arrivals.rows), arrivals.batch_id, arrivals.n_rows)
 
-    scoring = windows.start(lambda totalled, batch_id: sink(decide(totalled), batch_id))
-    following = book.follow(rules)
-    return LiveJob(start_intake(transactions, score, options), following, scoring)
+    return LiveJob(*start_scoring_queries(transactions, score, rules, book, windows, sink, options))
 
 
 def alerts_only(sink: Sink) -> Sink:
