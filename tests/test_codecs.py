@@ -98,6 +98,13 @@ def test_randomly_damaged_payloads_decode_as_one_at_a_time(spark, codec, origina
     assert [pair for pair in zip(payloads, found) if pair[1] != plain(pair[0], TRANSACTION)] == []
 
 
+def test_payloads_at_the_parsers_limits_never_fail_the_job(spark):
+    extremes = ['{"a":1,"a":2}', "[" * 5000 + "]" * 5000, "9" * 5000, "1e99999999999", '"\\ud800"']
+    payloads = [message(**{name: text}) for name in ("amount", "card_type", "extra") for text in extremes]
+    statuses = [row[0] for row in decoded(spark, JSON, [*payloads, message()])]
+    assert "ok" not in statuses[:9] and statuses[-1] == "ok"
+
+
 def test_a_json_rule_may_lack_its_type_but_not_mistype_it(spark):
     changes = [{}, {"type": None}, {"type": "mean"}, {"type": 3}, {"duration": -1}, {"duration": None}]
     payloads = [json.dumps({"amount": 5, "duration": 0, "card_type": "", **change}).encode() for change in changes]

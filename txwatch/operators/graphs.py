@@ -107,9 +107,8 @@ def _roots_in_memory(batches):
 def personalized_rank(edges: DataFrame, nodes: DataFrame, damping: float, iterations: int) -> DataFrame:
     """Add `rank` to `nodes`: PageRank along weighted edges that restarts at the nodes marked `is_seed`.
 
-    `edges` is read once per iteration, so it should be a stored table.
+    `edges` is read several times, so it should be a stored table.
     """
-    cuts = hub_cuts(edges, "source")
     paid = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("_out"))
     is_seed, rank = F.col("is_seed"), F.col("rank")
     nodes, measured = materialize_measured(
@@ -125,20 +124,21 @@ def personalized_rank(edges: DataFrame, nodes: DataFrame, damping: float, iterat
         return F.when(is_seed, mass / measured["seeds"]).otherwise(0.0)
 
     ranked, moving = nodes.withColumn("rank", restart(1.0)), measured["passing"] / measured["seeds"]
-    for _ in range(iterations):
-        rates = ranked.where(rank > 0).select(F.col("node").alias("source"), (rank / F.col("_out")).alias("rate"))
-        flows = cuts.join(edges, rates).select(
-            F.col("target").alias("node"), (damping * F.col("rate") * F.col("weight")).alias("rank")
-        )
-        summed = (
-            nodes.withColumn("rank", restart(1 - damping * moving))
-            .unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.bool_or(is_seed).alias("is_seed"), F.max("_out").alias("_out"), F.sum(rank).alias("rank"))
-        )
-        can_move = F.sum(F.when(F.col("_out").isNotNull(), rank).otherwise(0.0))
-        ranked, totals = materialize_measured(summed, "ranks", moving=can_move)
-        moving = totals["moving"]
+    with hub_cuts(edges, "source").joining(edges.select(*OTHER_END, "weight")) as along_edges:
+        for _ in range(iterations):
+            rates = ranked.where(rank > 0).select(F.col("node").alias("source"), (rank / F.col("_out")).alias("rate"))
+            flows = along_edges(rates).select(
+                F.col("target").alias("node"), (damping * F.col("rate") * F.col("weight")).alias("rank")
+            )
+            summed = (
+                nodes.withColumn("rank", restart(1 - damping * moving))
+                .unionByName(flows, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.bool_or(is_seed).alias("is_seed"), F.max("_out").alias("_out"), F.sum(rank).alias("rank"))
+            )
+            can_move = F.sum(F.when(F.col("_out").isNotNull(), rank).otherwise(0.0))
+            ranked, totals = materialize_measured(summed, "ranks", moving=can_move)
+            moving = totals["moving"]
     return ranked.drop("_out")
 
 
@@ -154,20 +154,21 @@ def tight_groups(edges: DataFrame, resolution: float, iterations: int) -> DataFr
     nodes = materialize(links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total")), "nodes")
     tie = F.col("weight") / F.sqrt("source_total") / F.sqrt("target_total")
     ties = materialize(describe_ends(links, nodes, "total").select(*OTHER_END, tie.alias("tie")), "ties")
-    cuts = hub_cuts(ties, "target")
 
+    members = Window.partitionBy("community")
     labels = nodes.select("node", F.col("node").alias("community"), F.lit(1).alias("size"))
-    for iteration in range(iterations):
-        moves_now = F.pmod(F.hash("source", F.lit(iteration // 2)), F.lit(2)) == iteration % 2
-        offers = cuts.join(ties.where(moves_now), labels.withColumnRenamed("node", "target"))
-        offers = offers.select(F.col("source").alias("node"), "community", "size", "tie")
-        staying = labels.withColumns({"size": F.col("size") - 1, "tie": F.lit(0.0)})
-        chosen = (
-            offers.unionByName(staying)
-            .groupBy("node", "community")
-            .agg((F.sum("tie") - resolution * F.min("size")).cast("float").alias("gain"))
-            .groupBy("node")
-            .agg(F.max_by("community", F.struct("gain", F.xxhash64("community"))).alias("community"))
-        )
-        labels = materialize(chosen.withColumn("size", F.count("*").over(Window.partitionBy("community"))), "labels")
-    return labels.select("node", F.min("node").over(Window.partitionBy("community")).alias("community"), "size")
+    with hub_cuts(ties, "target").joining(ties) as along_ties:
+        for iteration in range(iterations):
+            moves_now = F.pmod(F.hash("source", F.lit(iteration // 2)), F.lit(2)) == iteration % 2
+            offers = along_ties(labels.withColumnRenamed("node", "target")).where(moves_now)
+            offers = offers.select(F.col("source").alias("node"), "community", "size", "tie")
+            staying = labels.withColumns({"size": F.col("size") - 1, "tie": F.lit(0.0)})
+            chosen = (
+                offers.unionByName(staying)
+                .groupBy("node", "community")
+                .agg((F.sum("tie") - resolution * F.min("size")).cast("float").alias("gain"))
+                .groupBy("node")
+                .agg(F.max_by("community", F.struct("gain", F.xxhash64("community"))).alias("community"))
+            )
+            labels = materialize(chosen.withColumn("size", F.count("*").over(members)), "labels")
+    return labels.select("node", F.min("node").over(members).alias("community"), "size")

@@ -9,7 +9,8 @@ The cuts come from a sample. They decide how work is shared out, never what it r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,9 @@ from txwatch.workspace import cached, materialize_measured, stored_bytes
 RUN = "_run"
 WHOLE_KEY = -1
 
+# A key is busy if it has more than one core's share of the rows, within these numbers of runs.
+NEVER_BUSY, ALWAYS_BUSY = 2, 5
+
 SAMPLES_PER_RUN = 16
 SEARCH_FANOUT = 64
 
@@ -92,21 +96,30 @@ class Cuts:
             return rows.join(other, list(self.keys), how)
         return self.locate(rows).join(self.copy_to_runs(other), [*self.keys, RUN], how).drop(RUN)
 
+    @contextmanager
+    def joining(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """`join` for an iteration: `rows` is shuffled and sorted once, and only the other side moves each time."""
+        on = [*self.keys, RUN] if self else list(self.keys)
+        placed = (self.locate(rows) if self else rows).repartition(*on).sortWithinPartitions(*on)
+        with cached(placed):
+            yield lambda other: placed.join(self.copy_to_runs(other) if self else other, on).drop(RUN)
+
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> Cuts:
-    """Find the keys with more than about two runs' worth of rows, and cut them along `order`.
+    """Find the busy keys, and cut them along `order`.
 
     This reads `rows` once. Any cheaper table with about the same keys will do in their place.
     """
     run_rows = ROWS_PER_RUN.of(rows.sparkSession)
-    if stored_bytes(rows) <= 2 * run_rows * STORED_ROW_BYTES:
+    if stored_bytes(rows) <= NEVER_BUSY * run_rows * STORED_ROW_BYTES:
         return Cuts(keys, order)
     per_run = min(SAMPLES_PER_RUN, run_rows)
     fraction = per_run / run_rows
     sample = rows.select(*keys, _position(order).alias("_start")).sample(fraction, seed=1)
     sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
-    busy = sizes.where(F.col("_rows") > 2 * run_rows)
-    with cached(sample):
+    with cached(sample) as sampled:
+        fair_share = sampled["n_rows"] / fraction / rows.sparkSession.sparkContext.defaultParallelism
+        busy = sizes.where(F.col("_rows") > min(max(fair_share, NEVER_BUSY * run_rows), ALWAYS_BUSY * run_rows))
         if busy.isEmpty():
             return Cuts(keys, order)
         thinned = sample.join(busy, list(keys)).where(F.rand(seed=2) < run_rows / (RUN_GROWTH * F.sqrt("_rows")))

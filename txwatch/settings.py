@@ -18,7 +18,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with more than about twice this many rows is cut into runs that separate tasks process.
+# A key with several times this many rows is cut into runs of this size, for separate tasks.
 ROWS_PER_RUN = Setting("spark.txwatch.rowsPerRun", 100_000)
 
 # A lookup table is broadcast only if it measures at most this many bytes.

@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, NumericType, StructField, StructType
 from txwatch.functions.measures import max_of
 from txwatch.operators.lookup import join_lookup
 from txwatch.operators.running import running_totals
-from txwatch.operators.runs import RUN, WHOLE_KEY, find_cuts
+from txwatch.operators.runs import NEVER_BUSY, RUN, WHOLE_KEY, find_cuts
 from txwatch.operators.window_tasks import CUTOFF, ENTRY, ROLE, ROW, RUN_END, TIME
 from txwatch.operators.windows import WindowSpec, summarize_runs, total_runs
 from txwatch.settings import ROWS_PER_RUN
@@ -91,7 +91,7 @@ class LiveWindows:
         faces a backlog in which an ordinary key has grown large.
         """
         spec, in_run = self._spec, F.col(RUN) != WHOLE_KEY
-        if at_most is None or at_most > 2 * ROWS_PER_RUN.of(self._spark):
+        if at_most is None or at_most > NEVER_BUSY * ROWS_PER_RUN.of(self._spark):
             if batch_id not in self._queue and (cuts := find_cuts(rows, spec.keys, spec.order)):
                 self._busy_rows.append(cuts.locate(rows).where(in_run), batch_id)
 
