@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txwatch.functions.aggregates import Aggregate
 from txwatch.functions.alerts import reaches_limit, rule_value
 from txwatch.functions.measures import amount_measures, max_of
-from txwatch.operators.lookup import join_lookup
+from txwatch.operators.lookup import Lookup
 from txwatch.operators.running import running_totals
 from txwatch.operators.runs import Cuts
 from txwatch.operators.window_ranks import nth_in_window
@@ -38,15 +38,28 @@ def decide(totalled: DataFrame) -> DataFrame:
     return totalled.withColumn("agg_value", rule_value()).withColumn("is_alert", reaches_limit(F.col("agg_value")))
 
 
-def score(ruled: DataFrame, cuts: Cuts | None = None, custom: Mapping[str, Aggregate] | None = None) -> DataFrame:
-    """Score against all history. `custom` adds aggregates, by the rule type that selects each."""
-    if not custom:
-        return decide(window_totals(ruled, rule_window(), cuts))
+def score(ruled: DataFrame, cuts: Cuts | None = None) -> DataFrame:
+    """Score against all history."""
+    return decide(window_totals(ruled, rule_window(), cuts))
 
+
+def score_custom(ruled: DataFrame, rules: DataFrame, custom: Mapping[str, Aggregate]) -> DataFrame:
+    """`score` where the rule log `rules` may also name the `custom` aggregates.
+
+    Order statistics take further passes, which only card types that ever had such a rule pay for.
+    """
     spec = rule_window()
     added = {name: measure for aggregate in custom.values() for name, measure in aggregate.measures.items()}
-    totalled = window_totals(ruled, replace(spec, measures={**spec.measures, **added}), cuts)
-    scored = decide(_with_ranked_amounts(totalled, custom))
+    spec = replace(spec, measures={**spec.measures, **added})
+    if ranked := {rule_type: aggregate for rule_type, aggregate in custom.items() if aggregate.ranks}:
+        card_types = Lookup.measure(rules.where(F.col("type").isin(*ranked)).select("card_type"))
+        needing, others = (card_types.join_to(ruled, ["card_type"], how) for how in ("left_semi", "left_anti"))
+        with_ranks = _with_ranked_amounts(window_totals(needing, spec), ranked)
+        totalled = with_ranks.unionByName(window_totals(others, spec), allowMissingColumns=True)
+    else:
+        totalled = window_totals(ruled, spec)
+
+    scored = decide(totalled)
     for rule_type, aggregate in custom.items():
         chosen, value = F.col("window_type") == rule_type, aggregate.value.cast("double")
         violated = aggregate.violated(value, F.col("rule_amount"))
@@ -67,18 +80,13 @@ def _with_ranked_amounts(totalled: DataFrame, custom: Mapping[str, Aggregate]) -
         for kind, aggregate in custom.items()
         for name, at in aggregate.ranks.items()
     ]
-    if not wanted:
-        return totalled
     totalled = materialize(totalled, "totalled")
     requests = totalled.select("seq", *CARD, "created_at", "duration", F.inline(F.array(*wanted))).dropna(subset="nth")
-    history = join_lookup(totalled, requests.select("card_type").distinct(), ["card_type"], "left_semi")
-    found = nth_in_window(history, requests, CARD, trailing(F.col("duration")), "nth", ["amount", "seq"], ["amount"])
+    found = nth_in_window(totalled, requests, CARD, trailing(F.col("duration")), "nth", ["amount", "seq"], ["amount"])
     names = dict.fromkeys(name for aggregate in custom.values() for name in aggregate.ranks)
     amount = F.col("nth_amount").cast("double")
     amounts = found.groupBy("seq").agg(*(F.max(F.when(F.col("rank") == n, amount)).alias(f"window_{n}") for n in names))
-    is_ranked = F.col("window_type").isin([kind for kind, aggregate in custom.items() if aggregate.ranks])
-    others = totalled.where(~is_ranked.eqNullSafe(True))
-    return totalled.where(is_ranked).join(amounts, "seq", "left").unionByName(others, allowMissingColumns=True)
+    return totalled.join(amounts, "seq", "left")
 
 
 def surviving_history(ruled: DataFrame, cuts: Cuts | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from txwatch.functions.alerts import ALERT_COLUMNS, alert_message, reaches_limit
 from txwatch.functions.clock import DAY, created_day, epoch_seconds, wall_clock
 from txwatch.operators.lookup import join_lookup
 from txwatch.operators.rules import join_in_force, latest_rules, rule_terms
-from txwatch.operators.scoring import SCORING_COLUMNS, rule_window, score
+from txwatch.operators.scoring import SCORING_COLUMNS, rule_window, score, score_custom
 from txwatch.operators.windows import window_totals
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import ALERT, CARD, RULE, TRANSACTION
@@ -88,7 +88,7 @@ def custom_aggregate_alerts(
     if aggregates is None:
         aggregates = {"MEDIAN": median_amount(), "COUNT": payment_count()}
     inputs = Inputs(spark, data_dir)
-    return score(inputs.ruled(), inputs.card_cuts, aggregates).where("is_alert").select(*ALERT_COLUMNS)
+    return score_custom(inputs.ruled(), inputs.rules, aggregates).where("is_alert").select(*ALERT_COLUMNS)
 
 
 def cross_card_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
