@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from tests.support import assert_matches_sql, sql_rows
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.inputs_sql import LIVE_SCORED, TRANSACTIONS
+from txwatch.settings import overridden
 from txwatch.sources.tables import stream_table
 from txwatch.streaming import (
     event_time,
@@ -42,6 +43,13 @@ def test_matches_sql_on_awkward_tables(spark, awkward_dir, job):
     assert assert_matches_sql(job(spark, awkward_dir, pace=RESUMED), awkward_dir, STATEMENTS[job]) > 0
 
 
+def test_a_week_for_a_review_is_not_shortened_by_summer_time(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    with overridden(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        matches = traffic.match_reviews(inputs.deliveries, inputs.table("fraud_reviews"))
+        assert_matches_sql(matches, awkward_dir, traffic_sql.MATCHED_REVIEWS)
+
+
 def test_live_alerts_on_the_sample_tables_and_again_from_the_checkpoint(spark, medium_dir, tmp_path):
     for _ in range(2):
         result = scoring.stream_alerts_restart(spark, medium_dir, str(tmp_path))

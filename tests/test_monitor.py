@@ -4,8 +4,9 @@ import time
 import pytest
 
 from tests.plain_codecs import decode_message
-from tests.support import assert_matches_sql, at, store, stored_rows
+from tests.support import assert_matches_sql, assert_same_rows, at, sql_rows, store, stored_rows
 from txwatch.cli import main, stored_table_jobs
+from txwatch.plans.inputs_sql import RULED, in_window
 from txwatch.schemas import ALERT, MESSAGE, RULE, TRANSACTION
 from txwatch.sources.codecs import CODECS, JSON
 from txwatch.sources.kafka import Broker, as_messages, as_records, parse_start
@@ -40,17 +41,22 @@ def quick_options(folder) -> StreamOptions:
     return StreamOptions(f"{folder}/checkpoint", shards=8, partitions=2).eager()
 
 
-@pytest.mark.parametrize(
-    ("feed", "job"), [("json", monitor.monitor_json_stream), ("avro", monitor.monitor_avro_stream)]
-)
-def test_the_application_scores_what_it_can_decode(spark, medium_dir, tmp_path, feed, job):
-    started, typed, rejected = int(time.time()), {}, {}
+def decode_plainly(data_dir: str, feed: str, folder) -> tuple[str, dict]:
+    """Typed tables of what the feeds' messages say, and the messages of each kind that are rejected."""
+    typed, rejected = {}, {}
     for kind, record in (("transaction", TRANSACTION), ("rule", RULE)):
-        decoded = [(m, *decode_message(m, feed, record)) for m in stored_rows(medium_dir, f"{kind}_{feed}")]
+        decoded = [(m, *decode_message(m, feed, record)) for m in stored_rows(data_dir, f"{kind}_{feed}")]
         typed[kind] = [(m["seq"], *fields, m["arrived_at"]) for m, status, *fields in decoded if status == "ok"]
         rejected[kind] = sorted((m["seq"], status, m["payload"]) for m, status, *_ in decoded if status != "ok")
-    typed_dir = store(tmp_path / "typed", card_transactions=typed["transaction"], rule_updates=typed["rule"])
+    return store(folder, card_transactions=typed["transaction"], rule_updates=typed["rule"]), rejected
+
 
+@pytest.mark.parametrize(
+    ("feed", "job"), [("json", monitor.monitor_json_stream), ("avro", monitor.monitor_avro_stream)]
+)
+def test_the_application_scores_what_it_can_decode(spark, medium_dir, tmp_path, feed, job):
+    started = int(time.time())
+    typed_dir, rejected = decode_plainly(medium_dir, feed, tmp_path / "typed")
     alerts = job(spark, medium_dir, str(tmp_path))
     n_alerts = assert_matches_sql(alerts.drop("message", "alerted_at"), typed_dir, LIVE_ALERTS)
     assert n_alerts > 0 and all(started <= alert.alerted_at <= time.time() for alert in alerts.collect())
@@ -103,10 +109,15 @@ def test_timers_clear_an_idle_user_while_the_rule_feed_is_silent(spark, tmp_path
     assert sums == {1: 10, 2: 20, 3: 10, 4: 10}
 
 
-def test_independent_feeds_raise_the_same_alerts_when_rules_keep_up(spark, small_dir):
-    ordered = monitor.monitor_json_stream(spark, small_dir).select("seq", "agg_value").collect()
-    unordered = monitor.monitor_unordered_feeds(spark, small_dir).select("seq", "agg_value").collect()
-    assert ordered and sorted(unordered) == sorted(ordered)
+def test_timers_change_only_windows_that_hold_an_expired_entry(spark, medium_dir, tmp_path):
+    typed_dir, _ = decode_plainly(medium_dir, "json", tmp_path)
+    with_expired = f"""{RULED} SELECT a.seq FROM ruled a JOIN ruled b ON {in_window()}
+        WHERE b.seq < a.seq AND b.created_at + b.duration + 10 < a.arrival_second"""
+    affected = {seq for (seq,) in sql_rows(typed_dir, with_expired)}
+    expected = [row for row in sql_rows(typed_dir, LIVE_ALERTS) if row[0] not in affected]
+    found = monitor.monitor_unordered_feeds(spark, medium_dir).drop("message", "alerted_at").collect()
+    assert len(expected) > 100
+    assert_same_rows([row for row in found if row.seq not in affected], expected)
 
 
 def test_broker_options():

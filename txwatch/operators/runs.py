@@ -41,6 +41,10 @@ def _position(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    return stored_bytes(rows) <= NEVER_BUSY * ROWS_PER_RUN.of(rows.sparkSession) * STORED_ROW_BYTES
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Where each busy key's runs start. False if no key is busy."""
@@ -99,6 +103,9 @@ class Cuts:
     @contextmanager
     def joining(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         """`join` for an iteration: `rows` is shuffled and sorted once, and only the other side moves each time."""
+        if _is_small(rows):
+            yield lambda other: self.join(rows, other)
+            return
         on = [*self.keys, RUN] if self else list(self.keys)
         placed = (self.locate(rows) if self else rows).repartition(*on).sortWithinPartitions(*on)
         with cached(placed):
@@ -110,9 +117,9 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq
 
     This reads `rows` once. Any cheaper table with about the same keys will do in their place.
     """
-    run_rows = ROWS_PER_RUN.of(rows.sparkSession)
-    if stored_bytes(rows) <= NEVER_BUSY * run_rows * STORED_ROW_BYTES:
+    if _is_small(rows):
         return Cuts(keys, order)
+    run_rows = ROWS_PER_RUN.of(rows.sparkSession)
     per_run = min(SAMPLES_PER_RUN, run_rows)
     fraction = per_run / run_rows
     sample = rows.select(*keys, _position(order).alias("_start")).sample(fraction, seed=1)

@@ -193,10 +193,15 @@ def match_reviews(
         .dropDuplicates(["review_id", "reviewed_at"])
         .withColumn("review_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    in_time = f"reviewed_at >= arrived_at AND reviewed_at <= arrived_at + INTERVAL {int(within_seconds)} SECONDS"
-    matched = deliveries.join(verdicts, F.expr(f"id = transaction_id AND salt = review_salt AND {in_time}"))
-    waited = period_of(F.unix_micros("reviewed_at") - F.unix_micros("arrived_at"), MICROSECONDS)
-    return matched.select("seq", "review_id", "id", *CARD, "is_fraud", waited.alias("wait_seconds"))
+    # The interval only tells Spark what it may forget. It is added in the session's time zone, so it
+    # gets room for a change of clocks, and the exact test follows.
+    near = f"reviewed_at >= arrived_at AND reviewed_at <= arrived_at + INTERVAL {within_seconds + 2 * HOUR} SECONDS"
+    waited = F.unix_micros("reviewed_at") - F.unix_micros("arrived_at")
+    return (
+        deliveries.join(verdicts, F.expr(f"id = transaction_id AND salt = review_salt AND {near}"))
+        .where(waited <= within_seconds * MICROSECONDS)
+        .select("seq", "review_id", "id", *CARD, "is_fraud", period_of(waited, MICROSECONDS).alias("wait_seconds"))
+    )
 
 
 def stream_review_matching(
