@@ -17,7 +17,7 @@ from txwatch.plans.history import IncrementalScorer
 from txwatch.plans.history_sql import LIVE_ALERTS
 from txwatch.plans.ingest_sql import INVALID_TRANSACTIONS
 from txwatch.plans.inputs import Inputs
-from txwatch.plans.reports import daily_alert_summary
+from txwatch.plans.reports import alert_evidence, daily_alert_summary
 from txwatch.plans.reports_sql import DAILY_ALERT_SUMMARY
 from txwatch.settings import BROADCAST_BYTES, overridden
 
@@ -85,6 +85,12 @@ def test_a_backfill_replaces_exactly_its_days(spark, tmp_path):
         assert sorted(table.collect()) == [(days[0], 100), (days[1], 110), (days[4], 200)]
 
 
+def test_evidence_keeps_the_greatest_possible_account_number(spark, tmp_path):
+    payment = (1, 1, 1, 2**63 - 1, 5.0, 0, "A", at(0))
+    data_dir = store(tmp_path, card_transactions=[payment], rule_updates=[(0, "SUM", 1.0, 10, "A", at(0))])
+    assert alert_evidence(spark, data_dir).collect() == [(1, 1, 1, 2**63 - 1, 5.0, 1)]
+
+
 def test_a_caller_adds_an_aggregate_with_its_own_measure_and_test(spark, tmp_path):
     data_dir = daily_payments(tmp_path, [50.0, 52.0, 51.0, 90.0], ("TOO_STEADY", 5.0, 2 * DAY))
     steady = Aggregate(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_matches_sql, sql_rows
+from tests.support import assert_matches_sql, at, sql_rows, store
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.inputs_sql import LIVE_SCORED, TRANSACTIONS
 from txwatch.settings import overridden
@@ -50,6 +50,12 @@ def test_a_week_for_a_review_is_not_shortened_by_summer_time(spark, awkward_dir)
         assert_matches_sql(matches, awkward_dir, traffic_sql.MATCHED_REVIEWS)
 
 
+def test_rows_stamped_at_the_epoch_are_matched_too(spark, tmp_path):
+    transactions = [(1, 7, 1, 2, 5.0, 0, "A", at(0)), (2, 7, 1, 2, 5.0, 0, "A", at(0.5))]
+    data_dir = store(tmp_path, card_transactions=transactions, fraud_reviews=[(9, 7, True, at(0))])
+    assert traffic.stream_review_matching(spark, data_dir).collect() == [(1, 9, 7, 1, "A", True, 0)]
+
+
 def test_live_alerts_on_the_sample_tables_and_again_from_the_checkpoint(spark, medium_dir, tmp_path):
     for _ in range(2):
         result = scoring.stream_alerts_restart(spark, medium_dir, str(tmp_path))

@@ -113,12 +113,14 @@ class WindowSpec:
         return [StructField(name, prepared[value].dataType) for value, names in pairs for name in names]
 
     def present(self, totalled: DataFrame) -> DataFrame:
-        """Turn the greatest or least value of an empty window into null."""
-        layout = self.layout
-        kinds = {name: kind for kind, names in zip(layout.kinds, layout.totals) for name in names if kind != "sum"}
-        extremes = (field for field in totalled.schema if field.name in kinds)
-        empty = {field.name: _neutral(kinds[field.name], field) for field in extremes}
-        return totalled.withColumns({name: F.expr(f"nullif(`{name}`, {value})") for name, value in empty.items()})
+        """Turn the greatest or least value of an empty window, and a top place that no row fills, into null."""
+        layout, schema, columns = self.layout, totalled.schema, {}
+        for measure, names in enumerate(layout.totals):
+            telling = 0 if self.top else measure
+            if (kind := layout.kinds[telling]) != "sum":
+                for name, sign in zip(names, layout.totals[telling]):
+                    columns[name] = F.expr(f"IF(`{sign}` = {_neutral(kind, schema[sign])}, NULL, `{name}`)")
+        return totalled.withColumns(columns)
 
 
 def window_totals(

@@ -174,6 +174,12 @@ def stream_heavy_keys(
     return heavy.withColumn("n_total", F.lit(n_total).cast("long"))
 
 
+def _clocked(stream: DataFrame, time: str, disorder: str) -> DataFrame:
+    """Watermark `<time>_clock`. A watermark starts at the epoch, so earlier times are moved up to survive it."""
+    clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
+    return stream.withColumn(f"{time}_clock", clock).withWatermark(f"{time}_clock", disorder)
+
+
 def match_reviews(
     transactions: DataFrame, reviews: DataFrame, within_seconds: int = WEEK, disorder: str = "1 day", salts: int = 4
 ) -> DataFrame:
@@ -185,21 +191,22 @@ def match_reviews(
     deliveries = (
         valid_transactions(transactions)
         .select("seq", "id", *CARD, "arrived_at", F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"))
-        .withWatermark("arrived_at", disorder)
+        .transform(_clocked, "arrived_at", disorder)
     )
     verdicts = (
         reviews.dropna(subset=["transaction_id", "is_fraud"])
-        .withWatermark("reviewed_at", disorder)
-        .dropDuplicates(["review_id", "reviewed_at"])
+        .transform(_clocked, "reviewed_at", disorder)
+        .dropDuplicates(["review_id", "reviewed_at_clock"])
         .withColumn("review_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     # The interval only tells Spark what it may forget. It is added in the session's time zone, so it
     # gets room for a change of clocks, and the exact test follows.
-    near = f"reviewed_at >= arrived_at AND reviewed_at <= arrived_at + INTERVAL {within_seconds + 2 * HOUR} SECONDS"
+    latest = f"arrived_at_clock + INTERVAL {within_seconds + 2 * HOUR} SECONDS"
+    near = f"reviewed_at_clock >= arrived_at_clock AND reviewed_at_clock <= {latest}"
     waited = F.unix_micros("reviewed_at") - F.unix_micros("arrived_at")
     return (
         deliveries.join(verdicts, F.expr(f"id = transaction_id AND salt = review_salt AND {near}"))
-        .where(waited <= within_seconds * MICROSECONDS)
+        .where(waited.between(0, within_seconds * MICROSECONDS))
         .select("seq", "review_id", "id", *CARD, "is_fraud", period_of(waited, MICROSECONDS).alias("wait_seconds"))
     )
 
