@@ -29,12 +29,13 @@ OPTION_READERS = {int: int, float: float, str: str, date: date.fromisoformat, da
 
 
 def stored_table_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of `(spark, data_dir, ...)` in the job modules, by name."""
+    """Every public function of `(spark, data_dir, ...)` in the job modules, by name."""
     return {
         name: function
         for module in JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and not name.startswith("_")
         and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
