@@ -19,10 +19,10 @@ def read_back(examples):
 
 
 def test_each_reply_is_an_example_with_everything_before_it(spark):
-    said = [("system", "Be brief"), ("user", "é?"), ("assistant", "a<b"), ("user", "</turn>"), ("assistant", "😀")]
+    said = [("system", "Hi"), ("user", "é?"), ("assistant", "a<b"), ("user", "</turn>"), ("assistant", "😀")]
     turns = table(spark, [(1, 10 * turn, *both) for turn, both in enumerate([*said, ("user", "bye")])], "conversations")
     first, second = sorted(expand_conversations(turns).collect())
-    assert first.text == "<turn>system<text>Be brief</turn>\n<turn>user<text>é?</turn>\n<turn>assistant<text>a<b</turn>\n"
+    assert first.text == "<turn>system<text>Hi</turn>\n<turn>user<text>é?</turn>\n<turn>assistant<text>a<b</turn>\n"
     assert second.text == first.text + "<turn>user<text><\\/turn></turn>\n<turn>assistant<text>😀</turn>\n"
     assert [row.text[row.loss_start : row.loss_end] for row in (first, second)] == ["a<b", "😀"]
     assert [(row.n_turns, row.is_whole) for row in (first, second)] == [(3, False), (5, False)]

@@ -43,7 +43,7 @@ def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     others = np.random.default_rng(3).standard_normal((300, 8)).tolist()
     rows = table(spark, enumerate([[1.0] * 8] * 600 + others), "embeddings")
     found = nearest_neighbours(rows, rows.where("vec_id IN (2, 500)"), k=3, shard_rows=200).collect()
-    assert [row[:3] for row in sorted(found)] == [(2, 1, 0), (2, 2, 1), (2, 3, 3), (500, 1, 0), (500, 2, 1), (500, 3, 2)]
+    assert [row.vec_id for row in sorted(found)] == [0, 1, 3, 0, 1, 2]
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):

@@ -28,7 +28,8 @@ def corpus_dir(spark, tmp_path_factory):
     rng = random.Random(1)
     texts = {doc_id: prose(rng, rng.randint(50, 300) if doc_id else 5000) for doc_id in CLEAN}
     texts |= {doc_id: prose(rng, 100).replace(" ", "### ") for doc_id in JUNK}
-    texts |= {COPY: texts[1], NEAR_COPY: texts[0] + " ta.", LEAK: f"{prose(rng, 200)} token: abcdefgh ne.", NO_TEXT: None}
+    texts |= {COPY: texts[1], NEAR_COPY: texts[0] + " ta.", NO_TEXT: None}
+    texts[LEAK] = f"{prose(rng, 200)} token: abcdefgh ne."
     rows = [(doc_id, text, None, ["a", "b", None][doc_id % 3], len(text or "")) for doc_id, text in texts.items()]
     labels = [(doc_id, int(doc_id in CLEAN)) for doc_id in range(0, 160, 2)]
     return store(spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[5]], labels)

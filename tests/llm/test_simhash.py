@@ -32,7 +32,7 @@ def test_components_equal_those_of_all_pairs(spark, max_distance, tile_rows):
         return value ^ sum(1 << bit for bit in rng.sample(range(64), n_bits))
 
     for _ in range(400):
-        values += [start := rng.getrandbits(64), flipped(start, rng.randint(max(max_distance - 1, 0), max_distance + 1))]
+        values += [start := rng.getrandbits(64), flipped(start, abs(max_distance + rng.randint(-1, 1)))]
     for _ in range(100):
         values.append(flipped(values[-1], rng.randint(2, 5)))
     values += [flipped(0, rng.randint(0, 4)) for _ in range(300)]
