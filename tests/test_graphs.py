@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 from itertools import permutations
 
 from txwatch.operators.graphs import connected_components, directed_triangles, personalized_rank, tight_groups
@@ -48,5 +49,21 @@ def test_tight_groups_are_found_although_a_hub_links_them_all(spark):
     edges = [(a, b, 3) for clique in cliques for a, b in permutations(clique, 2)]
     edges += [(1000, node, 1) for clique in cliques for node in clique]
     edges += [(left[0], right[1], 1) for left, right in zip(cliques, cliques[1:])]
-    found = tight_groups(small_table(spark, edges, f"{EDGES}, weight BIGINT"), resolution=0.005, iterations=8).collect()
+    found = tight_groups(small_table(spark, edges, f"{EDGES}, weight BIGINT"), resolution=0.005).collect()
     assert {row.node: row.community for row in found if row.node != 1000} == {n: c[0] for c in cliques for n in c}
+
+
+def test_no_node_would_gain_by_leaving_its_tight_group(spark):
+    draw, weights, totals = random.Random(2), Counter(), Counter()
+    edges = [(*draw.sample(range(400), 2), draw.randint(1, 5)) for _ in range(1200)]
+    for source, target, weight in edges:
+        weights.update({(source, target): weight, (target, source): weight})
+        totals.update({source: weight, target: weight})
+    found = tight_groups(small_table(spark, edges, f"{EDGES}, weight BIGINT"), resolution=0.005).collect()
+    community, ties = {row.node: row.community for row in found}, defaultdict(Counter)
+    sizes = Counter(community.values())
+    for (node, other), weight in weights.items():
+        ties[node][community[other]] += weight / (totals[node] * totals[other]) ** 0.5
+    for node, own in community.items():
+        gains = {label: ties[node][label] - 0.005 * (sizes[label] - (label == own)) for label in (own, *ties[node])}
+        assert gains[own] >= max(gains.values()) - 1e-6

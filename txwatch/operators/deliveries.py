@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _chosen_seqs(transactions: DataFrame, choose: Callable[[str], Column]) -> DataFrame:
-    """Joining back on the unique `seq` stays balanced even if one id is repeated without end."""
-    return transactions.groupBy("id").agg(choose("seq").alias("seq")).select("seq")
+def _one_per_id(transactions: DataFrame, order: Column) -> DataFrame:
+    """Spark applies the rank limit before the shuffle too, so an id that is repeated without end overloads no task."""
+    place = F.row_number().over(Window.partitionBy("id").orderBy(order))
+    return transactions.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def first_deliveries(transactions: DataFrame) -> DataFrame:
-    return transactions.join(_chosen_seqs(transactions, F.min), "seq", "left_semi")
+    return _one_per_id(transactions, F.asc("seq"))
 
 
 def last_deliveries(transactions: DataFrame) -> DataFrame:
     """Each payment as last delivered, so that an amendment replaces the original."""
-    return transactions.join(_chosen_seqs(transactions, F.max), "seq", "left_semi")
+    return _one_per_id(transactions, F.desc("seq"))
 
 
 def flag_repeats(transactions: DataFrame) -> DataFrame:
-    """Add `is_repeat`, true for every delivery of an id but the first."""
-    firsts = _chosen_seqs(transactions, F.min).withColumn("is_repeat", F.lit(False))
+    """Add `is_repeat`, true for every delivery of an id but the first. Joining on the unique `seq` stays balanced."""
+    firsts = transactions.groupBy("id").agg(F.min("seq").alias("seq")).select("seq", F.lit(False).alias("is_repeat"))
     return transactions.join(firsts, "seq", "left").fillna(True, "is_repeat")
 
 

@@ -6,6 +6,8 @@ A hub's edges are cut into runs for each join, and are otherwise only met by par
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -142,13 +144,13 @@ def personalized_rank(edges: DataFrame, nodes: DataFrame, damping: float, iterat
     return ranked.drop("_out")
 
 
-def tight_groups(edges: DataFrame, resolution: float, iterations: int) -> DataFrame:
+def tight_groups(edges: DataFrame, resolution: float) -> DataFrame:
     """Each `node` of a weighted graph with its `community`, by label moves under the constant Potts model.
 
     A node joins the community to which its ties most exceed `resolution` per member. A tie is an
     edge's weight over the geometric mean of its ends' total weights. The squares of a node's ties
-    sum to at most 1, so hubs attract nobody and no community grows with the graph. Half the nodes
-    move at a time, which keeps neighbours from swapping labels forever.
+    sum to at most 1, so hubs attract nobody and no community grows with the graph. A draw lets only
+    some nodes move at a time, which keeps neighbours from swapping labels forever. It ends when no move gains.
     """
     links = materialize(both_ways(edges).groupBy(*OTHER_END).agg(F.sum("weight").alias("weight")), "links")
     nodes = materialize(links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total")), "nodes")
@@ -158,17 +160,23 @@ def tight_groups(edges: DataFrame, resolution: float, iterations: int) -> DataFr
     members = Window.partitionBy("community")
     labels = nodes.select("node", F.col("node").alias("community"), F.lit(1).alias("size"))
     with hub_cuts(ties, "target").joining(ties) as along_ties:
-        for iteration in range(iterations):
-            moves_now = F.pmod(F.hash("source", F.lit(iteration // 2)), F.lit(2)) == iteration % 2
-            offers = along_ties(labels.withColumnRenamed("node", "target")).where(moves_now)
+        for sweep in count():
+            offers = along_ties(labels.withColumnRenamed("node", "target"))
             offers = offers.select(F.col("source").alias("node"), "community", "size", "tie")
-            staying = labels.withColumns({"size": F.col("size") - 1, "tie": F.lit(0.0)})
+            staying = labels.withColumns({"size": F.col("size") - 1, "tie": F.lit(0.0), "own": F.col("community")})
+            preference = F.struct("gain", F.col("own").isNotNull(), F.xxhash64("community"))
+            is_drawn = F.pmod(F.hash("node", F.lit(sweep)), F.lit(3)) > 0
             chosen = (
-                offers.unionByName(staying)
+                offers.unionByName(staying, allowMissingColumns=True)
                 .groupBy("node", "community")
-                .agg((F.sum("tie") - resolution * F.min("size")).cast("float").alias("gain"))
+                .agg((F.sum("tie") - resolution * F.min("size")).cast("float").alias("gain"), F.max("own").alias("own"))
                 .groupBy("node")
-                .agg(F.max_by("community", F.struct("gain", F.xxhash64("community"))).alias("community"))
+                .agg(F.max_by("community", preference).alias("best"), F.max("own").alias("own"))
+                .withColumn("community", F.when(is_drawn, F.col("best")).otherwise(F.col("own")))
+                .withColumn("size", F.count("*").over(members))
             )
-            labels = materialize(chosen.withColumn("size", F.count("*").over(members)), "labels")
+            moved, found = materialize_measured(chosen, "labels", n_gaining=F.count_if(F.col("best") != F.col("own")))
+            labels = moved.select(*labels.columns)
+            if not found["n_gaining"]:
+                break
     return labels.select("node", F.min("node").over(members).alias("community"), "size")

@@ -26,8 +26,14 @@ def running_totals(
 ) -> DataFrame:
     """Add totals over the key's rows `before` each row, `through` it, from it `onward`, or `overall`.
 
-    A busy key is scanned run by run, and the totals of its other runs are merged in afterwards.
+    A busy key is scanned run by run, and the totals of its other runs are merged in afterwards. That
+    reads `rows` twice; see `Cuts.store_if_cut`. Without `keys`, the whole table is one key.
     """
+    if not keys:
+        whole = rows.withColumn("_all", F.lit(0))
+        totals = {"before": before, "through": through, "onward": onward, "overall": overall}
+        return running_totals(whole, ["_all"], order, **totals).drop("_all")
+
     frames = (
         (before, F.asc, -1),
         (through, F.asc, Window.currentRow),

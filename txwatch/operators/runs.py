@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from txwatch.operators.lookup import Lookup, table_bytes
 from txwatch.settings import ROWS_PER_RUN
-from txwatch.workspace import cached, materialize_measured, stored_bytes
+from txwatch.workspace import cached, materialize, materialize_measured, stored_bytes
 
 RUN = "_run"
 WHOLE_KEY = -1
@@ -64,6 +64,10 @@ class Cuts:
             strides.append(strides[-1] * fanout)
         return strides[::-1]
 
+    def store_if_cut(self, rows: DataFrame, label: str) -> DataFrame:
+        """Work on runs reads its input more than once, so rows that are costly to compute are stored for it."""
+        return materialize(rows, label) if self else rows
+
     def locate(self, rows: DataFrame, name: str = RUN) -> DataFrame:
         """Add each row's run, counted from 0 within a busy key and `WHOLE_KEY` for other keys.
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.clock import DAY
-from txwatch.functions.measures import min_of
+from txwatch.functions.measures import min_of, sum_of
 from txwatch.operators.graphs import connected_components, describe_ends, hub_cuts, personalized_rank, tight_groups
 from txwatch.operators.lookup import join_lookup
+from txwatch.operators.running import running_totals
+from txwatch.operators.runs import find_cuts
 from txwatch.operators.windows import WindowSpec, trailing, window_totals
 from txwatch.plans.inputs import Inputs
 from txwatch.workspace import materialize, materialize_measured
@@ -50,12 +52,15 @@ def fraud_money_trail(spark: SparkSession, data_dir: str, most_hops: int = 5, wi
     """The transfers that confirmed fraud may have paid for, each made soon after its account was paid.
 
     Every hop is one trailing window per account, in which transfers not yet reached look back over
-    those that the last hop reached. No transfer is ever paired with another.
+    those that the last hop reached. Only accounts that the last hop paid take part, and no transfer is
+    ever paired with another.
     """
     inputs = Inputs(spark, data_dir)
     columns = ("seq", "user_id", "receiver", "amount", "created_at")
     transfers = inputs.with_verdicts(inputs.transfers(), "left")
-    pending = transfers.select(*columns, F.when(F.col("is_fraud"), F.col("seq")).alias("origin_seq"))
+    transfers = materialize(transfers.select(*columns, "is_fraud"), "transfers")
+    reached = transfers.where("is_fraud").select(*columns, F.col("seq").alias("origin_seq"))
+    others = transfers.where("is_fraud IS NOT TRUE").select(*columns)
     is_reached = F.col("origin_seq").isNotNull()
     first, last = trailing(within_seconds)
     looking_back = WindowSpec(
@@ -65,21 +70,25 @@ def fraud_money_trail(spark: SparkSession, data_dir: str, most_hops: int = 5, wi
         order=["is_waiting", "seq"],
     )
 
-    trail = []
-    for hops in range(most_hops + 1):
-        pending, found = materialize_measured(pending, "trail", n=F.count("origin_seq"))
-        trail.append(pending.where(is_reached).withColumn("hops", F.lit(hops)))
-        if hops == most_hops or not found["n"]:
-            break
-        account = F.when(is_reached, F.col("receiver")).otherwise(F.col("user_id"))
-        sides = pending.withColumns({"account": account, "is_waiting": ~is_reached})
-        looked = window_totals(sides, looking_back).where("is_waiting")
-        pending = looked.select(*columns, F.col("paid_origin").alias("origin_seq"))
+    trail = [reached.withColumn("hops", F.lit(0))]
+    with find_cuts(others, ["user_id"]).joining(others) as paid_from:
+        for hops in range(1, most_hops + 1):
+            onward = paid_from(reached.select(F.col("receiver").alias("user_id")).distinct())
+            waiting = onward.join(reduce(DataFrame.unionByName, trail).select("seq"), "seq", "left_anti")
+            account = F.when(is_reached, F.col("receiver")).otherwise(F.col("user_id"))
+            sides = reached.unionByName(waiting, allowMissingColumns=True)
+            sides = materialize(sides.withColumns({"account": account, "is_waiting": ~is_reached}), "hop")
+            looked = window_totals(sides, looking_back).where("is_waiting AND paid_origin IS NOT NULL")
+            reached = looked.select(*columns, F.col("paid_origin").alias("origin_seq"))
+            reached, found = materialize_measured(reached, "trail", n=F.count("*"))
+            if not found["n"]:
+                break
+            trail.append(reached.withColumn("hops", F.lit(hops)))
     return reduce(DataFrame.unionByName, trail).select("seq", "user_id", "receiver", "amount", "hops", "origin_seq")
 
 
 def payment_communities(
-    spark: SparkSession, data_dir: str, resolution: float = 0.005, iterations: int = 8, prior_payments: int = 10
+    spark: SparkSession, data_dir: str, resolution: float = 0.005, prior_payments: int = 10
 ) -> DataFrame:
     """Split the users who pay each other into tightly knit groups, ranked by the fraud among them.
 
@@ -98,7 +107,7 @@ def payment_communities(
         )
     )
     edges = materialize(_between_users(edges, inputs), "user-edges")
-    members = materialize(tight_groups(edges, resolution, iterations), "members")
+    members = materialize(tight_groups(edges, resolution), "members")
 
     internal = (
         describe_ends(edges, members, "community")
@@ -106,11 +115,11 @@ def payment_communities(
         .groupBy(F.col("source_community").alias("community"))
         .agg(F.sum("weight").alias("n_payments"), *(F.sum(name).alias(name) for name in ("n_fraud", "fraud_amount")))
     )
-    # With four decimals there are at most 10,001 different rates to put in order.
-    rate = F.floor(10_000 * F.col("n_fraud") / (F.col("n_payments") + prior_payments)) / 10_000
+    rate = F.col("n_fraud") / (F.col("n_payments") + prior_payments)
     rated = materialize(members.join(internal, "community", "left").fillna(0).withColumn("fraud_rate", rate), "rated")
-    rank = F.sum("count").over(Window.orderBy(F.desc("fraud_rate"))) - F.col("count") + 1
-    ranks = rated.where("node = community").groupBy("fraud_rate").count().withColumn("community_rank", rank)
+    rates = materialize(rated.where("node = community").groupBy("fraud_rate").count(), "rates")
+    ranks = running_totals(rates, [], ["fraud_rate"], onward={"n_as_high": sum_of("count")})
+    ranks = ranks.select("fraud_rate", (F.col("n_as_high") - F.col("count") + 1).alias("community_rank"))
     return join_lookup(rated, ranks, ["fraud_rate"]).select(
         F.col("node").alias("account"),
         F.col("community").alias("community_id"),

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.clock import DAY, HOUR, MINUTE, period_of
-from txwatch.functions.measures import count_of, min_of, sum_of
+from txwatch.functions.measures import count_of, max_of, min_of, sum_of
 from txwatch.operators.deliveries import first_deliveries
 from txwatch.operators.graphs import directed_triangles
-from txwatch.operators.running import asof_join
+from txwatch.operators.running import asof_join, running_totals
+from txwatch.operators.runs import find_cuts
 from txwatch.operators.window_distinct import window_distinct
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
 from txwatch.workspace import materialize
 
 RING = ("account_a", "account_b", "account_c")
+LEGS = tuple(zip(RING, RING[1:] + RING[:1]))
+PAIR = ("source", "target")
 
 
 def receiver_fan_in(spark: SparkSession, data_dir: str, duration: int = HOUR, least_payers: int = 3) -> DataFrame:
@@ -82,38 +85,63 @@ def pass_through_payments(
 def round_trip_payments(spark: SparkSession, data_dir: str, within_seconds: int = DAY) -> DataFrame:
     """Rings of three accounts around which a transfer returns to its origin `within_seconds`.
 
-    Rings are found among distinct pairs of accounts, two periods at a time, before any single
-    transfer is looked at. Each possible start then takes the earliest next transfer on each leg,
-    which gives its quickest return without listing every path.
+    Rings are found among distinct pairs of accounts, two periods at a time, before any single transfer is
+    looked at. A ring is then followed from its leg with the fewest transfers. A second leg and the earliest
+    third after it admit a range of starts, which running totals count without listing them.
     """
     legs = Inputs(spark, data_dir).transfers().groupBy("user_id", "receiver", "created_at").count()
-    legs = materialize(legs.toDF("source", "target", "created_at", "n_transfers"), "legs")
-    period = period_of(F.col("created_at"), within_seconds)
-
-    links = legs.select(F.explode(F.array(period, period - 1)).alias("graph"), "source", "target").distinct()
-    corners = ("first", "second", "third")
-    rotations = (F.struct(*(F.col(corners[(turn + n) % 3]).alias(RING[n]) for n in range(3))) for turn in range(3))
-    rings = directed_triangles(links).select("graph", F.inline(F.array(*rotations)))
-
-    starts = legs.withColumn("graph", period).withColumnsRenamed({"source": "account_a", "target": "account_b"})
-    trips = rings.join(starts, ["graph", "account_a", "account_b"]).withColumn("reached_at", F.col("created_at"))
-    for payer, payee in (("account_b", "account_c"), ("account_c", "account_a")):
-        trips = _take_next_leg(materialize(trips, "trips"), legs, payer, payee)
-        trips = trips.where(F.col("reached_at") - F.col("created_at") <= within_seconds)
+    legs = materialize(legs.toDF(*PAIR, "at", "n"), "legs")
+    legs = materialize(running_totals(legs, PAIR, ["at"], through={"n_through": sum_of("n")}), "counted-legs")
+
+    def with_transfer(trips: DataFrame, name: str, leg: int, moment: Column, later: bool) -> DataFrame:
+        return materialize(_nearest_transfer(trips, legs, name, LEGS[leg], moment, later), "trips")
+
+    drivers, at = materialize(_sparsest_legs(legs, within_seconds), "driving-legs"), F.col("at")
+    from_first = _nearest_transfer(drivers.where("leg = 0"), legs, "second", LEGS[1], at + 1, later=True)
+    not_after = F.when(F.col("leg") == 1, at).otherwise(at - 1)
+    from_others = _nearest_transfer(drivers.where("leg > 0"), legs, "second", LEGS[1], not_after, later=False)
+    trips = materialize(from_first.unionByName(from_others).select(*RING, "second.at").distinct(), "trips")
+    trips = with_transfer(trips, "third", 2, at + 1, later=True)
+    trips = with_transfer(trips, "first_start", 0, F.col("third.at") - within_seconds, later=True)
+    trips = with_transfer(trips.where(F.col("first_start.at") < at), "last_start", 0, at - 1, later=False)
+
+    trips = running_totals(trips, RING, ["at"], before={"n_counted": max_of("last_start.n_through")})
+    n_passed = F.greatest("n_counted", F.col("first_start.n_through") - F.col("first_start.n"))
     return trips.groupBy(*RING).agg(
-        F.sum("n_transfers").alias("n_starts"),
-        F.min("created_at").alias("first_started_at"),
-        F.min(F.col("reached_at") - F.col("created_at")).alias("shortest_seconds"),
+        F.sum(F.col("last_start.n_through") - n_passed).alias("n_starts"),
+        F.min("first_start.at").alias("first_started_at"),
+        F.min(F.col("third.at") - F.col("last_start.at")).alias("shortest_seconds"),
     )
 
 
-def _take_next_leg(trips: DataFrame, legs: DataFrame, payer: str, payee: str) -> DataFrame:
-    """Move `reached_at` on to the earliest later transfer from `payer` to `payee`, or to null."""
-    onward = legs.select(
-        F.col("source").alias(payer),
-        F.col("target").alias(payee),
-        (-F.col("created_at")).alias("countdown"),
-        F.col("created_at").alias("reached_at"),
-    )
-    waiting = trips.withColumn("countdown", -F.col("reached_at")).drop("reached_at")
-    return asof_join(waiting, onward, [payer, payee], "countdown", strict=True).drop("countdown")
+def _sparsest_legs(legs: DataFrame, within_seconds: int) -> DataFrame:
+    """For each ring and two periods in which it closes, its `leg` that was paid least often there, and `at` when."""
+    period, link = period_of(F.col("at"), within_seconds), ["graph", *PAIR]
+    timed = legs.select(F.explode(F.array(period, period - 1)).alias("graph"), *PAIR, "at")
+    links = materialize(timed.groupBy(*link).count(), "links")
+
+    corners = ("first", "second", "third")
+    turns = (F.struct(F.lit(turn).alias("turn"), *_rotated(corners, turn, PAIR)) for turn in range(3))
+    sides = materialize(directed_triangles(links.drop("count")).select("*", F.inline(F.array(*turns))), "ring-sides")
+    fewest = F.min(F.struct("count", "turn", *PAIR)).alias("fewest")
+    sparsest = find_cuts(sides, link, corners).join(sides, links).groupBy("graph", *corners).agg(fewest)
+    paid = find_cuts(timed, link, ["at"]).join(timed, sparsest.select("graph", *corners, "fewest.*"))
+
+    def ring(turn: int) -> Column:
+        return F.struct(*_rotated(corners, turn, RING), F.pmod(F.col("turn") - turn, F.lit(3)).alias("leg"))
+
+    return paid.select(F.inline(F.array(*map(ring, range(3)))), "at")
+
+
+def _rotated(corners: tuple[str, ...], turn: int, names: tuple[str, ...]) -> list[Column]:
+    return [F.col(corner).alias(name) for corner, name in zip(corners[turn:] + corners[:turn], names)]
+
+
+def _nearest_transfer(
+    trips: DataFrame, legs: DataFrame, name: str, pair: tuple[str, str], moment: Column, later: bool
+) -> DataFrame:
+    """Add as `name` the transfer between `pair` at `moment`, else the next `later` or earlier one; or drop the trip."""
+    sign = -1 if later else 1
+    offered = legs.select(*PAIR, sign * F.col("at"), F.struct("at", "n", "n_through")).toDF(*pair, "moment", name)
+    found = asof_join(trips.withColumn("moment", sign * moment), offered, pair, "moment")
+    return found.where(F.col(name).isNotNull()).drop("moment")

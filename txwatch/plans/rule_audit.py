@@ -116,6 +116,7 @@ def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     seq, alert, fraud = F.col("seq"), F.col("is_alert"), F.col("is_fraud")
     events = inputs.with_verdicts(inputs.scored("id"), "left").where(alert | fraud)
+    events = inputs.card_cuts.store_if_cut(events.select(seq, *CARD, "created_at", "amount", alert, fraud), "events")
     so_far = {"first_fraud": min_of(F.when(fraud, seq)), "last_alert": max_of(F.when(alert, seq))}
     undetected = F.coalesce(F.col("last_alert") < F.col("first_fraud"), F.lit(True))
     return (

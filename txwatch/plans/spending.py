@@ -90,7 +90,7 @@ def personal_baseline_outliers(
     moments = {"n_before": count_of(), "total": sum_of(amount), "least": min_of(amount), "most": max_of(amount)}
     rows = inputs.transactions.select("seq", *CARD, "amount")
     rows = running_totals(rows, CARD, ["seq"], before=moments, cuts=inputs.card_cuts)
-    rows = rows.withColumn("baseline_mean", F.col("total") / n)
+    rows = inputs.card_cuts.store_if_cut(rows.withColumn("baseline_mean", F.col("total") / n).drop("total"), "means")
     scatter = sum_of((amount - mean) * (amount - mean) * n / (n + 1))
     return (
         running_totals(rows, CARD, ["seq"], before={"scatter": scatter}, cuts=inputs.card_cuts)
