@@ -2,6 +2,7 @@ import time
 
 import pytest
 
+from txwatch.operators import groups
 from txwatch.operators.groups import BATCHES_AHEAD, read_ahead
 
 
@@ -16,10 +17,19 @@ def test_reading_ahead_keeps_order_and_passes_errors_on():
     assert received == list(range(100))
 
 
-def test_a_stalled_consumer_slows_reading_but_never_stops_it():
+def test_a_stalled_consumer_slows_reading():
     taken = []
     batches = read_ahead(taken.append(number) for number in range(1000))
     next(batches)
     time.sleep(2.5)
     assert BATCHES_AHEAD + 2 < len(taken) < 2 * BATCHES_AHEAD
     assert len(list(batches)) == 999
+
+
+def test_reading_ahead_is_bounded(monkeypatch):
+    monkeypatch.setattr(groups, "MOST_BATCHES_AHEAD", 4)
+    taken = []
+    batches = read_ahead(taken.append(number) for number in range(1000))
+    next(batches)
+    time.sleep(0.5)
+    assert len(taken) == 6 and len(list(batches)) == 999

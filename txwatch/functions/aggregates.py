@@ -6,6 +6,7 @@ import operator
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,18 +15,32 @@ from txwatch.functions.measures import Measure
 
 @dataclass(frozen=True)
 class Aggregate:
-    """A windowed aggregate with its own violation test.
+    """A windowed aggregate with its own violation test, for batch and live scoring alike.
 
-    `value` may read `window_count`, `window_sum` and `window_max`, and `window_<name>` for each name
-    in `measures` and `ranks`. A measure is any further sum, maximum or minimum over the window. A
-    rank maps the window's size to a position, from 1, and yields the amount at that position in
-    ascending order. `violated` compares the value with the rule's limit.
+    `function` is any function of a window's amounts, which it gets as an array in order of time. It is
+    called once per transaction, so its cost follows the size of the windows.
+
+    `value` costs the same for a window of any size, and is used in its place where it can be. It may read
+    `window_count`, `window_sum` and `window_max`, and `window_<name>` for each name in `measures` and
+    `ranks`; those names are the aggregate's own and hide others of their kind. A measure is any further
+    sum, maximum or minimum over the window. A rank maps the window's size to a position, from 1, and
+    yields the amount at that position in ascending order; live scoring has no ranks and needs `function`.
+
+    `violated` compares the result with the rule's limit.
     """
 
-    value: Column
+    value: Column | None = None
     violated: Callable[[Column, Column], Column] = operator.ge
     measures: Mapping[str, Measure] = field(default_factory=dict)
     ranks: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+    function: Callable[[np.ndarray], float] | None = None
+
+    def __post_init__(self):
+        if self.value is None and self.function is None:
+            raise ValueError("An aggregate needs a function or a value, and in a live job a value without ranks.")
+
+    def without_ranks(self) -> Aggregate:
+        return Aggregate(violated=self.violated, function=self.function) if self.ranks else self
 
 
 MIDDLE_RANKS = {
@@ -36,7 +51,13 @@ MIDDLE_RANKS = {
 
 def median_amount() -> Aggregate:
     """The exact median, which one large payment cannot drag over the limit."""
-    return Aggregate((F.col("window_lower_middle") + F.col("window_upper_middle")) / 2, ranks=MIDDLE_RANKS)
+    middle = (F.col("window_lower_middle") + F.col("window_upper_middle")) / 2
+    return Aggregate(middle, ranks=MIDDLE_RANKS, function=np.median)
+
+
+def distinct_amounts() -> Aggregate:
+    """The number of different amounts. The limit is how many are allowed, so only exceeding it alerts."""
+    return Aggregate(function=lambda amounts: np.unique(amounts).size, violated=operator.gt)
 
 
 def payment_count() -> Aggregate:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 KEY_HASH = "_key_hash"
 CHUNK_ROWS = 16_384
-BATCHES_AHEAD = 16
+BATCHES_AHEAD, MOST_BATCHES_AHEAD = 16, 64
 
 Batch = TypeVar("Batch")
 
@@ -44,14 +44,19 @@ def map_groups(
 
     def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _whole_groups(read_ahead(batches)):
-            _, group = number_rows(chunk.select(keys))
-            positions = (chunk[name].cast(pa.int64()).fill_null(0).to_numpy() for name in reversed(order))
-            in_order = np.lexsort([*positions, group])
-            yield from function(chunk.take(in_order), group[in_order]).select(schema.names).to_batches(CHUNK_ROWS)
+            yield from function(*sort_groups(chunk, keys, order)).select(schema.names).to_batches(CHUNK_ROWS)
 
     return gathered.mapInArrow(each_chunk, schema)
 
 
+def sort_groups(table: pa.Table, keys: Sequence[str], order: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
+    """The rows group by group, each sorted by the integer columns `order`, and their ascending group numbers."""
+    _, group = number_rows(table.select(keys))
+    positions = (table[name].cast(pa.int64()).fill_null(0).to_numpy() for name in reversed(order))
+    in_order = np.lexsort([*positions, group])
+    return table.take(in_order), group[in_order]
+
+
 def number_rows(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The distinct rows of `table`, and each row's number among them."""
     number = np.zeros(table.num_rows, np.int64)
@@ -71,9 +76,9 @@ def read_ahead(batches: Iterator[Batch]) -> Iterator[Batch]:
     """A task's input, read by a second thread a few batches ahead of its use.
 
     Transfer then overlaps with computing. While output is stalled the thread still takes a batch
-    every second, because a TCP connection that is full in both directions can stay stuck for good.
+    every second, up to a limit, because a TCP connection that is full in both directions can stay stuck.
     """
-    ready, taken, end = queue.SimpleQueue(), threading.Condition(), object()
+    ready, taken, end = queue.Queue(MOST_BATCHES_AHEAD), threading.Condition(), object()
 
     def read() -> None:
         try:

@@ -15,7 +15,8 @@ from txwatch.operators.lookup import Lookup
 from txwatch.operators.running import running_totals
 from txwatch.operators.runs import Cuts
 from txwatch.operators.window_ranks import nth_in_window
-from txwatch.operators.windows import WindowSpec, trailing, window_totals
+from txwatch.operators.window_tasks import FUNCTION_VALUE
+from txwatch.operators.windows import Functions, WindowSpec, trailing, window_totals
 from txwatch.schemas import CARD, WINDOW_INPUT
 from txwatch.workspace import materialize
 
@@ -43,50 +44,63 @@ def score(ruled: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     return decide(window_totals(ruled, rule_window(), cuts))
 
 
+def custom_window(custom: Mapping[str, Aggregate], erasing: bool = False) -> WindowSpec:
+    """`rule_window` with what the `custom` aggregates need, each one's measures under its own number."""
+    spec, numbered = rule_window(erasing=erasing), enumerate(custom.values())
+    own = {f"{number}_{name}": measure for number, one in numbered for name, measure in one.measures.items()}
+    functions = {rule_type: one.function for rule_type, one in custom.items() if one.value is None}
+    number = F.array_position(F.lit(list(functions)), F.col("window_type")) - 1
+    applied = Functions("sum", number, list(functions.values())) if functions else None
+    return replace(spec, measures={**spec.measures, **own}, functions=applied)
+
+
+def decide_custom(totalled: DataFrame, custom: Mapping[str, Aggregate]) -> DataFrame:
+    """`decide` for rows that have the totals of `custom_window`."""
+    scored = decide(totalled)
+    for number, (rule_type, aggregate) in enumerate(custom.items()):
+        if aggregate.value is None:
+            value, own_names = F.col(FUNCTION_VALUE), ()
+        else:
+            value, own_names = aggregate.value.cast("double"), (*aggregate.measures, *aggregate.ranks)
+        own_view = scored.withColumn("_row", F.struct("*"))
+        own_view = own_view.withColumns({f"window_{name}": F.col(f"window_{number}_{name}") for name in own_names})
+        violated = aggregate.violated(value, F.col("rule_amount"))
+        decided = F.col("_row").withField("agg_value", value).withField("is_alert", violated)
+        row = F.when(F.col("window_type") == rule_type, decided).otherwise(F.col("_row"))
+        scored = own_view.select(F.inline(F.array(row)))
+    return scored
+
+
 def score_custom(ruled: DataFrame, rules: DataFrame, custom: Mapping[str, Aggregate]) -> DataFrame:
     """`score` where the rule log `rules` may also name the `custom` aggregates.
 
     Order statistics take further passes, which only card types that ever had such a rule pay for.
     """
-    spec = rule_window()
-    added = {name: measure for aggregate in custom.values() for name, measure in aggregate.measures.items()}
-    spec = replace(spec, measures={**spec.measures, **added})
-    if ranked := {rule_type: aggregate for rule_type, aggregate in custom.items() if aggregate.ranks}:
+    spec = custom_window(custom)
+    if ranked := [rule_type for rule_type, aggregate in custom.items() if aggregate.ranks]:
         card_types = Lookup.measure(rules.where(F.col("type").isin(*ranked)).select("card_type"))
         needing, others = (card_types.join_to(ruled, ["card_type"], how) for how in ("left_semi", "left_anti"))
-        with_ranks = _with_ranked_amounts(window_totals(needing, spec), ranked)
+        with_ranks = _with_ranked_amounts(window_totals(needing, spec), custom)
         totalled = with_ranks.unionByName(window_totals(others, spec), allowMissingColumns=True)
     else:
         totalled = window_totals(ruled, spec)
-
-    scored = decide(totalled)
-    for rule_type, aggregate in custom.items():
-        chosen, value = F.col("window_type") == rule_type, aggregate.value.cast("double")
-        violated = aggregate.violated(value, F.col("rule_amount"))
-        scored = scored.withColumns(
-            {
-                "agg_value": F.when(chosen, value).otherwise(F.col("agg_value")),
-                "is_alert": F.when(chosen, violated).otherwise(F.col("is_alert")),
-            }
-        )
-    return scored
+    return decide_custom(totalled, custom)
 
 
 def _with_ranked_amounts(totalled: DataFrame, custom: Mapping[str, Aggregate]) -> DataFrame:
-    """Add `window_<rank>` for the rows whose rule needs that order statistic."""
-    size = F.col("window_count")
-    wanted = [
-        F.struct(F.lit(name).alias("rank"), F.when(F.col("window_type") == kind, at(size)).alias("nth"))
-        for kind, aggregate in custom.items()
+    """Add `window_<number>_<rank>` for the rows whose rule needs that order statistic."""
+    positions = {
+        f"window_{number}_{name}": F.when(F.col("window_type") == rule_type, at(F.col("window_count")))
+        for number, (rule_type, aggregate) in enumerate(custom.items())
         for name, at in aggregate.ranks.items()
-    ]
+    }
+    wanted = (F.struct(F.lit(name).alias("rank"), nth.alias("nth")) for name, nth in positions.items())
     totalled = materialize(totalled, "totalled")
     requests = totalled.select("seq", *CARD, "created_at", "duration", F.inline(F.array(*wanted))).dropna(subset="nth")
     found = nth_in_window(totalled, requests, CARD, trailing(F.col("duration")), "nth", ["amount", "seq"], ["amount"])
-    names = dict.fromkeys(name for aggregate in custom.values() for name in aggregate.ranks)
     amount = F.col("nth_amount").cast("double")
-    amounts = found.groupBy("seq").agg(*(F.max(F.when(F.col("rank") == n, amount)).alias(f"window_{n}") for n in names))
-    return totalled.join(amounts, "seq", "left")
+    amounts = (F.max(F.when(F.col("rank") == name, amount)).alias(name) for name in positions)
+    return totalled.join(found.groupBy("seq").agg(*amounts), "seq", "left")
 
 
 def surviving_history(ruled: DataFrame, cuts: Cuts | None = None) -> DataFrame:

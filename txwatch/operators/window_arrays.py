@@ -26,6 +26,15 @@ def to_slot(group: np.ndarray | int, time: np.ndarray) -> np.ndarray:
     return (np.asarray(group, np.int64) << TIME_BITS) + np.clip(time, EARLIEST, LATEST) - EARLIEST
 
 
+def from_slot(slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return slot >> TIME_BITS, (slot & TIME_MASK) + EARLIEST
+
+
+def is_covered(slot: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Whether each slot lies in any of the spans, whose `starts` and exclusive `stops` are each sorted."""
+    return starts.searchsorted(slot, "right") > stops.searchsorted(slot, "right")
+
+
 def _neutral(kind: str, dtype: np.dtype) -> np.generic:
     low, high = (-np.inf, np.inf) if dtype.kind == "f" else (np.iinfo(dtype).min, np.iinfo(dtype).max)
     return dtype.type({"sum": 0, "max": low, "min": high}[kind])
@@ -74,6 +83,14 @@ class Entries:
         return range_totals(self, first, last, seen)
 
 
+@dataclass(frozen=True)
+class ListedEntries(Entries):
+    """History whose entries stay apart within a second, for functions that must see each of them."""
+
+    def per_second(self) -> Entries:
+        return self.take(np.argsort(self.slot, kind="stable"))
+
+
 @dataclass(frozen=True)
 class TopEntries(Entries):
     """History of which only the `top` entries of any window matter, ranked by the measures in turn."""
@@ -165,6 +182,20 @@ def erasing_totals(entries: Entries, first: np.ndarray, last: np.ndarray, cutoff
     return totals
 
 
+def window_members(
+    slot: np.ndarray, first: np.ndarray, last: np.ndarray, cutoff: np.ndarray, asking: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each of the `asking` entries, the indices of those in its window, in order of time."""
+    erased_by = np.arange(len(slot))
+    for level, _, members in _lifetimes(slot, cutoff, erased_by.copy()) if len(asking) else ():
+        erased_by[members] += 1 << level
+    by_time = np.argsort(slot, kind="stable")
+    times, erased_by = slot[by_time], erased_by[by_time]
+    for row, low, high in zip(asking, times.searchsorted(first[asking]), times.searchsorted(last[asking], "right")):
+        near = by_time[low:high]
+        yield near[(near <= row) & (row < erased_by[low:high])]
+
+
 def _lifetimes(
     slot: np.ndarray, cutoff: np.ndarray, stragglers: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

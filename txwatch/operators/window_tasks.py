@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,13 +10,25 @@ import pyarrow as pa
 
 from txwatch.operators.groups import with_arrays
 from txwatch.operators.runs import RUN
-from txwatch.operators.window_arrays import EARLIEST, Entries, TopEntries, erasing_totals, to_slot
+from txwatch.operators.window_arrays import (
+    EARLIEST,
+    Entries,
+    ListedEntries,
+    TopEntries,
+    erasing_totals,
+    is_covered,
+    to_slot,
+    window_members,
+)
 
 TIME, CUTOFF, ROLE = "_time", "_cutoff", "_role"
 
-# What a working row stands for: history only, a row to score, an edge of some window in a run,
-# or the end of a run, whose time is the run's greatest cutoff.
-ENTRY, ROW, EDGE, RUN_END = range(4)
+# Which function a row applies to its first window, or -1, and the result.
+FUNCTION, FUNCTION_VALUE = "_function", "function_value"
+
+# What a working row stands for: history only, a row to score, an edge of some window in a run, the
+# end of a run, whose time is the run's greatest cutoff, or either end of a span that its functions read.
+ENTRY, ROW, EDGE, RUN_END, LIST_START, LIST_STOP = range(6)
 
 Arrays = dict[str, np.ndarray]
 
@@ -33,6 +46,8 @@ class Layout:
     erasing: bool
     include_current: bool
     top: int | None
+    functions: list[Callable[[np.ndarray], float]]
+    function_input: int | None
 
     @property
     def bounds(self) -> list[str]:
@@ -40,7 +55,7 @@ class Layout:
 
     def entries(self, rows: pa.Table, group: np.ndarray | int) -> Entries:
         fields = to_slot(group, rows[TIME].to_numpy()), [rows[name].to_numpy() for name in self.values], self.kinds
-        return TopEntries(*fields, self.top) if self.top else Entries(*fields)
+        return TopEntries(*fields, self.top) if self.top else (ListedEntries if self.functions else Entries)(*fields)
 
     def columns(self, entries: Entries) -> Arrays:
         return {TIME: entries.time, **dict(zip(self.values, entries.values))}
@@ -48,20 +63,48 @@ class Layout:
     def _bound_slots(self, rows: pa.Table, group: np.ndarray) -> np.ndarray:
         return to_slot(group, np.stack([rows[name].to_numpy() for name in self.bounds]))
 
+    def marked_slots(self, rows: pa.Table, group: np.ndarray) -> np.ndarray:
+        """Every second in which one of the rows lies or one of their windows starts or ends."""
+        return np.append(self._bound_slots(rows, group), to_slot(group, rows[TIME].to_numpy()))
+
+    def listed_spans(self, rows: pa.Table, group: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and stops of the disjoint spans that the functions of these rows or run summaries read."""
+        role = rows[ROLE].to_numpy() if ROLE in rows.column_names else np.full(rows.num_rows, ROW)
+        slot = to_slot(group, rows[TIME].to_numpy())
+        starts, stops = slot[role == LIST_START], slot[role == LIST_STOP]
+        if FUNCTION in rows.column_names:
+            applies = (role == ROW) & (rows[FUNCTION].to_numpy() >= 0)
+            first, last, _ = self._split(self._bound_slots(rows, group)[:, applies])
+            starts, stops = np.append(starts, first[0]), np.append(stops, last[0] + 1)
+        starts, stops = np.sort(starts), np.sort(stops)
+        overlaps = np.flatnonzero(starts[1:] <= stops[:-1])
+        return np.delete(starts, overlaps + 1), np.delete(stops, overlaps)
+
     def _split(self, bounds: np.ndarray) -> list[np.ndarray]:
         return np.split(bounds, [len(self.firsts), 2 * len(self.firsts)])
 
-    def _totals(self, entries: Entries, bounds: np.ndarray) -> Arrays:
+    def _totals(self, entries: Entries, bounds: np.ndarray, rows: pa.Table, places: np.ndarray | slice) -> Arrays:
+        """The totals of the `rows`, which are the entries at `places`."""
         first, last, cutoff = self._split(bounds)
         if self.erasing:
             totals = erasing_totals(entries, first, last, cutoff[0])
         else:
             totals = entries.totals(first, last, np.arange(len(entries.slot)) + self.include_current)
-        return {name: total for names, rows in zip(self.totals, totals) for name, total in zip(names, rows)}
+        named = {name: total[places] for names, own in zip(self.totals, totals) for name, total in zip(names, own)}
+        if self.functions:
+            numbers, values = rows[FUNCTION].to_numpy(), entries.values[self.function_input]
+            applying, results = np.flatnonzero(numbers >= 0), np.zeros(rows.num_rows)
+            cutoff = cutoff[0] if self.erasing else to_slot(entries.group, EARLIEST)
+            asking = np.arange(len(values))[places][applying]
+            for row, members in zip(applying, window_members(entries.slot, first[0], last[0], cutoff, asking)):
+                results[row] = self.functions[numbers[row]](values[members])
+            named[FUNCTION_VALUE] = results
+        return named
 
     def score(self, rows: pa.Table, group: np.ndarray) -> pa.Table:
         """Add window totals to rows that are sorted by group and arrival, and drop mere history."""
-        scored = with_arrays(rows, self._totals(self.entries(rows, group), self._bound_slots(rows, group)))
+        totals = self._totals(self.entries(rows, group), self._bound_slots(rows, group), rows, slice(None))
+        scored = with_arrays(rows, totals)
         return scored.filter(rows[ROLE].to_numpy() == ROW) if ROLE in rows.column_names else scored
 
     def score_after(self, history: Entries, rows: pa.Table, group: np.ndarray) -> tuple[pa.Table, Entries]:
@@ -71,8 +114,7 @@ class Layout:
         inert = np.broadcast_to(to_slot(history.group, EARLIEST), (len(bounds), n_held))
         by_group = np.argsort(entries.group, kind="stable")
         entries, bounds = entries.take(by_group), np.hstack([inert, bounds])[:, by_group]
-        places = np.argsort(by_group)[n_held:]
-        totals = {name: total[places] for name, total in self._totals(entries, bounds).items()}
+        totals = self._totals(entries, bounds, rows, np.argsort(by_group)[n_held:])
         return with_arrays(rows, totals), (entries.surviving(bounds[-1]) if self.erasing else entries).per_second()
 
     def summarize(self, rows: pa.Table, run: np.ndarray) -> pa.Table:
@@ -81,11 +123,13 @@ class Layout:
         first, last, cutoff = self._split(self._bound_slots(rows, run))
         cutoff = cutoff[0] if self.erasing else to_slot(run, EARLIEST)
         edges = np.unique(np.concatenate([first[first <= last], last[first <= last] + 1, cutoff]))
-        marks = np.concatenate([edges, np.maximum.reduceat(cutoff, starts)])
+        by_role = [edges, np.maximum.reduceat(cutoff, starts), *self.listed_spans(rows, run)]
+        marks = np.concatenate(by_role)
         blanks = [np.zeros(len(marks), values.dtype) for values in entries.values]
         survivors = entries.surviving(cutoff).per_second()
         summary = survivors.extend(Entries(marks, blanks, self.kinds))
-        role = np.repeat(np.int32([ENTRY, EDGE, RUN_END]), [len(survivors.slot), len(edges), len(starts)])
+        roles = np.int32([ENTRY, EDGE, RUN_END, LIST_START, LIST_STOP])
+        role = np.repeat(roles, [len(survivors.slot), *map(len, by_role)])
         addressed = rows.select([*self.keys, RUN]).take(starts[summary.group])
         return with_arrays(addressed, {ROLE: role, **self.columns(summary)})
 
@@ -98,7 +142,8 @@ class Layout:
         marks, role = self.entries(summary, group), summary[ROLE].to_numpy()
         own = history.group == group
         before = history.take(own)
-        context = before.condense(np.sort(marks.slot[role == EDGE]).searchsorted(before.slot, "right"))
+        stretch = np.sort(marks.slot[role == EDGE]).searchsorted(before.slot, "right")
+        context = before.condense(stretch + np.cumsum(is_covered(before.slot, *self.listed_spans(summary, group))))
         addressed = summary.select([*self.keys, RUN]).take(np.zeros(len(context.slot), np.int64))
         kept = history.take(~own | (history.slot >= marks.slot[role == RUN_END]))
         return with_arrays(addressed, self.columns(context)), kept.extend(marks.take(role == ENTRY)).per_second()

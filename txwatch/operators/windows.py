@@ -15,19 +15,21 @@ The result is exact for any duration and any lateness, and no task holds more th
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, IntegralType, StructField, StructType
 
 from txwatch.functions.measures import Measure
-from txwatch.operators.groups import gather_groups, map_groups
+from txwatch.operators.groups import gather_groups, map_groups, sort_groups, with_arrays
 from txwatch.operators.runs import RUN, WHOLE_KEY, Cuts, find_cuts
 from txwatch.operators.window_arrays import EARLIEST, LATEST
-from txwatch.operators.window_tasks import CUTOFF, ENTRY, ROLE, ROW, RUN_END, TIME, Layout
+from txwatch.operators.window_tasks import CUTOFF, ENTRY, FUNCTION, FUNCTION_VALUE, ROLE, ROW, RUN_END, TIME, Layout
 from txwatch.workspace import materialize
 
 Span = tuple[Column, Column]
@@ -50,6 +52,15 @@ def trailing(duration: Column | int, time: str = "created_at") -> Span:
     return end - duration, end
 
 
+@dataclass(frozen=True)
+class Functions:
+    """Any `callables` of the values that `measure` has in each row of a window; `number` picks a row's one or none."""
+
+    measure: str
+    number: Column
+    callables: Sequence[Callable[[np.ndarray], float]]
+
+
 @dataclass(frozen=True)
 class WindowSpec:
     """Which totals to compute. Each span and measure gives a column `<span>_<measure>`.
@@ -58,6 +69,7 @@ class WindowSpec:
     With `erase_before`, every row first erases for good its key's rows from before that time.
     With `top`, the measures rank a window's rows instead, the later ones breaking ties, and their
     values in the best rows are the columns `<span>_<measure>_<place>`, from place 1 to `top`.
+    With `functions`, a row's function of its first span is the column `function_value`.
     """
 
     keys: Sequence[str]
@@ -68,6 +80,7 @@ class WindowSpec:
     erase_before: Column | None = None
     include_current: bool = True
     top: int | None = None
+    functions: Functions | None = None
 
     def __post_init__(self):
         if self.erase_before is not None and (self.top or not self.include_current):
@@ -96,21 +109,29 @@ class WindowSpec:
             erasing=self.erase_before is not None,
             include_current=self.include_current,
             top=self.top,
+            functions=list(self.functions.callables) if self.functions else [],
+            function_input=self.functions and list(self.measures).index(self.functions.measure),
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Evaluate bounds and measures into 64-bit working columns without nulls."""
+        return rows.withColumns(self.working_columns(rows))
+
+    def working_columns(self, rows: DataFrame) -> dict[str, Column]:
+        """The bounds and measures as 64-bit columns without nulls."""
         layout, working = self.layout, dict(self._times.values())
         fields = rows.select(*(measure.value for measure in self.measures.values())).schema
         for name, measure, field in zip(layout.values, self.measures.values(), fields):
             working[name] = F.coalesce(measure.value, F.expr(_neutral(measure.kind, field)))
         if layout.erasing:
             working[CUTOFF] = F.coalesce(self.erase_before, F.lit(EARLIEST))
-        return rows.withColumns(working)
+        if self.functions:
+            working[FUNCTION] = F.coalesce(self.functions.number, F.lit(-1)).cast("long")
+        return working
 
     def total_fields(self, prepared: StructType) -> list[StructField]:
         pairs = zip(self.layout.values, self.layout.totals)
-        return [StructField(name, prepared[value].dataType) for value, names in pairs for name in names]
+        fields = [StructField(name, prepared[value].dataType) for value, names in pairs for name in names]
+        return fields + ([StructField(FUNCTION_VALUE, DoubleType())] if self.functions else [])
 
     def present(self, totalled: DataFrame) -> DataFrame:
         """Turn the greatest or least value of an empty window, and a top place that no row fills, into null."""
@@ -123,24 +144,61 @@ class WindowSpec:
         return totalled.withColumns(columns)
 
 
-def window_totals(
-    rows: DataFrame, spec: WindowSpec, cuts: Cuts | None = None, source: DataFrame | None = None
-) -> DataFrame:
+def window_totals(rows: DataFrame, spec: WindowSpec, cuts: Cuts | None = None) -> DataFrame:
     """Add the totals that `spec` asks for to every row. All columns pass through the shuffle, so select first.
 
-    Busy keys are found and summarized in passes of their own. If `rows` is costly to compute, name
-    as `source` a cheaper table for those passes, with the same rows and the columns that `spec` reads.
+    Busy keys are found and summarized in passes of their own.
     """
-    source = rows if source is None else source
     if cuts is None:
-        cuts = find_cuts(source, spec.keys, spec.order)
+        cuts = find_cuts(rows, spec.keys, spec.order)
     if not cuts:
         return _score(spec.prepare(gather_groups(rows, spec.keys)), rows, spec, spec.keys, spec.order)
 
-    summaries = summarize_runs(cuts.locate(source).where(F.col(RUN) != WHOLE_KEY), spec)
+    summaries = summarize_runs(cuts.locate(rows).where(F.col(RUN) != WHOLE_KEY), spec)
     return total_runs(cuts.locate(rows), carry_history(summaries, spec.layout), spec)
 
 
+def joint_window_totals(rows: DataFrame, cuts: Cuts, *specs: WindowSpec) -> DataFrame:
+    """`window_totals` for several specs after one shuffle, on the keys of `cuts`.
+
+    Each spec's keys include those, and its order is that of `cuts` or else its exact reverse.
+    """
+    together = located = cuts.locate(rows).withColumn("_is_row", F.lit(True))
+    works, fields = {}, list(rows.schema)
+    for number, spec in enumerate(specs):
+        entry, carried = f"_entry_{number}", [TIME, *spec.layout.values]
+        working = {**spec.working_columns(rows), ROLE: F.when(F.col("_is_row"), ROW)}
+        if cuts:
+            run = F.col(RUN) if list(spec.order) == list(cuts.order) else cuts.most_runs - F.col(RUN)
+            summaries = summarize_runs(located.where(F.col(RUN) != WHOLE_KEY).withColumn(RUN, run), spec)
+            history = carry_history(summaries, spec.layout)
+            entries = history.select(*spec.keys, run.alias(RUN), F.struct(*carried).alias(entry))
+            together = together.unionByName(entries, allowMissingColumns=True)
+            working |= {name: F.coalesce(F.col(entry)[name], working[name]) for name in carried}
+            working[ROLE] = working[ROLE].when(F.col(entry).isNotNull(), ENTRY)
+        works[f"_work_{number}"] = F.struct(*(column.alias(name) for name, column in working.items()))
+        fields += spec.total_fields(spec.prepare(rows).schema)
+    steps = [(work, spec.layout, list(spec.order)) for work, spec in zip(works, specs)]
+
+    def score(chunk: pa.Table, _: np.ndarray) -> pa.Table:
+        scored = chunk.filter(chunk["_is_row"])
+        for work, layout, order in steps:
+            groups, own = [*layout.keys, RUN], pa.Table.from_struct_array(chunk[work])
+            for name in (*groups, *order):
+                own = own.append_column(name, chunk[name])
+            own = with_arrays(own, {"_place": np.arange(own.num_rows)}).filter(own[ROLE].is_valid())
+            totals = layout.score(*sort_groups(own, groups, [ROLE, *order])).sort_by("_place")
+            for name in totals.column_names[own.num_columns :]:
+                scored = scored.append_column(name, totals[name])
+        return scored
+
+    shared = [*cuts.keys, RUN]
+    totalled = map_groups(gather_groups(together, shared).withColumns(works), shared, [], score, StructType(fields))
+    for spec in specs:
+        totalled = spec.present(totalled)
+    return totalled
+
+
 def _score(
     prepared: DataFrame, rows: DataFrame, spec: WindowSpec, groups: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -161,18 +219,18 @@ def carry_history(summaries: DataFrame, layout: Layout) -> DataFrame:
     """For each run, the entries that stand in for all earlier runs of its key.
 
     Seconds are independent of each other, so the time axis is cut into slabs with a task each.
-    A run's end is sent to every slab up to its latest edge, and it hears back from each of them.
+    A run's end and its listed spans are sent to every slab up to its latest edge, and each answers it.
     """
     run, slab = [*layout.keys, RUN], F.col("_slab")
     summaries = materialize(summaries, "run-summaries")
     placed = find_cuts(summaries, layout.keys, [TIME]).locate(summaries, "_slab")
     run_ends = (
-        summaries.where(F.col(ROLE) == RUN_END)
+        summaries.where(F.col(ROLE) >= RUN_END)
         .join(placed.groupBy(*run).agg(F.max(slab).alias("_slab")), run)
         .withColumn("_slab", F.explode(F.sequence(F.least(slab, F.lit(0)), slab)))
     )
     slabs = [*layout.keys, "_slab"]
-    marks = gather_groups(placed.where(F.col(ROLE) != RUN_END).unionByName(run_ends), slabs)
+    marks = gather_groups(placed.where(F.col(ROLE) < RUN_END).unionByName(run_ends), slabs)
     return map_groups(marks, slabs, [RUN], layout.carry, summaries.drop(ROLE).schema)
 
 

@@ -13,8 +13,9 @@ from txwatch.functions.alerts import ALERT_COLUMNS, alert_message, reaches_limit
 from txwatch.functions.clock import DAY, created_day, epoch_seconds, wall_clock
 from txwatch.operators.lookup import join_lookup
 from txwatch.operators.rules import join_in_force, latest_rules, rule_terms
-from txwatch.operators.scoring import SCORING_COLUMNS, rule_window, score, score_custom
-from txwatch.operators.windows import window_totals
+from txwatch.operators.runs import find_cuts
+from txwatch.operators.scoring import SCORING_COLUMNS, decide, rule_window, score, score_custom
+from txwatch.operators.windows import joint_window_totals
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import ALERT, CARD, RULE, TRANSACTION
 from txwatch.sources.codecs import AVRO, JSON, Codec
@@ -94,9 +95,9 @@ def custom_aggregate_alerts(
 def cross_card_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that stay under their limit only because the user spreads payments over card types."""
     inputs = Inputs(spark, data_dir)
-    ruled = inputs.ruled()
+    of_user = rule_window("user", ["user_id"])
     return (
-        window_totals(score(ruled, inputs.card_cuts), rule_window("user", ["user_id"]), source=ruled)
+        decide(joint_window_totals(inputs.ruled(), find_cuts(inputs.deliveries, ["user_id"]), rule_window(), of_user))
         .withColumns({"user_value": rule_value("user"), "n_other": F.col("user_count") - F.col("window_count")})
         .where(~F.col("is_alert") & (F.col("n_other") > 0) & reaches_limit(F.col("user_value")))
         .select("seq", *CARD, "agg_value", "user_value", "rule_amount", "n_other")

@@ -11,8 +11,8 @@ from txwatch.functions.alerts import reaches_limit, rule_value
 from txwatch.functions.measures import Measure, amount_measures
 from txwatch.operators.deliveries import flag_repeats
 from txwatch.operators.rules import join_in_force, rule_terms
-from txwatch.operators.scoring import SCORING_COLUMNS, decide, rule_window, score
-from txwatch.operators.windows import WindowSpec, trailing, window_totals
+from txwatch.operators.scoring import SCORING_COLUMNS, decide, rule_window
+from txwatch.operators.windows import WindowSpec, joint_window_totals, trailing, window_totals
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
 
@@ -30,15 +30,15 @@ def late_arrival_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         f"hindsight_{name}": measure.merge(F.col(f"window_{name}"), F.col(f"late_{name}"))
         for name, measure in spec.measures.items()
     }
-    totalled = window_totals(score(ruled, inputs.card_cuts), spec, source=ruled)
+    totalled = decide(joint_window_totals(ruled, inputs.card_cuts, rule_window(), spec))
     return _compared(totalled.withColumns({**hindsight, "n_late": F.col("late_count")}), "n_late", "hindsight")
 
 
 def eviction_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that the live job scores on less history than a replay, having erased some of it."""
     inputs = Inputs(spark, data_dir)
-    ruled, cuts = inputs.ruled(), inputs.card_cuts
-    totalled = window_totals(score(ruled, cuts), rule_window("live", erasing=True), cuts, source=ruled)
+    live = rule_window("live", erasing=True)
+    totalled = decide(joint_window_totals(inputs.ruled(), inputs.card_cuts, rule_window(), live))
     return _compared(totalled.withColumn("n_erased", F.col("window_count") - F.col("live_count")), "n_erased", "live")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from txwatch.functions.clock import HOUR, created_day, period_of
 from txwatch.functions.measures import max_of, min_of
-from txwatch.operators.scoring import score
-from txwatch.operators.windows import WindowSpec, trailing, window_totals
+from txwatch.operators.scoring import decide, rule_window
+from txwatch.operators.windows import WindowSpec, joint_window_totals, trailing
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
 from txwatch.workspace import materialize
@@ -81,7 +81,7 @@ def alert_evidence(spark: SparkSession, data_dir: str, n_payments: int = 3) -> D
         for place in range(1, n_payments + 1)
     )
     return (
-        window_totals(score(ruled, inputs.card_cuts), largest, inputs.card_cuts, source=ruled)
+        decide(joint_window_totals(ruled, inputs.card_cuts, rule_window(), largest))
         .where("is_alert")
         .select(F.col("seq").alias("alert_seq"), F.inline(F.array(*evidence)), "window_count")
         .where(F.col("evidence_rank") <= F.col("window_count"))
