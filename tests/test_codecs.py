@@ -98,11 +98,26 @@ def test_randomly_damaged_payloads_decode_as_one_at_a_time(spark, codec, origina
     assert [pair for pair in zip(payloads, found) if pair[1] != plain(pair[0], TRANSACTION)] == []
 
 
-def test_payloads_at_the_parsers_limits_never_fail_the_job(spark):
-    extremes = ['{"a":1,"a":2}', "[" * 5000 + "]" * 5000, "9" * 5000, "1e99999999999", '"\\ud800"']
-    payloads = [message(**{name: text}) for name in ("amount", "card_type", "extra") for text in extremes]
-    statuses = [row[0] for row in decoded(spark, JSON, [*payloads, message()])]
-    assert "ok" not in statuses[:9] and statuses[-1] == "ok"
+def test_payloads_beyond_the_parsers_limits_are_judged_like_any_other(spark):
+    extremes = ['{"a":1,"a":2}', "[" * 50_000 + "]" * 50_000, "9" * 5000, "1e99999999999", '{"%s":1}' % ("n" * 60_000)]
+    oversized = {name: [message(**{name: text}) for text in extremes] for name in ("amount", "card_type", "extra")}
+    long_amount, many_digits = "4.5" + "0" * 1200 + "1", extremes[2]
+    cases = {
+        "ok": [*oversized["extra"], message(amount=long_amount), message(**{"n" * 60_000: "1", "extra": '"\\ud800"'})],
+        "bad_value": [*oversized["amount"][1:3], *oversized["card_type"][1:3], message(id=many_digits)],
+        "missing_field": [message(id=None, extra=many_digits)],
+        "malformed": [
+            *(message(extra=text) for text in ("[" * 2000 + "1," + "]" * 2000, "[" * 2000 + "}" * 2000, "[" * 2000)),
+            *(message(extra=many_digits) + tail for tail in (b"}", b"{}", b'"', b"\xff")),
+            message(extra=many_digits, other="NaN"),
+        ],
+    }
+    labelled = [(payload, status) for status, payloads in cases.items() for payload in payloads]
+    found = decoded(spark, JSON, [payload for payload, _ in labelled])
+    assert [row[0] for row in found] == [status for _, status in labelled]
+    assert {row for row in found if row[0] == "ok"} == {("ok", 1, 2, 3, 4.5, 6, "GREEN")}
+    mistyped = [*oversized["amount"], *oversized["card_type"], message(amount='"\\ud800"')]
+    assert "ok" not in [row[0] for row in decoded(spark, JSON, [*mistyped, message(card_type='"\\ud800"')])[:-1]]
 
 
 def test_a_json_rule_may_lack_its_type_but_not_mistype_it(spark):

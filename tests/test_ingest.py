@@ -1,3 +1,4 @@
+import json
 from collections import Counter
 
 import pytest
@@ -81,3 +82,35 @@ def test_merge_order_and_repetition_change_nothing(spark, tmp_path):
         (2, 20.0, "transaction_avro", 2),
         (3, 30.0, "transaction_json", 1),
     ]
+    assert sorted(row.id for row in spark.read.parquet(f"{tmp_path}/out/ledger/batch=3").collect()) == [1, 2, 3]
+
+
+def test_wrongly_formatted_messages_are_handed_back_once(spark, tmp_path):
+    # The payloads are made up, and corrupted on purpose.
+    def message(**changes: str) -> bytes:
+        fields = {"id": 1, "user_id": 2, "receiver": 3, "amount": 4.5, "created_at": 6, "card_type": '"a\\"B"'}
+        return ("{" + ", ".join(f'"{name}": {text}' for name, text in (fields | changes).items()) + "}").encode()
+
+    times = {
+        b" [" + message(extra='[[{"x": 1}]]') + b"]": 6,
+        message().replace(b"user_id", b"User_ID"): 6,
+        message(id='"1"', amount='"45e-1"'): 6,
+        message(created_at="100000000999"): 100_000_000,
+        message(created_at='"1.7e12"'): 1_700_000_000,
+        message(created_at="-0.5"): -1,
+        message(created_at="2147483647." + "9" * 60): 2_147_483_647,
+    }
+    hopeless = [None, b"", message()[:-1], b"[%s,%s]" % (message(), message()), b"[[" + message() + b"]]"]
+    hopeless += [message(id=text) for text in ('" 1"', '"01"', "1.0", '"1.0"', "null", '"\u0661"')]
+    hopeless += [message(created_at="99999999999"), message(created_at="1e" + "9" * 30), message(card_type="5")]
+    payloads = [*times, *hopeless, message()]
+    data_dir = store(tmp_path, transaction_json=[(seq, 0, seq, at(0), own) for seq, own in enumerate(payloads)])
+
+    expected = [("recovered", 1, 2, 3, 4.5, time, 'a"B') for time in times.values()]
+    expected += [("unrecoverable", *[None] * 6)] * len(hopeless)
+    for _ in range(2):
+        found = ingest.recover_rejected_messages(spark, data_dir, f"{tmp_path}/out")
+        assert [row[1:] for row in sorted(found.collect())] == expected
+    recovered, kept = (sorted(spark.read.parquet(f"{tmp_path}/out/{n}").collect()) for n in ("recovered", "quarantine"))
+    assert [tuple(json.loads(row.payload).values()) for row in recovered] == [row[1:] for row in expected[: len(times)]]
+    assert [row.payload for row in kept] == hopeless

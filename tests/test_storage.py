@@ -26,7 +26,7 @@ def test_a_batch_appears_whole_and_once(spark, tmp_path):
     log, rows = BatchLog(spark, str(tmp_path), COUNTS), small_table(spark, [("a", 1)], COUNTS)
     with pytest.raises(OSError, match="interrupted"):
         log.append(rows, 3, before_publishing=fail)
-    assert log.read().collect() == []
+    assert log.read().collect() == [] and not list(tmp_path.iterdir())
 
     log.append(rows, 3)
     log.append(rows, 3)
@@ -43,12 +43,13 @@ def test_a_working_log_prunes_only_what_it_wrote_itself(spark, tmp_path):
     assert restarted.batches() == [0, 3, 4]
 
 
-def test_upserts_survive_retries_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2)
-    for batch_id in (0, 1, 1, 2):
+def test_upserts_survive_retries_and_publish_plain_tables(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    for batch_id in (0, 1, 1, 2, 4, 0):
         table.upsert(small_table(spark, [("all", 1), ("all", 1), (f"key {batch_id}", 1)], COUNTS), batch_id)
-    assert table.snapshots.batches() == [1]
-    assert dict(table.read().collect()) == {"all": 6, "key 0": 1, "key 1": 1, "key 2": 1}
+    assert table.versions.batches() == [1, 2, 4]
+    expected = [("all", 8), ("key 0", 1), ("key 1", 1), ("key 2", 1), ("key 4", 1)]
+    assert sorted(table.read().collect()) == sorted(spark.read.parquet(f"{tmp_path}/batch=4").collect()) == expected
 
 
 def test_a_routed_table_without_rows_is_still_readable(spark, tmp_path):

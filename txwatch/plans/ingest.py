@@ -7,13 +7,15 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from txwatch.functions.validity import bad_fields, is_valid
-from txwatch.schemas import RULE, TRANSACTION
-from txwatch.sources.codecs import AVRO, BAD_VALUE, JSON, OK
-from txwatch.sources.outputs import KeyedTable, latest_by, write_routed
+from txwatch.schemas import MESSAGE, RULE, TRANSACTION
+from txwatch.sources import json_text
+from txwatch.sources.codecs import AVRO, BAD_VALUE, JSON, OK, rewrite_payloads
+from txwatch.sources.outputs import BatchLog, KeyedTable, latest_by, write_routed
 from txwatch.sources.tables import invalid_rows, read_table
-from txwatch.workspace import concurrently, output_folder, write_table
+from txwatch.workspace import concurrently, materialize, output_folder, write_table
 
 # The feeds of the ledger. When two deliveries have the same `seq`, the earlier feed here wins.
 FEEDS = ("card_transactions", "transaction_avro", "transaction_json")
@@ -102,13 +104,35 @@ def transcode_json_to_avro(spark: SparkSession, data_dir: str, output_dir: str |
     return accepted.select("seq", "payload", "json_bytes", F.octet_length("payload").alias("avro_bytes"))
 
 
+def recover_rejected_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair the rejected JSON transactions that were only formatted wrongly; one row per rejected message.
+
+    Those that become valid are appended to `recovered` as messages under their own `seq`, each once however
+    often the job runs. The others stay in `quarantine` with their payload unchanged.
+    """
+    messages, output = read_table(spark, data_dir, "transaction_json"), output_folder(spark, output_dir)
+    rejected = JSON.decode_transactions(messages).where(F.col("status") != OK)
+    rejected = materialize(rejected.select(*messages.columns, F.struct("status", "payload").alias("sent")), "rejected")
+
+    numeric = [field.name for field in TRANSACTION if isinstance(field.dataType, NumericType)]
+    repair = partial(json_text.repaired, names=TRANSACTION.names, numeric=numeric, time="created_at")
+    repaired = rejected.withColumn("payload", rewrite_payloads(F.col("payload"), repair))
+    judged, is_recovered = materialize(JSON.decode_transactions(repaired), "repaired"), F.col("status") == OK
+
+    recovered = BatchLog(spark, f"{output}/recovered", MESSAGE)
+    recovered.append(judged.where(is_recovered).join(recovered.read(), "seq", "left_anti"), len(recovered.batches()))
+    write_table(judged.where(~is_recovered).select(*messages.drop("payload").columns, "sent.*"), f"{output}/quarantine")
+    status = F.when(is_recovered, "recovered").otherwise("unrecoverable")
+    return judged.select("seq", status.alias("status"), *TRANSACTION.names)
+
+
 def merge_transaction_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feeds: tuple[str, ...] = FEEDS
 ) -> DataFrame:
     """Upsert the typed, Avro and JSON feeds into one `ledger` that holds each payment's latest delivery.
 
     The ledger counts deliveries per feed and keeps the greater count on a merge, so feeds may be
-    merged in any order and any number of times.
+    merged in any order and any number of times. Each merge publishes a new plain version of it.
     """
     output = output_folder(spark, output_dir)
     ledger = KeyedTable(spark, f"{output}/ledger", LEDGER, lambda rows: _latest_deliveries(rows, F.max))

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, StructField, StructType
@@ -18,7 +20,7 @@ from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, Stru
 from txwatch.functions.validity import is_valid
 from txwatch.operators.groups import read_ahead
 from txwatch.schemas import RULE, TRANSACTION
-from txwatch.sources import avro_binary
+from txwatch.sources import avro_binary, json_text
 
 OK, MALFORMED, MISSING_FIELD, BAD_VALUE = "ok", "malformed", "missing_field", "bad_value"
 
@@ -29,6 +31,17 @@ def _evaluate_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return rows.select("*", F.inline_outer(F.array(evaluated)))
 
 
+def rewrite_payloads(payload: Column, rewrite: Callable[[bytes], bytes | None]) -> Column:
+    """Apply a Python function to each payload that is not null."""
+
+    @F.arrow_udf("binary")
+    def rewrite_each(payloads: pa.Array) -> pa.Array:
+        rewritten = pa.array(map(rewrite, payloads.drop_null().to_pylist()), payloads.type)
+        return pc.replace_with_mask(payloads, payloads.is_valid(), rewritten)
+
+    return rewrite_each(payload)
+
+
 def _kind(variant: str) -> str:
     """SQL for the kind of value in a variant; null both for a JSON null and for an absent field."""
     return f"nullif(schema_of_variant({variant}), 'VOID')"
@@ -76,7 +89,8 @@ class JsonCodec(Codec):
         # Spark would read a number as a string, so text is read as a variant, which keeps its kind.
         texts = [field.name for field in record if isinstance(field.dataType, StringType)]
         typed = {field.name: "VARIANT" if field.name in texts else field.dataType.simpleString() for field in record}
-        parsed = _evaluate_once(messages, {"_typed": self._sole_object(payload, typed)})
+        parsed, payload = _evaluate_once(messages, {"_readable": self._readable(payload, record)}), F.col("_readable")
+        parsed = _evaluate_once(parsed, {"_typed": self._sole_object(payload, typed)})
         # The few payloads that do not fit are read again without types, to tell what is wrong.
         untyped = self._sole_object(payload, dict.fromkeys(typed, "VARIANT"))
         parsed = _evaluate_once(parsed, {"_untyped": F.when(F.isnull("_typed"), untyped)})
@@ -92,6 +106,14 @@ class JsonCodec(Codec):
         fields = (f"CAST(_typed.{field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in record)
         return parsed.selectExpr(*messages.columns, problem, *fields)
 
+    def _readable(self, payload: Column, record: StructType) -> Column:
+        """The payload, unless it is one of the few that might exceed a limit of Spark's parser and is cut down."""
+        size, digits_or_levels = F.octet_length(payload), F.regexp_count(payload.cast("string"), F.lit(r"[0-9\[{]"))
+        has_many = (size > json_text.MOST_DIGITS_OR_LEVELS) & (digits_or_levels > json_text.MOST_DIGITS_OR_LEVELS)
+        is_oversized = (size > json_text.LONGEST_NAME) | has_many
+        smaller = rewrite_payloads(F.when(is_oversized, payload), partial(json_text.within_limits, names=record.names))
+        return F.when(is_oversized, smaller).otherwise(payload)
+
     def _sole_object(self, payload: Column, types: dict[str, str]) -> Column:
         """The fields of a payload that is one object with fields of these types and nothing else, or null.
 

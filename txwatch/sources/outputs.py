@@ -5,7 +5,6 @@ They rely on the atomic folder renames of HDFS and similar stores, as Spark's ow
 
 from __future__ import annotations
 
-import uuid
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 
@@ -58,11 +57,11 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int, before_publishing: Callable[[], None] | None = None) -> None:
         """Write the log's columns of `rows` as this batch, unless an earlier attempt has."""
         if batch_id not in self:
-            draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-            self._write(rows.select(*self.schema.names), draft.path)
-            if before_publishing:
-                before_publishing()
-            draft.publish_as(published := self._batch(batch_id))
+            with self.folder.draft() as draft:
+                self._write(rows.select(*self.schema.names), draft.path)
+                if before_publishing:
+                    before_publishing()
+                draft.publish_as(published := self._batch(batch_id))
             if self._keep_last:
                 self._written.append(published)
                 if len(self._written) > self._keep_last:
@@ -91,44 +90,28 @@ class BatchLog:
 
 
 class KeyedTable:
-    """A table that takes upserts at a cost that follows the change, not the table.
+    """A table with one row per key, which takes upserts.
 
-    Each upsert is stored as it comes, and `merge` folds rows of one key together when the table is
-    read. Every `compact_every` upserts the merged table is saved, so a read never folds more. What
-    a save replaces stays readable for the next two.
+    Each upsert publishes the whole table anew as the plain Parquet folder `batch=<number>`, so the
+    highest number is the current table for any reader. The two before it stay for reads in progress.
+    `merge` folds the rows of one key together.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 30,
+        self, spark: SparkSession, path: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame]
     ):
-        self.changes = BatchLog(spark, f"{path}/changes", schema, keep_last=WORKING_BATCHES * compact_every)
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema, keep_last=WORKING_BATCHES)
-        self.merge = merge
-        self.compact_every = compact_every
-
-    def _current(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the changes since."""
-        saved = self.snapshots.batches()[-1:]
-        return saved, [batch_id for batch_id in self.changes.batches() if not saved or batch_id > saved[0]]
+        self.versions = BatchLog(spark, path, schema, keep_last=WORKING_BATCHES)
+        self._merge = merge
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge `rows` in. A numbered batch takes effect once, however often it is retried."""
-        if batch_id is None:
-            batch_id = max(self.changes.batches(), default=-1) + 1
-        self.changes.append(rows, batch_id)
-        _, unsaved = self._current()
-        if len(unsaved) >= self.compact_every:
-            self.snapshots.append(self.read(), unsaved[-1])
+        latest = max(self.versions.batches(), default=-1)
+        if batch_id is None or batch_id > latest:
+            merged = self._merge(self.read().unionByName(rows.select(*self.versions.schema.names)))
+            self.versions.append(merged, latest + 1 if batch_id is None else batch_id)
 
     def read(self) -> DataFrame:
-        saved, unsaved = self._current()
-        merged = self.merge(self.snapshots.read(saved).unionByName(self.changes.read(unsaved)))
-        return merged.select(*self.changes.schema.names)
+        return self.versions.read(self.versions.batches()[-1:])
 
 
 def latest_by(order: Column | str, *columns: str) -> Column:

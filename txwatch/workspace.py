@@ -9,8 +9,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -118,6 +119,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._handle).isDirectory()
+
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
@@ -130,6 +134,21 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._handle)]
 
+    def stamp_in_order(self, names: Iterable[str]) -> None:
+        """Give these files ascending modification times, which is the order in which a stream reads them."""
+        for moment, name in enumerate(names, start=time.time_ns() // 1_000_000):
+            self._files.setTimes(self._handle.suffix(f"/{name}"), moment, -1)
+
+    @contextmanager
+    def draft(self) -> Iterator[Folder]:
+        """A new subfolder under a name that readers skip. It is removed again if the `with` block fails."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        except Exception:
+            draft.remove()
+            raise
+
     def publish_as(self, target: Folder) -> None:
         """Make a finished folder visible in one step. An existing target is never replaced."""
         if target.exists() or not self._files.rename(self._handle, target._handle):
