@@ -61,10 +61,18 @@ def store_awkward_tables(folder, count: int = 1500, seed: int = 3) -> str:
     for review_id, row in enumerate(draw.sample(transactions, count // 3)):
         waited = draw.choice([-5, 0, 90.5, DAY, 7 * DAY, 7 * DAY + 0.5])
         reviews.append((review_id, row[1], draw.choice([True, False, False, None]), at(row[-1].timestamp() + waited)))
+    # Offsets repeat, leave gaps and run against the arrival times; commits are repeated, null or rewound.
+    messages = [(n, n % 7 % 3, FIRST_SEQ + n + draw.randint(-9, 9), at(START + 90 * n), None) for n in range(900)]
+    commits = []
+    for commit_id, (_, partition, offset, arrived_at, _) in enumerate(draw.sample(messages, 120)):
+        group = draw.choice(["scoring", "scoring", "Scoring", "silent"])
+        commits.append((commit_id, group, partition * 2, None if group == "silent" else offset, arrived_at))
     return store(
         folder,
         card_transactions=transactions,
         rule_updates=rules,
         candidate_rules=[(number, *_rule(draw)) for number in range(24)],
         fraud_reviews=reviews + reviews[:40],
+        transaction_json=messages,
+        offset_commits=commits + commits[:10],
     )

@@ -12,6 +12,8 @@ from txwatch.plans import (
     history_sql,
     ingest,
     ingest_sql,
+    lag,
+    lag_sql,
     networks,
     networks_sql,
     patterns,
@@ -36,6 +38,7 @@ STATEMENTS = {
     alerts.cross_card_alerts: alerts_sql.CROSS_CARD_ALERTS,
     alerts.backfill_alert_days: alerts_sql.BACKFILLED_ALERTS,
     ingest.validate_transactions: ingest_sql.INVALID_TRANSACTIONS,
+    lag.consumer_lag: lag_sql.HOURLY_BACKLOG,
     history.history_snapshot: history_sql.HELD_HISTORY,
     history.expire_idle_history: history_sql.PURGED_HISTORY,
     history.incremental_alerts: history_sql.LIVE_ALERTS,
