@@ -1,5 +1,7 @@
 """Live jobs against SQL or a row-by-row replay. Every one is stopped midway and resumed."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -20,12 +22,13 @@ from txwatch.streaming import (
 )
 from txwatch.streaming.cooldown import stream_alert_cooldown
 from txwatch.streaming.jobs import StreamOptions
-from txwatch.streaming.replay import Pace
+from txwatch.streaming.replay import Pace, replay
 
 RESUMED = Pace(batches=3, stop_after=1)
 STATEMENTS = {
     scoring.stream_alerts_cold_start: scoring_sql.ALERTS_AFTER_COLD_START,
     scoring.stream_alerts_warm_start: scoring_sql.ALERTS_AFTER_WARM_START,
+    scoring.stream_custom_aggregates: scoring_sql.LIVE_ALERTS_WITH_MEDIAN_AND_DISTINCT_COUNT,
     scoring.stream_history: scoring_sql.HELD_TOTALS,
     tracking.stream_shadow_rules: tracking_sql.SHADOW_ALERTS,
     traffic.stream_current_rules: traffic_sql.CURRENT_RULES,
@@ -50,6 +53,14 @@ def test_a_week_for_a_review_is_not_shortened_by_summer_time(spark, awkward_dir)
         assert_matches_sql(matches, awkward_dir, traffic_sql.MATCHED_REVIEWS)
 
 
+def test_the_deliveries_of_a_busy_id_are_salted_and_still_matched(spark, awkward_dir, short_runs, tmp_path):
+    matches = traffic.stream_review_matching(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(matches, awkward_dir, traffic_sql.MATCHED_REVIEWS)
+    assert [(row.id, row.n_salts > 4) for row in spark.read.parquet(f"{tmp_path}/checkpoint/busy_ids").collect()] == [
+        (7, True)
+    ]
+
+
 def test_rows_stamped_at_the_epoch_are_matched_too(spark, tmp_path):
     transactions = [(1, 7, 1, 2, 5.0, 0, "A", at(0)), (2, 7, 1, 2, 5.0, 0, "A", at(0.5))]
     data_dir = store(tmp_path, card_transactions=transactions, fraud_reviews=[(9, 7, True, at(0))])
@@ -62,9 +73,10 @@ def test_live_alerts_on_the_sample_tables_and_again_from_the_checkpoint(spark, m
         assert_matches_sql(result, medium_dir, scoring_sql.LIVE_ALERTS)
 
 
-def test_a_busy_card_is_scored_in_runs(spark, awkward_dir, short_runs, tmp_path):
-    result = scoring.stream_alerts_restart(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(result, awkward_dir, scoring_sql.LIVE_ALERTS)
+@pytest.mark.parametrize("job", [scoring.stream_alerts_restart, scoring.stream_custom_aggregates])
+def test_a_busy_card_is_scored_in_runs(spark, awkward_dir, short_runs, tmp_path, job):
+    result = job(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(result, awkward_dir, STATEMENTS.get(job, scoring_sql.LIVE_ALERTS))
     assert spark.read.parquet(f"{tmp_path}/checkpoint/busy_rows").select("_run").distinct().count() > 1
 
 
@@ -95,8 +107,8 @@ def test_losing_cached_batches_counts_nothing_twice(spark, awkward_dir, tmp_path
         spark.catalog.clearCache()
         log.append(scored.where("is_alert"), batch_id)
 
-    rules = inputs.table("rule_updates")
-    scoring.replay_scoring(inputs.deliveries, rules, after_losing_the_cache, str(tmp_path), RESUMED)
+    start = partial(scoring.start_scoring, sink=after_losing_the_cache)
+    replay(inputs, str(tmp_path), RESUMED, scoring.TYPED_FEEDS, start)
     assert_matches_sql(log.read(), awkward_dir, scoring_sql.LIVE_ALERTS)
 
 
@@ -148,12 +160,13 @@ def test_thirty_day_spending_stays_within_its_slack(spark, awkward_dir, short_ru
     assert all(bounds[row.seq][0] <= row.spend_30d <= bounds[row.seq][1] for row in found)
 
 
-def test_heavy_accounts_are_found_with_few_counters(spark, medium_dir, tmp_path):
+@pytest.mark.parametrize("options", [{}, {"capacity": 400}, {"capacity": 1200}], ids=["default", "few", "many"])
+def test_heavy_accounts_are_found_with_few_counters(spark, medium_dir, tmp_path, options):
     exact = {(side, account): n for side, account, n in sql_rows(medium_dir, traffic_sql.EXACT_ACCOUNT_COUNTS)}
-    found = traffic.stream_heavy_keys(spark, medium_dir, str(tmp_path), RESUMED, capacity=400).collect()
-    total = n_valid(medium_dir)
+    found = traffic.stream_heavy_keys(spark, medium_dir, str(tmp_path), RESUMED, **options).collect()
+    total, capacity = n_valid(medium_dir), options.get("capacity", 1000)
     assert {account for account, n in exact.items() if n >= total / 200} <= {row[:2] for row in found}
     for row in found:
         assert row.n_total == total and exact[row[:2]] >= total / 400
-        assert 0 <= exact[row[:2]] - row.estimated_count <= total / 400
-    assert spark.read.parquet(f"{tmp_path}/counters/batch=2").count() < 2 * 400 < len(exact)
+        assert 0 <= exact[row[:2]] - row.estimated_count <= total / capacity
+    assert spark.read.parquet(f"{tmp_path}/counters/batch=2").count() < 2 * capacity and 2 * 400 < len(exact)

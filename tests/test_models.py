@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import sql_rows, store, stored_rows
+from tests.support import at, sql_rows, store, stored_rows
 from txwatch.models.anomalies import TRAITS, anomaly_scores
 from txwatch.models.classifier import FraudModel, fraud_classifier, stream_model_scoring
 from txwatch.models.features import feature_input, feature_windows
@@ -35,7 +35,14 @@ def test_the_classifier_ranks_held_out_fraud_high(spark, medium_dir, tmp_path):
     assert all(0 <= row.fraud_score <= 1 for row in scores)
     area = area_under_curve([row[1:] for row in scores], medium_dir)
     assert area > 0.85
-    assert spark.read.parquet(f"{tmp_path}/quality").first().auc == pytest.approx(area, abs=1e-3)
+    assert spark.read.parquet(f"{tmp_path}/quality").first().auc == pytest.approx(area, abs=1e-9)
+
+
+def test_a_row_ten_days_late_gets_its_whole_week(spark, tmp_path):
+    arrivals = [(seq, seq, 1, 2, 5.0, day * 86_400, "A", at(17 * 86_400)) for seq, day in enumerate([0, 3, 17, 7])]
+    transactions = Inputs(spark, store(tmp_path, card_transactions=arrivals)).transactions
+    totalled = window_totals(feature_input(transactions), feature_windows())
+    assert [row.week_count for row in sorted(totalled.collect())] == [1, 2, 1, 3]
 
 
 def with_verdicts_changed(data_dir: str, folder, change) -> str:

@@ -1,19 +1,21 @@
 import json
 import time
+from datetime import UTC, datetime
 
 import pytest
 
-from tests.plain_codecs import decode_message
-from tests.support import assert_matches_sql, assert_same_rows, at, sql_rows, store, stored_rows
-from txwatch.cli import main, stored_table_jobs
-from txwatch.plans.inputs_sql import RULED, in_window
-from txwatch.schemas import ALERT, MESSAGE, RULE, TRANSACTION
+from tests.plain_codecs import decode_message, encode_avro
+from tests.support import assert_matches_sql, at, store, stored_rows
+from txwatch.cli import group_start, main, stored_table_jobs
+from txwatch.schemas import ALERT, MESSAGE, RULE, TABLES, TRANSACTION
 from txwatch.sources.codecs import CODECS, JSON
-from txwatch.sources.kafka import Broker, as_messages, as_records, parse_start
+from txwatch.sources.kafka import TRANSACTION_NUMBERS, Broker, as_messages, as_records, numbered, parse_start
 from txwatch.sources.outputs import BatchLog
 from txwatch.sources.sinks import AlertLines, AlertMessages
 from txwatch.streaming import monitor
 from txwatch.streaming.jobs import StreamOptions
+from txwatch.streaming.monitor import Formats
+from txwatch.streaming.replay import Pace
 from txwatch.streaming.scoring_sql import LIVE_ALERTS
 from txwatch.workspace import small_table
 
@@ -76,7 +78,7 @@ def test_kafka_records_in_and_out_with_a_rule_change_while_running(spark, tmp_pa
         published.extend(json.loads(record.value) for record in as_records(alerts, JSON).collect())
 
     streams = as_messages(transactions.stream()), as_messages(rules.stream())
-    with monitor.start_monitor(*streams, JSON, publish, quick_options(tmp_path)) as job:
+    with monitor.start_monitor(*streams, Formats(), publish, quick_options(tmp_path)) as job:
         rules.send((rule(100), 0, 0, at(NOW)))
         transactions.send((payment(1, 50, NOW), 1, 0, at(NOW + 2)), (payment(1, 60, NOW), 0, 7, at(NOW + 1)))
         job.catch_up()
@@ -98,26 +100,117 @@ def test_timers_clear_an_idle_user_while_the_rule_feed_is_silent(spark, tmp_path
 
     rules.send((0, 0, 0, at(NOW), rule(0)))
     streams = transactions.stream(), rules.stream()
-    with monitor.start_unordered_monitor(*streams, JSON, note, quick_options(tmp_path)) as job:
+    with monitor.start_unordered_monitor(*streams, Formats(), note, quick_options(tmp_path)) as job:
         job.catch_up()
         arrivals = [(1, NOW, NOW), (1, NOW + 1, NOW + 1), (2, NOW + 9000, NOW + 9000), (1, NOW + 2, NOW + 9000)]
         for seq, (user, created_at, arrived) in enumerate(arrivals, start=1):
             transactions.send((seq, 0, seq, at(arrived), payment(user, 10, created_at)))
             job.catch_up()
             if user == 2:
-                assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint/windows").count() == 1
+                held = spark.read.format("statestore").load(f"{tmp_path}/checkpoint/windows", stateVarName="keys")
+                assert [row.user_map_key.user_id for row in held.collect()] == [2]
     assert sums == {1: 10, 2: 20, 3: 10, 4: 10}
 
 
-def test_timers_change_only_windows_that_hold_an_expired_entry(spark, medium_dir, tmp_path):
-    typed_dir, _ = decode_plainly(medium_dir, "json", tmp_path)
-    with_expired = f"""{RULED} SELECT a.seq FROM ruled a JOIN ruled b ON {in_window()}
-        WHERE b.seq < a.seq AND b.created_at + b.duration + 10 < a.arrival_second"""
-    affected = {seq for (seq,) in sql_rows(typed_dir, with_expired)}
-    expected = [row for row in sql_rows(typed_dir, LIVE_ALERTS) if row[0] not in affected]
-    found = monitor.monitor_unordered_feeds(spark, medium_dir).drop("message", "alerted_at").collect()
-    assert len(expected) > 100
-    assert_same_rows([row for row in found if row.seq not in affected], expected)
+def test_timers_go_by_the_current_rule_and_neither_feed_waits_for_the_other(spark, tmp_path):
+    transactions, rules = (Topic(spark, str(tmp_path / name), MESSAGE) for name in ("transactions", "rules"))
+    sent = [
+        (rules, 0, rule(100, duration=60)),
+        (transactions, 1, payment(1, 60, NOW + 1)),
+        (rules, 6, rule(100, duration=86_400)),
+        (rules, 50_000, rule(1000, duration=0)),
+        (transactions, 7_200, payment(2, 60, NOW + 7_200)),
+        (rules, 7_000, rule(50, duration=86_400)),
+        (transactions, 10_800, payment(1, 60, NOW + 10_800)),
+    ]
+    alerts, streams = [], (transactions.stream(), rules.stream())
+
+    def note(batch, _):
+        alerts.extend(batch.select("seq", "agg_value", "rule_amount").collect())
+
+    with monitor.start_unordered_monitor(*streams, Formats(), note, quick_options(tmp_path)) as job:
+        for topic, second, payload in sent:
+            topic.send((second, 0, second, at(NOW + second), payload))
+            job.catch_up()
+    assert alerts == [(10_800, 120, 50)]
+
+
+def test_stored_rules_fall_behind_the_transactions_and_then_run_ahead(spark, tmp_path):
+    rules = [(10 * part, 0, part, at(NOW), rule(limit)) for part, limit in enumerate([1, 2, 3, 4])]
+    payments = [(10 * part + 5, 0, part, at(NOW), payment(part, 9, NOW)) for part in range(4)]
+    alerts = monitor.monitor_unordered_feeds(spark, store(tmp_path, rule_json=rules, transaction_json=payments))
+    assert [alert.rule_amount for alert in sorted(alerts.collect())] == [1, 1, 3, 4]
+
+
+def test_kafka_order_holds_for_any_offset_and_partition(spark):
+    places = [(0, 4095), (0, 4096), (0, 2**62), *((partition, 7) for partition in range(1, 1000))]
+    records = [(b"", *place, at(NOW)) for place in places] + [(b"", 0, 0, at(NOW + 0.001))]
+    found = numbered(as_messages(small_table(spark, records[::-1], KAFKA_RECORD)), TRANSACTION_NUMBERS).collect()
+    assert [row[1:3] for row in sorted(found)] == [*places, (0, 0)] and len({row.seq for row in found}) == len(records)
+
+
+def test_the_later_of_the_rules_of_one_millisecond_wins_even_across_batches(spark, tmp_path):
+    transactions, rules = (Topic(spark, str(tmp_path / name), KAFKA_RECORD) for name in ("transactions", "rules"))
+    limits, streams = [], (as_messages(transactions.stream()), as_messages(rules.stream()))
+
+    def note(alerts, _):
+        limits.extend(alert.rule_amount for alert in alerts.collect())
+
+    with monitor.start_monitor(*streams, Formats(), note, quick_options(tmp_path)) as job:
+        for offsets in ([4094, 4095], [4096]):
+            rules.send(*((rule(offset), 512, offset, at(NOW)) for offset in offsets))
+            job.catch_up()
+        transactions.send((payment(1, 5000, NOW), 0, 0, at(NOW)))
+        job.catch_up()
+    assert limits == [4096]
+
+
+def test_a_takeover_scores_the_backlog_and_then_resumes_from_its_checkpoint(spark, tmp_path):
+    places = [(0, 10, -9), (0, 11, -8), (1, 5, -7), (1, 9, -6), (1, 7, 0), (0, 12, 1), (1, 10, 2), (2, 0, 3), (2, 1, 4)]
+    messages = [
+        (seq, partition, offset, at(NOW + arrived), payment(1, 2**seq, NOW) if seq != 6 else b"rubbish")
+        for seq, (partition, offset, arrived) in enumerate(places)
+    ]
+    commits = [(1, "scoring", 0, 13), (2, "scoring", 0, 11), (3, "scoring", 0, None), (4, "audit", 1, 0)]
+
+    def run(n_messages: int, *later_commits: tuple) -> dict[int, float]:
+        data_dir = store(
+            tmp_path / "in",
+            transaction_json=messages[:n_messages],
+            rule_json=[(-1, 0, 0, at(0), rule(0))],
+            offset_commits=[(*commit, at(0)) for commit in (*commits, *later_commits)],
+        )
+        now = datetime.fromtimestamp(NOW, UTC)
+        alerts = monitor.monitor_group_takeover(spark, data_dir, f"{tmp_path}/out", Pace(2), taken_over_at=now)
+        return {alert.seq: alert.agg_value for alert in alerts.collect()}
+
+    assert run(8) == {1: 2, 5: 34, 7: 162}
+    assert run(9, (5, "scoring", 2, 99)) == {1: 2, 5: 34, 7: 162, 8: 418}
+    saved = spark.read.parquet(str(max((tmp_path / "out/positions").iterdir())))
+    assert sorted(saved.collect()) == [("scoring", 0, 13), ("scoring", 1, 11), ("scoring", 2, 2)]
+    assert [row.seq for row in spark.read.parquet(f"{tmp_path}/out/quarantine/transactions").collect()] == [6]
+
+
+def test_a_kafka_takeover_names_every_partition(spark):
+    commits = [(1, "scoring", 0, 13, at(0)), (2, "scoring", 0, 11, at(0)), (3, "audit", 2, 5, at(0))]
+    stored = small_table(spark, commits, TABLES["offset_commits"])
+    assert group_start(stored, "scoring") == {0: 11, 1: None, 2: None}
+    assert group_start(stored, "audit", n_partitions=4) == {0: None, 1: None, 2: 5, 3: None}
+    assert group_start(stored.limit(0), "scoring") == "latest"
+
+
+@pytest.mark.parametrize("formats", [("avro", "json", "json"), ("json", "avro", "avro")], ids="-".join)
+def test_equal_records_give_equal_alerts_in_mixed_formats(spark, tmp_path, formats):
+    data_dir = store(
+        tmp_path / "in",
+        rule_json=[(0, 0, 0, at(NOW), rule(5))],
+        rule_avro=[(0, 0, 0, at(NOW), encode_avro("SUM", 5.0, 600, "GREEN"), 2)],
+        transaction_json=[(1, 0, 0, at(NOW), payment(4, 6, NOW))],
+        transaction_avro=[(1, 0, 0, at(NOW), encode_avro(1, 4, 9, 6.0, NOW, "GREEN"))],
+    )
+    alerts = monitor.monitor_mixed_formats(spark, data_dir, str(tmp_path), Pace(1), *formats)
+    assert alerts.collect() == [(1, 4, "GREEN", "SUM", 6, 5, "Rule violated! 6.0 is greater than limit 5.0")]
+    assert AlertMessages(spark, f"{tmp_path}/messages", CODECS[formats[2]]).read().first().user_id == 4
 
 
 def test_broker_options():
@@ -129,17 +222,19 @@ def test_broker_options():
     }
     resumed = broker.source_options(broker.transaction_topic, parse_start("0=120,1=latest"))
     assert json.loads(resumed["startingOffsets"]) == {"fraud.transaction": {"0": 120, "1": -1}}
-    assert "maxOffsetsPerTrigger" in resumed and broker.sink_options()["topic"] == "fraud.result"
+    assert "maxOffsetsPerTrigger" not in resumed and broker.sink_options()["topic"] == "fraud.result"
 
 
 def test_the_command_line_runs_the_monitor_on_folders(spark, tmp_path, capsys):
     data_dir = store(
         tmp_path / "in",
-        rule_json=[(0, 0, 0, at(NOW), rule(5))],
-        transaction_json=[(1, 0, 0, at(NOW), payment(4, 6, NOW))],
+        rule_avro=[(0, 0, 0, at(NOW), encode_avro("SUM", 5.0, 600, "GREEN"), 2)],
+        transaction_json=[(seq, 0, seq, at(NOW), payment(seq, 6, NOW)) for seq in (3, 4)],
+        offset_commits=[(1, "scoring", 0, 4, at(NOW))],
     )
     folders = ["--data-dir", data_dir, "--output-dir", str(tmp_path), "--checkpoint", f"{tmp_path}/state"]
-    main(["monitor", *folders, "--once", "--preview"])
+    takeover = ["--commits", f"{data_dir}/offset_commits.parquet"]
+    main(["monitor", *folders, *takeover, "--rule-format", "avro", "--once", "--preview"])
     assert [alert.user_id for alert in AlertMessages(spark, f"{tmp_path}/messages", JSON).read().collect()] == [4]
     assert "Rule violated! 6.0 is greater than limit 5.0" in capsys.readouterr().out
 

@@ -5,23 +5,37 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txwatch.models import anomalies, classifier, segments
-from txwatch.plans import alerts, history, ingest, networks, patterns, reconcile, reports, rule_audit, spending, tuning
+from txwatch.plans import (
+    alerts,
+    history,
+    ingest,
+    lag,
+    networks,
+    patterns,
+    reconcile,
+    reports,
+    rule_audit,
+    spending,
+    tuning,
+)
+from txwatch.schemas import TABLES
 from txwatch.session import build_session
 from txwatch.sources.codecs import CODECS
-from txwatch.sources.kafka import Broker, parse_start
+from txwatch.sources.kafka import Broker, Start, parse_start
 from txwatch.sources.sinks import AlertLines, AlertMessages, fan_out, preview_alerts
-from txwatch.sources.tables import stream_table
+from txwatch.sources.tables import read_table, stream_table
 from txwatch.streaming import cooldown, event_time, feeds, monitor, scoring, tracking, traffic
 from txwatch.streaming.jobs import StreamOptions
 from txwatch.workspace import write_table
 
 JOB_MODULES = (
-    *(ingest, alerts, history, reconcile, rule_audit, tuning, reports, spending, patterns, networks),
+    *(ingest, lag, alerts, history, reconcile, rule_audit, tuning, reports, spending, patterns, networks),
     *(monitor, scoring, event_time, cooldown, tracking, traffic, feeds),
     *(classifier, segments, anomalies),
 )
@@ -70,32 +84,57 @@ def _add_monitor(commands) -> None:
     source.add_argument("--data-dir", help="folder whose message tables grow by files in arrival order")
     command.add_argument("--output-dir", required=True, help="folder for `messages`, `printed` and `quarantine`")
     command.add_argument("--checkpoint", required=True, help="shared folder for positions, rules and history")
-    command.add_argument("--format", choices=CODECS, default="json")
+    command.add_argument("--format", choices=CODECS, default="json", help="of every feed that is not given its own")
+    for feed in ("transaction", "rule", "alert"):
+        command.add_argument(f"--{feed}-format", choices=CODECS)
     command.add_argument("--interval", default=StreamOptions.interval, help="time between checkpoints")
-    command.add_argument("--shards", type=int, default=StreamOptions.shards, help="records that history is kept in")
+    command.add_argument("--shards", type=int, default=StreamOptions.shards, help="groups that cards are scored in")
     command.add_argument("--partitions", type=int, help="tasks that share them; default: shuffle partitions")
     for feed, start in (("transactions", "latest"), ("rules", "earliest")):
         about = "where a new Kafka job starts: earliest, latest, or offsets such as 0=120,1=latest"
         command.add_argument(f"--{feed}-from", type=parse_start, default=start, help=about)
+    manner = command.add_mutually_exclusive_group()
+    manner.add_argument("--expire-idle", action="store_true", help="read feeds independently and clear idle users")
+    manner.add_argument("--commits", help="table of offset commits: take over where --group left off, else at latest")
+    command.add_argument("--group", default="scoring", help="default: %(default)s")
+    command.add_argument("--topic-partitions", type=int, default=0, help="if some are missing from --commits")
     command.add_argument("--preview", action="store_true", help="show the first alerts of each batch")
-    command.add_argument("--expire-idle", action="store_true", help="read feeds independently and clear idle users")
     command.add_argument("--once", action="store_true", help="stop when all available input has been scored")
     command.set_defaults(run=_run_monitor)
 
 
+def group_start(commits: DataFrame, group: str, n_partitions: int = 0) -> Start:
+    """A Kafka start at the offsets that `group` committed, and at the end of every other partition."""
+    n_partitions = max(n_partitions, commits.selectExpr("coalesce(max(partition_id) + 1, 0)").first()[0])
+    return dict.fromkeys(range(n_partitions)) | dict(feeds.committed_offsets(commits, group).collect()) or "latest"
+
+
 def _run_monitor(spark: SparkSession, given: argparse.Namespace) -> None:
-    codec, output = CODECS[given.format], given.output_dir
+    own_formats = given.transaction_format, given.rule_format, given.alert_format
+    formats, output = monitor.Formats(*(own or given.format for own in own_formats)), given.output_dir
+    start, transactions_from = monitor.start_monitor, given.transactions_from
+    tables = f"transaction_{formats.transactions}", f"rule_{formats.rules}"
+    if given.expire_idle:
+        start = monitor.start_unordered_monitor
+    elif given.commits:
+        commits = spark.read.schema(TABLES["offset_commits"]).parquet(given.commits)
+        positions = feeds.GroupPositions(spark, output, given.group)
+        start = partial(start, positions=positions)
+        if given.kafka:
+            transactions_from = group_start(commits, given.group, given.topic_partitions)
+        else:
+            positions.take_over(read_table(spark, given.data_dir, tables[0]), commits, datetime.now(UTC))
+
     if given.kafka:
         broker = Broker(given.kafka)
-        streams = broker.transactions(spark, given.transactions_from), broker.rules(spark, given.rules_from)
-        publish = broker.alert_sink(codec)
+        streams = broker.transactions(spark, transactions_from), broker.rules(spark, given.rules_from)
+        publish = broker.alert_sink(CODECS[formats.alerts])
     else:
-        streams = [stream_table(spark, given.data_dir, f"{kind}_{given.format}") for kind in ("transaction", "rule")]
-        publish = AlertMessages(spark, f"{output}/messages", codec).append
+        streams = [stream_table(spark, given.data_dir, name) for name in tables]
+        publish = AlertMessages(spark, f"{output}/messages", CODECS[formats.alerts]).append
     sinks = [publish, AlertLines(spark, f"{output}/printed").append, *([preview_alerts] if given.preview else [])]
     options = StreamOptions(given.checkpoint, f"{output}/quarantine", given.interval, given.shards, given.partitions)
-    start = monitor.start_unordered_monitor if given.expire_idle else monitor.start_monitor
-    with start(*streams, codec, fan_out(*sinks), options) as job:
+    with start(*streams, formats, fan_out(*sinks), options) as job:
         if given.once:
             job.finish()
         else:

@@ -31,9 +31,12 @@ def describe(inputs: Inputs) -> DataFrame:
     the last minutes given its weekly pace, how well the payer and everyone else know the receiver,
     and the hour of the day.
     """
-    rows = window_totals(feature_input(inputs.transactions, "receiver"), feature_windows(), inputs.card_cuts)
+    rows = feature_input(inputs.transactions, "receiver")
+    totalled = window_totals(rows, feature_windows(), inputs.card_cuts)
+    rows = totalled.select(*rows.columns, "minutes_count", "week_count", "week_size")
     for name, keys in {"n_from_payer": ["user_id", "receiver"], "n_from_all": ["receiver"]}.items():
-        rows = running_totals(rows, keys, ["seq"], through={name: count_of()}, cuts=find_cuts(inputs.deliveries, keys))
+        cuts = find_cuts(inputs.deliveries, keys)
+        rows = running_totals(cuts.store_if_cut(rows, "paced"), keys, ["seq"], through={name: count_of()}, cuts=cuts)
 
     usual = F.try_divide(F.col("week_size") - log_amount(), F.col("week_count") - 1)
     expected_pace = 1 + F.col("week_count") / 1000

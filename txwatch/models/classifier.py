@@ -4,28 +4,30 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txwatch.functions.clock import instant
+from txwatch.functions.measures import sum_of
 from txwatch.models.features import feature_input, feature_windows, features
 from txwatch.operators.deliveries import final_verdicts
+from txwatch.operators.running import running_totals
 from txwatch.operators.windows import window_totals
 from txwatch.plans.inputs import Inputs
 from txwatch.sources.outputs import BatchLog
-from txwatch.streaming.jobs import LiveJob
-from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, Replay
+from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, replay
 from txwatch.streaming.scoring import first_seq_from
 from txwatch.streaming.tracking import start_tracking
-from txwatch.workspace import Folder, materialize_measured, output_folder, small_table, write_table
+from txwatch.workspace import Folder, materialize, materialize_measured, output_folder, small_table, write_table
 
 SCORES = "seq BIGINT, id BIGINT, fraud_score DOUBLE"
 WEIGHTS = "feature STRING, weight DOUBLE"
 INTERCEPT = "intercept"
-SCORE_BINS = 10_000
+MOST_ITERATIONS = 1000
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,9 @@ class FraudModel:
         if seen["least"] == seen["most"]:
             return cls({INTERCEPT: 0.0})
         vectors = examples.withColumn("features", array_to_vector("x"))
-        fitted = LogisticRegression(regParam=0.003, maxIter=25).fit(vectors)
+        fitted = LogisticRegression(regParam=0.003, maxIter=MOST_ITERATIONS, tol=1e-5).fit(vectors)
+        if fitted.summary.totalIterations >= MOST_ITERATIONS:
+            raise RuntimeError("The fraud model did not converge.")
         weights = {INTERCEPT: fitted.intercept, **dict(zip(columns, fitted.coefficients))}
         # The last digits depend on the order in which tasks finish, so they are not kept.
         return cls({name: float(f"{weight:.6f}") for name, weight in weights.items()})
@@ -62,13 +66,13 @@ class FraudModel:
 
 
 def score_quality(labelled: DataFrame) -> DataFrame:
-    """`n_fraud`, `n_clear` and the area under the ROC curve, from a bounded histogram of `fraud_score`."""
-    fraud, clear = F.col("fraud"), F.col("clear")
-    beaten = F.sum(clear).over(Window.orderBy("bin")) - clear / 2
+    """`n_fraud`, `n_clear` and the exact area under the ROC curve of `fraud_score`."""
+    fraud, clear, is_fraud = F.col("fraud"), F.col("clear"), F.col("is_fraud")
+    counts = labelled.groupBy("fraud_score").agg(F.count_if(is_fraud), F.count_if(~is_fraud))
+    counts = materialize(counts.toDF("fraud_score", "fraud", "clear"), "verdicts-by-score")
     return (
-        labelled.groupBy(F.floor(F.col("fraud_score") * SCORE_BINS).alias("bin"))
-        .agg(F.count_if("is_fraud").alias("fraud"), F.count_if(~F.col("is_fraud")).alias("clear"))
-        .withColumn("wins", fraud * beaten)
+        running_totals(counts, [], ["fraud_score"], through={"reached": sum_of(clear)})
+        .withColumn("wins", fraud * (F.col("reached") - clear / 2))
         .agg(
             F.sum(fraud).alias("n_fraud"),
             F.sum(clear).alias("n_clear"),
@@ -91,7 +95,7 @@ def fraud_classifier(
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     rows = feature_input(inputs.transactions.withColumn("is_later", F.col("arrived_at") >= instant(cut)), "is_later")
-    totalled = window_totals(rows, feature_windows(), inputs.card_cuts)
+    totalled = materialize(window_totals(rows, feature_windows(), inputs.card_cuts), "features")
     _train_and_save(inputs, totalled.where(~F.col("is_later")), cut, f"{output}/model")
 
     model = FraudModel.load(spark, f"{output}/model")
@@ -120,14 +124,11 @@ def stream_model_scoring(
     if not (model / "_SUCCESS").exists():
         _train_and_save(inputs, window_totals(feature_input(earlier), spec, inputs.card_cuts), live_from, model.path)
 
-    def start() -> LiveJob:
-        score = FraudModel.load(spark, model.path).score()
+    score = FraudModel.load(spark, model.path).score()
 
-        def record(totalled: DataFrame, batch_id: int) -> None:
-            scores.append(totalled.select("seq", "id", score), batch_id)
+    def record(totalled: DataFrame, batch_id: int) -> None:
+        scores.append(totalled.select("seq", "id", score), batch_id)
 
-        return start_tracking(replay.leader, feature_input, spec, record, replay.options, earlier)
-
-    replay = Replay(output, pace, inputs.deliveries.where(F.col("seq") >= cut))
-    replay.play(start)
+    start = partial(start_tracking, admit=feature_input, spec=spec, sink=record, earlier=earlier)
+    replay(inputs, output, pace, ["card_transactions"], start, {"card_transactions": F.col("seq") >= cut})
     return scores.read()

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.functions.clock import DAY, MINUTE, WEEK, arrival_second
+from txwatch.functions.clock import DAY, MINUTE, WEEK
 from txwatch.functions.measures import count_of, sum_of
 from txwatch.operators.windows import WindowSpec, trailing
 from txwatch.schemas import CARD
@@ -15,12 +15,9 @@ from txwatch.schemas import CARD
 HORIZONS = {"minutes": 10 * MINUTE, "day": DAY, "week": WEEK}
 LARGEST_PROBE, LARGE_AMOUNT = 2, 100
 
-# History outlasts the longest horizon by this much, for the sake of late rows.
-GRACE = 3 * DAY
-
 
 def feature_input(transactions: DataFrame, *extra: str) -> DataFrame:
-    return transactions.select("seq", "id", *CARD, "created_at", "amount", arrival_second().alias("arrived"), *extra)
+    return transactions.select("seq", "id", *CARD, "created_at", "amount", *extra)
 
 
 def log_amount() -> Column:
@@ -36,7 +33,7 @@ def _is_large() -> Column:
 
 
 def feature_windows() -> WindowSpec:
-    """The card's recent history. Batch jobs erase it just as the stream must, so both see the same."""
+    """The card's recent history. None is erased, so a row of any lateness gets its whole week."""
     return WindowSpec(
         keys=CARD,
         spans={name: trailing(seconds) for name, seconds in HORIZONS.items()},
@@ -47,7 +44,6 @@ def feature_windows() -> WindowSpec:
             "probes": count_of(_is_probe()),
             "large": count_of(_is_large()),
         },
-        erase_before=F.least("created_at", "arrived") - WEEK - GRACE,
     )
 
 

@@ -14,6 +14,7 @@ from txwatch.workspace import materialize, output_folder, small_table, write_tab
 
 FIGURES = ("n_transactions", "n_receivers", "mean_amount", "max_amount")
 STORED = "means ARRAY<DOUBLE>, scales ARRAY<DOUBLE>, centres ARRAY<ARRAY<DOUBLE>>"
+MOST_ITERATIONS = 1000
 
 
 def spending_figures(transactions: DataFrame) -> DataFrame:
@@ -44,7 +45,9 @@ class Segmentation:
         if not any(scales):
             return scaling
         points = users.select(array_to_vector(scaling.point()).alias("features"))
-        fitted = KMeans(k=n_segments, seed=1, maxIter=50, tol=0.01).fit(points)
+        fitted = KMeans(k=n_segments, seed=1, maxIter=MOST_ITERATIONS, tol=0.01).fit(points)
+        if fitted.summary.numIter >= MOST_ITERATIONS:
+            raise RuntimeError("The segments did not converge.")
         return replace(scaling, centres=sorted(centre.tolist() for centre in fitted.clusterCenters()))
 
     @classmethod

@@ -1,26 +1,32 @@
-"""Cutting a whole table into consecutive slices of about equal size."""
+"""Cutting a whole table into a few consecutive slices of about equal size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+QUANTILES_PER_SLICE = 4
+
+
+def _quantiles(rows: DataFrame, position: Column, n_parts: int) -> list[int]:
+    """The least position, and the last one of each of `n_parts` equal parts; nothing if there are no rows."""
+    shares = [number / n_parts for number in range(n_parts + 1)]
+    inner, least, greatest = rows.agg(F.percentile_approx(position, shares), F.min(position), F.max(position)).first()
+    return [] if least is None else [least, *(min(max(at, least), greatest) for at in inner[1:-1]), greatest]
+
 
 def slice_ends(rows: DataFrame, position: Column, n_slices: int) -> list[int]:
     """The last position of each slice, ascending. There are fewer if positions are few."""
-    shares = [number / n_slices for number in range(1, n_slices + 1)]
-    quantiles, greatest = rows.agg(F.percentile_approx(position, shares, 20 * n_slices), F.max(position)).first()
-    if greatest is None:
-        return []
-    return sorted({end for end in quantiles[:-1] if end < greatest} | {greatest})
-
-
-def slice_number(position: Column, ends: Sequence[int], first: int = 0) -> Column:
-    """The slice that holds `position`, by binary search. The last slice is open-ended."""
-    if len(ends) <= 1:
-        return F.lit(first)
-    half = len(ends) // 2
-    lower, upper = slice_number(position, ends[:half], first), slice_number(position, ends[half:], first + half)
-    return F.when(position <= ends[half - 1], lower).otherwise(upper)
+    return sorted(set(_quantiles(rows, position, n_slices)[1:]))
+
+
+def share_before(rows: DataFrame, position: Column, n_slices: int) -> Column | None:
+    """About what share of the rows lies before each one; it never falls as `position` rises. None without rows."""
+    if not (bounds := _quantiles(rows, position, n_parts := QUANTILES_PER_SLICE * n_slices)):
+        return None
+    share = F.when(position <= bounds[0], 0.0)
+    for part, (low, high) in enumerate(pairwise(bounds)):
+        share = share.when(position <= high, (part + (position - low) / float(high - low + 1)) / n_parts)
+    return share

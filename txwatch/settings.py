@@ -24,9 +24,6 @@ ROWS_PER_RUN = Setting("spark.txwatch.rowsPerRun", 100_000)
 # A lookup table is broadcast only if it measures at most this many bytes.
 BROADCAST_BYTES = Setting("spark.txwatch.broadcastBytes", 32 << 20)
 
-# A replay adds micro-batches until each takes at most about this many bytes of the stored table.
-BYTES_PER_BATCH = Setting("spark.txwatch.bytesPerBatch", 1 << 30)
-
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:

@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txwatch.schemas import ALERT
@@ -16,7 +16,9 @@ from txwatch.sources.sinks import Sink
 # 'earliest', 'latest', or the next offset of every partition, None standing for its end.
 Start = str | Mapping[int, int | None]
 
-PARTITION_BITS, OFFSET_BITS = 9, 12
+# The numbers that each millisecond has for its rules and then for its transactions.
+RULE_NUMBERS, TRANSACTION_NUMBERS = range(1 << 16), range(1 << 16, 1 << 21)
+NUMBER_BITS = 21
 
 
 def parse_start(text: str) -> Start:
@@ -30,13 +32,11 @@ def parse_start(text: str) -> Start:
 def as_messages(records: DataFrame) -> DataFrame:
     """Kafka records in the layout of the stored message tables.
 
-    Kafka has no order across partitions or topics, so `seq` is the record's time in milliseconds
-    followed by the low bits of its partition and offset. Topics should use the broker's log-append
-    time; `seq` is unique for up to 512 partitions and 4096 records per partition and millisecond.
+    Kafka has no order across partitions or topics, so `seq` is the record's whole (timestamp, partition,
+    offset). Topics should use the broker's log-append time.
     """
-    tie_break = F.col("partition") % 2**PARTITION_BITS * 2**OFFSET_BITS + F.col("offset") % 2**OFFSET_BITS
     return records.select(
-        (F.unix_millis("timestamp") * 2 ** (PARTITION_BITS + OFFSET_BITS) + tie_break).alias("seq"),
+        F.struct("timestamp", "partition", "offset").alias("seq"),
         F.col("partition").cast("long").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("arrived_at"),
@@ -44,6 +44,22 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def numbered(messages: DataFrame, numbers: range, earlier: DataFrame | None = None) -> DataFrame:
+    """Turn the `seq` of one batch of Kafka messages into an integer of the same order, comparable across topics.
+
+    It is the millisecond followed by the next of its `numbers`, counting on from the `seq` of `earlier` rows.
+    """
+    placed = messages.withColumns({"_instant": F.unix_millis("seq.timestamp"), "_taken": F.lit(0)})
+    if earlier is not None:
+        instants = earlier.groupBy(F.shiftright("seq", NUMBER_BITS).alias("_instant"))
+        taken = instants.agg((F.max("seq") % (1 << NUMBER_BITS) - numbers.start + 1).alias("_taken"))
+        placed = placed.drop("_taken").join(taken, "_instant", "left").fillna(0, "_taken")
+    rank = F.row_number().over(Window.partitionBy("_instant").orderBy("seq")) + F.col("_taken")
+    number = F.when(rank <= len(numbers), rank - 1).otherwise(F.raise_error("Too many messages in one millisecond"))
+    seq = F.shiftleft("_instant", NUMBER_BITS) + numbers.start + number
+    return placed.withColumn("seq", seq).select(*messages.columns)
+
+
 def as_records(alerts: DataFrame, codec: Codec) -> DataFrame:
     """Alerts as keyless Kafka records."""
     return alerts.select(codec.encode(ALERT).alias("value"))
@@ -54,22 +70,18 @@ class Broker:
     """A Kafka cluster and the application's topics.
 
     A start position applies to a new checkpoint only; after that the job resumes where it stopped.
+    A micro-batch takes the whole backlog, since a cap would cut each partition at a different time.
     """
 
     servers: str
     transaction_topic: str = "fraud.transaction"
     rule_topic: str = "fraud.rule"
     alert_topic: str = "fraud.result"
-    transactions_per_batch: int = 10_000_000
 
     def source_options(self, topic: str, start: Start) -> dict[str, str]:
         if not isinstance(start, str):
             start = json.dumps({topic: {partition: -1 if at is None else at for partition, at in start.items()}})
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": topic, "startingOffsets": start}
-        # Rules are never throttled, so they do not fall behind the transactions that they govern.
-        if topic == self.transaction_topic:
-            options["maxOffsetsPerTrigger"] = str(self.transactions_per_batch)
-        return options
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": topic, "startingOffsets": start}
 
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.alert_topic, "kafka.acks": "all"}

@@ -9,16 +9,30 @@ from pyspark.sql.types import StructType
 from txwatch.functions.validity import bad_fields, is_valid
 from txwatch.schemas import RULE, TABLES, TRANSACTION
 
+# Spark would otherwise skip a file that is added with a modification time over a week old.
+ANY_FILE_AGE = "36500d"
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files under `path` as a stream, the oldest first and including files added later."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The table's files as a stream, in no particular order and including files added later."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A growing table as a stream. A batch takes the whole backlog, so that jobs can put all of it in order."""
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir}/{name}[.]parquet")
+    return stream_files(spark, f"{data_dir}/{name}[.]parquet", TABLES[name])
 
 
 def valid_transactions(transactions: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from txwatch.functions.clock import HOUR
 from txwatch.functions.measures import max_of
@@ -17,13 +19,13 @@ from txwatch.schemas import CARD
 from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.sources.sinks import Sink
 from txwatch.streaming.jobs import LiveJob, StreamOptions, start_stateful_query, wait_for
-from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, Replay
-from txwatch.streaming.scoring import start_scoring
+from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, replay
+from txwatch.streaming.scoring import TYPED_FEEDS, start_scoring
 from txwatch.workspace import output_folder
 
 BURSTS = "seq BIGINT, user_id BIGINT, card_type STRING, created_at BIGINT, n_alerts BIGINT"
 NOTIFICATIONS = "seq BIGINT, user_id BIGINT, card_type STRING, created_at BIGINT, n_suppressed BIGINT"
-COOLDOWNS = "cards ARRAY<STRUCT<user_id: BIGINT, card_type: STRING, sent_at: BIGINT, n_withheld: BIGINT>>"
+COOLDOWN = "sent_at BIGINT, n_withheld BIGINT"
 
 
 def bursts(alerts: DataFrame) -> DataFrame:
@@ -40,30 +42,27 @@ def bursts(alerts: DataFrame) -> DataFrame:
 def start_notifying(
     transactions: DataFrame, rules: DataFrame, sink: Sink, options: StreamOptions, cooldown: int = HOUR
 ) -> LiveJob:
-    """Score live, and give `sink` a card's alert only if it was created `cooldown` seconds after its last."""
+    """Score live, and give `sink` a card's alert only if it was created `cooldown` seconds after its last.
+
+    Each card that has alerted keeps two numbers of state, since its next notification reports all that were withheld.
+    """
     spark = transactions.sparkSession
     queue = BatchLog(spark, f"{options.checkpoint}/bursts", BURSTS, WORKING_BATCHES)
 
-    def throttle(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        cards = {tuple(card[:2]): tuple(card[2:]) for card in state.get[0]} if state.exists else {}
-        sent = []
-        for burst in pd.concat(list(chunks)).sort_values(["batch", "seq"]).itertuples():
-            card = burst.user_id, burst.card_type
-            sent_at, n_withheld = cards.get(card, (None, 0))
-            if sent_at is None or burst.created_at >= sent_at + cooldown:
-                sent.append((burst.seq, *card, burst.created_at, n_withheld))
-                cards[card] = burst.created_at, burst.n_alerts - 1
-            else:
-                cards[card] = sent_at, n_withheld + burst.n_alerts
-        state.update(([(*card, *cooling) for card, cooling in cards.items()],))
-        yield pd.DataFrame(sent, columns=["seq", *CARD, "created_at", "n_suppressed"])
-
-    notifications = (
-        queue.stream()
-        .withColumn("shard", options.shard_of(spark, *CARD))
-        .groupBy("shard")
-        .applyInPandasWithState(throttle, NOTIFICATIONS, COOLDOWNS, "append", GroupStateTimeout.NoTimeout)
-    )
+    def throttle(card: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting = pd.concat(list(chunks)).sort_values(["batch", "seq"])
+        sent_at, n_withheld = state.get if state.exists else (np.iinfo(np.int64).min, 0)
+        newest, sent = np.maximum.accumulate(waiting["created_at"].to_numpy()), [-1]
+        while (place := max(newest.searchsorted(sent_at + cooldown), sent[-1] + 1)) < len(newest):
+            sent.append(place)
+            sent_at = int(newest[place])
+        alerts_before = np.append(0, waiting["n_alerts"].to_numpy().cumsum())
+        withheld = np.diff(alerts_before[[*sent[1:], -1]], prepend=-n_withheld - 1) - 1
+        state.update((sent_at, int(withheld[-1])))
+        yield waiting.iloc[sent[1:]].assign(n_suppressed=withheld[:-1]).drop(columns=["n_alerts", "batch"])
+
+    by_card = queue.stream().groupBy(*CARD)
+    notifications = by_card.applyInPandasWithState(throttle, NOTIFICATIONS, COOLDOWN, "append", "NoTimeout")
     notifying = start_stateful_query(notifications, sink, options.eager(), "cooldowns")
 
     def enqueue(scored: DataFrame, batch_id: int) -> None:
@@ -86,6 +85,5 @@ def stream_alert_cooldown(
     """Score the typed feeds live, and write to `notifications` at most one alert per card and `cooldown`."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     sent = BatchLog(spark, f"{output}/notifications", NOTIFICATIONS)
-    replay = Replay(output, pace, inputs.deliveries, inputs.table("rule_updates"))
-    replay.play(lambda: start_notifying(replay.leader, replay.follower, sent.append, replay.options, cooldown))
+    replay(inputs, output, pace, TYPED_FEEDS, partial(start_notifying, sink=sent.append, cooldown=cooldown))
     return sent.read()

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.functions.clock import arrival_second
-from txwatch.operators.scoring import rule_window
+from txwatch.functions.clock import HOUR, arrival_second
+from txwatch.operators.scoring import decide, rule_window
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
 from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.sources.sinks import Sink
 from txwatch.streaming.intake import ARRIVALS, Arrivals, RuleBook, no_ruled_arrivals, start_intake
-from txwatch.streaming.jobs import LiveJob, StreamOptions, wait_for
+from txwatch.streaming.jobs import LiveJob, StreamOptions, start_chain, wait_for
 from txwatch.streaming.live_windows import LiveWindows
 from txwatch.streaming.progress import Progress
-from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, Replay
-from txwatch.streaming.scoring import alert_log_in, alerts_only, start_scoring_queries
+from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, replay
+from txwatch.streaming.scoring import TYPED_FEEDS, alert_log_in, alerts_only
 from txwatch.workspace import cached, concurrently, output_folder
 
 LATE_ROWS = f"{ARRIVALS}, progress BIGINT"
@@ -36,7 +38,7 @@ def start_late_routing(
     is_late = F.coalesce(F.col("created_at") < F.col("progress") - lateness, F.lit(False))
 
     def route(arrivals: Arrivals) -> None:
-        marked, _ = progress.mark(arrivals)
+        marked = progress.mark(arrivals, progress.advance(arrivals)[0])
         with cached(marked):
             concurrently(
                 spark,
@@ -53,8 +55,8 @@ def stream_late_routing(
     """Split the transaction stream into the tables `on_time` and `late`, and return the late rows."""
     output = output_folder(spark, output_dir)
     on_time, late = BatchLog(spark, f"{output}/on_time", ARRIVALS), BatchLog(spark, f"{output}/late", LATE_ROWS)
-    replay = Replay(output, pace, Inputs(spark, data_dir).deliveries)
-    replay.play(lambda: start_late_routing(replay.leader, on_time.append, late.append, replay.options, lateness))
+    start = partial(start_late_routing, on_time=on_time.append, late=late.append, lateness=lateness)
+    replay(Inputs(spark, data_dir), output, pace, ["card_transactions"], start)
     behind = (F.col("progress") - F.col("created_at")).alias("seconds_behind")
     return late.read().select("seq", *CARD, "created_at", "progress", behind)
 
@@ -64,6 +66,8 @@ class EventTimeScoring(LiveJob):
 
     Time is the latest arrival among transactions; rules play no part in it. A transaction created
     over `wait` seconds before that goes to `dropped`. `finish` scores those that are still held.
+
+    Rows dated beyond the current hour are written once, and read again only when their hour comes.
     """
 
     def __init__(
@@ -81,20 +85,29 @@ class EventTimeScoring(LiveJob):
         self._progress = Progress(spark, options, arrival_second())
         ruled = no_ruled_arrivals(spark)
         self._held = BatchLog(spark, f"{options.checkpoint}/held", ruled.schema, WORKING_BATCHES)
+        self._parked = BatchLog(spark, f"{options.checkpoint}/parked", ruled.schema)
         self._windows = LiveWindows(ruled, replace(rule_window(erasing=True), order=["created_at", "seq"]), options)
-        queries = start_scoring_queries(transactions, self._take, rules, self._book, self._windows, sink, options)
+        queries = start_chain(
+            lambda: start_intake(transactions, self._take, options),
+            lambda: self._book.follow(rules, options.eager()),
+            lambda: self._windows.start(lambda totalled, batch_id: sink(decide(totalled), batch_id)),
+        )
         super().__init__(*queries)
 
     def _take(self, arrivals: Arrivals) -> None:
         # Batches take the even steps, which leaves an odd one after each for `finish`.
         step = 2 * arrivals.batch_id
-        marked, now = self._progress.mark(arrivals)
-        marked = marked.withColumn("progress", F.greatest("progress", arrival_second()))
+        before, now = self._progress.advance(arrivals)
+        marked = self._progress.mark(arrivals, before).withColumn("progress", F.greatest("progress", arrival_second()))
         is_dropped = F.col("created_at") < F.col("progress") - self._wait
-        is_due = F.col("created_at") <= now - self._wait
-        with cached(marked):
-            held = self._held.read_previous(step)
-            waiting = self._book.apply_to(marked.where(~is_dropped)).unionByName(held)
+        is_due, is_far = F.col("created_at") <= now - self._wait, F.col("created_at") > _end_of_hour(now)
+        with cached(marked, n_far=F.count_if(is_far)) as found:
+            held, ruled = self._held.read_previous(step), self._book.apply_to(marked.where(~is_dropped))
+            if before is not None and _end_of_hour(before) < _end_of_hour(now):
+                held = held.unionByName(self._still_parked(before).where(~is_far))
+            if found["n_far"]:
+                self._parked.append(ruled.where(is_far).hint("rebalance"), step)
+            waiting = ruled.where(~is_far).unionByName(held)
             concurrently(
                 marked.sparkSession,
                 lambda: self._windows.submit(waiting.where(is_due), step, arrivals.n_rows + held.count()),
@@ -102,22 +115,31 @@ class EventTimeScoring(LiveJob):
                 lambda: self._dropped(marked.where(is_dropped), arrivals.batch_id),
             )
 
+    def _still_parked(self, progress: int) -> DataFrame:
+        since_finish = takewhile(lambda step: step % 2 == 0, reversed(self._parked.batches()))
+        return self._parked.read(list(since_finish)).where(F.col("created_at") > _end_of_hour(progress))
+
     def finish(self) -> None:
         wait_for(self.queries[0])
         for step in self._held.batches()[-1:]:
             if step % 2 == 0:
-                self._windows.submit(self._held.read([step]), step + 1)
-                self._held.append(self._held.read([]), step + 1)
+                held = self._held.read([step]).unionByName(self._still_parked(self._progress.reached()))
+                self._windows.submit(held, step + 1)
+                for log in (self._parked, self._held):
+                    log.append(log.read([]), step + 1)
         self.catch_up()
 
 
+def _end_of_hour(second: int) -> int:
+    return (second // HOUR + 1) * HOUR
+
+
 def stream_event_time_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = STRAIGHT_THROUGH, wait: int = 10
 ) -> DataFrame:
     """Score the typed feeds in event-time order into `alert_log`, with rows that come too late in `late`."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     log, late = alert_log_in(spark, output), BatchLog(spark, f"{output}/late", LATE_ROWS)
-    replay = Replay(output, pace, inputs.deliveries, inputs.table("rule_updates"))
-    sinks = alerts_only(log.append), late.append
-    replay.play(lambda: EventTimeScoring(replay.leader, replay.follower, *sinks, replay.options, wait))
+    start = partial(EventTimeScoring, sink=alerts_only(log.append), dropped=late.append, wait=wait)
+    replay(inputs, output, pace, TYPED_FEEDS, start)
     return log.read()

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.functions.clock import arrival_second, utc_day
+from txwatch.functions.clock import arrival_second, instant, utc_day
 from txwatch.operators.lookup import join_lookup
-from txwatch.sources.outputs import BatchLog
+from txwatch.sources.outputs import BatchLog, KeyedTable
 from txwatch.sources.tables import read_table, stream_table
-from txwatch.streaming.jobs import StreamOptions, start_writer
+from txwatch.streaming.jobs import StreamOptions, checkpointed_writer
 from txwatch.workspace import Folder, output_folder
 
 RAW_FEEDS = ("transaction_json", "rule_json", "transaction_avro", "rule_avro")
@@ -24,9 +25,8 @@ POSITIONS = (
 def _drain_to_files(stream: DataFrame, output: str, name: str, *folders_by: str) -> DataFrame:
     """Append what is available to the table `name`, exactly once across runs, and return that table."""
     spark, table = stream.sparkSession, Folder(stream.sparkSession, f"{output}/{name}").create()
-    writer = stream.writeStream.format("parquet").option("path", table.path).trigger(availableNow=True)
-    writer = writer.partitionBy(*folders_by) if folders_by else writer
-    start_writer(spark, writer, StreamOptions(f"{output}/checkpoint"), name).awaitTermination()
+    writer = checkpointed_writer(stream, StreamOptions(f"{output}/checkpoint"), name).trigger(availableNow=True)
+    writer.start(table.path, "parquet", partitionBy=list(folders_by) or None).awaitTermination()
     return spark.read.schema(stream.schema).parquet(table.path)
 
 
@@ -75,6 +75,41 @@ def committed_offsets(commits: DataFrame, group: str) -> DataFrame:
     return own.groupBy("partition_id").agg(F.max_by("next_offset", "commit_id").alias("next_offset"))
 
 
+def start_offsets(received: DataFrame, commits: DataFrame, group: str, how: str) -> DataFrame:
+    """Each partition's `start_offset`: the one that `group` committed, else the one after all it has `received`."""
+    ends = received.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("end"))
+    return ends.join(committed_offsets(commits, group), "partition_id", how).select(
+        "partition_id",
+        F.coalesce("next_offset", "end").alias("start_offset"),
+        F.col("next_offset").isNotNull().alias("from_commit"),
+    )
+
+
+class GroupPositions:
+    """Where a job took a feed over from a consumer group, in `starts`, and how far it has come, in `positions`."""
+
+    def __init__(self, spark: SparkSession, folder: str, group: str):
+        def furthest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("consumer_group", "partition_id").agg(F.max("next_offset").alias("next_offset"))
+
+        self._group, columns = group, "consumer_group STRING, partition_id BIGINT, next_offset BIGINT"
+        self._starts = BatchLog(spark, f"{folder}/starts", "partition_id BIGINT, start_offset BIGINT")
+        self.saved = KeyedTable(spark, f"{folder}/positions", columns, furthest)
+
+    def take_over(self, messages: DataFrame, commits: DataFrame, moment: datetime) -> None:
+        """Fix the starts, unless an earlier run has. A partition without a commit starts at its end at `moment`."""
+        received = messages.where(F.col("arrived_at") < instant(moment))
+        self._starts.append(start_offsets(received, commits, self._group, "full"), 0)
+
+    def unread(self, messages: DataFrame) -> DataFrame:
+        started = join_lookup(messages, self._starts.read(), ["partition_id"], "left")
+        return started.where("start_offset IS NULL OR msg_offset >= start_offset").drop("start_offset")
+
+    def save(self, published: DataFrame, batch_id: int) -> None:
+        reached = {"consumer_group": F.lit(self._group), "next_offset": F.col("msg_offset") + 1}
+        self.saved.upsert(published.withColumns(reached), batch_id)
+
+
 def resume_from_committed_offsets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, group: str = "scoring"
 ) -> DataFrame:
@@ -85,12 +120,8 @@ def resume_from_committed_offsets(
     """
     output = output_folder(spark, output_dir)
     positions = BatchLog(spark, f"{output}/positions", POSITIONS)
-    stored = read_table(spark, data_dir, "transaction_json")
-    ends = stored.groupBy("partition_id").agg(F.max("msg_offset").alias("last"))
-    starts = ends.join(committed_offsets(read_table(spark, data_dir, "offset_commits"), group), "partition_id", "left")
-    starts = starts.withColumns(
-        {"start_offset": F.coalesce("next_offset", F.col("last") + 1), "from_commit": F.col("next_offset").isNotNull()}
-    )
+    stored, commits = (read_table(spark, data_dir, name) for name in ("transaction_json", "offset_commits"))
+    starts = start_offsets(stored, commits, group, "left")
     nothing = F.lit(None).cast("long")
     untouched = {"n_consumed": F.lit(0).cast("long"), "first_seq": nothing, "last_seq": nothing}
     positions.append(starts.withColumns({**untouched, "end_offset": F.col("start_offset")}), 0)

@@ -11,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from txwatch.functions.validity import is_valid
-from txwatch.operators.rules import RuleVersions, rule_terms
+from txwatch.operators.rules import RuleVersions, rule_terms, version_order
 from txwatch.operators.scoring import SCORING_COLUMNS
 from txwatch.schemas import RULE, TABLES, TRANSACTION
 from txwatch.sources.codecs import BAD_VALUE, JSON, OK
-from txwatch.sources.outputs import BatchLog, KeyedTable
+from txwatch.sources.kafka import RULE_NUMBERS, TRANSACTION_NUMBERS, numbered
+from txwatch.sources.outputs import BatchLog
+from txwatch.sources.sinks import Sink
 from txwatch.streaming.jobs import StreamOptions, start_query, wait_for
 from txwatch.workspace import cached, concurrently, small_table
 
@@ -32,10 +34,11 @@ class Feed:
     name: str
     record: StructType
     columns: str
+    numbers: range
 
 
-TRANSACTION_FEED = Feed("transactions", TRANSACTION, ARRIVALS)
-RULE_FEED = Feed("rules", RULE, TABLES["rule_updates"])
+TRANSACTION_FEED = Feed("transactions", TRANSACTION, ARRIVALS, TRANSACTION_NUMBERS)
+RULE_FEED = Feed("rules", RULE, TABLES["rule_updates"], RULE_NUMBERS)
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,7 @@ class Arrivals:
 
     rows: DataFrame
     n_rows: int
+    last_seq: int
     batch_id: int
 
 
@@ -59,29 +63,47 @@ def no_ruled_arrivals(spark: SparkSession) -> DataFrame:
 
 
 def start_intake(
-    stream: DataFrame, handle: Callable[[Arrivals], None], options: StreamOptions, feed: Feed = TRANSACTION_FEED
+    stream: DataFrame,
+    handle: Callable[[Arrivals], None],
+    options: StreamOptions,
+    feed: Feed = TRANSACTION_FEED,
+    logged: BatchLog | None = None,
+    when_handled: Sink | None = None,
 ) -> StreamingQuery:
-    """Give `handle` each batch's valid rows, if it has any. `stream` is typed rows or decoded messages."""
+    """Give `handle` each batch's valid rows, if it has any. `stream` is typed rows or decoded messages.
+
+    Kafka messages are numbered here, behind any that `handle` has `logged`. Afterwards `when_handled`
+    gets the partition and offset of all the batch's messages.
+    """
     spark, accepted = stream.sparkSession, F.col("status") == OK
     if "status" not in stream.columns:
         status = F.when(is_valid(feed.record), OK).otherwise(BAD_VALUE)
         stream = stream.withColumns({"status": status, "payload": JSON.encode(feed.record)})
     fields = StructType.fromDDL(feed.columns)
-    typed = (F.col(field.name).cast(field.dataType) for field in fields)
-    checked = stream.select(*typed, "status", F.when(~accepted, F.col("payload")).alias("payload"))
+    typed = (F.col(field.name).cast(field.dataType) for field in fields if field.name != "seq")
+    places = ("partition_id", "msg_offset") if when_handled else ()
+    checked = stream.select("seq", *typed, *places, "status", F.when(~accepted, F.col("payload")).alias("payload"))
+    is_from_kafka = isinstance(stream.schema["seq"].dataType, StructType)
     quarantine = options.quarantine and BatchLog(spark, f"{options.quarantine}/{feed.name}", QUARANTINE)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
+        if is_from_kafka:
+            batch = numbered(batch, feed.numbers, logged and logged.read())
+        batch = batch.withColumn("seq", F.col("seq").cast("long"))
+
         def pass_on() -> None:
             if found["n_valid"]:
-                handle(Arrivals(batch.where(accepted).drop("status", "payload"), found["n_valid"], batch_id))
+                rows = batch.where(accepted).select(*fields.names)
+                handle(Arrivals(rows, found["n_valid"], found["last_seq"], batch_id))
 
         def set_aside() -> None:
             if quarantine and found["n_valid"] < found["n_rows"]:
                 quarantine.append(batch.where(~accepted), batch_id)
 
-        with cached(batch, n_valid=F.count_if(accepted)) as found:
+        with cached(batch, n_valid=F.count_if(accepted), last_seq=F.max("seq")) as found:
             concurrently(batch.sparkSession, pass_on, set_aside)
+            if when_handled:
+                when_handled(batch.select(*places), batch_id)
 
     return start_query(checked, take_in, options, feed.name)
 
@@ -94,24 +116,34 @@ class RuleBook:
     """
 
     def __init__(self, spark: SparkSession, options: StreamOptions):
-        self._log = KeyedTable(spark, f"{options.checkpoint}/rule_book", RULE_FEED.columns, lambda versions: versions)
-        self._options = options
+        self._log = BatchLog(spark, f"{options.checkpoint}/rule_book", RULE_FEED.columns)
         self._query: StreamingQuery | None = None
-        self._reload()
+        self._n_recorded, self._loaded = 0, (-1, None)
 
-    def _reload(self) -> None:
-        self._versions = RuleVersions(rule_terms(self._log.read()))
+    def _versions(self) -> RuleVersions:
+        if self._loaded[0] != self._n_recorded:
+            self._loaded = self._n_recorded, RuleVersions(rule_terms(self._log.read()))
+        return self._loaded[1]
 
     def record(self, valid_rules: DataFrame, batch_id: int) -> None:
-        self._log.upsert(valid_rules, batch_id)
-        self._reload()
+        self._log.append(valid_rules, batch_id)
+        self._n_recorded += 1
 
-    def follow(self, rules: DataFrame) -> StreamingQuery:
+    def follow(self, rules: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Start the query that records the stream `rules`."""
-        options = self._options.eager()
-        self._query = start_intake(rules, lambda new: self.record(new.rows, new.batch_id), options, RULE_FEED)
+
+        def record(updates: Arrivals) -> None:
+            self.record(updates.rows, updates.batch_id)
+
+        self._query = start_intake(rules, record, options, RULE_FEED, self._log)
         return self._query
 
+    def longest_durations(self, seq: int) -> DataFrame:
+        """Each card type's longest `duration` among the rule in force at `seq` and any read ahead of their turn."""
+        versions = self._log.read().withColumn("until", F.lead("seq").over(version_order()))
+        current = versions.where(F.col("until").isNull() | (F.col("until") > seq))
+        return current.groupBy("card_type").agg(F.max("duration").cast("long").alias("duration"))
+
     def apply_to(self, transactions: DataFrame, catch_up: bool = True) -> DataFrame:
         """The transactions that have a rule, ready for scoring.
 
@@ -119,4 +151,4 @@ class RuleBook:
         """
         if catch_up and self._query:
             wait_for(self._query)
-        return self._versions.join_to(transactions).select(*SCORING_COLUMNS)
+        return self._versions().join_to(transactions).select(*SCORING_COLUMNS)

@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txwatch.settings import overridden
 from txwatch.sources.sinks import Sink
 from txwatch.workspace import Folder, cached
 
@@ -20,9 +18,10 @@ MICRO_BATCHES = {
     # Listing a few hundred batch folders is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = {
-    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # On a local disk, the default manager starts a process for every rename.
@@ -37,16 +36,16 @@ LOCAL_CHECKPOINTS = {
 class StreamOptions:
     """How a live job runs.
 
-    It takes a micro-batch and checkpoints under `checkpoint` every `interval`. State is kept in
-    `shards` records, spread over `partitions` tasks; both are fixed by the first start. A batch
-    rewrites only the shards that it touches, so allow one shard per few hundred cards or fewer.
+    It takes a micro-batch and checkpoints under `checkpoint` every `interval`. Cards are scored in
+    `shards` groups, spread over `partitions` tasks; both are fixed by the first start. A task holds one
+    shard's new rows at a time, so allow a shard per 100,000 rows of the largest backlog to be expected.
     Rejected input is kept under `quarantine`, and `settings` are Spark settings for this job alone.
     """
 
     checkpoint: str
     quarantine: str | None = None
     interval: str = "2 seconds"
-    shards: int = 4096
+    shards: int = 1024
     partitions: int | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
 
@@ -54,31 +53,36 @@ class StreamOptions:
         """For a query that follows another, and should not add a wait of its own."""
         return replace(self, interval="0 seconds")
 
-    def shard_of(self, spark: SparkSession, *keys: str) -> Column:
+    def one_batch(self) -> StreamOptions:
+        """For a query that takes a single micro-batch and then waits to be stopped."""
+        return replace(self, interval="100000 days")
+
+    def fixed_shards(self, spark: SparkSession) -> int:
+        """The number of shards with which the job was first started."""
         saved = Folder(spark, f"{self.checkpoint}/shards")
         if not saved.names():
             (saved / str(self.shards)).create()
-        return F.pmod(F.xxhash64(*keys), F.lit(int(saved.names()[0])))
+        return int(saved.names()[0])
 
 
-def start_writer(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions, name: str) -> StreamingQuery:
-    """Start a query under `<checkpoint>/<name>`, with state off the heap unless the session says otherwise."""
-    settings = dict(MICRO_BATCHES)
-    if not spark.conf.get(STATE_PROVIDER, None):
-        settings.update(ROCKSDB)
-    if Folder(spark, options.checkpoint).is_local():
-        settings.update(LOCAL_CHECKPOINTS)
-    if options.partitions:
-        settings["spark.sql.shuffle.partitions"] = options.partitions
-    with overridden(spark, {**settings, **options.settings}):
-        return writer.option("checkpointLocation", f"{options.checkpoint}/{name}").start()
+def checkpointed_writer(stream: DataFrame, options: StreamOptions, name: str) -> DataStreamWriter:
+    """A writer under `<checkpoint>/<name>`. Its settings go to a copy of the session, so no other job sees them."""
+    spark = stream.sparkSession
+    session = spark._jsparkSession.cloneSession()
+    local = LOCAL_CHECKPOINTS if Folder(spark, options.checkpoint).is_local() else {}
+    tasks = {"spark.sql.shuffle.partitions": options.partitions} if options.partitions else {}
+    for key, value in {**MICRO_BATCHES, **ROCKSDB, **local, **tasks, **options.settings}.items():
+        session.conf().set(key, str(value))
+    moved = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(session, stream._jdf.logicalPlan())
+    writer = DataFrame(moved, SparkSession(spark.sparkContext, session)).writeStream
+    return writer.option("checkpointLocation", f"{options.checkpoint}/{name}")
 
 
 def start_query(
     stream: DataFrame, sink: Sink, options: StreamOptions, name: str, mode: str = "append"
 ) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(processingTime=options.interval)
-    return start_writer(stream.sparkSession, writer, options, name)
+    writer = checkpointed_writer(stream, options, name)
+    return writer.outputMode(mode).foreachBatch(sink).trigger(processingTime=options.interval).start()
 
 
 def start_stateful_query(
@@ -112,6 +116,13 @@ def wait_for(query: StreamingQuery) -> None:
         raise RuntimeError(f"Streaming query {query.id} was stopped while another depended on it.")
 
 
+def wait_for_first_batch(query: StreamingQuery) -> None:
+    """Wait until `query` has finished one micro-batch, or has found nothing to read."""
+    while not query.status["message"].startswith("Waiting"):
+        if query.awaitTermination(0.02):
+            raise RuntimeError(f"Streaming query {query.id} was stopped before its first batch.")
+
+
 class LiveJob:
     """Running queries, listed so that each is fed by those before it. Leaving a `with` block stops them."""
 
@@ -129,6 +140,11 @@ class LiveJob:
         for query in self.queries:
             wait_for(query)
 
+    def settle_first_batch(self) -> None:
+        """Wait until the first micro-batch of the first query has reached the sinks."""
+        wait_for_first_batch(self.queries[0])
+        LiveJob(*self.queries[1:]).catch_up()
+
     def finish(self) -> None:
         """Catch up at the end of the input, holding nothing back."""
         self.catch_up()

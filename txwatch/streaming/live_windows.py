@@ -1,8 +1,9 @@
 """Trailing windows over a stream, with the same results as `window_totals` however it is batched.
 
 History lives in Spark's state store as one total per key and second, so its size follows the time
-that windows cover and not the traffic. Spark has no broadcast state, and one query cannot sample
-its own input, so rows are prepared by an earlier query and handed over through a queue of files.
+that windows cover and not the traffic; only a spec with functions keeps every row. Spark has no
+broadcast state, and one query cannot sample its own input, so rows are prepared by an earlier query
+and handed over through a queue of files.
 
 A key that is busy within a batch is cut into runs there. Only the summaries of its runs visit its
 state, which answers with their history; the rows themselves are scored afterwards, a run to a task.
@@ -10,16 +11,10 @@ state, which answers with their history; the rows themselves are scored afterwar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import replace
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from txwatch.functions.measures import max_of
 from txwatch.operators.lookup import join_lookup
@@ -31,25 +26,31 @@ from txwatch.settings import ROWS_PER_RUN
 from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.sources.sinks import Sink
 from txwatch.streaming.jobs import StreamOptions, start_query, wait_for
-from txwatch.streaming.window_state import SEED_BATCH, ShardStep, unpack_history
+from txwatch.streaming.window_state import (
+    BUCKET_STARTS,
+    BUCKET_STATE,
+    KEY_STATE,
+    RETENTION,
+    SEED_BATCH,
+    WindowProcessor,
+    plain_name,
+)
 from txwatch.workspace import Folder, cached
 
-CLOCK = "_clock"
+CLOCK = "clock"
 
 
 class LiveWindows:
     """The stateful query of a live job: `start` it, then `submit` each micro-batch from the query before.
 
     `like` is any table with the columns that will be submitted: strings and numbers, with no nulls
-    among integers too large for a double. With `expires_at`, timers also drop each row once the
-    submitted clock has passed that time, which clears the keys that have gone idle.
+    among integers too large for a double. If `expiring`, each batch comes with a clock and a retention,
+    by which timers drop old history even of the keys that have gone idle.
     """
 
-    def __init__(self, like: DataFrame, spec: WindowSpec, options: StreamOptions, expires_at: Column | None = None):
-        self._expiring = expires_at is not None
-        if self._expiring:
-            spec = replace(spec, measures={**spec.measures, "expires_at": max_of(expires_at)})
+    def __init__(self, like: DataFrame, spec: WindowSpec, options: StreamOptions, expiring: bool = False):
         self._spark, self._spec, self._options, self._columns = like.sparkSession, spec, options, like.columns
+        self._expiring = expiring
         self._query: StreamingQuery | None = None
         located = like.withColumn(RUN, F.lit(WHOLE_KEY))
         queued = self._stamped(self._to_score(located), 0)
@@ -60,7 +61,8 @@ class LiveWindows:
         return self._spec.prepare(located).withColumn(ROLE, F.lit(ROW))
 
     def _stamped(self, rows: DataFrame, clock: int | None) -> DataFrame:
-        return rows.withColumn(CLOCK, F.timestamp_seconds(F.lit(clock))) if self._expiring else rows
+        """A watermark starts at the epoch, so an earlier clock is moved up to survive it."""
+        return rows.withColumn(CLOCK, F.timestamp_seconds(F.lit(max(clock, 1)))) if self._expiring else rows
 
     def _padded(self, summaries: DataFrame) -> DataFrame:
         """Summary rows in the queue's schema. A null would make pandas turn a column of integers into floats."""
@@ -82,11 +84,21 @@ class LiveWindows:
             rows = running_totals(rows, spec.keys, spec.order, onward={"_horizon": max_of(CUTOFF)})
             rows = rows.where(F.col(TIME) >= F.col("_horizon"))
         totals = (measure.aggregate(name).alias(name) for name, measure in zip(layout.values, spec.measures.values()))
-        self._queue.append(self._padded(rows.groupBy(*spec.keys, TIME).agg(*totals)), SEED_BATCH)
-
-    def submit(self, rows: DataFrame, batch_id: int, at_most: int | None = None, clock: int | None = None) -> None:
+        entries = rows.select(*spec.keys, TIME, *layout.values)
+        entries = entries if spec.functions else entries.groupBy(*spec.keys, TIME).agg(*totals)
+        self._queue.append(self._padded(entries), SEED_BATCH)
+
+    def submit(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        at_most: int | None = None,
+        clock: int | None = None,
+        retention: DataFrame | None = None,
+    ) -> None:
         """Queue rows that come after all earlier ones. `at_most` bounds their number, if that is known.
 
+        `retention` tells for each value of the last key how many `seconds` before the `clock` to keep.
         A batch is published only when the one before has been scored, so the stateful query never
         faces a backlog in which an ordinary key has grown large.
         """
@@ -101,7 +113,14 @@ class LiveWindows:
             busy = self._busy_rows.read([batch_id])
             ordinary = join_lookup(queued, busy.select(*spec.keys).distinct(), spec.keys, "left_anti")
             queued = self._padded(ordinary).unionByName(self._padded(summarize_runs(busy, spec)))
-        self._queue.append(self._stamped(queued, clock), batch_id, before_publishing=lambda: wait_for(self._query))
+        if retention is not None:
+            terms = retention.select(spec.keys[-1], F.col("seconds").alias(TIME), F.lit(RETENTION).alias(ROLE))
+            queued = self._padded(queued).unionByName(self._padded(terms))
+        self._queue.append(self._stamped(queued, clock), batch_id, before_publishing=self.catch_up)
+
+    def catch_up(self) -> None:
+        """Wait until all submitted rows have reached the sink."""
+        wait_for(self._query)
 
     def start(self, sink: Sink) -> StreamingQuery:
         """Start giving `sink` the submitted rows with their window totals."""
@@ -124,33 +143,31 @@ class LiveWindows:
         spec, queued = self._spec, self._queue.stream()
         working = queued.drop(CLOCK).schema
         answered = (*self._columns, "batch", RUN, ROLE, TIME, *spec.layout.values)
-        answers = StructType([working[name] for name in answered] + spec.total_fields(working))
-        step = ShardStep(spec.layout, spec.order, to_arrow_schema(working), to_arrow_schema(answers), self._expiring)
+        answers = StructType([working[name] for name in answered] + spec.total_fields(working)).toNullable()
 
-        timers = GroupStateTimeout.NoTimeout
+        n_shards = self._options.fixed_shards(self._spark)
+        shard, timing = F.pmod(F.xxhash64(*spec.keys), F.lit(n_shards)), []
         if self._expiring:
+            every_shard = F.sequence(F.lit(0), F.lit(n_shards - 1))
+            shard = F.explode(F.when(F.col(ROLE) == RETENTION, every_shard).otherwise(F.array(shard)))
             # The submitted clock never goes back, so this watermark drives timers and drops no row.
-            queued, timers = queued.withWatermark(CLOCK, "1 second"), GroupStateTimeout.EventTimeTimeout
-        arrays = StructType([StructField(field.name, ArrayType(field.dataType)) for field in answers])
-        return (
-            queued.withColumn("_shard", self._options.shard_of(self._spark, *spec.keys))
-            .groupBy("_shard")
-            .applyInPandasWithState(step.advance, arrays, "history BINARY", "append", timers)
-            .select(F.inline(F.arrays_zip(*answers.names)))
-        )
+            queued, timing = queued.withWatermark(CLOCK, "1 second"), [CLOCK]
+        plain = (F.col(name).alias(plain_name(name)) for name in working.names)
+        processor = WindowProcessor(spec.layout, spec.order, working, answers)
+        shards = queued.select(shard.alias("shard"), *plain, *timing).groupBy("shard")
+        return shards.transformWithStateInPandas(processor, answers, "Append", "EventTime" if timing else "None")
 
     def read_state(self) -> DataFrame:
         """The history in the checkpoint, whether or not the job is running: each key's measures per second."""
-        spec, layout = self._spec, self._spec.layout
-        schema = StructType([self._queue.schema[name] for name in (*spec.keys, TIME, *layout.values)]).toNullable()
+        spec, entry = self._spec, [TIME, *self._spec.layout.values]
+        history, checkpoint = self._queue.read([]).select(*spec.keys, *entry), f"{self._options.checkpoint}/windows"
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for shard in batch["history"]:
-                    yield from unpack_history(shard.as_py()).to_batches()
+        def entries_of(state: str, *more: str) -> DataFrame:
+            stored = self._spark.read.format("statestore").option("stateVarName", state).load(checkpoint)
+            arrays = stored.select("user_map_key.*", "user_map_value.*")
+            return arrays.select(*spec.keys, F.inline(F.arrays_zip(*entry)), *more)
 
-        history, checkpoint = self._queue.read([]).select(*schema.names), f"{self._options.checkpoint}/windows"
         if Folder(self._spark, f"{checkpoint}/commits").names():
-            shards = self._spark.read.format("statestore").load(checkpoint)
-            history = shards.select("value.groupState.history").mapInArrow(unpack, schema)
+            loose = entries_of(KEY_STATE, BUCKET_STARTS).where(~F.array_contains(BUCKET_STARTS, F.col(TIME)))
+            history = loose.drop(BUCKET_STARTS).unionByName(entries_of(BUCKET_STATE))
         return history.toDF(*spec.keys, spec.time, *spec.measures)

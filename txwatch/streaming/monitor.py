@@ -3,28 +3,48 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.functions.alerts import ALERT_TABLE, alert_message
+from txwatch.functions.aggregates import Aggregate
+from txwatch.functions.alerts import ALERT_COLUMNS, ALERT_TABLE, alert_message
 from txwatch.functions.clock import arrival_second
-from txwatch.operators.scoring import rule_window
-from txwatch.sources.codecs import CODECS, Codec
+from txwatch.operators.scoring import decide, rule_window
+from txwatch.plans.inputs import Inputs
+from txwatch.sources.codecs import CODECS
 from txwatch.sources.outputs import BatchLog
 from txwatch.sources.sinks import AlertLines, AlertMessages, Sink, fan_out
-from txwatch.sources.tables import read_table
-from txwatch.streaming.intake import Arrivals, RuleBook, no_ruled_arrivals
-from txwatch.streaming.jobs import LiveJob, StreamOptions
+from txwatch.streaming.feeds import GroupPositions
+from txwatch.streaming.intake import Arrivals, RuleBook, no_ruled_arrivals, start_intake
+from txwatch.streaming.jobs import LiveJob, StreamOptions, start_chain
 from txwatch.streaming.live_windows import LiveWindows
 from txwatch.streaming.progress import Progress
-from txwatch.streaming.replay import IN_LOCKSTEP, WITH_RESTART, Pace, Replay
-from txwatch.streaming.scoring import start_scoring, start_scoring_queries
+from txwatch.streaming.replay import STRAIGHT_THROUGH, WITH_RESTART, Pace, replay
+from txwatch.streaming.scoring import Position, seen_from, start_scoring
 from txwatch.workspace import output_folder
 
 PUBLISHED_ALERTS = f"{ALERT_TABLE}, message STRING, alerted_at BIGINT"
 
+Format = Literal["json", "avro"]
+
+
+@dataclass(frozen=True)
+class Formats:
+    """The message format of each feed, so that producers and readers can migrate one at a time."""
+
+    transactions: Format = "json"
+    rules: Format = "json"
+    alerts: Format = "json"
+
+    def decode(self, transactions: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return CODECS[self.transactions].decode_transactions(transactions), CODECS[self.rules].decode_rules(rules)
+
 
 def _as_alerts(sink: Sink) -> Sink:
     """Word and stamp the alerts. The clock is read once per batch, so that all sinks see the same rows."""
@@ -37,52 +57,78 @@ def _as_alerts(sink: Sink) -> Sink:
 
 
 def start_monitor(
-    transactions: DataFrame, rules: DataFrame, codec: Codec, sink: Sink, options: StreamOptions
+    transactions: DataFrame,
+    rules: DataFrame,
+    formats: Formats,
+    sink: Sink,
+    options: StreamOptions,
+    aggregates: Mapping[str, Aggregate] | None = None,
+    positions: GroupPositions | None = None,
 ) -> LiveJob:
     """Decode two streams of messages, score every arrival and give the alerts to `sink`.
 
     Positions, rules and history are checkpointed together, so a job that is started again with the
-    same options goes on where it stopped, and every alert is delivered at least once.
+    same options goes on where it stopped, and every alert is delivered at least once. With `positions`,
+    the job takes over from a consumer group, and saves how far it has published.
     """
-    decoded = codec.decode_transactions(transactions), codec.decode_rules(rules)
-    return start_scoring(*decoded, _as_alerts(sink), options)
+    decoded = formats.decode(positions.unread(transactions) if positions else transactions, rules)
+    return start_scoring(*decoded, _as_alerts(sink), options, None, aggregates, positions and positions.save)
 
 
 def start_unordered_monitor(
-    transactions: DataFrame, rules: DataFrame, codec: Codec, sink: Sink, options: StreamOptions, lateness: int = 10
+    transactions: DataFrame,
+    rules: DataFrame,
+    formats: Formats,
+    sink: Sink,
+    options: StreamOptions,
+    lateness: int = 10,
+    turns: Sequence[Literal["transactions", "rules"]] = (),
 ) -> LiveJob:
     """`start_monitor` for feeds that move at their own pace, with history that clears itself.
 
-    Neither feed waits for the other, so a transaction meets only the rules that have been read by
-    then. Timers drop an entry `lateness` seconds after its window has
-    passed, even if its user never pays again. They follow the arrival times of transactions alone.
+    Neither feed waits for the other, so a transaction meets only the rules that have been read by then.
+    Timers drop an entry once it lies `lateness` seconds beyond the duration of the rule current when they
+    fire, even if its user never pays again. They follow the arrival times of transactions alone.
+
+    Each of the `turns` first lets one feed read a micro-batch alone, for a backtest that must be repeatable.
     """
-    spark = transactions.sparkSession
-    book, progress = RuleBook(spark, options), Progress(spark, options, arrival_second())
-    expires_at = F.col("created_at") + F.col("duration") + lateness
-    windows = LiveWindows(no_ruled_arrivals(spark), rule_window(erasing=True), options, expires_at)
+    spark, (transactions, rules) = transactions.sparkSession, formats.decode(transactions, rules)
+    book, progress, publish = RuleBook(spark, options), Progress(spark, options, arrival_second()), _as_alerts(sink)
+    windows = LiveWindows(no_ruled_arrivals(spark), rule_window(erasing=True), options, expiring=True)
 
     def score(arrivals: Arrivals) -> None:
-        now = progress.advance(arrivals)
-        windows.submit(book.apply_to(arrivals.rows, catch_up=False), arrivals.batch_id, arrivals.n_rows, now)
+        ruled, (_, now) = book.apply_to(arrivals.rows, catch_up=False), progress.advance(arrivals)
+        retention = book.longest_durations(arrivals.last_seq).withColumn("seconds", F.col("duration") + lateness)
+        windows.submit(ruled, arrivals.batch_id, arrivals.n_rows, now, retention)
 
-    transactions, rules = codec.decode_transactions(transactions), codec.decode_rules(rules)
-    return LiveJob(*start_scoring_queries(transactions, score, rules, book, windows, _as_alerts(sink), options))
+    readers = {"transactions": partial(start_intake, transactions, score), "rules": partial(book.follow, rules)}
+    start_windows = partial(windows.start, lambda totalled, batch_id: publish(decide(totalled), batch_id))
+    if turns:
+        with LiveJob(start_windows()) as scoring:
+            for feed in turns:
+                with LiveJob(readers[feed](options.one_batch())) as reading:
+                    reading.settle_first_batch()
+            scoring.catch_up()
+    return LiveJob(*start_chain(*(partial(read, options) for read in readers.values()), start_windows))
 
 
 def _replay_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace, feed: str, start: Callable[..., LiveJob]
+    inputs: Inputs,
+    output: str,
+    pace: Pace,
+    formats: Formats,
+    start: Callable[..., LiveJob] = start_monitor,
+    only: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Writes alerts to `messages`, `printed` and `alert_log`, and bad input to `quarantine`."""
-    output, codec = output_folder(spark, output_dir), CODECS[feed]
-    log = BatchLog(spark, f"{output}/alert_log", PUBLISHED_ALERTS)
+    log = BatchLog(inputs.spark, f"{output}/alert_log", PUBLISHED_ALERTS)
     sink = fan_out(
-        AlertMessages(spark, f"{output}/messages", codec).append,
-        AlertLines(spark, f"{output}/printed").append,
+        AlertMessages(inputs.spark, f"{output}/messages", CODECS[formats.alerts]).append,
+        AlertLines(inputs.spark, f"{output}/printed").append,
         log.append,
     )
-    replay = Replay(output, pace, *(read_table(spark, data_dir, f"{kind}_{feed}") for kind in ("transaction", "rule")))
-    replay.play(lambda: start(replay.leader, replay.follower, codec, sink, replay.options))
+    tables = f"transaction_{formats.transactions}", f"rule_{formats.rules}"
+    replay(inputs, output, pace, tables, partial(start, formats=formats, sink=sink), only)
     return log.read()
 
 
@@ -90,18 +136,59 @@ def monitor_json_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = WITH_RESTART
 ) -> DataFrame:
     """Run the live application over the stored JSON feeds, and return its alerts."""
-    return _replay_monitor(spark, data_dir, output_dir, pace, "json", start_monitor)
+    return _replay_monitor(Inputs(spark, data_dir), output_folder(spark, output_dir), pace, Formats())
 
 
 def monitor_avro_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = WITH_RESTART
 ) -> DataFrame:
     """Run the live application over the stored Avro feeds, and return its alerts."""
-    return _replay_monitor(spark, data_dir, output_dir, pace, "avro", start_monitor)
+    formats = Formats("avro", "avro", "avro")
+    return _replay_monitor(Inputs(spark, data_dir), output_folder(spark, output_dir), pace, formats)
+
+
+def monitor_mixed_formats(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = STRAIGHT_THROUGH,
+    transaction_format: Format = "avro",
+    rule_format: Format = "json",
+    alert_format: Format = "json",
+) -> DataFrame:
+    """Run the live application over the stored feeds of a format each, and return its alerts."""
+    formats = Formats(transaction_format, rule_format, alert_format)
+    return _replay_monitor(Inputs(spark, data_dir), output_folder(spark, output_dir), pace, formats).drop("alerted_at")
+
+
+def monitor_group_takeover(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = STRAIGHT_THROUGH,
+    group: str = "scoring",
+    taken_over_at: datetime = datetime(2025, 4, 7),
+    rules_from: Position = "earliest",
+) -> DataFrame:
+    """Take over scoring the stored JSON feeds from `group`, work off its backlog, and return the alerts.
+
+    The group's new positions are saved in `positions`.
+    """
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    positions = GroupPositions(spark, output, group)
+    positions.take_over(inputs.table("transaction_json"), inputs.table("offset_commits"), taken_over_at)
+    start, only = partial(start_monitor, positions=positions), {"rule_json": seen_from(rules_from, taken_over_at)}
+    return _replay_monitor(inputs, output, pace, Formats(), start, only).select(*ALERT_COLUMNS)
 
 
 def monitor_unordered_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = IN_LOCKSTEP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 4
 ) -> DataFrame:
-    """Run the application with independent feeds and self-clearing history over the stored JSON feeds."""
-    return _replay_monitor(spark, data_dir, output_dir, pace, "json", start_unordered_monitor)
+    """Run the application with independent feeds and self-clearing history over the stored JSON feeds.
+
+    Each feed is read in `batches` parts on a schedule of its own. The rules stall after their first part while
+    half of the transactions are scored, and then run ahead to their end.
+    """
+    turns = ["rules", *["transactions"] * (batches // 2), *["rules"] * (batches - 1)]
+    start = partial(start_unordered_monitor, turns=turns)
+    return _replay_monitor(Inputs(spark, data_dir), output_folder(spark, output_dir), Pace(batches), Formats(), start)

@@ -5,14 +5,11 @@ Spark's watermark moves only between micro-batches, so what it calls late depend
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.operators.slices import slice_ends, slice_number
-from txwatch.settings import ROWS_PER_RUN
+from txwatch.functions.measures import max_of
+from txwatch.operators.running import running_totals
 from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.streaming.intake import Arrivals
 from txwatch.streaming.jobs import StreamOptions
@@ -25,31 +22,20 @@ class Progress:
         self._spark, self._clock = spark, clock
         self._saved = BatchLog(spark, f"{options.checkpoint}/progress", "progress BIGINT", WORKING_BATCHES)
 
-    def advance(self, arrivals: Arrivals) -> int:
-        """The progress after this batch."""
-        return self._at_slice_starts(arrivals, F.lit(0), 1)[-1]
-
-    def mark(self, arrivals: Arrivals) -> tuple[DataFrame, int]:
-        """The rows with the `progress` made before each, null for the very first, and that after the batch.
-
-        The batch is scanned in slices of `seq`, each starting from the maxima of those before it.
-        """
-        n_slices = max(2, math.ceil(arrivals.n_rows / ROWS_PER_RUN.of(self._spark)))
-        number = slice_number(F.col("seq"), slice_ends(arrivals.rows, F.col("seq"), n_slices))
-        starts = self._at_slice_starts(arrivals, number, n_slices)
-        earlier = Window.partitionBy("_slice").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-        progress = F.greatest(F.max(self._clock).over(earlier), F.get(F.lit(starts), "_slice"))
-        return arrivals.rows.withColumn("_slice", number).withColumn("progress", progress).drop("_slice"), starts[-1]
-
-    def _at_slice_starts(self, arrivals: Arrivals, number: Column, n_slices: int) -> list[int | None]:
-        carried = self._saved.read_previous(arrivals.batch_id).select(F.lit(-1), "progress")
-        clocks = arrivals.rows.select(number.alias("slice"), self._clock.alias("clock")).union(carried)
-        peaks = dict(clocks.groupBy("slice").max("clock").collect())
+    def advance(self, arrivals: Arrivals) -> tuple[int | None, int]:
+        """The progress before this batch, if there was any, and after it."""
+        carried = self._saved.read_previous(arrivals.batch_id)
+        clocks = arrivals.rows.select(self._clock.alias("clock")).unionByName(carried, allowMissingColumns=True)
+        before, after = clocks.agg(F.max("progress"), F.max(F.coalesce("clock", "progress"))).first()
+        reached = self._spark.range(1, numPartitions=1).select(F.lit(after).cast("long").alias("progress"))
+        self._saved.append(reached, arrivals.batch_id)
+        return before, after
 
-        def later(so_far: int | None, peak: int | None) -> int | None:
-            return max((value for value in (so_far, peak) if value is not None), default=None)
+    def mark(self, arrivals: Arrivals, before: int | None) -> DataFrame:
+        """The rows with the `progress` made before each, which is null for the very first."""
+        marked = running_totals(arrivals.rows, [], ["seq"], before={"progress": max_of(self._clock)})
+        return marked.withColumn("progress", F.greatest("progress", F.lit(before)))
 
-        starts = list(accumulate(map(peaks.get, range(-1, n_slices)), later))
-        reached = self._spark.range(1, numPartitions=1).select(F.lit(starts[-1]).cast("long").alias("progress"))
-        self._saved.append(reached, arrivals.batch_id)
-        return starts
+    def reached(self) -> int:
+        """The progress after the last batch, of which there must be one."""
+        return self._saved.read(self._saved.batches()[-1:]).first().progress

@@ -1,113 +1,119 @@
-"""Playing stored tables to a live job in arrival order, to backtest it or to rebuild its state."""
+"""Running a live job over stored tables in arrival order, to backtest it or to rebuild its state.
+
+The tables are ordinary file streams, which Spark reads oldest file first. A folder whose files are in
+arrival order is read in place. Any other table is first written once in ranges of that order.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txwatch.operators.slices import slice_ends, slice_number
-from txwatch.settings import BYTES_PER_BATCH
-from txwatch.streaming.jobs import LiveJob, StreamOptions, wait_for
+from txwatch.operators.slices import share_before
+from txwatch.plans.inputs import Inputs
+from txwatch.sources.tables import stream_files, table_path
+from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.workspace import Folder, concurrently, stored_bytes
 
-STORED_BYTES_PER_SHARD = 128 << 10
-STORED_BYTES_PER_TASK = 8 << 20
-SHARDS_PER_TASK = 3
+# Tasks and files are as many as the cluster has cores, unless each would get less than this.
+LEAST_TASK_BYTES = 256 << 10
+
+# A shard's rows of one batch are held in memory together, so larger batches get more shards.
+STORED_BYTES_PER_SHARD = 2 << 20
+SHARDS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class Pace:
-    """A replay takes at least `batches` micro-batches, and may stop and resume after `stop_after` of them.
+    """A table of any size is read in about `batches` micro-batches.
 
-    In `lockstep` the job settles before each slice of the leader, so that even a job whose feeds
-    race each other gives the same result every time.
+    The job is stopped and resumed after each of the first `stop_after` of them.
     """
 
     batches: int = 3
-    stop_after: int | None = None
-    lockstep: bool = False
+    stop_after: int = 0
 
 
 STRAIGHT_THROUGH = Pace()
 WITH_RESTART = Pace(stop_after=1)
-IN_LOCKSTEP = Pace(lockstep=True)
-
 
-def _state_sizing(spark: SparkSession, table_bytes: int, batch_bytes: int) -> tuple[int, int]:
-    """Shards and tasks. Each shard that a batch touches costs a call, plus the size of its state."""
-    shards = max(2 * SHARDS_PER_TASK, math.isqrt(table_bytes * batch_bytes) // STORED_BYTES_PER_SHARD)
-    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), shards // SHARDS_PER_TASK)
-    return shards, max(usual, batch_bytes // STORED_BYTES_PER_TASK)
 
+def replay(
+    inputs: Inputs,
+    folder: str,
+    pace: Pace,
+    tables: Sequence[str],
+    start: Callable[..., LiveJob],
+    only: Mapping[str, Column] | None = None,
+) -> StreamOptions:
+    """Run the job `start(*streams, options=...)` to the end of `tables`, or of their rows that `only` selects.
 
-class Replay:
-    """Tables as file streams. `leader` is cut into consecutive slices of `position`, and `follower` alike.
-
-    Slices are written once under `<folder>/replay`, and then moved one by one into the folder that
-    the streams watch. A second replay in the same folder goes on where the first one stopped.
+    A second replay in the same `folder` goes on where the first one stopped, and takes in the rows that have
+    been added since. Returns the options with which the job can go on.
     """
-
-    def __init__(
-        self, folder: str, pace: Pace, leader: DataFrame, follower: DataFrame | None = None, position: str = "seq"
-    ):
-        spark, size = leader.sparkSession, stored_bytes(leader)
-        self._pace, self._root = pace, Folder(spark, f"{folder}/replay")
-        self._feeds = {"leader": leader} if follower is None else {"follower": follower, "leader": leader}
-        n_slices = max(pace.batches, math.ceil(size / BYTES_PER_BATCH.of(spark)))
-        shards, n_tasks = _state_sizing(spark, size, size // n_slices)
-        if not (self._root / "inbox").exists():
-            self._stage(F.col(position), n_slices, n_tasks)
-
-        self.options = StreamOptions(f"{folder}/checkpoint", f"{folder}/quarantine", shards=shards, partitions=n_tasks)
-        self.options = self.options.eager()
-        self.leader = self._watch("leader")
-        self.follower = None if follower is None else self._watch("follower")
-
-    def _stage(self, position: Column, n_slices: int, files_per_slice: int) -> None:
-        leader = self._feeds["leader"]
-        number = slice_number(position, slice_ends(leader, position, n_slices))
-
-        def write(name: str) -> None:
-            sliced = self._feeds[name].withColumn("slice", number)
-            if name == "leader":
-                file = F.col("slice") * files_per_slice + F.pmod(F.hash("seq"), F.lit(files_per_slice))
-                sliced = sliced.repartitionById(n_slices * files_per_slice, file)
-            sliced.write.mode("overwrite").partitionBy("slice").parquet(f"{self._root.path}/staged/{name}")
-
-        concurrently(leader.sparkSession, *(partial(write, name) for name in self._feeds))
-
-    def _watch(self, name: str) -> DataFrame:
-        table, inbox = self._feeds[name], (self._root / f"inbox/{name}").create()
-        return table.sparkSession.readStream.schema(table.schema).parquet(inbox.path, recursiveFileLookup=True)
-
-    def _waiting(self, name: str) -> set[int]:
-        names = (self._root / f"staged/{name}").names()
-        return {int(entry.removeprefix("slice=")) for entry in names if entry.startswith("slice=")}
-
-    def _release(self, name: str, number: int) -> None:
-        if (staged := self._root / f"staged/{name}/slice={number}").exists():
-            staged.publish_as(self._root / f"inbox/{name}/{number}")
-
-    def _feed(self, job: LiveJob, numbers: list[int]) -> None:
-        for number in numbers:
-            self._release("follower", number)
-            if self._pace.lockstep:
-                job.catch_up()
-            self._release("leader", number)
-            wait_for(job.queries[0])
-
-    def play(self, start: Callable[[], LiveJob]) -> None:
-        """Run the job that `start` starts over all slices, stopping and restarting it as the pace says."""
-        numbers, stop = sorted(set().union(*map(self._waiting, self._feeds))), self._pace.stop_after or 0
-        if stop:
-            with start() as job:
-                self._feed(job, numbers[:stop])
-                job.catch_up()
-        with start() as job:
-            self._feed(job, numbers[stop:])
-            job.finish()
+    spark, size = inputs.spark, stored_bytes(inputs.table(tables[0]))
+    n_tasks = _n_tasks(inputs, size)
+    n_shards = max(n_tasks * SHARDS_PER_TASK, size // pace.batches // STORED_BYTES_PER_SHARD)
+    options = StreamOptions(f"{folder}/checkpoint", f"{folder}/quarantine", shards=n_shards, partitions=n_tasks).eager()
+
+    def stream(name: str) -> DataFrame:
+        return _in_order(inputs, name, (only or {}).get(name, F.lit(True)), Folder(spark, f"{folder}/replay"), pace)
+
+    streams = concurrently(spark, *(partial(stream, name) for name in tables))
+    for _ in range(pace.stop_after):
+        with start(*streams, options=options.one_batch()) as job:
+            job.settle_first_batch()
+    with start(*streams, options=options) as job:
+        job.finish()
+    return options
+
+
+def _n_tasks(inputs: Inputs, n_bytes: int) -> int:
+    return max(1, min(inputs.spark.sparkContext.defaultParallelism, n_bytes // LEAST_TASK_BYTES))
+
+
+def _in_order(inputs: Inputs, name: str, wanted: Column, own: Folder, pace: Pace) -> DataFrame:
+    """The `wanted` rows of a table as a stream in the order of its first column."""
+    table, stored = inputs.table(name), Folder(inputs.spark, table_path(inputs.data_dir, name))
+    copies, in_place = own / f"ordered/{name}", own / f"in_place/{name}"
+    if in_place.exists() or (stored.is_folder() and not copies.exists()):
+        n_files, is_ordered = _file_order(table)
+        if is_ordered or in_place.exists():
+            # Files that have fallen out of order since the first run are safe only within one batch.
+            files_per_batch = math.ceil(n_files / pace.batches) if is_ordered else None
+            in_place.create()
+            return stream_files(inputs.spark, stored.path, table.schema, files_per_batch).where(wanted)
+
+    files_per_batch = _n_tasks(inputs, stored_bytes(table) // pace.batches)
+    _copy_new_rows(table.where(wanted), copies.create(), pace.batches, files_per_batch)
+    return stream_files(inputs.spark, copies.path, table.schema, files_per_batch)
+
+
+def _file_order(table: DataFrame) -> tuple[int, bool]:
+    """The number of files with rows, and whether each is newer than all that hold earlier rows."""
+    position, modified = table.columns[0], F.col("_metadata.file_modification_time").alias("modified")
+    ends, by_age = (F.min(position).alias("low"), F.max(position).alias("high")), Window.orderBy("modified")
+    files = table.groupBy("_metadata.file_path", modified).agg(*ends)
+    is_out = (F.lag("high").over(by_age) > F.col("low")) | (F.lag("modified").over(by_age) == F.col("modified"))
+    return tuple(files.select(is_out.alias("is_out")).agg(F.count("*"), F.count_if("is_out") == 0).first())
+
+
+def _copy_new_rows(rows: DataFrame, copies: Folder, n_batches: int, files_per_batch: int) -> None:
+    """Add the rows that `copies` lacks as a folder of files in consecutive ranges, each newer than the one before."""
+    spark, position, n_files = rows.sparkSession, rows.columns[0], n_batches * files_per_batch
+    if earlier := [name for name in copies.names() if name.isdigit()]:
+        copied = spark.read.schema(rows.schema).parquet(copies.path, recursiveFileLookup=True)
+        rows = rows.join(copied, position, "left_anti")
+    if (share := share_before(rows, F.col(position), n_batches)) is None:
+        return
+    file = F.least(share * n_files, F.lit(n_files - 1)).cast("int")
+    with copies.draft() as draft:
+        rows.repartitionById(n_files, file).write.parquet(draft.path)
+        parts = (name for name in draft.names() if name.startswith("part-"))
+        draft.stamp_in_order(sorted(parts, key=lambda name: int(name.split("-")[1])))
+        draft.publish_as(copies / str(len(earlier)))

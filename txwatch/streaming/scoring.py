@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from txwatch.functions.aggregates import Aggregate, distinct_amounts, median_amount
 from txwatch.functions.alerts import ALERT_TABLE
 from txwatch.functions.clock import instant
-from txwatch.operators.scoring import decide, rule_window
+from txwatch.operators.scoring import custom_window, decide_custom
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
 from txwatch.sources.outputs import BatchLog, KeyedTable
@@ -20,37 +21,21 @@ from txwatch.sources.sinks import Sink, fan_out
 from txwatch.streaming.intake import Arrivals, RuleBook, no_ruled_arrivals, start_intake
 from txwatch.streaming.jobs import LiveJob, StreamOptions, start_chain
 from txwatch.streaming.live_windows import LiveWindows
-from txwatch.streaming.replay import STRAIGHT_THROUGH, WITH_RESTART, Pace, Replay
+from txwatch.streaming.replay import STRAIGHT_THROUGH, WITH_RESTART, Pace, replay
 from txwatch.streaming.window_state import SEED_BATCH
 from txwatch.workspace import output_folder
 
 Position = Literal["earliest", "latest"]
 
+TYPED_FEEDS = ("card_transactions", "rule_updates")
 STATUS_TABLE = (
     "user_id BIGINT, card_type STRING, n_scored BIGINT, n_alerts BIGINT, "
     "last_seq BIGINT, last_value DOUBLE, in_violation BOOLEAN"
 )
 
 
-def scoring_windows(spark: SparkSession, options: StreamOptions) -> LiveWindows:
-    return LiveWindows(no_ruled_arrivals(spark), rule_window(erasing=True), options)
-
-
-def start_scoring_queries(
-    transactions: DataFrame,
-    handle: Callable[[Arrivals], None],
-    rules: DataFrame,
-    book: RuleBook,
-    windows: LiveWindows,
-    sink: Sink,
-    options: StreamOptions,
-) -> list[StreamingQuery]:
-    """The three queries of live scoring: transactions to `handle`, rules to `book`, and `windows` to `sink`."""
-    return start_chain(
-        lambda: start_intake(transactions, handle, options),
-        lambda: book.follow(rules),
-        lambda: windows.start(lambda totalled, batch_id: sink(decide(totalled), batch_id)),
-    )
+def scoring_windows(spark: SparkSession, options: StreamOptions, custom: Mapping[str, Aggregate]) -> LiveWindows:
+    return LiveWindows(no_ruled_arrivals(spark), custom_window(custom, erasing=True), options)
 
 
 def start_scoring(
@@ -59,14 +44,19 @@ def start_scoring(
     sink: Sink,
     options: StreamOptions,
     earlier: tuple[DataFrame, DataFrame] | None = None,
+    aggregates: Mapping[str, Aggregate] | None = None,
+    when_published: Sink | None = None,
 ) -> LiveJob:
     """Score two streams, and give `sink` every ruled transaction with its `agg_value` and `is_alert`.
 
     `earlier` is the valid stored transactions and rules from before the streams begin. A new job
-    loads its rules and history from them in bulk, without alerting on them.
+    loads its rules and history from them in bulk, without alerting on them. Rules may also name the
+    caller's `aggregates`, which must stay the same for a checkpoint. If the transactions are messages,
+    `when_published` gets their partitions and offsets once `sink` has had their scores.
     """
     spark = transactions.sparkSession
-    book, windows = RuleBook(spark, options), scoring_windows(spark, options)
+    custom = {rule_type: aggregate.without_ranks() for rule_type, aggregate in (aggregates or {}).items()}
+    book, windows = RuleBook(spark, options), scoring_windows(spark, options, custom)
     if earlier:
         book.record(earlier[1], SEED_BATCH)
         windows.seed(book.apply_to(earlier[0]))
@@ -74,7 +64,16 @@ def start_scoring(
     def score(arrivals: Arrivals) -> None:
         windows.submit(book.apply_to(arrivals.rows), arrivals.batch_id, arrivals.n_rows)
 
-    return LiveJob(*start_scoring_queries(transactions, score, rules, book, windows, sink, options))
+    def confirm(messages: DataFrame, batch_id: int) -> None:
+        windows.catch_up()
+        when_published(messages, batch_id)
+
+    queries = start_chain(
+        lambda: start_intake(transactions, score, options, when_handled=when_published and confirm),
+        lambda: book.follow(rules, options.eager()),
+        lambda: windows.start(lambda totalled, batch_id: sink(decide_custom(totalled, custom), batch_id)),
+    )
+    return LiveJob(*queries)
 
 
 def alerts_only(sink: Sink) -> Sink:
@@ -85,18 +84,9 @@ def alert_log_in(spark: SparkSession, output: str) -> BatchLog:
     return BatchLog(spark, f"{output}/alert_log", ALERT_TABLE)
 
 
-def replay_scoring(
-    transactions: DataFrame,
-    rules: DataFrame,
-    sink: Sink,
-    output: str,
-    pace: Pace,
-    earlier: tuple[DataFrame, DataFrame] | None = None,
-) -> StreamOptions:
-    """Run `start_scoring` over stored tables, and return the options with which the job can go on."""
-    replay = Replay(output, pace, transactions, rules)
-    replay.play(lambda: start_scoring(replay.leader, replay.follower, sink, replay.options, earlier))
-    return replay.options
+def seen_from(position: Position, started_at: datetime) -> Column:
+    """Whether a job that starts reading a feed at `position` sees a row."""
+    return {"earliest": F.lit(True), "latest": F.col("arrived_at") >= instant(started_at)}[position]
 
 
 def stream_alerts_restart(
@@ -105,7 +95,24 @@ def stream_alerts_restart(
     """Score the typed feeds live, stopping midway and resuming from the checkpoint; returns the `alert_log`."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     log = alert_log_in(spark, output)
-    replay_scoring(inputs.deliveries, inputs.table("rule_updates"), alerts_only(log.append), output, pace)
+    replay(inputs, output, pace, TYPED_FEEDS, partial(start_scoring, sink=alerts_only(log.append)))
+    return log.read()
+
+
+def stream_custom_aggregates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = WITH_RESTART,
+    aggregates: Mapping[str, Aggregate] | None = None,
+) -> DataFrame:
+    """Score live with the caller's `aggregates` too, by default a MEDIAN and a COUNT of different amounts."""
+    if aggregates is None:
+        aggregates = {"MEDIAN": median_amount(), "COUNT": distinct_amounts()}
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    log = alert_log_in(spark, output)
+    start = partial(start_scoring, sink=alerts_only(log.append), aggregates=aggregates)
+    replay(inputs, output, pace, TYPED_FEEDS, start)
     return log.read()
 
 
@@ -123,11 +130,9 @@ def stream_alerts_cold_start(
     From 'latest', a feed's earlier rows are unseen, so a card type goes unchecked until its next rule.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    seen = {"earliest": F.lit(True), "latest": F.col("arrived_at") >= instant(started_at)}
-    transactions = inputs.deliveries.where(seen[transactions_from])
-    rules = inputs.table("rule_updates").where(seen[rules_from])
+    seen = {name: seen_from(start, started_at) for name, start in zip(TYPED_FEEDS, (transactions_from, rules_from))}
     log = alert_log_in(spark, output)
-    replay_scoring(transactions, rules, alerts_only(log.append), output, pace)
+    replay(inputs, output, pace, TYPED_FEEDS, partial(start_scoring, sink=alerts_only(log.append)), seen)
     return log.read()
 
 
@@ -149,8 +154,8 @@ def stream_alerts_warm_start(
     if (cut := first_seq_from(inputs.deliveries, live_from)) is not None:
         is_live = F.col("seq") >= cut
         earlier = (inputs.transactions.where(~is_live), inputs.rules.where(~is_live))
-        live = (inputs.deliveries.where(is_live), inputs.table("rule_updates").where(is_live))
-        replay_scoring(*live, alerts_only(log.append), output, pace, earlier)
+        start = partial(start_scoring, sink=alerts_only(log.append), earlier=earlier)
+        replay(inputs, output, pace, TYPED_FEEDS, start, dict.fromkeys(TYPED_FEEDS, is_live))
     return log.read()
 
 
@@ -171,7 +176,7 @@ def status_updates(status: KeyedTable) -> Sink:
     def upsert(scored: DataFrame, batch_id: int) -> None:
         counted = scored.withColumns({"n_scored": F.lit(1), "n_alerts": F.col("is_alert").cast("int")})
         renames = {"seq": "last_seq", "agg_value": "last_value", "is_alert": "in_violation"}
-        status.upsert(status.merge(counted.withColumnsRenamed(renames)), batch_id)
+        status.upsert(counted.withColumnsRenamed(renames), batch_id)
 
     return upsert
 
@@ -186,7 +191,7 @@ def stream_alert_status(
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     status = status_table_in(spark, output)
     both = fan_out(alerts_only(alert_log_in(spark, output).append), status_updates(status))
-    replay_scoring(inputs.deliveries, inputs.table("rule_updates"), both, output, pace)
+    replay(inputs, output, pace, TYPED_FEEDS, partial(start_scoring, sink=both))
     return status.read()
 
 
@@ -196,6 +201,6 @@ def stream_history(
     """Score the typed feeds live, then read from the checkpoint what the job holds per card and second."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     alerts = alerts_only(alert_log_in(spark, output).append)
-    options = replay_scoring(inputs.deliveries, inputs.table("rule_updates"), alerts, output, pace)
-    held = scoring_windows(spark, options).read_state()
+    options = replay(inputs, output, pace, TYPED_FEEDS, partial(start_scoring, sink=alerts))
+    held = scoring_windows(spark, options, {}).read_state()
     return held.withColumnsRenamed({"count": "n_entries", "sum": "total_amount", "max": "max_amount"})

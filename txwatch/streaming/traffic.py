@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txwatch.functions.clock import HOUR, WEEK, arrival_second, period_of
+from txwatch.operators.lookup import Lookup
 from txwatch.plans.inputs import Inputs
 from txwatch.schemas import CARD
+from txwatch.settings import ROWS_PER_RUN
 from txwatch.sources.outputs import WORKING_BATCHES, BatchLog, KeyedTable, latest_by
 from txwatch.sources.sinks import Sink
 from txwatch.sources.tables import valid_transactions
 from txwatch.streaming.intake import RULE_FEED, Arrivals, start_intake
 from txwatch.streaming.jobs import LiveJob, StreamOptions, start_stateful_query
-from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, Replay
+from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, replay
 from txwatch.workspace import concurrently, output_folder
 
 CURRENT_RULES = "card_type STRING, seq BIGINT, type STRING, amount FLOAT, duration INT, n_updates BIGINT"
@@ -32,11 +35,8 @@ MATCHES = (
 LATE_AFTER_SECONDS = 10
 MICROSECONDS = 1_000_000
 
-# A join stores every transaction. Spare it a lookup per write, and batches that would only evict.
-LEAN_JOIN_STATE = {
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# A join stores every transaction. Spare it a lookup per write.
+LEAN_JOIN_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
 def stream_current_rules(
@@ -50,11 +50,13 @@ def stream_current_rules(
         return rows.groupBy("card_type").agg(*totals).select("card_type", "latest.*", "n_updates")
 
     def upsert(updates: Arrivals) -> None:
-        table.upsert(merge(updates.rows.withColumn("n_updates", F.lit(1))), updates.batch_id)
+        table.upsert(updates.rows.withColumn("n_updates", F.lit(1)), updates.batch_id)
+
+    def start(rules: DataFrame, options: StreamOptions) -> LiveJob:
+        return LiveJob(start_intake(rules, upsert, options, RULE_FEED))
 
     table = KeyedTable(spark, f"{output}/current_rules", CURRENT_RULES, merge)
-    replay = Replay(output, pace, Inputs(spark, data_dir).table("rule_updates"))
-    replay.play(lambda: LiveJob(start_intake(replay.leader, upsert, replay.options, RULE_FEED)))
+    replay(Inputs(spark, data_dir), output, pace, ["rule_updates"], start)
     return table.read()
 
 
@@ -86,8 +88,8 @@ def stream_deduplicate(
     """Pass each payment to the table `payments` once, and its redeliveries to `repeats`."""
     output = output_folder(spark, output_dir)
     payments, repeats = (BatchLog(spark, f"{output}/{name}", DELIVERIES) for name in ("payments", "repeats"))
-    replay = Replay(output, pace, Inputs(spark, data_dir).deliveries)
-    replay.play(lambda: start_deduplicating(replay.leader, payments.append, repeats.append, replay.options))
+    start = partial(start_deduplicating, firsts=payments.append, repeats=repeats.append)
+    replay(Inputs(spark, data_dir), output, pace, ["card_transactions"], start)
     return payments.read()
 
 
@@ -117,10 +119,11 @@ def stream_hourly_volume(
         fullest = latest_by("n_transactions", *rows.columns)
         return rows.groupBy("hour_start", "card_type").agg(fullest).select("latest.*")
 
+    def start(transactions: DataFrame, options: StreamOptions) -> LiveJob:
+        return LiveJob(start_stateful_query(hourly_volume(transactions), table.upsert, options, "hours", "update"))
+
     table = KeyedTable(spark, f"{output}/hourly_volume", HOURLY_VOLUME, newest)
-    replay = Replay(output, pace, Inputs(spark, data_dir).deliveries)
-    volume = hourly_volume(replay.leader)
-    replay.play(lambda: LiveJob(start_stateful_query(volume, table.upsert, replay.options, "hours", "update")))
+    replay(Inputs(spark, data_dir), output, pace, ["card_transactions"], start)
     return table.read()
 
 
@@ -130,16 +133,17 @@ def merge_counters(counters: DataFrame, transactions: DataFrame, capacity: int)
     Subtracting the count at rank `capacity` leaves fewer than `capacity` counters, each too low by
     at most the total divided by `capacity`, however the rows were batched.
     """
-    sides = F.create_map(F.lit("payer"), "user_id", F.lit("receiver"), "receiver", F.lit("all"), F.lit(0))
-    ones = transactions.select(F.explode(sides), F.lit(1))
     count, of_side = F.col("estimated_count"), Window.partitionBy("side")
-    at_capacity = F.sum(F.when(F.col("rank") == capacity, count).otherwise(0)).over(of_side)
+
+    def leaders(side: str, account: Column) -> DataFrame:
+        counted = counters.where(F.col("side") == side).union(transactions.select(F.lit(side), account, F.lit(1)))
+        totals = counted.groupBy("side", "account").agg(F.sum(count).alias("estimated_count"))
+        return totals.orderBy(count.desc(), "account").limit(capacity)
+
+    sides = {"payer": F.col("user_id"), "receiver": F.col("receiver"), "all": F.lit(0)}
+    at_capacity = F.when(F.count("*").over(of_side) == capacity, F.min(count).over(of_side)).otherwise(0)
     return (
-        counters.union(ones)
-        .groupBy("side", "account")
-        .agg(F.sum(count).alias("estimated_count"))
-        .withColumn("rank", F.row_number().over(of_side.orderBy(count.desc(), "account")))
-        .where(F.col("rank") <= capacity)
+        reduce(lambda left, right: left.union(right), map(leaders, sides, sides.values()))
         .withColumn("estimated_count", count - at_capacity)
         .where(count > 0)
     )
@@ -165,8 +169,10 @@ def stream_heavy_keys(
         merged = merge_counters(summaries.read_previous(arrivals.batch_id), arrivals.rows, capacity)
         summaries.append(merged, arrivals.batch_id)
 
-    replay = Replay(output, pace, Inputs(spark, data_dir).deliveries)
-    replay.play(lambda: LiveJob(start_intake(replay.leader, count, replay.options)))
+    def start(transactions: DataFrame, options: StreamOptions) -> LiveJob:
+        return LiveJob(start_intake(transactions, count, options))
+
+    replay(Inputs(spark, data_dir), output, pace, ["card_transactions"], start)
 
     counters, is_total = summaries.read(summaries.batches()[-1:]), F.col("side") == "all"
     n_total = counters.where(is_total).agg(F.sum("estimated_count")).first()[0] or 0
@@ -174,38 +180,29 @@ def stream_heavy_keys(
     return heavy.withColumn("n_total", F.lit(n_total).cast("long"))
 
 
-def _clocked(stream: DataFrame, time: str, disorder: str) -> DataFrame:
-    """Watermark `<time>_clock`. A watermark starts at the epoch, so earlier times are moved up to survive it."""
-    clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
-    return stream.withColumn(f"{time}_clock", clock).withWatermark(f"{time}_clock", disorder)
-
-
 def match_reviews(
-    transactions: DataFrame, reviews: DataFrame, within_seconds: int = WEEK, disorder: str = "1 day", salts: int = 4
+    transactions: DataFrame, reviews: DataFrame, within_seconds: int = WEEK, busy_ids: DataFrame | None = None
 ) -> DataFrame:
     """Join two streams: each verdict with every delivery of its payment in the `within_seconds` before.
 
-    Rows wait until both streams have moved on, so either may lag by any amount. Within a stream,
-    times may run back by `disorder`. An id's deliveries are spread over `salts` keys.
+    There is no watermark, so a row is matched however late or out of order it is read, and the join's state
+    grows with both streams. The deliveries of each `id` in `busy_ids` are spread over its `n_salts` keys; that
+    table must stay the same for a checkpoint.
     """
-    deliveries = (
-        valid_transactions(transactions)
-        .select("seq", "id", *CARD, "arrived_at", F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"))
-        .transform(_clocked, "arrived_at", disorder)
-    )
-    verdicts = (
-        reviews.dropna(subset=["transaction_id", "is_fraud"])
-        .transform(_clocked, "reviewed_at", disorder)
-        .dropDuplicates(["review_id", "reviewed_at_clock"])
-        .withColumn("review_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    # The interval only tells Spark what it may forget. It is added in the session's time zone, so it
-    # gets room for a change of clocks, and the exact test follows.
-    latest = f"arrived_at_clock + INTERVAL {within_seconds + 2 * HOUR} SECONDS"
-    near = f"reviewed_at_clock >= arrived_at_clock AND reviewed_at_clock <= {latest}"
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        if busy_ids is None:
+            return rows.withColumn("n_salts", F.lit(1))
+        return Lookup.measure(busy_ids).join_to(rows, ["id"], "left").fillna(1, "n_salts")
+
+    deliveries = with_salts(valid_transactions(transactions).select("seq", "id", *CARD, "arrived_at"))
+    deliveries = deliveries.withColumn("salt", F.pmod(F.hash("seq"), "n_salts"))
+    decided = reviews.dropna(subset=["transaction_id", "is_fraud"]).dropDuplicates(["review_id"])
+    verdicts = with_salts(decided.withColumnRenamed("transaction_id", "id"))
+    verdicts = verdicts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
     waited = F.unix_micros("reviewed_at") - F.unix_micros("arrived_at")
     return (
-        deliveries.join(verdicts, F.expr(f"id = transaction_id AND salt = review_salt AND {near}"))
+        deliveries.join(verdicts, ["id", "salt"])
         .where(waited.between(0, within_seconds * MICROSECONDS))
         .select("seq", "review_id", "id", *CARD, "is_fraud", period_of(waited, MICROSECONDS).alias("wait_seconds"))
     )
@@ -217,10 +214,14 @@ def stream_review_matching(
     """Match analysts' verdicts to transactions as both stream in, and append them to `labelled`."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     labelled = BatchLog(spark, f"{output}/labelled", MATCHES)
-    transactions = inputs.deliveries.withColumn("moment", arrival_second())
-    reviews = inputs.table("fraud_reviews").withColumn("moment", F.unix_seconds("reviewed_at"))
-    replay = Replay(output, pace, transactions, reviews, position="moment")
-    matches = match_reviews(replay.leader, replay.follower)
-    options = replace(replay.options, settings=LEAN_JOIN_STATE)
-    replay.play(lambda: LiveJob(start_stateful_query(matches, labelled.append, options, "matching")))
+    busy_ids = BatchLog(spark, f"{output}/checkpoint/busy_ids", "id BIGINT, n_salts INT")
+    n_salts = F.ceil(F.count("*") / ROWS_PER_RUN.of(spark)).cast("int").alias("n_salts")
+    busy_ids.append(inputs.transactions.groupBy("id").agg(n_salts).where("n_salts > 1"), 0)
+
+    def start(transactions: DataFrame, reviews: DataFrame, options: StreamOptions) -> LiveJob:
+        matches = match_reviews(transactions, reviews, busy_ids=busy_ids.read())
+        lean = replace(options, settings=LEAN_JOIN_STATE)
+        return LiveJob(start_stateful_query(matches, labelled.append, lean, "matching"))
+
+    replay(inputs, output, pace, ["card_transactions", "fraud_reviews"], start)
     return labelled.read()

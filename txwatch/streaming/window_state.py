@@ -1,94 +1,228 @@
-"""The stateful step of the live windows: one shard of keys through one micro-batch."""
+"""The stateful step of the live windows, on Spark's `transformWithState`.
+
+Rows are grouped into shards, so that one array computation serves many keys, but the state is not: each
+key has its own entry in a map state. Once a key has a long history, stretches of it move to time buckets in
+a second map state, and only their totals stay in its entry. A batch reads and writes the entries of the
+keys that it meets, and of their buckets just those in which a window starts or ends or a row falls.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, MapState, TimerValues
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from txwatch.functions.clock import HOUR
 from txwatch.operators.groups import number_rows, with_arrays
 from txwatch.operators.runs import RUN, WHOLE_KEY
-from txwatch.operators.window_arrays import Entries
-from txwatch.operators.window_tasks import ENTRY, ROLE, RUN_END, Layout, split_by
+from txwatch.operators.window_arrays import Entries, from_slot, is_covered, to_slot
+from txwatch.operators.window_tasks import ENTRY, ROLE, RUN_END, TIME, Layout, split_by
 
 SEED_BATCH = -1
 
-# Timers fire on the hour, so that a shard is not woken for every second that expires.
-SWEEP_SECONDS = HOUR
+# The role of a queued row whose time is how many seconds of history to keep for its value of the last key.
+RETENTION = -1
+
+KEY_STATE, BUCKET_STATE = "keys", "buckets"
+BUCKET_STARTS, BUCKET_ENDS = "bucket_starts", "bucket_ends"
+
+# A bucket holds at least this many entries, and as many as its key has buckets, so both stay near a square root.
+LEAST_BUCKET_ENTRIES = 64
 
+SWEEP_MILLISECONDS = HOUR * 1000
 
-def pack_history(table: pa.Table) -> bytes:
-    buffer = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    with pa.ipc.new_stream(buffer, table.schema, options=options) as out:
-        out.write_table(table)
-    return buffer.getvalue().to_pybytes()
+Stored = dict[tuple, tuple[list, ...]]
 
 
-def unpack_history(packed: bytes) -> pa.Table:
-    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+def plain_name(name: str) -> str:
+    """Spark hands rows to a processor as named tuples, which cannot have a leading underscore."""
+    return f"column_{name}"
 
 
-@dataclass(frozen=True)
-class ShardStep:
-    """A shard's state is an Arrow table of its keys' per-second totals.
+class KeyHistories:
+    """The `entries` of some keys, numbered by their place in `keys`, read from the state in order to be saved back.
+
+    `is_needed` tells from the first and last slots of the buckets which to read. One entry stands for any other.
+    """
 
-    It answers queued rows with their window totals, and the summary of a run with the run's history.
-    If `expiring`, the last measure is the time after which the watermark removes an entry.
+    def __init__(
+        self,
+        empty: Entries,
+        key_state: MapState,
+        bucket_state: MapState,
+        keys: Sequence[tuple],
+        is_needed: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    ):
+        self._empty, self._key_state, self._bucket_state, self._keys = empty, key_state, bucket_state, keys
+        found = map(key_state.getValue, keys) if key_state.exists() else ()
+        held = [(group, tuple(value)) for group, value in enumerate(found) if value]
+        starts, ends = (_slots(held, column) for column in (-2, -1))
+        is_read = is_needed(starts, ends)
+        addresses = zip(*(part.tolist() for part in from_slot(starts[is_read])))
+        opened = [(group, tuple(bucket_state.getValue((*keys[group], start)))) for group, start in addresses]
+
+        own = self._as_entries(held)
+        self.entries = own.take(~np.isin(own.slot, starts[is_read])).extend(self._as_entries(opened)).per_second()
+        self._unread_starts, self._unread_ends = starts[~is_read], ends[~is_read]
+        self._read_keys = {keys[group]: value for group, value in held}
+        self._read_buckets = {(*keys[group], value[0][0]): value for group, value in opened}
+
+    def _as_entries(self, stored: list[tuple[int, tuple]]) -> Entries:
+        columns = enumerate(self._empty.values, start=1)
+        values = [np.fromiter(chain.from_iterable(own[at] for _, own in stored), like.dtype) for at, like in columns]
+        return replace(self._empty, slot=_slots(stored, 0), values=values)
+
+    def save(self, entries: Entries) -> None:
+        """Store what has become of the entries, in slot order. Only values that differ are written."""
+        stays = np.isin(self._unread_starts, entries.slot)
+        for group, start in zip(*(part.tolist() for part in from_slot(self._unread_starts[~stays]))):
+            self._bucket_state.removeKey((*self._keys[group], start))
+        starts, ends = self._unread_starts[stays], self._unread_ends[stays]
+
+        new = list(_new_buckets(entries, np.isin(entries.slot, starts)))
+        buckets, is_first = {}, np.ones(len(entries.slot), bool)
+        for rows in new:
+            bucket = entries.take(rows)
+            columns = tuple(column.tolist() for column in (bucket.time, *bucket.values))
+            buckets[(*self._keys[bucket.group[0]], columns[0][0])] = columns
+            is_first[rows.start + 1 : rows.stop] = False
+        starts = np.sort(np.append(starts, entries.slot[[rows.start for rows in new]]))
+        ends = np.sort(np.append(ends, entries.slot[[rows.stop - 1 for rows in new]]))
+
+        kept = entries.condense(np.cumsum(is_first))
+        columns = [self._by_key(kept.group, column) for column in (kept.time, *kept.values)]
+        columns += (self._by_key(*from_slot(slots)) for slots in (starts, ends))
+        of_keys = {key: value for key, value in zip(self._keys, zip(*columns)) if value[0]}
+        _write_changes(self._bucket_state, self._read_buckets, buckets)
+        _write_changes(self._key_state, self._read_keys, of_keys)
+
+    def _by_key(self, groups: np.ndarray, values: np.ndarray) -> list[list]:
+        listed, bounds = values.tolist(), groups.searchsorted(np.arange(len(self._keys) + 1)).tolist()
+        return [listed[start:stop] for start, stop in pairwise(bounds)]
+
+
+def _slots(stored: list[tuple[int, tuple]], column: int) -> np.ndarray:
+    groups = np.repeat([group for group, _ in stored], [len(value[column]) for _, value in stored])
+    return to_slot(groups, np.fromiter(chain.from_iterable(value[column] for _, value in stored), np.int64))
+
+
+def _new_buckets(entries: Entries, is_bucket: np.ndarray) -> Iterator[slice]:
+    """Cut each long stretch of a key's entries between its buckets into new ones, never within a second."""
+    group, slot = entries.group, entries.slot
+    follows = np.append(False, (group[1:] == group[:-1]) & ~is_bucket[1:] & ~is_bucket[:-1])
+    bounds = np.append(np.flatnonzero(~follows), len(slot))
+    n_buckets = np.bincount(group, is_bucket)
+    for place in np.flatnonzero(np.diff(bounds) >= LEAST_BUCKET_ENTRIES):
+        start, stop = bounds[place : place + 2]
+        size = max(LEAST_BUCKET_ENTRIES, n_buckets[group[start]], (stop - start) ** 0.5)
+        cuts = np.linspace(start, stop, max(int((stop - start) / size), 1), endpoint=False).astype(int)
+        yield from (slice(*ends) for ends in pairwise([*np.unique(slot.searchsorted(slot[cuts])), stop]))
+
+
+def _write_changes(state: MapState, before: Stored, after: Stored) -> None:
+    for key in before.keys() - after.keys():
+        state.removeKey(key)
+    for key, value in after.items():
+        if before.get(key) != value:
+            state.updateValue(key, value)
+
+
+class WindowProcessor(StatefulProcessor):
+    """Answers queued rows with their window totals, and the summary of a run with the run's history.
+
+    Once a shard has been sent `RETENTION` rows, an hourly event-time timer drops what lies further behind the
+    watermark than the latest of them allow.
     """
 
-    layout: Layout
-    order: Sequence[str]
-    queued: pa.Schema
-    answers: pa.Schema
-    expiring: bool
-
-    def advance(self, _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        layout = self.layout
-        rows = pa.concat_tables(self._as_arrow(chunk) for chunk in chunks)
-        held = unpack_history(state.get[0]) if state.exists else rows.slice(0, 0)
-        keys, group = number_rows(pa.concat_tables([held.select(layout.keys), rows.select(layout.keys)]))
-        history = layout.entries(held, group[: held.num_rows])
-
-        rows = with_arrays(rows, {"_group": group[held.num_rows :]})
-        rows = rows.sort_by([(name, "ascending") for name in ("batch", RUN, "_group", *self.order)])
-        for step in split_by(rows, "batch", RUN):
+    def __init__(self, layout: Layout, order: Sequence[str], queued: StructType, answers: StructType):
+        self._layout, self._order, self._fields = layout, order, queued.toNullable()
+        self._queued, self._answers = to_arrow_schema(self._fields), to_arrow_schema(answers)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        fields, layout = self._fields, self._layout
+        key = [fields[name] for name in layout.keys]
+        entries = [StructField(name, ArrayType(fields[name].dataType)) for name in (TIME, *layout.values)]
+        bounds = [StructField(name, ArrayType(LongType())) for name in (BUCKET_STARTS, BUCKET_ENDS)]
+        self._handle = handle
+        self._key_state = handle.getMapState(KEY_STATE, StructType(key), StructType(entries + bounds))
+        address = StructType([*key, StructField("bucket_start", LongType())])
+        self._bucket_state = handle.getMapState(BUCKET_STATE, address, StructType(entries))
+        retained = [StructField(field.name, ArrayType(field.dataType)) for field in (key[-1], fields[TIME])]
+        self._retention = handle.getValueState("retention", StructType(retained))
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        queued = pa.concat_tables(map(self._as_arrow, rows))
+        if (is_retention := queued[ROLE].to_numpy() == RETENTION).any():
+            self._retain(queued.filter(is_retention), timerValues.getCurrentWatermarkInMs())
+        return iter(self._advance(queued.filter(~is_retention)) if not is_retention.all() else ())
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[pd.DataFrame]:
+        now, retention = timerValues.getCurrentWatermarkInMs() // 1000, dict(zip(*self._retention.get()))
+        oldest = ((tuple(own), value[0][0]) for own, value in self._key_state.iterator())
+        stale = {own: cutoff for own, time in oldest if time < (cutoff := now - retention[own[-1]])}
+        cutoffs = to_slot(np.arange(len(stale)), np.fromiter(stale.values(), np.int64))
+        histories = self._read(stale, lambda starts, ends: _hold_any(starts, ends, cutoffs))
+        entries = histories.entries
+        histories.save(entries.take(entries.slot >= cutoffs[entries.group]))
+        return iter(())
+
+    def _retain(self, rows: pa.Table, watermark: int) -> None:
+        self._retention.update((rows[self._layout.keys[-1]].to_pylist(), rows[TIME].to_pylist()))
+        if not list(self._handle.listTimers()):
+            self._handle.registerTimer((watermark // SWEEP_MILLISECONDS + 1) * SWEEP_MILLISECONDS)
+
+    def _read(self, keys: Iterable[tuple], is_needed: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> KeyHistories:
+        empty = self._layout.entries(self._queued.empty_table(), 0)
+        return KeyHistories(empty, self._key_state, self._bucket_state, list(keys), is_needed)
+
+    def _advance(self, rows: pa.Table) -> list[pd.DataFrame]:
+        layout = self._layout
+        keys, group = number_rows(rows.select(layout.keys))
+
+        def is_needed(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            is_listed = is_covered(starts, *layout.listed_spans(rows, group))
+            return is_listed | _hold_any(starts, ends, layout.marked_slots(rows, group))
+
+        histories = self._read(zip(*keys.to_pydict().values()), is_needed)
+        history, answers = histories.entries, []
+        in_order = [(name, "ascending") for name in ("batch", RUN, "_group", *self._order)]
+        for step in split_by(with_arrays(rows, {"_group": group}).sort_by(in_order), "batch", RUN):
             if step["batch"][0].as_py() == SEED_BATCH:
                 history = history.extend(layout.entries(step, step["_group"].to_numpy())).per_second()
             elif step[RUN][0].as_py() == WHOLE_KEY:
                 scored, history = layout.score_after(history, step, step["_group"].to_numpy())
-                yield self._answer(scored)
+                answers.append(scored)
             else:
                 for summary in split_by(step, "_group"):
                     context, history = layout.pass_run(history, summary, summary["_group"][0].as_py())
-                    yield self._answer(with_arrays(context, {ROLE: np.full(context.num_rows, ENTRY, np.int32)}))
-                    yield self._answer(summary.filter(summary[ROLE].to_numpy() == RUN_END))
-        self._save(state, keys, history)
+                    answers.append(with_arrays(context, {ROLE: np.full(context.num_rows, ENTRY, np.int32)}))
+                    answers.append(summary.filter(summary[ROLE].to_numpy() == RUN_END))
+        histories.save(history)
+        return [self._as_pandas(answer) for answer in answers]
 
     def _as_arrow(self, chunk: pd.DataFrame) -> pa.Table:
-        if chunk.empty:
-            return self.queued.empty_table()
-        return pa.table([pa.array(chunk[field.name], field.type) for field in self.queued], schema=self.queued)
-
-    def _answer(self, rows: pa.Table) -> pd.DataFrame:
-        """Each column as one array, since a stateful function's output costs Python time for every row."""
-
-        def values(field: pa.Field) -> np.ndarray:
-            return rows[field.name].to_numpy() if field.name in rows.column_names else np.full(rows.num_rows, None)
-
-        return pd.DataFrame({field.name: [values(field)] for field in self.answers})
-
-    def _save(self, state: GroupState, keys: pa.Table, history: Entries) -> None:
-        if self.expiring:
-            history = history.take(history.values[-1] >= state.getCurrentWatermarkMs() // 1000)
-        if not len(history.slot):
-            state.remove()
-            return
-        state.update((pack_history(with_arrays(keys.take(history.group), self.layout.columns(history))),))
-        if self.expiring:
-            state.setTimeoutTimestamp((int(history.values[-1].min()) // SWEEP_SECONDS + 1) * SWEEP_SECONDS * 1000)
+        columns = [pa.array(chunk[plain_name(field.name)], field.type) for field in self._queued]
+        return pa.table(columns, schema=self._queued)
+
+    def _as_pandas(self, rows: pa.Table) -> pd.DataFrame:
+        def values(field: pa.Field) -> pa.Array:
+            return rows[field.name] if field.name in rows.column_names else pa.nulls(rows.num_rows, field.type)
+
+        return pa.table({field.name: values(field) for field in self._answers}).to_pandas(types_mapper=pd.ArrowDtype)
+
+
+def _hold_any(starts: np.ndarray, ends: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    slots = np.sort(slots, axis=None)
+    return slots.searchsorted(starts) < slots.searchsorted(ends, "right")
