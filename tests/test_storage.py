@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txwatch.sources.outputs import BatchLog, KeyedTable, write_routed
-from txwatch.workspace import materialize, shared_root, small_table
+from txwatch.workspace import Folder, discard, materialize, shared_root, small_table, write_table
 
 COUNTS = "key STRING, n BIGINT"
 
@@ -13,6 +13,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3), "x").inputFiles())
 
 
+def test_only_a_materialized_table_can_be_discarded(spark, tmp_path):
+    tables = materialize(spark.range(3), "x"), write_table(spark.range(3), str(tmp_path / "named"))
+    files = [Folder(spark, table.inputFiles()[0]) for table in tables]
+    for table in tables:
+        discard(table)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

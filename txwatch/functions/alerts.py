@@ -27,11 +27,14 @@ def window_peak(span: str = "window") -> Column:
     return F.greatest(F.col(f"{span}_max"), F.lit(0.0))
 
 
+def named_aggregate(rule_type: Column, count: Column, total: Column, largest: Column) -> Column:
+    named = F.when(rule_type == "SUM", total).when(rule_type == "MAX", F.greatest(largest, F.lit(0.0)))
+    return named.otherwise(F.try_divide(total, count))
+
+
 def rule_value(span: str = "window", rule_type: str = "window_type") -> Column:
     """The aggregate that a rule names, from the columns `<span>_count`, `_sum` and `_max`."""
-    kind = F.col(rule_type)
-    named = F.when(kind == "SUM", F.col(f"{span}_sum")).when(kind == "MAX", window_peak(span))
-    return named.otherwise(window_mean(span))
+    return named_aggregate(F.col(rule_type), *(F.col(f"{span}_{name}") for name in ("count", "sum", "max")))
 
 
 def reaches_limit(value: Column, limit: str = "rule_amount") -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txwatch.operators.runs import Cuts, find_cuts
 from txwatch.settings import ROWS_PER_RUN
-from txwatch.workspace import materialize, materialize_measured
+from txwatch.workspace import discard, materialize, materialize_measured
 
 OTHER_END = {"source": "target", "target": "source"}
 
@@ -80,7 +80,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = both_ways(edges).groupBy(F.col("source").alias("node")).agg(F.min(F.least(*lots))["id"].alias("into"))
         merges.append(materialize(leaders, "merges"))
         merged = describe_ends(edges, merges[-1], "into").select("source_into", "target_into")
-        edges, n_edges = simple(merged.toDF("source", "target"))
+        superseded, (edges, n_edges) = edges, simple(merged.toDF("source", "target"))
+        discard(superseded)
 
     roots = edges.coalesce(1).mapInArrow(_roots_in_memory, "node BIGINT, root BIGINT")
     for merge in reversed(merges):
@@ -139,7 +140,8 @@ def personalized_rank(edges: DataFrame, nodes: DataFrame, damping: float, iterat
                 .agg(F.bool_or(is_seed).alias("is_seed"), F.max("_out").alias("_out"), F.sum(rank).alias("rank"))
             )
             can_move = F.sum(F.when(F.col("_out").isNotNull(), rank).otherwise(0.0))
-            ranked, totals = materialize_measured(summed, "ranks", moving=can_move)
+            superseded, (ranked, totals) = ranked, materialize_measured(summed, "ranks", moving=can_move)
+            discard(superseded)
             moving = totals["moving"]
     return ranked.drop("_out")
 
@@ -175,8 +177,9 @@ def tight_groups(edges: DataFrame, resolution: float) -> DataFrame:
                 .withColumn("community", F.when(is_drawn, F.col("best")).otherwise(F.col("own")))
                 .withColumn("size", F.count("*").over(members))
             )
-            moved, found = materialize_measured(chosen, "labels", n_gaining=F.count_if(F.col("best") != F.col("own")))
-            labels = moved.select(*labels.columns)
+            n_gaining = F.count_if(F.col("best") != F.col("own"))
+            superseded, (labels, found) = labels, materialize_measured(chosen, "labels", n_gaining=n_gaining)
+            discard(superseded)
             if not found["n_gaining"]:
                 break
     return labels.select("node", F.min("node").over(members).alias("community"), "size")

@@ -96,10 +96,10 @@ def round_trip_payments(spark: SparkSession, data_dir: str, within_seconds: int
     def with_transfer(trips: DataFrame, name: str, leg: int, moment: Column, later: bool) -> DataFrame:
         return materialize(_nearest_transfer(trips, legs, name, LEGS[leg], moment, later), "trips")
 
-    drivers, at = materialize(_sparsest_legs(legs, within_seconds), "driving-legs"), F.col("at")
-    from_first = _nearest_transfer(drivers.where("leg = 0"), legs, "second", LEGS[1], at + 1, later=True)
+    sparsest, at = materialize(_sparsest_legs(legs, within_seconds), "sparsest-legs"), F.col("at")
+    from_first = _nearest_transfer(sparsest.where("leg = 0"), legs, "second", LEGS[1], at + 1, later=True)
     not_after = F.when(F.col("leg") == 1, at).otherwise(at - 1)
-    from_others = _nearest_transfer(drivers.where("leg > 0"), legs, "second", LEGS[1], not_after, later=False)
+    from_others = _nearest_transfer(sparsest.where("leg > 0"), legs, "second", LEGS[1], not_after, later=False)
     trips = materialize(from_first.unionByName(from_others).select(*RING, "second.at").distinct(), "trips")
     trips = with_transfer(trips, "third", 2, at + 1, later=True)
     trips = with_transfer(trips, "first_start", 0, F.col("third.at") - within_seconds, later=True)

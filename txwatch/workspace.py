@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -63,12 +66,20 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, for a result that is read several times or feeds an iteration.
 
-    The table is a new folder of its own, which is removed again when the application ends.
+    The table is a new folder of its own, which is removed again by `discard` or when the application ends.
     """
     folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, label))
     rows.write.parquet(folder.path)
     folder.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def discard(table: DataFrame) -> None:
+    """Free the folder of a table that `materialize` returned and nothing reads any more. Any other is left alone."""
+    if folder := _MATERIALIZED.pop(table, None):
+        folder.remove()
 
 
 def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
