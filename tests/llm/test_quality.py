@@ -32,7 +32,7 @@ def test_sites_decide_between_equal_texts_and_sparse_sites_shrink_to_the_corpus(
 
 def test_held_out_accuracy_on_the_stored_documents(spark, medium_dir):
     corpus, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
-    scored = score_quality(corpus, labels.where("doc_id % 3 > 0"), *document_site(), most_training_rows=250)
+    scored = score_quality(corpus, labels.where("doc_id % 3 > 0"), *document_site())
     keeps = {row.doc_id: row.keep for row in scored.collect()}
     is_right = [keeps[row.doc_id] == row.quality for row in labels.where("doc_id % 3 = 0").collect()]
     assert len(keeps) == corpus.count() and sum(is_right) >= 0.97 * len(is_right)

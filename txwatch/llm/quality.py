@@ -13,24 +13,29 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.llm.boosting import BoostedTrees, bounded_sample
 from txwatch.llm.joins import join_summary
 from txwatch.llm.texts import text_of
-from txwatch.workspace import materialize, materialize_measured
+from txwatch.workspace import materialize_measured
 
-N_TREES, DEPTH = 40, 4
+# Features share one scale and one penalty, so a trait that hardly varies among the labels gets no weight.
+PENALTY = 1e-4
+MOST_ITERATIONS = 1000
+EXAMPLES_PER_TASK = 25_000
 
 # A prior counts for at least and at most this many documents.
 WEAKEST_PRIOR, STRONGEST_PRIOR = 1.0, 10_000.0
 
-# Kinds of bytes whose share of a text is a feature.
-BYTE_KINDS = (string.ascii_uppercase, string.digits, string.whitespace, ".,;:", "!?", "|", "#$%&*+<=>@\\^_`{}~")
+# Capitals and small letters, and then the kinds of marks whose rate per word is a feature.
+BYTE_KINDS = (string.ascii_uppercase, string.ascii_lowercase, string.digits, "!?", "|", "#$%&*+<=>@\\^_`{}~")
 KIND_MEMBERS = np.array([[chr(byte) in kind for kind in BYTE_KINDS] for byte in range(256)], float)
-N_FEATURES = len(BYTE_KINDS) + 7
+
+# Rates count this many plain words on top, so that a text of a few words is not judged by one of them.
+EXTRA_WORDS = 3
 
 
 def site_of(url: str | Column) -> tuple[Column, Column]:
@@ -40,42 +45,37 @@ def site_of(url: str | Column) -> tuple[Column, Column]:
 
 
 def text_features(data: bytes) -> list[float]:
-    """Measures of a whole text's make-up, repetition and layout, none of which depends on its vocabulary."""
+    """Measures of a whole text's length, repetition and make-up, each between about 0 and 1."""
     words, lines = data.split(), [line for line in data.splitlines() if line]
-    n_words, n_lines = max(len(words), 1), max(len(lines), 1)
+    n_capitals, n_small, *n_marks = (np.bincount(np.frombuffer(data, np.uint8), minlength=256) @ KIND_MEMBERS).tolist()
+    n_words = len(words) + EXTRA_WORDS
     return [
-        math.log1p(len(words)),
-        len(data) / n_words,
-        len(set(words)) / n_words,
+        math.log1p(len(words)) / 20,
+        math.log1p(len(data) / n_words) / 5,
+        1 - math.log(len(set(words)) + EXTRA_WORDS, n_words),
         sum(map(eq, words, words[1:])) / n_words,
-        math.log(n_words / n_lines),
-        len(set(lines)) / n_lines,
-        sum(line[-1] in b".?\"'" for line in lines) / n_lines,
-        *(np.bincount(np.frombuffer(data, np.uint8), minlength=256) @ KIND_MEMBERS / max(len(data), 1)).tolist(),
+        1 - (len(set(lines)) + 1) / (len(lines) + 1),
+        n_capitals / (n_capitals + n_small + EXTRA_WORDS),
+        *(min(2 * n / n_words, 1.0) for n in n_marks),
     ]
 
 
 def score_quality(
-    documents: DataFrame,
-    labels: DataFrame,
-    host: Column,
-    path: Column,
-    threshold: float = 0.5,
-    most_training_rows: int = 20_000,
+    documents: DataFrame, labels: DataFrame, host: Column, path: Column, threshold: float = 0.5
 ) -> DataFrame:
     """Each row's `doc_id` with its probability of `quality`, and whether to `keep` it at `threshold`.
 
-    `labels` marks the `quality` of some ids with 0 or 1. The classifier learns from `most_training_rows` of
-    them at most; all else covers every document. Also returned are the classifier's own `text_score`, and the
-    `host_quality` and `path_quality` that the site's other documents imply. A labelled document votes with its
-    label, and any other with its score, as heavily as its text is decisive.
+    `labels` marks the `quality` of some ids with 0 or 1, and a logistic regression learns from all of them.
+    Also returned are its own `text_score`, and the `host_quality` and `path_quality` that the site's other
+    documents imply. A labelled document votes with its label, and any other with its score, as heavily as its
+    text is decisive.
 
     A text that is null or has no words gets quality 0 and no vote; long ones count whole. Null hosts are one
-    site, and so are a host's null paths. Null labels are ignored and repeated ones averaged; without any, all
-    texts with words score one half. Repeated rows are scored and counted each time. Other columns are ignored,
-    and no documents give no rows.
+    site, and so are a host's null paths. Null labels are ignored and repeated ones averaged; unless both
+    verdicts occur, texts give no evidence. Repeated rows are scored and counted each time. Other columns are
+    ignored, and no documents give no rows.
     """
-    votes, base_log_odds = _classify(documents, labels, host, path, most_training_rows)
+    votes, base_log_odds = _classify(documents, labels, host, path)
     paths = votes.groupBy("host", "path").agg(F.sum("n").alias("path_n"), F.sum("good").alias("path_good"))
     paths, corpus = materialize_measured(paths, "paths", n=F.sum("path_n"), good=F.sum("path_good"))
     n, good = corpus["n"] or 0.0, corpus["good"] or 0.0
@@ -110,13 +110,7 @@ def drop_low_quality(documents: DataFrame, labels: DataFrame, host: Column, path
     return documents.join(rejected, documents["doc_id"] == rejected["doc_id"], "left_anti")
 
 
-def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(features).to_numpy().astype(float).reshape(-1, N_FEATURES)
-
-
-def _classify(
-    documents: DataFrame, labels: DataFrame, host: Column, path: Column, most_training_rows: int
-) -> tuple[DataFrame, float]:
+def _classify(documents: DataFrame, labels: DataFrame, host: Column, path: Column) -> tuple[DataFrame, float]:
     """Each document's log-likelihood ratio as `evidence` and its vote of `good` in `n`; and the labels' log-odds."""
 
     @F.arrow_udf("array<float>")
@@ -132,22 +126,28 @@ def _classify(
     verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
     has_words, label = F.col("features")[0] > 0, F.col("label")
     described = described.join(verdicts, "doc_id", "left").withColumn("label", F.when(has_words, label))
-    described, measured = materialize_measured(described, "text-features", n_labelled=F.count(label))
-
-    labelled = described.where(label.isNotNull()).select("doc_id", "features", label)
-    sample = bounded_sample(labelled, measured["n_labelled"], most_training_rows, F.col("doc_id"))
-    model = BoostedTrees.fit(_matrix(sample["features"]), sample["label"].to_numpy(), N_TREES, DEPTH)
-
-    @F.arrow_udf("double")
-    def weigh(features: pa.Array) -> pa.Array:
-        return pa.array(model.log_odds(_matrix(features)) - model.base)
-
-    evidence = F.col("evidence")
+    counts = {"good": F.count_if(F.round(label) == 1), "bad": F.count_if(F.round(label) == 0)}
+    described, n_labelled = materialize_measured(described, "text-features", **counts)
+
+    base_log_odds = math.log((n_labelled["good"] + 1) / (n_labelled["bad"] + 1))
+    log_odds = F.lit(base_log_odds)
+    if all(n_labelled.values()):
+        n_tasks = sum(n_labelled.values()) // EXAMPLES_PER_TASK + 1
+        log_odds = _fit_log_odds(described.where(label.isNotNull()).repartition(n_tasks))
+    evidence = F.when(has_words, log_odds - base_log_odds)
     weight = F.when(label.isNotNull(), 1.0).otherwise(F.coalesce(F.tanh(F.abs(evidence) / 2), F.lit(0.0)))
-    vote = F.coalesce(label, 1 / (1 + F.exp(-model.base - evidence)), F.lit(0.0))
-    weighed = described.withColumn("evidence", F.when(has_words, weigh("features")))
-    votes = weighed.select("doc_id", "host", "path", evidence, weight.alias("n"), (weight * vote).alias("good"))
-    return materialize(votes, "quality-votes"), model.base
+    good = weight * F.coalesce(label, 1 / (1 + F.exp(-log_odds)))
+    return described.withColumns({"evidence": evidence, "n": weight, "good": good}), base_log_odds
+
+
+def _fit_log_odds(labelled: DataFrame) -> Column:
+    """The fitted model as an expression. Its last digits depend on the order of tasks, so they are not kept."""
+    examples = labelled.select(array_to_vector("features"), F.round("label")).toDF("features", "label")
+    fitted = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=MOST_ITERATIONS).fit(examples)
+    if fitted.summary.totalIterations >= MOST_ITERATIONS:
+        raise RuntimeError("The quality classifier did not converge.")
+    terms = (F.col("features")[place] * round(weight, 3) for place, weight in enumerate(fitted.coefficients))
+    return sum(terms, F.lit(round(fitted.intercept, 3)))
 
 
 def _prior_strength(groups: DataFrame, level: str, parent: str) -> float:
