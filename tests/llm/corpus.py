@@ -20,7 +20,7 @@ ODD_TEXTS = (
     "one",
     "Two WORDS",
     "  spaces   before, between\n\n and after  ",
-    "no break here \x1c \x00 İstanbul ÉCOLE 日本語 😀😀",
+    "no\u00a0break\u2003here \x1c \x00 İstanbul ÉCOLE 日本語 😀😀",
     "12345 !!!",
     "a" * 70_000,
     "a long text with ever new words " + " ".join(f"w{number}" for number in range(70_000)),

@@ -82,7 +82,7 @@ def test_every_shard_holds_exactly_its_quotas_and_the_seed_selects(spark):
 
 
 def test_odd_and_repeated_rows(spark):
-    sources = ["silent", "silent", "b", None, "Z", "", "😀", "￿", None, "é"]
+    sources = ["silent", "silent", "b", None, "Z", "", "😀", "\uffff", None, "é"]
     rows = [(doc_id, text, None, source) for doc_id, (text, source) in enumerate(zip(ODD_TEXTS, sources))]
     rows += [rows[4], rows[4], (None, "no id at all", None, "b")]
     corpus = with_clashes(table(spark, rows, "documents"), "Size", "taken", "position", "epoch", "stretch")

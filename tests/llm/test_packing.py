@@ -20,7 +20,7 @@ from txwatch.llm.packing import assemble_sequences, pack_documents
 from txwatch.llm.queries import packed_pieces
 from txwatch.llm.tokens import Encoder, default_vocabulary
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", "　", "a", "the", "'s", "'", "7", "é", "語", "😀", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\u00a0\u3000.,!'a7é語😀", "  ", "the", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

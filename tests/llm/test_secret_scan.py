@@ -17,7 +17,7 @@ HEX = "0123456789abcdef" * 2
 REDACTIONS = {
     f'é😀 ToKeN = "{HEX}" x': 'é😀 ToKeN = "[ASSIGN]" x',
     "APIKEY:abcdef api_key='abcde' passwd= hunter22": "APIKEY:[ASSIGN] api_key='abcde' passwd= [ASSIGN]",
-    "token=token: abcdefg toKen=abcdefg": "token=token: abcdefg toKen=abcdefg",
+    "token=token: abcdefg to\u212aen=abcdefg": "token=token: abcdefg to\u212aen=abcdefg",
     f"AKIA{'A' * 16} AKIA{'A' * 15} akia{'z' * 16}": f"[ACCESS] AKIA{'A' * 15} akia{'z' * 16}",
     f"{HEX[:24]} {HEX[:23]}": f"[HEX] {HEX[:23]}",
     f"-----BEGIN RSA PRIVATE KEY-----\n{'Q' * 64}\nQQ==\n-----END RSA PRIVATE KEY----- ok": "[PRIVATE_KEY] ok",
