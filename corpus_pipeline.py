@@ -2,7 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///work corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-Every stage takes what the one before it kept. All but the last return the columns of the documents.
+Every stage takes what the one before it kept. All but the last return the columns that they were
+given, whatever these are named; the last ignores all but `doc_id` and `text`. In every stage a text of
+any length counts whole, any column may be null, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -20,34 +22,49 @@ from txwatch.llm.secret_scan import find_secrets
 from txwatch.llm.simhash import drop_near_duplicates
 from txwatch.llm.tables import read_table
 from txwatch.session import build_session
-from txwatch.workspace import materialize
+from txwatch.workspace import discard, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, which include those without words."""
+    """Drop the documents that the quality classifier rejects, which include null and empty texts.
+
+    Rows that repeat an id stay or go together, and a row without an id stays.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"), *document_site())
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each group of SimHash near duplicates."""
+    """Keep one row, that of the least id, of each group of SimHash near duplicates.
+
+    Null and empty texts are one group, a repeated row stays once, and a row without an id goes.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a tag and count the characters again. Other rows, null texts too, stay as they are."""
+    """Replace every secret with a tag and count the characters again.
+
+    All other rows stay as they are, also repeated ones and those with a null or empty text.
+    """
     scanned = find_secrets(docs.select("text", F.struct("*").alias("row")))
     redacted = F.col("row").withField("text", F.col("redacted")).withField("n_chars", F.length("redacted").cast("long"))
     return scanned.select(F.when(F.size("spans") > 0, redacted).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once or twice. One without words is not taken."""
+    """Each document as often as the mix takes it: not at all, once or twice.
+
+    A null or empty text is not taken, null is a source of its own, and a repeated row counts as another document.
+    """
     wrapped = docs.select("doc_id", "source", F.struct("*").alias("document"))
     return mix_sources(wrapped, **RECIPE, size=word_count("document.text")).whole_copies().select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, in pieces of sequences of 2048; `entry` tells the copies of a document apart."""
+    """The token ids of every row, in pieces of sequences of 2048.
+
+    A null or empty text is just the end token, and `entry` tells the repeated rows of a document apart.
+    """
     return pack_documents(docs)
 
 
@@ -64,7 +81,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the stored documents. Each result is written as Parquet and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        consumed, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        discard(consumed)
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
