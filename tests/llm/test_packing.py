@@ -1,3 +1,4 @@
+import json
 import math
 import os
 import random
@@ -18,7 +19,7 @@ from tests.support import stored_rows
 from txwatch.llm import bm25
 from txwatch.llm.packing import assemble_sequences, pack_documents
 from txwatch.llm.queries import packed_pieces
-from txwatch.llm.tokens import Encoder, default_vocabulary
+from txwatch.llm.tokens import Encoder, default_vocabulary, id_type, merge_ranks
 
 FRAGMENTS = [*"  \n\t\u00a0\u3000.,!'a7é語😀", "  ", "the", "'s", "<|endoftext|>"]
 
@@ -28,9 +29,14 @@ def tokenizer():
     return Tokenizer.from_file(default_vocabulary())
 
 
+def encoder_of(path):
+    vocabulary = Path(path).read_text(encoding="utf-8")
+    return Encoder(vocabulary, id_type(vocabulary), merge_ranks(vocabulary))
+
+
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder(Path(default_vocabulary()).read_text())
+    return encoder_of(default_vocabulary())
 
 
 def ids_of(tokenizer, text):
@@ -52,6 +58,19 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, t
     assert encoded == [ids_of(tokenizer, text)[:-1] for text in texts]
 
 
+def test_every_character_is_encoded_as_the_tokenizer_does(tokenizer, encoder):
+    texts = [f"a{char}'s {char}{char}  {char} 1{char}!\n{char}\n\n" for char in map(chr, [*range(0x600), 0x1E4D0])]
+    encoded = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
+    assert encoded == [ids_of(tokenizer, text)[:-1] for text in texts]
+
+
+def test_merging_by_rank_is_refused_where_ids_do_not_follow_the_merges():
+    vocabulary = json.loads(Path(default_vocabulary()).read_text(encoding="utf-8"))
+    assert merge_ranks(json.dumps(vocabulary))[b" the"] == vocabulary["model"]["vocab"]["Ġthe"]
+    vocabulary["model"]["merges"].reverse()
+    assert merge_ranks(json.dumps(vocabulary)) is None
+
+
 def test_neighbours_come_in_the_order_of_plain_bm25():
     rng = random.Random(1)
     texts = [prose(rng, rng.randint(5, 25), "ta ne ri") for _ in range(60)]
@@ -109,7 +128,7 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, n_words, padded):
 
 def test_other_vocabularies_are_encoded_text_by_text():
     path, texts = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), ["Two  WORDS", ""]
-    encoded = Encoder(Path(path).read_text()).encode(pa.array(texts)).to_pylist()
+    encoded = encoder_of(path).encode(pa.array(texts)).to_pylist()
     expected = [ids_of(Tokenizer.from_file(path), text)[:-1] for text in texts]
     assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == expected
 

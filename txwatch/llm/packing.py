@@ -8,7 +8,6 @@ has room left.
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -19,9 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txwatch.llm import bm25
+from txwatch.llm import bm25, tokens
 from txwatch.llm.texts import bytes_of, cut_at, slices, sum_counters, text_of
-from txwatch.llm.tokens import Encoder, default_vocabulary
 
 PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, "
@@ -64,16 +62,16 @@ def pack_documents(
     documents give no pieces.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
-    vocabulary = Path(vocabulary_path or default_vocabulary()).read_text(encoding="utf-8")
-    id_type = Encoder(vocabulary).dtype
+    vocabulary = Path(vocabulary_path or tokens.default_vocabulary()).read_text(encoding="utf-8")
+    id_type = tokens.id_type(vocabulary)
+    encoding = vocabulary, id_type, tokens.merge_ranks(vocabulary)
     idf, mean_length, topic_bounds = _corpus_statistics(texts)
     n_shards = max(1, -(-int(topic_bounds[-1]) // shard_bytes))
     context = documents.sparkSession.sparkContext
-    vocabulary, idf, topic_bounds = map(context.broadcast, (vocabulary, idf, topic_bounds))
+    encoding, idf, topic_bounds = map(context.broadcast, (encoding, idf, topic_bounds))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, seen = Encoder(vocabulary.value), Counter()
+        encoder, seen = tokens.Encoder(*encoding.value), Counter()
         for rows in (batch[part] for batch in batches for part in slices(batch["text"], ENCODED_AT_ONCE_BYTES)):
             ids = encoder.encode(rows["text"])
             for part in slices(rows["text"], TERM_SLICE_BYTES):
@@ -188,7 +186,7 @@ def _cut_pieces(shard: pa.Table, id_type: np.dtype, end_id: int, window: int) ->
     """Lay the documents end to end, and cut wherever a document or a window ends."""
     ids, bounds = bytes_of(shard["ids"].combine_chunks())
     bounds //= id_type.itemsize
-    tokens = np.insert(ids.view(id_type).astype("<u4"), bounds[1:], end_id)
+    laid_out = np.insert(ids.view(id_type).astype("<u4"), bounds[1:], end_id)
     bounds += np.arange(len(bounds))
     cuts = np.union1d(bounds, np.arange(0, bounds[-1], window))
     starts, first_number = cuts[:-1], shard["shard"][0].as_py() << 32
@@ -202,6 +200,6 @@ def _cut_pieces(shard: pa.Table, id_type: np.dtype, end_id: int, window: int) ->
             "sequence_id": first_number + starts // window,
             "offset": starts % window,
             "entry": first_number + owners,
-            "tokens": cut_at(tokens, cuts),
+            "tokens": cut_at(laid_out, cuts),
         }
     )

@@ -1,13 +1,18 @@
-"""Token ids of many texts at once, by a `tokenizers` vocabulary file."""
+"""Token ids of many texts at once, exactly as a `tokenizers` vocabulary file defines them."""
 
 from __future__ import annotations
 
+import json
 import os
-from itertools import chain, pairwise
+import re
+from functools import cached_property
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from txwatch.llm.texts import bytes_of, cut_at, slices
@@ -16,6 +21,12 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 SLICE_BYTES = 1 << 20
 WORDS_PER_CALL = 64
 
+# How a byte-level vocabulary splits a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Runs that are longer, or go beyond Latin, Greek and Cyrillic, where Unicode versions differ, are not merged by rank.
+LONGEST_PLAIN_RUN, RARE_CHARACTER = 4096, re.compile(r"[^\x00-\u052f]")
+
 # First bytes of characters that cannot be white space: ASCII letters and digits, and most UTF-8 lead bytes.
 STARTS_WORD = np.array([bytes([byte]).isalnum() or 0xC3 <= byte <= 0xE0 or byte >= 0xE4 for byte in range(256)])
 
@@ -24,35 +35,69 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
+def id_type(vocabulary_json: str) -> np.dtype:
+    """The narrowest type that holds every id."""
+    return np.dtype("<u2" if max(Tokenizer.from_str(vocabulary_json).get_vocab().values()) < 1 << 16 else "<u4")
+
+
+def merge_ranks(vocabulary_json: str) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if this is a plain byte-level BPE in which merging by lowest id gives the same ids.
+
+    That is so when ids follow the order of the merges, and the merges turn every token's own bytes into that token.
+    """
+    tokenizer, model = Tokenizer.from_str(vocabulary_json), json.loads(vocabulary_json)["model"]
+    splitter, alphabet = tokenizer.pre_tokenizer, set(ByteLevel.alphabet())
+    is_plain = (
+        isinstance(tokenizer.model, BPE)
+        and tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not (splitter.add_prefix_space or tokenizer.model.ignore_merges)
+        and model["vocab"].keys() >= alphabet
+        and all(map(_stays_within_word, tokenizer.get_added_tokens_decoder().values()))
+    )
+    if not is_plain:
+        return None
+    merged, tokenize = ["".join(pair).replace(" ", "") for pair in model["merges"]], tokenizer.model.tokenize
+    ids = [model["vocab"].get(token, -1) for token in merged]
+    if any(left >= right for left, right in pairwise(ids)) or any(len(tokenize(token)) > 1 for token in merged):
+        return None
+
+    # A byte is written as itself if that is printable, and else as the next character after Latin-1.
+    stand_ins = count(256)
+    bytes_written = {byte if chr(byte) in alphabet else next(stand_ins): byte for byte in range(256)}
+    return {token.translate(bytes_written).encode("latin-1"): model["vocab"][token] for token in (*alphabet, *merged)}
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, packed as `dtype`.
 
-    A byte-level vocabulary never merges across the space before a word. With one, each distinct word
-    of a batch is encoded once, which is several times faster than encoding the texts.
+    A vocabulary with `merge_ranks` never merges across the space before a word. With one, each distinct
+    word of a batch is encoded once, ordinary ones by the faster merging of `tiktoken`.
     """
 
-    def __init__(self, vocabulary_json: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary_json)
+    def __init__(self, vocabulary_json: str, dtype: np.dtype, ranks: dict[bytes, int] | None):
+        self._vocabulary_json, self._ranks, self.dtype = vocabulary_json, ranks, dtype
+        if ranks:
+            self._added = {added["content"]: added["id"] for added in json.loads(vocabulary_json)["added_tokens"]}
+            self._merger = tiktoken.Encoding(
+                "by rank", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self._added
+            )
+            tokens = ranks | self._added
+            self._token_bytes = np.bincount(list(tokens.values()), list(map(len, tokens))).astype(np.int32)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        vocabulary, splitter = tokenizer.get_vocab(), tokenizer.pre_tokenizer
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.dtype = np.dtype("<u2" if len(self._token_bytes) <= 1 << 16 else "<u4")
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and vocabulary.keys() >= set(ByteLevel.alphabet())
-            and all(map(_stays_within_word, tokenizer.get_added_tokens_decoder().values()))
-        )
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> pa.ChunkedArray:
         """One binary value per text."""
         parts = [texts[part] for part in slices(texts, SLICE_BYTES)]
-        if not self._by_word:
-            ids = ([np.array(self._ids(text), self.dtype).tobytes() for text in part.to_pylist()] for part in parts)
+        if not self._ranks:
+            ids = ([self._ids(text).tobytes() for text in part.to_pylist()] for part in parts)
             return pa.chunked_array(ids, pa.binary())
         split = list(map(_split_words, parts))
         numbered = pa.chunked_array([words for words, _ in split], pa.binary()).dictionary_encode().combine_chunks()
@@ -63,8 +108,13 @@ class Encoder:
             done += len(words)
         return pa.chunked_array(encoded, pa.binary())
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+
+    def _run_ids(self, run: str) -> np.ndarray:
+        if len(run) > LONGEST_PLAIN_RUN or RARE_CHARACTER.search(run) or any(added in run for added in self._added):
+            return self._ids(run)
+        return self._merger.encode_to_numpy(run, disallowed_special=()).astype(self.dtype)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that bring their own space are encoded in runs; the lengths of the tokens tell where each ends."""
@@ -72,7 +122,7 @@ class Encoder:
         opens_run = ~_word_spaces(data, bounds)[bounds]
         opens_run[::WORDS_PER_CALL] = True
         runs = (str(data[start:end], "utf-8") for start, end in pairwise(bounds[opens_run].tolist()))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, runs)), self.dtype)
+        ids = np.concatenate([np.zeros(0, self.dtype), *map(self._run_ids, runs)])
         return cut_at(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right"))
 
 
