@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import cache
 
@@ -87,5 +88,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
     return len(expected)
 
 
+def side_by_side(request, work: Callable) -> Iterator[dict[tuple, Future]]:
+    """For a fixture: `work` on the parameters of each selected test that uses it. Small jobs leave most cores idle."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in tests if request.fixturename in item.fixturenames]
+    threads = ThreadPoolExecutor(4)
+    yield {tuple(case[name] for name in sorted(case)): threads.submit(work, **case) for case in cases}
+    threads.shutdown(cancel_futures=True)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

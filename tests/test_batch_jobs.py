@@ -1,10 +1,8 @@
 """Every batch job whose result SQL can state, on the sample tables and on awkward ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 from txwatch.plans import (
     alerts,
     alerts_sql,
@@ -76,7 +74,6 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, medium_dir, awkward_dir):
-    """The selected comparisons, run a few at a time, since small jobs leave most cores idle."""
     cutting = spark.newSession()
     cutting.conf.set(ROWS_PER_RUN.key, "50")
     setups = {"sample": (spark, medium_dir), "awkward-and-cut": (cutting, awkward_dir)}
@@ -85,10 +82,7 @@ def comparisons(request, spark, medium_dir, awkward_dir):
         session, data_dir = setups[tables]
         return assert_matches_sql(job(session, data_dir), data_dir, STATEMENTS[job])
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    threads = ThreadPoolExecutor(4)
-    yield {(case["job"], case["tables"]): threads.submit(compare, **case) for case in selected}
-    threads.shutdown(cancel_futures=True)
+    yield from side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward-and-cut"])

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_matches_sql, at, sql_rows, store
+from tests.support import assert_matches_sql, at, side_by_side, sql_rows, store
 from txwatch.plans.inputs import Inputs
 from txwatch.plans.inputs_sql import LIVE_SCORED, TRANSACTIONS
 from txwatch.settings import overridden
@@ -41,9 +41,17 @@ def n_valid(data_dir: str) -> int:
     return sql_rows(data_dir, f"{TRANSACTIONS} SELECT count(*) FROM transactions")[0][0]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    def compare(job) -> int:
+        return assert_matches_sql(job(spark, awkward_dir, pace=RESUMED), awkward_dir, STATEMENTS[job])
+
+    yield from side_by_side(request, compare)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_matches_sql_on_awkward_tables(spark, awkward_dir, job):
-    assert assert_matches_sql(job(spark, awkward_dir, pace=RESUMED), awkward_dir, STATEMENTS[job]) > 0
+def test_matches_sql_on_awkward_tables(comparisons, job):
+    assert comparisons[(job,)].result() > 0
 
 
 def test_a_week_for_a_review_is_not_shortened_by_summer_time(spark, awkward_dir):

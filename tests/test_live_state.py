@@ -10,6 +10,7 @@ from tests.brute_force import PAYMENT, Payment, awkward_payments, own_cutoff, ow
 from txwatch.functions.measures import amount_measures
 from txwatch.operators.window_arrays import Entries, to_slot
 from txwatch.operators.windows import Functions, WindowSpec, trailing
+from txwatch.settings import ROWS_PER_RUN, overridden
 from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.streaming.live_windows import LiveWindows
 from txwatch.streaming.window_state import BUCKET_STATE, KeyHistories
@@ -41,6 +42,7 @@ def live_windows(spark, folder, spec) -> LiveWindows:
 @pytest.mark.parametrize("erasing", [False, True], ids=["keeping", "erasing"])
 @pytest.mark.parametrize("listing", [False, True], ids=["totals", "functions"])
 def test_bucketed_history_gives_the_windows_of_a_row_by_row_replay(spark, tmp_path, erasing, listing):
+    """The dominant key is cut into runs in the second batch, and is scored whole in the others."""
     payments, found, span = awkward_payments(6000), {}, trailing(F.col("duration"))
     functions = Functions("max", F.when(F.col("tag") == 1, 0), [np.median]) if listing else None
     erase_before = span[0] - 200 if erasing else None
@@ -48,7 +50,8 @@ def test_bucketed_history_gives_the_windows_of_a_row_by_row_replay(spark, tmp_pa
     windows = live_windows(spark, tmp_path, spec)
     with LiveJob(windows.start(lambda rows, _: found.update((row.seq, row) for row in rows.collect()))) as job:
         for batch_id, (first, last) in enumerate([(0, 1000), (1000, 4500), (4500, 5800), (5800, 5803), (5803, 6000)]):
-            windows.submit(small_table(spark, payments[first:last], PAYMENT), batch_id, last - first)
+            with overridden(spark, {ROWS_PER_RUN.key: 700}):
+                windows.submit(small_table(spark, payments[first:last], PAYMENT), batch_id, last - first)
         job.catch_up()
 
     expected = windows_of(payments, own_span, (lambda payment: own_cutoff(payment) - 200) if erasing else None)
@@ -56,6 +59,7 @@ def test_bucketed_history_gives_the_windows_of_a_row_by_row_replay(spark, tmp_pa
     for row in found.values() if functions else ():
         assert row.tag != 1 or row.function_value == np.median([payment.amount for payment in expected[row.seq]])
     assert spark.read.format("statestore").option("stateVarName", BUCKET_STATE).load(f"{tmp_path}/windows").count() > 3
+    assert [path.name for path in (tmp_path / "run_summaries").iterdir()] == ["batch=1"]
 
 
 def test_one_payment_writes_the_same_however_many_idle_cards_are_held(spark, tmp_path):

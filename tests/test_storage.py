@@ -4,7 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from txwatch.sources.outputs import BatchLog, KeyedTable, write_routed
-from txwatch.workspace import Folder, discard, materialize, shared_root, small_table, write_table
+from txwatch.workspace import (
+    Folder,
+    concurrently,
+    discard,
+    materialize,
+    shared_root,
+    short_lived_tables,
+    small_table,
+    write_table,
+)
 
 COUNTS = "key STRING, n BIGINT"
 
@@ -21,6 +30,15 @@ def test_only_a_materialized_table_can_be_discarded(spark, tmp_path):
     assert [file.exists() for file in files] == [False, True]
 
 
+def test_tables_of_a_short_lived_block_go_with_it_whichever_thread_made_them(spark):
+    lasting = materialize(spark.range(3), "x")
+    with short_lived_tables():
+        (table,) = concurrently(spark, lambda: materialize(spark.range(3), "x"))
+        file = Folder(spark, table.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists() and lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,13 +1,12 @@
 """A hand-worked case for each batch job, with rows that lie exactly on its boundaries and ties."""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 
 import pytest
 
-from tests.support import at, store
+from tests.support import at, side_by_side, store
 from txwatch.plans import (
     alerts,
     history,
@@ -268,17 +267,10 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
-    """The selected jobs, run a few at a time, since small jobs leave most cores idle."""
-
-    def run(job, folder) -> list:
-        return sorted(job(spark, store(folder, **CASES[job][0])).collect())
-
-    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
-    threads = ThreadPoolExecutor(4)
-    yield {job: threads.submit(run, job, tmp_path_factory.mktemp("case")) for job in selected}
-    threads.shutdown(cancel_futures=True)
+    folders = {job: store(tmp_path_factory.mktemp("case"), **tables) for job, (tables, _) in CASES.items()}
+    yield from side_by_side(request, lambda job: sorted(job(spark, folders[job]).collect()))
 
 
 @pytest.mark.parametrize("job", CASES, ids=lambda job: getattr(job, "func", job).__name__)
 def test_gives_the_rows_worked_out_by_hand(results, job):
-    assert [list(row) for row in results[job].result()] == [list(map(pytest.approx, row)) for row in CASES[job][1]]
+    assert [list(row) for row in results[(job,)].result()] == [list(map(pytest.approx, row)) for row in CASES[job][1]]

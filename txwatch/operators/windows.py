@@ -21,7 +21,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, IntegralType, StructField, StructType
 
@@ -215,6 +215,24 @@ def summarize_runs(located: DataFrame, spec: WindowSpec) -> DataFrame:
     return map_groups(prepared, run, spec.order, layout.summarize, schema)
 
 
+def merge_summaries(summaries: DataFrame, spec: WindowSpec) -> DataFrame:
+    """The summary that each key would have if all its runs were run 0: a few rows per second at most."""
+    keys, role, time, values = list(spec.keys), F.col(ROLE), F.col(TIME), spec.layout.values
+    from_here_on = Window.partitionBy(*keys).orderBy(F.desc(RUN))
+    horizons = summaries.where(role == RUN_END).select(*keys, RUN, F.max(time).over(from_here_on).alias("_horizon"))
+    entries = summaries.where(role == ENTRY).join(horizons, [*keys, RUN]).where(time >= F.col("_horizon"))
+    if not spec.functions:
+        totals = (measure.aggregate(name).alias(name) for name, measure in zip(values, spec.measures.values()))
+        entries = entries.groupBy(*keys, ROLE, TIME).agg(*totals)
+
+    # Edges are the same in any run, a key has one end, and listed spans must stay paired.
+    same_mark = F.when(role != RUN_END, time), F.when(role > RUN_END, F.col(RUN))
+    marks = summaries.where(role != ENTRY).groupBy(*keys, ROLE, *same_mark)
+    marks = marks.agg(*(F.max(name).alias(name) for name in (TIME, *values)))
+    columns = [*keys, ROLE, TIME, *values]
+    return entries.select(*columns).union(marks.select(*columns)).withColumn(RUN, F.lit(0))
+
+
 def carry_history(summaries: DataFrame, layout: Layout) -> DataFrame:
     """For each run, the entries that stand in for all earlier runs of its key.
 

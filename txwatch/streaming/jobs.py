@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txwatch.sources.sinks import Sink
-from txwatch.workspace import Folder, cached
+from txwatch.workspace import Folder, cached, short_lived_tables
 
 MICRO_BATCHES = {
     # A batch is cached for seconds only, so compressing it costs more than it saves.
@@ -81,8 +81,12 @@ def checkpointed_writer(stream: DataFrame, options: StreamOptions, name: str) ->
 def start_query(
     stream: DataFrame, sink: Sink, options: StreamOptions, name: str, mode: str = "append"
 ) -> StreamingQuery:
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_tables():
+            sink(batch, batch_id)
+
     writer = checkpointed_writer(stream, options, name)
-    return writer.outputMode(mode).foreachBatch(sink).trigger(processingTime=options.interval).start()
+    return writer.outputMode(mode).foreachBatch(deliver).trigger(processingTime=options.interval).start()
 
 
 def start_stateful_query(

@@ -5,8 +5,9 @@ that windows cover and not the traffic; only a spec with functions keeps every r
 broadcast state, and one query cannot sample its own input, so rows are prepared by an earlier query
 and handed over through a queue of files.
 
-A key that is busy within a batch is cut into runs there. Only the summaries of its runs visit its
-state, which answers with their history; the rows themselves are scored afterwards, a run to a task.
+A key that is busy within a batch is cut into runs there. Only one summary of them all, a few rows per
+second, visits its state, which answers with the history before the batch. That is carried through the
+runs and the rows are scored afterwards as in a batch job, so no task's work follows the key's traffic.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from txwatch.functions.measures import max_of
 from txwatch.operators.lookup import join_lookup
 from txwatch.operators.running import running_totals
 from txwatch.operators.runs import NEVER_BUSY, RUN, WHOLE_KEY, find_cuts
-from txwatch.operators.window_tasks import CUTOFF, ENTRY, ROLE, ROW, RUN_END, TIME
-from txwatch.operators.windows import WindowSpec, summarize_runs, total_runs
+from txwatch.operators.window_arrays import EARLIEST
+from txwatch.operators.window_tasks import CUTOFF, ROLE, ROW, RUN_END, TIME
+from txwatch.operators.windows import WindowSpec, carry_history, merge_summaries, summarize_runs, total_runs
 from txwatch.settings import ROWS_PER_RUN
 from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.sources.sinks import Sink
@@ -56,6 +58,8 @@ class LiveWindows:
         queued = self._stamped(self._to_score(located), 0)
         self._queue = BatchLog(self._spark, f"{options.checkpoint}/queue", queued.schema, WORKING_BATCHES)
         self._busy_rows = BatchLog(self._spark, f"{options.checkpoint}/busy_rows", located.schema, WORKING_BATCHES)
+        summary = queued.select(*spec.keys, RUN, TIME, *spec.layout.values, ROLE).schema
+        self._summaries = BatchLog(self._spark, f"{options.checkpoint}/run_summaries", summary, WORKING_BATCHES)
 
     def _to_score(self, located: DataFrame) -> DataFrame:
         return self._spec.prepare(located).withColumn(ROLE, F.lit(ROW))
@@ -110,9 +114,10 @@ class LiveWindows:
         queued = self._to_score(rows.withColumn(RUN, F.lit(WHOLE_KEY)))
         if batch_id in self._busy_rows:
             # A retry may sample other keys as busy, so what was written decides.
-            busy = self._busy_rows.read([batch_id])
-            ordinary = join_lookup(queued, busy.select(*spec.keys).distinct(), spec.keys, "left_anti")
-            queued = self._padded(ordinary).unionByName(self._padded(summarize_runs(busy, spec)))
+            self._summaries.append(summarize_runs(self._busy_rows.read([batch_id]), spec), batch_id)
+            summaries = self._summaries.read([batch_id])
+            ordinary = join_lookup(queued, summaries.select(*spec.keys).distinct(), spec.keys, "left_anti")
+            queued = self._padded(ordinary).unionByName(self._padded(merge_summaries(summaries, spec)))
         if retention is not None:
             terms = retention.select(spec.keys[-1], F.col("seconds").alias(TIME), F.lit(RETENTION).alias(ROLE))
             queued = self._padded(queued).unionByName(self._padded(terms))
@@ -132,13 +137,20 @@ class LiveWindows:
             with cached(answers, with_runs=with_runs) as found:
                 totalled = spec.present(answers.where(role == ROW).select(*results))
                 if found["with_runs"]:
-                    busy = self._busy_rows.read(found["with_runs"])
-                    totalled = totalled.unionByName(total_runs(busy, answers.where(role == ENTRY), spec))
+                    totalled = totalled.unionByName(self._total_busy(answers.where(role != ROW), found["with_runs"]))
                 sink(totalled, batch_id)
 
         self._query = start_query(self._answers(), deliver, self._options.eager(), "windows")
         return self._query
 
+    def _total_busy(self, history: DataFrame, batch_ids: list[int]) -> DataFrame:
+        """The state's `history` of the busy keys counts as a run before all others, which erases nothing."""
+        time = F.when(F.col(ROLE) == RUN_END, EARLIEST).otherwise(F.col(TIME))
+        summaries = self._summaries.read(batch_ids)
+        earlier = history.withColumns({RUN: F.lit(-1), TIME: time}).select(*summaries.columns)
+        carried = carry_history(summaries.union(earlier), self._spec.layout)
+        return total_runs(self._busy_rows.read(batch_ids), carried, self._spec)
+
     def _answers(self) -> DataFrame:
         spec, queued = self._spec, self._queue.stream()
         working = queued.drop(CLOCK).schema

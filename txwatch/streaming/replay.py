@@ -20,7 +20,7 @@ from txwatch.sources.tables import stream_files, table_path
 from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.workspace import Folder, concurrently, stored_bytes
 
-# Tasks and files are as many as the cluster has cores, unless each would get less than this.
+# A batch has as many tasks and files as the session has cores or partitions, unless each would get less than this.
 LEAST_TASK_BYTES = 256 << 10
 
 # A shard's rows of one batch are held in memory together, so larger batches get more shards.
@@ -74,7 +74,9 @@ def replay(
 
 
 def _n_tasks(inputs: Inputs, n_bytes: int) -> int:
-    return max(1, min(inputs.spark.sparkContext.defaultParallelism, n_bytes // LEAST_TASK_BYTES))
+    spark = inputs.spark
+    usual = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(usual, n_bytes // LEAST_TASK_BYTES))
 
 
 def _in_order(inputs: Inputs, name: str, wanted: Column, own: Folder, pace: Pace) -> DataFrame:

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _MATERIALIZED: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_SHORT_LIVED: ContextVar[list[Folder]] = ContextVar("short_lived")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -70,7 +72,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, label))
     rows.write.parquet(folder.path)
-    folder.remove_at_exit()
+    if (short_lived := _SHORT_LIVED.get(None)) is None:
+        folder.remove_at_exit()
+    else:
+        short_lived.append(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     _MATERIALIZED[stored] = folder
     return stored
@@ -82,6 +87,18 @@ def discard(table: DataFrame) -> None:
         folder.remove()
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what is materialized within a `with` block when it ends, as a job that runs for months must."""
+    token = _SHORT_LIVED.set(folders := [])
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning aggregates that are taken during the same pass."""
     observation = Observation()
@@ -111,7 +128,7 @@ def stored_bytes(rows: DataFrame) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]
 
 
