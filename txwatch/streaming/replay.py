@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from txwatch.operators.slices import share_before
 from txwatch.plans.inputs import Inputs
+from txwatch.sources.outputs import BatchLog
 from txwatch.sources.tables import stream_files, table_path
 from txwatch.streaming.jobs import LiveJob, StreamOptions
-from txwatch.workspace import Folder, concurrently, stored_bytes
+from txwatch.workspace import Folder, concurrently, materialize, stored_bytes
 
 # A batch has as many tasks and files as the session has cores or partitions, unless each would get less than this.
 LEAST_TASK_BYTES = 256 << 10
@@ -27,6 +28,8 @@ LEAST_TASK_BYTES = 256 << 10
 STORED_BYTES_PER_SHARD = 2 << 20
 SHARDS_PER_TASK = 4
 
+FILE_RANGES = "file_path STRING, modified TIMESTAMP, low BIGINT, high BIGINT"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -61,15 +64,15 @@ def replay(
     n_shards = max(n_tasks * SHARDS_PER_TASK, size // pace.batches // STORED_BYTES_PER_SHARD)
     options = StreamOptions(f"{folder}/checkpoint", f"{folder}/quarantine", shards=n_shards, partitions=n_tasks).eager()
 
-    def stream(name: str) -> DataFrame:
-        return _in_order(inputs, name, (only or {}).get(name, F.lit(True)), Folder(spark, f"{folder}/replay"), pace)
-
-    streams = concurrently(spark, *(partial(stream, name) for name in tables))
+    feeds = [_StoredFeed(inputs, name, (only or {}).get(name, F.lit(True)), folder) for name in tables]
+    streams = concurrently(spark, *(partial(feed.stream, pace.batches) for feed in feeds))
     for _ in range(pace.stop_after):
         with start(*streams, options=options.one_batch()) as job:
             job.settle_first_batch()
     with start(*streams, options=options) as job:
         job.finish()
+    for feed in feeds:
+        feed.mark_read()
     return options
 
 
@@ -79,28 +82,52 @@ def _n_tasks(inputs: Inputs, n_bytes: int) -> int:
     return max(1, min(usual, n_bytes // LEAST_TASK_BYTES))
 
 
-def _in_order(inputs: Inputs, name: str, wanted: Column, own: Folder, pace: Pace) -> DataFrame:
+class _StoredFeed:
     """The `wanted` rows of a table as a stream in the order of its first column."""
-    table, stored = inputs.table(name), Folder(inputs.spark, table_path(inputs.data_dir, name))
-    copies, in_place = own / f"ordered/{name}", own / f"in_place/{name}"
-    if in_place.exists() or (stored.is_folder() and not copies.exists()):
-        n_files, is_ordered = _file_order(table)
-        if is_ordered or in_place.exists():
-            # Files that have fallen out of order since the first run are safe only within one batch.
-            files_per_batch = math.ceil(n_files / pace.batches) if is_ordered else None
-            in_place.create()
-            return stream_files(inputs.spark, stored.path, table.schema, files_per_batch).where(wanted)
-
-    files_per_batch = _n_tasks(inputs, stored_bytes(table) // pace.batches)
-    _copy_new_rows(table.where(wanted), copies.create(), pace.batches, files_per_batch)
-    return stream_files(inputs.spark, copies.path, table.schema, files_per_batch)
-
-
-def _file_order(table: DataFrame) -> tuple[int, bool]:
-    """The number of files with rows, and whether each is newer than all that hold earlier rows."""
+
+    def __init__(self, inputs: Inputs, name: str, wanted: Column, folder: str):
+        self._inputs, self._table, self._wanted = inputs, inputs.table(name), wanted
+        self._stored = Folder(inputs.spark, table_path(inputs.data_dir, name))
+        own = Folder(inputs.spark, f"{folder}/replay/{name}")
+        self._copies, self._began_in_place = own / "ordered", own / "in_place"
+        self._read_in_place = BatchLog(inputs.spark, f"{own.path}/read", FILE_RANGES)
+        self._files: DataFrame | None = None
+
+    def stream(self, n_batches: int) -> DataFrame:
+        spark, table, wanted = self._inputs.spark, self._table, self._wanted
+        runs = self._read_in_place.batches()[-1:]
+        if self._stored.is_folder() and not self._copies.exists():
+            files = materialize(_file_ranges(table), "files")
+            n_files, is_ordered = _file_order(files)
+            is_rewritten = runs and not self._read_in_place.read(runs).exceptAll(files).isEmpty()
+            if (is_ordered or self._began_in_place.exists()) and not is_rewritten:
+                self._files = files
+                self._began_in_place.create()
+                # Files that have fallen out of order since the first run are safe only within one batch.
+                files_per_batch = math.ceil(n_files / n_batches) if is_ordered else None
+                return stream_files(spark, self._stored.path, table.schema, files_per_batch).where(wanted)
+
+        if runs and (reached := self._read_in_place.read(runs).agg(F.max("high")).first()[0]) is not None:
+            wanted &= F.col(table.columns[0]) > reached
+        files_per_batch = _n_tasks(self._inputs, stored_bytes(table) // n_batches)
+        _copy_new_rows(table.where(wanted), self._copies.create(), n_batches, files_per_batch)
+        return stream_files(spark, self._copies.path, table.schema, files_per_batch)
+
+    def mark_read(self) -> None:
+        """Note the files that were read in place. If they are ever rewritten, only later rows are taken as new."""
+        if self._files is not None:
+            self._read_in_place.append(self._files, len(self._read_in_place.batches()))
+
+
+def _file_ranges(table: DataFrame) -> DataFrame:
     position, modified = table.columns[0], F.col("_metadata.file_modification_time").alias("modified")
-    ends, by_age = (F.min(position).alias("low"), F.max(position).alias("high")), Window.orderBy("modified")
-    files = table.groupBy("_metadata.file_path", modified).agg(*ends)
+    ends = F.min(position).alias("low"), F.max(position).alias("high")
+    return table.groupBy("_metadata.file_path", modified).agg(*ends)
+
+
+def _file_order(files: DataFrame) -> tuple[int, bool]:
+    """The number of files, and whether each is newer than all that hold earlier rows."""
+    by_age = Window.orderBy("modified")
     is_out = (F.lag("high").over(by_age) > F.col("low")) | (F.lag("modified").over(by_age) == F.col("modified"))
     return tuple(files.select(is_out.alias("is_out")).agg(F.count("*"), F.count_if("is_out") == 0).first())
 
