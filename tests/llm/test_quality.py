@@ -43,6 +43,7 @@ def test_junk_goes_and_odd_or_repeated_rows_do_no_harm(spark):
     texts = [prose(rng, rng.randint(20, 200)) for _ in range(200)]
     rows = [(doc_id, text if doc_id % 4 else text.replace(" ", "$$$ ")) for doc_id, text in enumerate(texts)]
     rows += [rows[1], rows[4], (300, None), (301, " \n"), (302, prose(rng, 100_000)), (None, texts[1])]
+    rows += [(None, rows[8][1]), (None, None), (151, rows[12][1])]
     labels = [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(100)] + [(1, 1), (101, None), (None, 0), (300, 1)]
     corpus = with_clashes(table(spark, rows, "documents"), "quality", "keep", "host", "label", "features")
     kept = drop_low_quality(corpus, table(spark, labels, "labels"), *document_site())

@@ -19,7 +19,7 @@ from txwatch.workspace import materialize_measured
 Tile = tuple[slice, slice]
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], *spread_by: str) -> DataFrame:
     """Give `rows` their key's one row of `summary`, leaving out those that have none.
 
     The summary is measured, and broadcast if it is small. Otherwise busy keys are cut along `spread_by`.
@@ -28,7 +28,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], sprea
     lookup = Lookup(stored, measured["n_bytes"])
     if lookup.fits_broadcast:
         return lookup.join_to(rows, keys)
-    return find_cuts(rows, keys, [spread_by]).join(rows, stored)
+    return find_cuts(rows, keys, spread_by).join(rows, stored)
 
 
 def spread_over_tiles(entries: DataFrame, stored_parts: Column, probing_parts: Column) -> DataFrame:

@@ -75,6 +75,32 @@ def score_quality(
     verdicts occur, texts give no evidence. Repeated rows are scored and counted each time. Other columns are
     ignored, and no documents give no rows.
     """
+    return _score(documents, labels, host, path, threshold).drop("digest")
+
+
+def drop_low_quality(
+    documents: DataFrame, labels: DataFrame, host: Column, path: Column, threshold: float = 0.5
+) -> DataFrame:
+    """The rows that `score_quality` keeps, with all their columns.
+
+    Each row is judged by its own text and site, also if its id is null or is another row's too.
+    """
+    rejected = _score(documents, labels, host, path, threshold).where("NOT keep")
+    rejected = rejected.select(F.struct("doc_id", "digest").alias("key"))
+    rows = documents.select(F.struct("doc_id", _digest(host, path)).alias("key"), F.struct("*").alias("row"))
+    return rows.join(rejected, "key", "left_anti").select("row.*")
+
+
+def _site(host: Column, path: Column) -> list[Column]:
+    return [F.coalesce(own.cast("string"), F.lit("")).alias(name) for name, own in {"host": host, "path": path}.items()]
+
+
+def _digest(host: Column, path: Column) -> Column:
+    """Tells apart the rows of one id that may be judged differently."""
+    return F.xxhash64("text", *_site(host, path)).alias("digest")
+
+
+def _score(documents: DataFrame, labels: DataFrame, host: Column, path: Column, threshold: float) -> DataFrame:
     votes, base_log_odds = _classify(documents, labels, host, path)
     paths = votes.groupBy("host", "path").agg(F.sum("n").alias("path_n"), F.sum("good").alias("path_good"))
     paths, corpus = materialize_measured(paths, "paths", n=F.sum("path_n"), good=F.sum("path_good"))
@@ -94,8 +120,9 @@ def score_quality(
 
     of_host = posterior("host", F.lit((good + 1) / (n + 2)), host_strength)
     of_path = posterior("path", of_host, path_strength)
-    return join_summary(votes, sites, ["host", "path"], "doc_id").select(
+    return join_summary(votes, sites, ["host", "path"], "doc_id", "digest").select(
         "doc_id",
+        "digest",
         with_evidence(F.lit(1 / (1 + math.exp(-base_log_odds)))).alias("text_score"),
         of_host.alias("host_quality"),
         of_path.alias("path_quality"),
@@ -104,12 +131,6 @@ def score_quality(
     )
 
 
-def drop_low_quality(documents: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
-    """The documents, with all their columns, but for those whose id `score_quality` rejects."""
-    rejected = score_quality(documents, labels, host, path).where("NOT keep")
-    return documents.join(rejected, documents["doc_id"] == rejected["doc_id"], "left_anti")
-
-
 def _classify(documents: DataFrame, labels: DataFrame, host: Column, path: Column) -> tuple[DataFrame, float]:
     """Each document's log-likelihood ratio as `evidence` and its vote of `good` in `n`; and the labels' log-odds."""
 
@@ -117,12 +138,8 @@ def _classify(documents: DataFrame, labels: DataFrame, host: Column, path: Colum
     def describe(texts: pa.Array) -> pa.Array:
         return pa.array((text_features(data.as_py()) for data in texts), pa.list_(pa.float32()))
 
-    described = documents.select(
-        "doc_id",
-        F.coalesce(host.cast("string"), F.lit("")).alias("host"),
-        F.coalesce(path.cast("string"), F.lit("")).alias("path"),
-        describe(text_of("text").cast("binary")).alias("features"),
-    )
+    features = describe(text_of("text").cast("binary")).alias("features")
+    described = documents.select("doc_id", _digest(host, path), *_site(host, path), features)
     verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
     has_words, label = F.col("features")[0] > 0, F.col("label")
     described = described.join(verdicts, "doc_id", "left").withColumn("label", F.when(has_words, label))
