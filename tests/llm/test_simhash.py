@@ -54,13 +54,22 @@ def test_odd_and_repeated_rows(spark):
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(5)
     text, other = prose(rng, 3000), prose(rng, 3000)
-    rows = [(7, text), (7, text), (8, text.upper()), (9, text + " more"), (10, other), (None, "no id")]
+    rows = [(7, text), (7, text), (8, text.upper()), (9, text + " more"), (10, other), (None, other)]
     corpus = with_clashes(table(spark, rows, "documents")).withColumn("tags", F.create_map(F.lit(1), F.lit(2)))
     kept = drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
     assert sorted(row[:2] for row in kept.collect()) == [(7, text), (10, other)]
 
 
+def test_texts_alone_decide_which_rows_stay(spark):
+    rng = random.Random(6)
+    first, second, third, fourth = (prose(rng, 3000) for _ in range(4))
+    staying = [(1, first), (1, second), (None, third), (None, fourth), (3, None)]
+    rows = [*staying, (2, second + " more"), (None, first + " more"), (None, third), (4, "")]
+    kept = drop_near_duplicates(table(spark, rows, "documents")).collect()
+    assert sorted((row[:2] for row in kept), key=repr) == sorted(staying, key=repr)
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 

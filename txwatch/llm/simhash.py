@@ -23,11 +23,13 @@ from xxhash import xxh64_intdigest
 from txwatch.llm.classes import merge_sets, with_components
 from txwatch.llm.joins import Tile, map_tiles, tile_cells
 from txwatch.llm.texts import text_of
+from txwatch.operators.graphs import connected_components
 from txwatch.workspace import materialize, materialize_measured
 
 HASH_SEED = 42
 SEGMENT_BITS = 32
 LEAST_CELL_BITS = 4
+TILE_ROWS = 65_536
 
 # The most that 16-bit vote counters can take.
 SHINGLES_AT_ONCE = 65_535
@@ -74,7 +76,7 @@ def simhash_classes(documents: DataFrame, shingle_words: int = 4, max_distance:
     return fingerprint_classes(materialize(prints.toDF("doc_id", "fingerprint"), "prints"), max_distance)
 
 
-def fingerprint_classes(prints: DataFrame, max_distance: int = 4, tile_rows: int = 65_536) -> DataFrame:
+def fingerprint_classes(prints: DataFrame, max_distance: int = 4, tile_rows: int = TILE_ROWS) -> DataFrame:
     """`simhash_classes` for a stored table of `doc_id` and `fingerprint`.
 
     Equal fingerprints are searched once, a cell of over `tile_rows` is split among tasks, and tasks report
@@ -82,27 +84,40 @@ def fingerprint_classes(prints: DataFrame, max_distance: int = 4, tile_rows: int
     """
     distinct = prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     distinct, measured = materialize_measured(distinct, "distinct-prints", n=F.count("*"))
-
-    cell_bits = min(max(LEAST_CELL_BITS, (measured["n"] // tile_rows).bit_length()), SEGMENT_BITS)
-    visits = [_visits(segment, radius, cell_bits) for segment, radius in enumerate(_radii(max_distance))]
-    entries = distinct.select("id", "fingerprint", F.inline(F.concat(*visits)))
-    search = partial(_spanning_links, cell_bits=cell_bits, max_distance=max_distance)
-    links = map_tiles(tile_cells(entries, tile_rows, 8 * tile_rows), search, "source BIGINT, target BIGINT")
+    links = _find_links(distinct, measured["n"], max_distance, tile_rows)
     classes = with_components(prints, distinct, links, ["fingerprint"], "doc_id")
     return classes.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The document with the least id of each component, with all its columns.
+    """One row of each group of near duplicates, that of the least `doc_id`, with all its columns.
 
-    Of rows that repeat that id, the one with the least text stays. Rows without an id go.
+    Only texts decide what a group is, so different texts under one id all stay, and a repeated row stays once.
+    A row without an id stays if its group has none with an id. Ties go to the least hash of the text. Null and
+    empty texts are one group, and no documents give no rows.
     """
-    first = simhash_classes(documents, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    kept = documents.select("doc_id", F.struct("*").alias("row")).join(first, "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("digest")).alias("rank")
+    prints = documents.select(fingerprint("text", shingle_words).alias("fingerprint"), rank)
+    distinct = prints.groupBy("fingerprint").agg(F.min("rank").alias("rank"))
+    distinct, measured = materialize_measured(distinct, "distinct-prints", n=F.count("*"))
+    links = _find_links(distinct.withColumn("id", F.col("fingerprint")), measured["n"], max_distance, TILE_ROWS)
+    grouped = distinct.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
+    firsts = grouped.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("rank").alias("rank")).select("rank")
+
+    kept = documents.select(rank, F.struct("*").alias("row")).join(materialize(firsts, "firsts"), "rank", "left_semi")
+    place = F.row_number().over(Window.partitionBy("rank").orderBy("row.text"))
     return kept.withColumn("place", place).where("place = 1").select("row.*")
 
 
+def _find_links(distinct: DataFrame, n_prints: int, max_distance: int, tile_rows: int) -> DataFrame:
+    """Enough links between the `id`s of distinct fingerprints to connect every component."""
+    cell_bits = min(max(LEAST_CELL_BITS, (n_prints // tile_rows).bit_length()), SEGMENT_BITS)
+    visits = [_visits(segment, radius, cell_bits) for segment, radius in enumerate(_radii(max_distance))]
+    entries = distinct.select("id", "fingerprint", F.inline(F.concat(*visits)))
+    search = partial(_spanning_links, cell_bits=cell_bits, max_distance=max_distance)
+    return map_tiles(tile_cells(entries, tile_rows, 8 * tile_rows), search, "source BIGINT, target BIGINT")
+
+
 def _radii(max_distance: int) -> list[int]:
     return [radius for radius in (max_distance // 2, (max_distance - 1) // 2) if radius >= 0]
 
