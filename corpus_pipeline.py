@@ -28,7 +28,7 @@ from txwatch.workspace import discard, materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, which include null and empty texts.
 
-    Rows that repeat an id stay or go together, and a row without an id stays.
+    Each row is judged by its own text and site, also if its id is null or repeated.
     """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"), *document_site())
 
@@ -36,7 +36,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the least id, of each group of SimHash near duplicates.
 
-    Null and empty texts are one group, a repeated row stays once, and a row without an id goes.
+    Null and empty texts are one group, a repeated row stays once, and a null id counts as the greatest.
     """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
