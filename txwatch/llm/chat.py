@@ -6,7 +6,7 @@ three markers, even one already escaped, a backslash is put after its `<`. Nothi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txwatch.llm.texts import text_of
@@ -54,36 +54,54 @@ def expand_conversations(
     then by role and text; repeated rows are repeated turns. Rows without a `conv_id` are one conversation. Other
     columns are ignored, and no turns give no examples.
     """
-    transcripts = _transcripts(turns, trained_role, keep_unanswered)
-    is_long, first = F.size("targets") > examples_per_task, F.col("first")
+    ordinary, long = expand_by_length(turns, trained_role, keep_unanswered, examples_per_task)
+    return ordinary.unionByName(long)
+
+
+def expand_by_length(
+    turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False, examples_per_task: int = 64
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of `expand_conversations` in two tables: those of ordinary conversations, and of long ones.
+
+    The first is still partitioned by `conv_id`, so work per conversation on it needs no further shuffle.
+    """
+    whole = _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = (
+        turns.select("conv_id", "turn", text_of("role").alias("role"), text_of("text").alias("text"))
+        .repartition("conv_id")
+        .withColumn("is_long", F.count_if(F.col("role") == trained_role).over(whole) > examples_per_task)
+    )
+    first = F.col("first")
     shared_out = (
-        transcripts.where(is_long)
+        _transcripts(gathered.where("is_long"), trained_role, keep_unanswered)
         .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(examples_per_task))))
         .withColumn("targets", F.slice("targets", first, examples_per_task))
         .withColumn("transcript", F.left("transcript", F.element_at("targets", -1)["end"]))
         .repartition("conv_id", first)
         .drop("first")
     )
+    return _examples(_transcripts(gathered.where("NOT is_long"), trained_role, keep_unanswered)), _examples(shared_out)
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+
+
+def _examples(transcripts: DataFrame) -> DataFrame:
     loss_end = F.col("end") - len(CLOSE)
-    return (
-        transcripts.where(~is_long)
-        .unionByName(shared_out)
-        .select("conv_id", "transcript", "all_turns", F.inline("targets"))
-        .select(
-            "conv_id",
-            "n_turns",
-            F.left("transcript", "end").alias("text"),
-            (loss_end - F.coalesce("reply_chars", F.lit(0))).alias("loss_start"),
-            loss_end.alias("loss_end"),
-            (F.col("n_turns") == F.col("all_turns")).alias("is_whole"),
-        )
+    return transcripts.select("conv_id", "transcript", "all_turns", F.inline("targets")).select(
+        "conv_id",
+        "n_turns",
+        F.left("transcript", "end").alias("text"),
+        (loss_end - F.coalesce("reply_chars", F.lit(0))).alias("loss_start"),
+        loss_end.alias("loss_end"),
+        (F.col("n_turns") == F.col("all_turns")).alias("is_whole"),
     )
 
 
 def _transcripts(turns: DataFrame, trained_role: str, keep_unanswered: bool) -> DataFrame:
     """Each conversation formatted once, with the `targets` at whose `end` an example stops."""
-    role, text = F.col("role"), F.col("text")
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, text)
+    role, in_order = F.col("role"), _in_order()
     written = F.concat(F.lit(OPEN), escape(role), F.lit(BODY), "body", F.lit(CLOSE))
     target = F.struct(
         F.row_number().over(in_order).alias("n_turns"),
@@ -91,9 +109,7 @@ def _transcripts(turns: DataFrame, trained_role: str, keep_unanswered: bool) ->
         F.when(role == trained_role, F.length("body")).alias("reply_chars"),
     )
     conversations = (
-        turns.select("conv_id", "turn", text_of(role).alias("role"), text_of(text).alias("text"))
-        .repartition("conv_id")
-        .withColumn("body", escape(text))
+        turns.withColumn("body", escape(F.col("text")))
         .select("conv_id", target.alias("target"), written.alias("written"))
         .groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(F.struct("target", "written"))).alias("turns"))

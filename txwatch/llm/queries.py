@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txwatch.llm.chat import expand_conversations, parse_turns, trainable_text
+from txwatch.llm.chat import expand_by_length, parse_turns, trainable_text
 from txwatch.llm.embedding_dedup import embedding_classes
 from txwatch.llm.language import fit_language_model, identify_language
 from txwatch.llm.mixing import mix_sources, word_count
@@ -92,18 +92,19 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_report(turns: DataFrame) -> DataFrame:
     """Expand conversations, and digest the turns and the trainable replies as read back from the examples."""
+    ordinary, long = map(_read_back, expand_by_length(turns, keep_unanswered=True))
+    return ordinary.unionByName(long)
+
+
+def _read_back(examples: DataFrame) -> DataFrame:
     parsed = F.col("parsed")
     plain = F.transform(parsed, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = (
-        expand_conversations(turns, keep_unanswered=True)
-        .withColumn("parsed", F.when(F.col("is_whole"), parse_turns(F.col("text"))))
-        .select(
-            "conv_id",
-            F.array_size(parsed).cast("long").alias("n_parsed"),
-            F.sha2(F.array_join(plain, ""), 256).alias("digest"),
-            F.struct("n_turns", trainable_text().alias("text")).alias("reply"),
-            F.length("text").alias("n_chars"),
-        )
+    read_back = examples.withColumn("parsed", F.when(F.col("is_whole"), parse_turns(F.col("text")))).select(
+        "conv_id",
+        F.array_size(parsed).cast("long").alias("n_parsed"),
+        F.sha2(F.array_join(plain, ""), 256).alias("digest"),
+        F.struct("n_turns", trainable_text().alias("text")).alias("reply"),
+        F.length("text").alias("n_chars"),
     )
     trained = F.array_join(F.sort_array(F.collect_list("reply"))["text"], "")
     return read_back.groupBy("conv_id").agg(
