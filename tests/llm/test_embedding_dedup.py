@@ -1,9 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import components, table, with_clashes
 from tests.support import stored_rows
+from txwatch.llm import embedding_dedup
 from txwatch.llm.embedding_dedup import embedding_classes
+from txwatch.llm.joins import map_tiles
 from txwatch.llm.lattice import STEPS, nearest_point
 from txwatch.llm.queries import duplicate_vectors
 
@@ -40,6 +43,32 @@ def test_links_are_counted_once_in_clusters_chains_and_copies(spark, tile_rows):
     assert classes_of(spark, vectors, labels, tile_rows=tile_rows, miss_rate=1e-9) == brute_force(vectors, labels)
 
 
+def test_cliques_with_fringes_neighbours_and_copies_match_brute_force(spark):
+    random = np.random.default_rng(3)
+    centre, spreads = random.standard_normal(64), np.repeat([0.03, 0.1, 0.17], [400, 100, 100])[:, None]
+    crowd = centre + spreads * random.standard_normal((600, 64))
+    nearby = centre + 0.22 * random.standard_normal(64) + 0.04 * random.standard_normal((150, 64))
+    vectors = np.vstack([crowd, nearby, crowd[:5].repeat(10, axis=0), random.standard_normal((200, 64))])
+    vectors, labels = random.permutation(vectors).astype(np.float32).astype(float), random.choice(2, 1000, p=[0.8, 0.2])
+    found = classes_of(spark, vectors, labels, tile_rows=200, sample_rows=400, miss_rate=1e-9)
+    assert found == brute_force(vectors, labels)
+
+
+def test_a_third_of_the_rows_as_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    def counting(tiled, *arguments):
+        pairs = F.count_if("is_probe") * F.count_if(~F.col("is_probe"))
+        compared.extend(row.pairs for row in tiled.groupBy("cell", "tile").agg(pairs.alias("pairs")).collect())
+        return map_tiles(tiled, *arguments)
+
+    random, compared, n = np.random.default_rng(4), [], 3000
+    monkeypatch.setattr(embedding_dedup, "map_tiles", counting)
+    crowd = random.standard_normal(64) + 0.02 * random.standard_normal((n, 64))
+    vectors = np.vstack([crowd, random.standard_normal((2 * n, 64))])
+    found = classes_of(spark, vectors, np.zeros(3 * n, int), sample_rows=200)
+    assert found == [(row, n - 1, 0, row == 0) if row < n else (row, 0, row, True) for row in range(3 * n)]
+    assert sum(compared) < 50 * n
+
+
 def test_default_recall_right_at_the_threshold_and_nothing_below_it(spark):
     random = np.random.default_rng(2)
     frames = np.linalg.qr(random.standard_normal((1000, 64, 2)))[0]

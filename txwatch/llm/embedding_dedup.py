@@ -2,7 +2,8 @@
 
 Each distinct vector is stored in one E8 cell per table, and probes that cell and its nearest neighbours.
 Only keys are shuffled to find the cells in which different vectors meet. Those alone are sent their
-vectors, and verify cosines tile by tile.
+vectors, and verify cosines tile by tile. The members of a clique of near copies are known to link, so
+they are only compared with the vectors outside it.
 """
 
 from __future__ import annotations
@@ -17,15 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txwatch.llm.classes import merge_sets, with_components
+from txwatch.llm.cliques import NO_CLIQUE, Cliques
 from txwatch.llm.joins import Tile, map_tiles, tile_cells
 from txwatch.llm.lattice import LatticeHash
 from txwatch.llm.vectors import is_usable, matrix_of
+from txwatch.operators.lookup import join_lookup
 from txwatch.workspace import materialize, materialize_measured
 
+HASHED = "id BIGINT, n BIGINT, clique INT, cells ARRAY<BIGINT>"
 HASHED_AT_ONCE = 64
 
-# The low bits of a cell's key are the number of its table.
-TABLE_MASK = 0x3FF
+# The low bits of a cell's key are the number of its table. The next marks the part of a cell that a clique probes.
+TABLE_MASK, CLIQUE_PART = 0x3FF, 0x400
 
 
 def embedding_classes(
@@ -35,6 +39,7 @@ def embedding_classes(
     miss_rate: float = 0.001,
     n_probes: int = 2,
     tile_rows: int = 1024,
+    sample_rows: int = 8192,
     seed: int = 0,
 ) -> DataFrame:
     """Each row's `vec_id`, its `n_links` to other rows, its `component_id` and whether it is `kept`.
@@ -44,6 +49,9 @@ def embedding_classes(
     are missed, fewer of the closer ones and no exact copies. A component is named after its least id, which
     is the one kept. Tasks report counts and a spanning forest, never pairs.
 
+    Cliques are looked for among about `sample_rows` distinct vectors. A tight group with a few thousandths
+    of them or more then costs time in proportion to its rows; any other is compared in tiles of `tile_rows`.
+
     A row links with nothing if its id or its `within` value is null, or its vector is null, zero or not
     finite throughout. Vectors of different lengths do not link. Repeated rows link with each other and are
     repeated in the result. Other columns are ignored, and no embeddings give no rows.
@@ -65,7 +73,8 @@ def embedding_classes(
     distinct, measured = materialize_measured(distinct, "distinct-vectors", n_vectors=F.count("*"))
 
     hashing = LatticeHash.tuned(min_cosine, measured["n_vectors"], miss_rate, n_probes, seed)
-    found = materialize(_find_links(distinct, hashing, min_cosine, tile_rows), "vector-links")
+    cliques = Cliques.find(distinct, measured["n_vectors"], min_cosine, sample_rows)
+    found = materialize(_find_links(distinct, hashing, cliques, min_cosine, tile_rows), "vector-links")
     partners = found.groupBy(F.col("source").alias("id")).agg(F.sum("n_links").alias("n_partners"))
     n_links = F.col("n") - 1 + F.coalesce("n_partners", F.lit(0))
     counted = distinct.join(partners, "id", "left").select(*keys, "id", n_links.alias("n_links"))
@@ -80,42 +89,70 @@ def embedding_classes(
     )
 
 
-def _find_links(distinct: DataFrame, hashing: LatticeHash, min_cosine: float, tile_rows: int) -> DataFrame:
+def part_cliques(entries: DataFrame) -> DataFrame:
+    """Split each cell in two, so that all its pairs meet once, but for those within its most crowded `clique`.
+
+    That clique's probes move to a part of their own, to which only the stored rows outside it are copied.
+    """
+    clique, cell = F.col("clique"), F.col("cell")
+    leading = entries.where(clique != NO_CLIQUE).groupBy(cell).agg(F.min(clique).alias("leading"))
+    is_inside, own_part = clique == F.col("leading"), cell.bitwiseOR(CLIQUE_PART)
+    probed = F.array(F.when(is_inside, own_part).otherwise(cell))
+    stored = F.when(~is_inside, F.array(cell, own_part)).otherwise(F.array(cell))
+    marked = join_lookup(entries, materialize(leading, "clique-cells"), ["cell"], "left")
+    return marked.withColumn("cell", F.explode(F.when(F.col("is_probe"), probed).otherwise(stored))).drop("leading")
+
+
+def _find_links(
+    distinct: DataFrame, hashing: LatticeHash, cliques: Cliques, min_cosine: float, tile_rows: int
+) -> DataFrame:
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = matrix_of(batch["embedding"])
+            vectors, groups = matrix_of(batch["embedding"]), batch["group"].to_numpy()
             blocks = np.split(vectors, range(HASHED_AT_ONCE, len(vectors), HASHED_AT_ONCE))
-            cells = np.concatenate(list(map(hashing.cells, blocks))) + batch["group"].to_numpy()[:, None, None]
-            cells = (cells & ~TABLE_MASK) | np.arange(hashing.n_tables)[:, None]
+            cells = np.concatenate(list(map(hashing.cells, blocks))) + groups[:, None, None]
+            cells = (cells & ~(TABLE_MASK | CLIQUE_PART)) | np.arange(hashing.n_tables)[:, None]
             bounds = np.arange(len(cells) + 1, dtype=np.int32) * cells[0].size
-            yield pa.record_batch({"id": batch["id"], "cells": pa.ListArray.from_arrays(bounds, cells.ravel())})
+            numbers, listed = cliques.numbers(groups, vectors), pa.ListArray.from_arrays(bounds, cells.ravel())
+            yield pa.record_batch({"id": batch["id"], "n": batch["n"], "clique": numbers, "cells": listed})
 
-    hashed = distinct.select("id", "group", "embedding").mapInArrow(hash_vectors, "id BIGINT, cells ARRAY<BIGINT>")
+    hashed = distinct.select("id", "n", "group", "embedding").mapInArrow(hash_vectors, HASHED)
     hashed = materialize(hashed, "vector-cells")
     is_home = F.col("place") % (hashing.n_probes + 1) == 0
     sides = F.when(is_home, F.lit([False, True])).otherwise(F.lit([True]))
-    visits = hashed.select("id", F.posexplode("cells").alias("place", "cell"))
-    entries = visits.select("id", "cell", F.explode(sides).alias("is_probe"))
+    visits = hashed.select("id", "clique", F.posexplode("cells").alias("place", "cell"))
+    entries = visits.select("id", "clique", "cell", F.explode(sides).alias("is_probe"))
+    entries = (part_cliques(entries) if cliques else entries).drop("clique")
 
     has_pair = F.min(F.when(F.col("is_probe"), F.col("id"))) < F.max(F.when(~F.col("is_probe"), F.col("id")))
-    payload = distinct.select("id", "n", "embedding").join(hashed, "id")
+    payload = distinct.select("id", "embedding").join(hashed, "id")
     tiled = tile_cells(entries, tile_rows, tile_rows, has_pair).join(payload, "id")
     verify = partial(_verify, n_tables=hashing.n_tables, min_cosine=min_cosine)
-    return map_tiles(tiled, verify, "source BIGINT, target BIGINT, n_links BIGINT")
+    verified = map_tiles(tiled, verify, "source BIGINT, target BIGINT, n_links BIGINT")
+    return verified.union(_links_within_cliques(hashed)) if cliques else verified
+
+
+def _links_within_cliques(hashed: DataFrame) -> DataFrame:
+    """Each member reaches its clique's least id, and links with all its rows that are not its own copies."""
+    members = hashed.where(F.col("clique") != NO_CLIQUE).drop("cells")
+    totals = members.groupBy("clique").agg(F.min("id").alias("target"), F.sum("n").alias("n_rows"))
+    return join_lookup(members, totals, ["clique"]).select("id", "target", F.col("n_rows") - F.col("n"))
 
 
 def _verify(chunk: pa.Table, tiles: list[Tile], n_tables: int, min_cosine: float) -> pa.Table:
     """Per linked row, how many rows it links with here, and the least id that it reaches.
 
-    A pair counts only where the smaller id probes for the larger, and only in the first table that finds it.
+    A pair counts only where the smaller id probes for the larger, only in the first table that finds it,
+    and not within a clique.
     """
     ids, copies, vectors = chunk["id"].to_numpy(), chunk["n"].to_numpy(), matrix_of(chunk["embedding"])
     cells = pc.list_flatten(chunk["cells"]).to_numpy().reshape(len(ids), n_tables, -1)
     tables, squares = chunk["cell"].to_numpy() & TABLE_MASK, np.einsum("ij,ij->i", vectors, vectors)
-    n_links, reached = np.zeros(len(ids), np.int64), ids.copy()
+    cliques, n_links, reached = chunk["clique"].to_numpy(), np.zeros(len(ids), np.int64), ids.copy()
     for stored, probing in tiles:
         cosines = vectors[stored] @ vectors[probing].T / np.sqrt(squares[stored, None] * squares[probing])
         is_link = (cosines >= min_cosine) & (ids[stored, None] > ids[probing])
+        is_link &= (cliques[stored, None] != cliques[probing]) | (cliques[probing] == NO_CLIQUE)
         for earlier in range(tables[stored.start]):
             if not is_link.any():
                 break
