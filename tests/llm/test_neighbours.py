@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import table, with_clashes
 from tests.support import stored_rows
-from txwatch.llm.neighbours import Forest, nearest_neighbours
+from txwatch.llm.neighbours import Forest, nearest_neighbours, route
 from txwatch.llm.queries import nearest_vectors
 
 NAN, INF = float("nan"), float("inf")
@@ -39,6 +39,28 @@ def test_clustered_vectors_need_few_leaves():
     assert Forest(points, n_trees=8, leaf_rows=32, seed=0).leaves_for_recall(10, 0.98) == 8
 
 
+def test_queries_visit_few_regions_of_clustered_vectors_and_keep_their_recall(spark):
+    random = np.random.default_rng(9)
+    vectors = random.standard_normal((150, 32)).repeat(40, axis=0) + 0.1 * random.standard_normal((6000, 32))
+    vectors = random.permutation(vectors).astype(np.float32).astype(float)
+    rows = table(spark, enumerate(vectors.tolist()), "embeddings")
+    queries = rows.where("vec_id % 100 = 0")
+
+    stored = rows.selectExpr("vec_id AS id", "embedding", "false AS is_probe")
+    probing = queries.selectExpr("vec_id AS id", "embedding", "true AS is_probe")
+    visits = route(stored, probing, 10, 0.99, 100, 4000, 0).select("id", "cell", "is_probe").collect()
+    assert sorted(row.id for row in visits if not row.is_probe) == list(range(6000))
+    assert sum(row.is_probe for row in visits) / 60 <= len({row.cell for row in visits}) / 5
+    assert recall_of(nearest_neighbours(rows, queries, shard_rows=100, sample_rows=4000).collect(), vectors) >= 0.95
+
+
+def test_an_id_with_several_vectors_counts_once_at_its_least_distance(spark):
+    line = [(number % 3, [float(number), 1.0]) for number in range(1, 200)]
+    rows, query = table(spark, line, "embeddings"), table(spark, [(9, [100.25, 1.0])], "embeddings")
+    found = nearest_neighbours(rows, query, shard_rows=20).collect()
+    assert sorted(map(tuple, found)) == [(9, 1, 1, 0.25), (9, 2, 2, 0.75), (9, 3, 0, 1.25)]
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     others = np.random.default_rng(3).standard_normal((300, 8)).tolist()
     rows = table(spark, enumerate([[1.0] * 8] * 600 + others), "embeddings")

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by forests of random-projection trees.
 
-The vectors are dealt into shards of a fixed size, each of which grows its own forest. A query walks all
-trees of a forest through one priority queue, the rows in the leaves that it reaches are ranked by exact
-distance, and Spark merges the best of all shards.
+One tree, grown on a bounded sample, divides the space into regions. Spark sends each vector to its region
+and each query to the few nearest. A region is cut into shards of a fixed size, each of which grows its own
+forest. A query walks all trees of a forest through one priority queue, the rows in the leaves that it
+reaches are ranked by exact distance, and Spark merges the best of all shards.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txwatch.llm.joins import Tile, map_tiles, spread_over_tiles
+from txwatch.llm.boosting import bounded_sample
+from txwatch.llm.joins import Tile, map_tiles, tile_cells
 from txwatch.llm.vectors import is_usable, matrix_of
 
 # How many of a shard's own vectors are searched by brute force to learn how far a search must go.
 PILOT_QUERIES = 64
 
+# A region with no more sampled vectors than this is not divided further.
+LEAST_REGION_SAMPLE = 32
+
 
 class Split(NamedTuple):
     direction: np.ndarray
@@ -100,13 +105,15 @@ def nearest_neighbours(
     leaf_rows: int = 64,
     shard_rows: int = 16_384,
     block_queries: int = 8_192,
+    sample_rows: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's `k` nearest vectors found: `query_id`, `rank`, `vec_id` and the Euclidean distance as `score`.
 
-    Both tables have `vec_id` and `embedding`. Every vector is indexed, and each forest opens as many leaves
-    as reach `recall` against brute force, so clustered data is searched faster than uniform data but no
-    less well. A task holds one shard and one block of queries.
+    Both tables have `vec_id` and `embedding`. Every vector is indexed; only the regions are fitted on a sample,
+    of at most `sample_rows`. A query visits as many regions, and opens as many leaves there, as pilot queries need
+    for `recall` against brute force, so clustered data is searched faster than uniform data but no less well.
+    A task holds one shard and one block of queries.
 
     A query never finds its own id, and ties go to the smaller id, however many copies a vector has. Rows
     without an id, and vectors that are null, zero or not finite throughout, take no part. Vectors of
@@ -118,20 +125,48 @@ def nearest_neighbours(
         return rows.where(F.col("vec_id").isNotNull() & is_usable("embedding")).select(
             F.col("vec_id").cast("long").alias("id"),
             "embedding",
-            F.size("embedding").alias("cell"),
             F.lit(is_probe).alias("is_probe"),
         )
 
-    n_shards, n_blocks = vectors.count() // shard_rows + 1, queries.count() // block_queries + 1
-    tiled = spread_over_tiles(side(vectors, False).unionByName(side(queries, True)), F.lit(n_shards), F.lit(n_blocks))
+    step_recall = recall**0.5
+    entries = route(side(vectors, False), side(queries, True), k, step_recall, shard_rows, sample_rows, seed)
+    tiled = tile_cells(entries, shard_rows, block_queries)
     grow = partial(Forest, n_trees=n_trees, leaf_rows=leaf_rows, seed=seed)
-    search = partial(_search, grow=grow, k=k, recall=recall)
+    search = partial(_search, grow=grow, k=k, recall=step_recall)
     found = map_tiles(tiled, search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def route(
+    stored: DataFrame, probing: DataFrame, k: int, recall: float, region_rows: int, sample_rows: int, seed: int
+) -> DataFrame:
+    """The rows of both tables, told apart by `is_probe`, once for each `cell` that they visit.
+
+    A cell is a region's vectors of one length. Neighbours lie further apart in the sample than in the whole
+    table, so the number of visits that is measured on it errs on the safe side.
+    """
+    n_stored = stored.count()
+    sample = bounded_sample(stored.select("id", "embedding"), n_stored, sample_rows, F.struct("id", "embedding"))
+    points = np.unique(matrix_of(sample["embedding"]), axis=0)
+    width, region_sample = points.shape[1], len(points) * region_rows // max(n_stored, 1)
+    tree = Forest(points, 1, max(region_sample, LEAST_REGION_SAMPLE), seed)
+    n_visits, shared = tree.leaves_for_recall(k, recall), stored.sparkSession.sparkContext.broadcast(tree)
+
+    @F.arrow_udf("array<long>")
+    def regions(embeddings: pa.Array, visits: pa.Array) -> pa.Array:
+        places = matrix_of(embeddings)[:, :width]
+        places = np.pad(places, [(0, 0), (0, width - places.shape[1])])
+        nearest = (islice(shared.value.leaves(place), n) for place, n in zip(places, visits.to_pylist()))
+        return pa.array(([leaf[0] if len(leaf) else 0 for leaf in leaves] for leaves in nearest), pa.list_(pa.int64()))
+
+    visited = regions("embedding", F.when(F.col("is_probe"), n_visits).otherwise(1))
+    entries = stored.unionByName(probing).withColumn("cell", F.explode_outer(visited))
+    return entries.withColumn("cell", F.shiftleft("cell", 32) + F.size("embedding"))
+
+
 def _search(chunk: pa.Table, tiles: list[Tile], grow: Callable[..., Forest], k: int, recall: float) -> pa.Table:
     ids, best = chunk["id"].to_numpy().tolist(), {}
     for stored, probing in tiles:
