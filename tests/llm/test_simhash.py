@@ -43,6 +43,16 @@ def test_components_equal_those_of_all_pairs(spark, max_distance, tile_rows):
     assert {row.doc_id: row.component_id for row in found.collect()} == plain_components(prints, max_distance)
 
 
+def test_crowds_that_share_a_half_stay_apart_unless_one_fingerprint_bridges_them(spark):
+    rng, far = random.Random(7), 0xFF << 40
+    crowd = sorted({0} | {rng.getrandbits(4) | rng.getrandbits(6) << 32 for _ in range(400)})
+    values = [*crowd, *(value | far for value in crowd), *(value | far << 8 for value in crowd), 0xF << 40]
+    prints = dict(enumerate(rng.sample(values, len(values))))
+    found = fingerprint_classes(table(spark, prints.items(), "doc_id BIGINT, fingerprint BIGINT"))
+    expected = plain_components(prints)
+    assert {row.doc_id: row.component_id for row in found.collect()} == expected and len(set(expected.values())) == 2
+
+
 def test_odd_and_repeated_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (4, "Two WORDS"), (11, "two words"), (None, "one"), (None, "alone")]
     found = simhash_classes(with_clashes(table(spark, rows, "documents"), "fingerprint", "component_id")).collect()

@@ -5,12 +5,13 @@ half is within `r` or the second within `r - 1` (Norouzi, Punjani and Fleet, 201
 a hash table, which every fingerprint probes with a small Hamming ball around its own half.
 
 A table is split into cells by the leading bits of its key. Spark sends a fingerprint to the cells
-within its ball, and the task that holds a cell enumerates the rest of the ball.
+within its ball, and the task that holds a cell enumerates the rest of the ball. Among many near
+copies, a probe passes over the matches that it is already connected to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -35,9 +36,15 @@ TILE_ROWS = 65_536
 SHINGLES_AT_ONCE = 65_535
 MATCHES_AT_ONCE = 1 << 18
 
+# From this many matches per stored key on, it pays to sort the table by component and skip a probe's own.
+CROWDED_MATCHES = 4
+
 # Size of the table of occupied keys that spares most probes a binary search.
 OCCUPANCY_SLOTS = 1 << 22
 
+# Gives the components, as far as they are known by now, of a tile's stored rows and of its probes.
+Sets = Callable[[], list[np.ndarray]]
+
 
 def fingerprint(text: str | Column, shingle_words: int = 4) -> Column:
     """The 64-bit SimHash of a text's word shingles, repeats included, with A-Z in lower case.
@@ -147,10 +154,15 @@ def _spanning_links(chunk: pa.Table, tiles: list[Tile], cell_bits: int, max_dist
     prints, cells = chunk["fingerprint"].to_numpy().view(np.uint64), chunk["cell"].to_numpy()
     ids, members = np.unique(chunk["id"].to_numpy(), return_inverse=True)
     roots = np.arange(len(ids))
+
+    def sets_of(tile: Tile) -> list[np.ndarray]:
+        return [roots[members[side]].astype(np.uint64) for side in tile]
+
     for stored, probing in tiles:
         segment = int(cells[stored.start]) >> cell_bits
+        radius, sets = _radii(max_distance)[segment], partial(sets_of, (stored, probing))
         keys, probes = ((prints[side] >> (SEGMENT_BITS * segment)).astype(np.uint32) for side in (stored, probing))
-        for found, asking in _table_matches(keys, probes, SEGMENT_BITS - cell_bits, _radii(max_distance)[segment]):
+        for found, asking in _table_matches(keys, probes, SEGMENT_BITS - cell_bits, radius, sets):
             is_near = np.bitwise_count(prints[stored][found] ^ prints[probing][asking]) <= max_distance
             merge_sets(roots, members[stored][found[is_near]], members[probing][asking[is_near]])
     linked = np.flatnonzero(roots != np.arange(len(ids)))
@@ -158,9 +170,12 @@ def _spanning_links(chunk: pa.Table, tiles: list[Tile], cell_bits: int, max_dist
 
 
 def _table_matches(
-    keys: np.ndarray, probes: np.ndarray, free_bits: int, radius: int
+    keys: np.ndarray, probes: np.ndarray, free_bits: int, radius: int, sets: Sets
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bounded blocks of the (key, probe) positions within `radius` bits. Keys differ only in their `free_bits`."""
+    """Bounded blocks of the (key, probe) positions within `radius` bits. Keys differ only in their `free_bits`.
+
+    Pairs that `sets` already shows as connected may be left out.
+    """
     order = np.argsort(keys)
     table, occupied = keys[order], np.zeros(OCCUPANCY_SLOTS, bool)
     occupied[table % OCCUPANCY_SLOTS] = True
@@ -172,9 +187,37 @@ def _table_matches(
             hits = np.flatnonzero(occupied[(centres ^ mask) & (OCCUPANCY_SLOTS - 1)])
             if not len(hits):
                 continue
-            starts, ends = (np.searchsorted(table, centres[hits] ^ mask, side) for side in ("left", "right"))
-            through = np.cumsum(ends - starts)
-            for first in range(0, through[-1], MATCHES_AT_ONCE):
-                matches = np.arange(first, min(first + MATCHES_AT_ONCE, through[-1]))
-                hit = np.searchsorted(through, matches, side="right")
-                yield order[ends[hit] - through[hit] + matches], able[hits[hit]]
+            wanted, asking = centres[hits] ^ mask, able[hits]
+            starts, ends = _ranges(table, wanted)
+            if (ends - starts).sum() <= CROWDED_MATCHES * len(keys):
+                yield from _blocks(order, starts, ends, asking)
+            else:
+                yield from _matches_between_sets(keys, wanted, starts, ends, asking, sets)
+
+
+def _matches_between_sets(
+    keys: np.ndarray, wanted: np.ndarray, starts: np.ndarray, ends: np.ndarray, asking: np.ndarray, sets: Sets
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each probe's matches outside its own component. A few are tried first, which connects most of a crowd."""
+    n_tried, n_left = 0, 1
+    while n_tried < n_left:
+        key_sets, probe_sets = sets()
+        order = np.argsort(by_set := keys.astype(np.uint64) << 32 | key_sets)
+        own_starts, own_ends = _ranges(by_set[order], wanted.astype(np.uint64) << 32 | probe_sets[asking])
+        lows, highs = np.append(starts, own_ends), np.append(own_starts, ends)
+        n_tried, n_left = 8 * n_tried + 2, (highs - lows).max()
+        yield from _blocks(order, lows, np.minimum(highs, lows + n_tried), np.tile(asking, 2))
+
+
+def _blocks(
+    order: np.ndarray, starts: np.ndarray, ends: np.ndarray, asking: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    through = np.cumsum(ends - starts)
+    for first in range(0, through[-1], MATCHES_AT_ONCE):
+        matches = np.arange(first, min(first + MATCHES_AT_ONCE, through[-1]))
+        hit = np.searchsorted(through, matches, side="right")
+        yield order[ends[hit] - through[hit] + matches], asking[hit]
+
+
+def _ranges(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.searchsorted(table, wanted), np.searchsorted(table, wanted, side="right")
