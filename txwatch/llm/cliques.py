@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txwatch.llm.boosting import bounded_sample
 from txwatch.llm.vectors import matrix_of
 
 NO_CLIQUE = -1
@@ -38,9 +39,9 @@ class Cliques:
 
     @classmethod
     def find(cls, vectors: DataFrame, n_vectors: int, min_cosine: float, sample_rows: int) -> Cliques:
-        """Look for crowds among about `sample_rows` of the `n_vectors` rows of `group` and `embedding`."""
-        is_drawn = F.pmod(F.xxhash64("group", "embedding"), F.lit(max(n_vectors, 1))) < sample_rows
-        sample = vectors.where(is_drawn).select("id", "group", "embedding").toArrow().sort_by("id")
+        """Look for crowds among at most `sample_rows` of the `n_vectors` distinct rows of `group` and `embedding`."""
+        columns = "group", "embedding"
+        sample = bounded_sample(vectors.select(*columns), n_vectors, sample_rows, F.struct(*columns))
         groups, member_cosine, crowds = sample["group"].to_numpy(), math.sqrt((1 + min_cosine) / 2) + MARGIN, []
         for group, n_drawn in zip(*np.unique(groups, return_counts=True)):
             if n_drawn >= LEAST_SAMPLED:

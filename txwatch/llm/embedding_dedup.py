@@ -49,7 +49,7 @@ def embedding_classes(
     are missed, fewer of the closer ones and no exact copies. A component is named after its least id, which
     is the one kept. Tasks report counts and a spanning forest, never pairs.
 
-    Cliques are looked for among about `sample_rows` distinct vectors. A tight group with a few thousandths
+    Cliques are looked for among at most `sample_rows` distinct vectors. A tight group with a few thousandths
     of them or more then costs time in proportion to its rows; any other is compared in tiles of `tile_rows`.
 
     A row links with nothing if its id or its `within` value is null, or its vector is null, zero or not
