@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, table, with_clashes
-from tests.support import stored_rows
+from tests.support import plan_of, stored_rows
 from txwatch.llm.queries import duplicate_texts
 from txwatch.llm.simhash import drop_near_duplicates, fingerprint_classes, simhash_classes
+from txwatch.llm.tables import read_table
+from txwatch.settings import overridden
 
 
 def plain_fingerprint(text):
@@ -80,6 +82,12 @@ def test_texts_alone_decide_which_rows_stay(spark):
     assert sorted((row[:2] for row in kept), key=repr) == sorted(staying, key=repr)
 
 
+def test_texts_are_shuffled_once_when_the_kept_keys_cannot_be_broadcast(spark, small_dir):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(drop_near_duplicates(read_table(spark, small_dir, "documents")))
+    assert plan.count("Exchange") == plan.count("FileScan") == 2
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 

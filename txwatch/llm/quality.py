@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from txwatch.llm.joins import join_summary
 from txwatch.llm.texts import text_of
-from txwatch.workspace import materialize_measured
+from txwatch.workspace import materialize, materialize_measured
 
 # Features share one scale and one penalty, so a trait that hardly varies among the labels gets no weight.
 PENALTY = 1e-4
@@ -86,7 +86,7 @@ def drop_low_quality(
     Each row is judged by its own text and site, also if its id is null or is another row's too.
     """
     rejected = _score(documents, labels, host, path, threshold).where("NOT keep")
-    rejected = rejected.select(F.struct("doc_id", "digest").alias("key"))
+    rejected = materialize(rejected.select(F.struct("doc_id", "digest").alias("key")), "rejected")
     rows = documents.select(F.struct("doc_id", _digest(host, path)).alias("key"), F.struct("*").alias("row"))
     return rows.join(rejected, "key", "left_anti").select("row.*")
 

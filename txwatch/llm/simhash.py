@@ -103,16 +103,20 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     A row without an id stays if its group has none with an id. Ties go to the least hash of the text. Null and
     empty texts are one group, and no documents give no rows.
     """
-    rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("digest")).alias("rank")
+    doc_id = F.col("doc_id").cast("long")
+    keys = {"lacks_id": doc_id.isNull(), "doc_id": F.coalesce(doc_id, F.lit(0)), "digest": F.xxhash64("text")}
+    rank = F.struct(*(key.alias(name) for name, key in keys.items())).alias("rank")
     prints = documents.select(fingerprint("text", shingle_words).alias("fingerprint"), rank)
     distinct = prints.groupBy("fingerprint").agg(F.min("rank").alias("rank"))
     distinct, measured = materialize_measured(distinct, "distinct-prints", n=F.count("*"))
     links = _find_links(distinct.withColumn("id", F.col("fingerprint")), measured["n"], max_distance, TILE_ROWS)
     grouped = distinct.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
-    firsts = grouped.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("rank").alias("rank")).select("rank")
+    firsts = grouped.groupBy(F.coalesce("component", "fingerprint")).agg(F.min("rank").alias("rank")).select("rank.*")
 
-    kept = documents.select(rank, F.struct("*").alias("row")).join(materialize(firsts, "firsts"), "rank", "left_semi")
-    place = F.row_number().over(Window.partitionBy("rank").orderBy("row.text"))
+    # On flat keys, the join and the window share one shuffle of the texts.
+    rows = documents.select(rank, F.struct("*").alias("row")).select("rank.*", "row")
+    kept = rows.join(materialize(firsts, "firsts"), list(keys), "left_semi")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("row.text"))
     return kept.withColumn("place", place).where("place = 1").select("row.*")
 
 
