@@ -2,9 +2,9 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
-from txwatch.operators.graphs import connected_components, directed_triangles, personalized_rank, tight_groups
+from txwatch.operators.graphs import connected_components, directed_triangles, hub_cuts, personalized_rank, tight_groups
 from txwatch.settings import ROWS_PER_RUN, overridden
-from txwatch.workspace import small_table
+from txwatch.workspace import materialize, small_table
 
 EDGES = "source BIGINT, target BIGINT"
 
@@ -67,3 +67,12 @@ def test_no_node_would_gain_by_leaving_its_tight_group(spark):
     for node, own in community.items():
         gains = {label: ties[node][label] - 0.005 * (sizes[label] - (label == own)) for label in (own, *ties[node])}
         assert gains[own] >= max(gains.values()) - 1e-6
+
+
+def test_a_step_along_the_edges_of_a_large_graph_broadcasts_no_table(spark):
+    edges = materialize(spark.range(3000).selectExpr("id AS source", "id + 1 AS target"), "edges")
+    labels = materialize(spark.range(1000).selectExpr("id AS target", "id % 7 AS label"), "labels")
+    with overridden(spark, {ROWS_PER_RUN.key: 20}), hub_cuts(edges, "target").joining(edges) as along_edges:
+        offers = along_edges(labels)
+        assert sorted(offers.collect()) == [(target, target - 1, target % 7) for target in range(1, 1000)]
+        assert "Broadcast" not in offers._jdf.queryExecution().executedPlan().toString()
