@@ -45,3 +45,12 @@ def test_a_busy_card_takes_little_memory_however_long_its_summary_is(spark):
     shard = LocalShard(spark, own_window())
     summary = shard.summary(shard.rows(steady_payments(spark, 0, 600_000)))
     assert peak_megabytes(lambda: shard.n_answers(summary)) < 15
+
+
+@pytest.mark.parametrize("erasing", [False, True], ids=["keeping", "erasing"])
+def test_the_history_of_a_busy_card_stays_whole_when_it_is_saved_slab_by_slab(spark, short_steps, erasing):
+    payments = [payment for payment in awkward_payments(9000) if payment.key == "pooled"]
+    scored, longest = score_by_summaries(spark, own_window(erasing), payments)
+    expected = windows_of(payments, own_span, own_cutoff if erasing else None)
+    assert totals_by_seq(scored) == {seq: totals_of(own) for seq, own in expected.items()}
+    assert longest <= 71
