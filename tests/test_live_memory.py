@@ -54,3 +54,10 @@ def test_the_history_of_a_busy_card_stays_whole_when_it_is_saved_slab_by_slab(sp
     expected = windows_of(payments, own_span, own_cutoff if erasing else None)
     assert totals_by_seq(scored) == {seq: totals_of(own) for seq, own in expected.items()}
     assert longest <= 71
+
+
+def test_many_windows_per_payment_take_little_memory(spark):
+    spans = {f"last{seconds}": trailing(seconds) for seconds in range(100, 1000, 100)}
+    shard = LocalShard(spark, WindowSpec(["key"], spans, amount_measures(), erase_before=spans["last900"][0]))
+    rows = shard.rows(steady_payments(spark, 0, 130_000, n_keys=50))
+    assert peak_megabytes(lambda: shard.n_answers(rows)) < 70
