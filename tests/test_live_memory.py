@@ -61,3 +61,15 @@ def test_many_windows_per_payment_take_little_memory(spark):
     shard = LocalShard(spark, WindowSpec(["key"], spans, amount_measures(), erase_before=spans["last900"][0]))
     rows = shard.rows(steady_payments(spark, 0, 130_000, n_keys=50))
     assert peak_megabytes(lambda: shard.n_answers(rows)) < 70
+
+
+@pytest.mark.parametrize("erasing", [False, True], ids=["keeping", "erasing"])
+def test_the_amounts_that_functions_read_are_listed_a_few_buckets_at_a_time(spark, short_steps, erasing):
+    payments = [payment for payment in awkward_payments(12_000) if payment.key == "pooled"]
+    spec = own_window(erasing, functions=Functions("max", F.when(F.col("tag") == 1, 0), [np.median]))
+    scored, longest = score_by_summaries(spark, spec, payments)
+    expected = windows_of(payments, own_span, own_cutoff if erasing else None)
+    found = {row["seq"]: row["function_value"] for row in pa.concat_tables(scored).to_pylist() if row["tag"] == 1}
+    asking = (payment.seq for payment in payments if payment.tag == 1)
+    assert found == {seq: np.median([payment.amount for payment in expected[seq]]) for seq in asking}
+    assert longest < 500
