@@ -73,3 +73,12 @@ def test_the_amounts_that_functions_read_are_listed_a_few_buckets_at_a_time(spar
     asking = (payment.seq for payment in payments if payment.tag == 1)
     assert found == {seq: np.median([payment.amount for payment in expected[seq]]) for seq in asking}
     assert longest < 500
+
+
+def test_steps_keep_the_order_of_event_time(spark, short_steps):
+    payments, shard = awkward_payments(1500), LocalShard(spark, own_window(order=["created_at", "seq"]))
+    scored = list(shard.answers(shard.rows(small_table(spark, payments, PAYMENT))))
+    by_time = sorted(payments, key=lambda payment: payment.created_at)
+    expected = windows_of([payment._replace(seq=place) for place, payment in enumerate(by_time)], own_span, own_cutoff)
+    assert totals_by_seq(scored) == {by_time[place].seq: totals_of(own) for place, own in expected.items()}
+    assert max(map(len, scored)) == 70
