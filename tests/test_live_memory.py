@@ -82,3 +82,11 @@ def test_steps_keep_the_order_of_event_time(spark, short_steps):
     expected = windows_of([payment._replace(seq=place) for place, payment in enumerate(by_time)], own_span, own_cutoff)
     assert totals_by_seq(scored) == {by_time[place].seq: totals_of(own) for place, own in expected.items()}
     assert max(map(len, scored)) == 70
+
+
+def test_a_new_job_hands_on_its_first_answers_before_it_has_scored_its_backlog(spark):
+    shard = LocalShard(spark, own_window())
+    answers = shard.answers(shard.rows(steady_payments(spark, 0, 100_000, n_keys=10, duration=1000)))
+    n_first, n_written = next(answers).num_rows, shard.handle.calls["written"]
+    assert n_first + sum(map(len, answers)) == 100_000
+    assert n_first < 50_000 and n_written < shard.handle.calls["written"]
