@@ -10,6 +10,7 @@ from tests.brute_force import PAYMENT
 from tests.processors import LocalHandle, LocalShard, steady_payments
 from txwatch.functions.measures import amount_measures
 from txwatch.operators.windows import WindowSpec, trailing
+from txwatch.streaming.cooldown import Throttle
 from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.streaming.live_windows import LiveWindows
 from txwatch.streaming.paged_map import PagedMap
@@ -46,3 +47,14 @@ def test_a_paged_map_holds_what_a_dictionary_would(spark):
         state.open()
         assert dict(state.iterator()) == expected
         assert list(map(state.getValue, keys)) == list(map(expected.get, keys))
+
+
+def test_the_cooldowns_of_thousands_of_cards_cost_a_few_state_calls(spark):
+    throttle, handle, sent = Throttle(3600), LocalHandle(), []
+    throttle.init(handle)
+    cards = partial(pd.DataFrame({"user_id": range(3000), "card_type": "GREEN"}).assign, n_alerts=2)
+    for batch, second in enumerate([0, 3599, 3600]):
+        waiting = cards(batch=batch, created_at=second, seq=range(3000 * batch, 3000 * (batch + 1)))
+        sent += throttle.handleInputRows((0,), iter([waiting[1000:], waiting[:1000]]), None)
+    assert pd.concat(sent).value_counts(["created_at", "n_suppressed"]).to_dict() == {(0, 0): 3000, (3600, 3): 3000}
+    assert handle.calls.total() < 100

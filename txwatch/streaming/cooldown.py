@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.types import StructType
 
 from txwatch.functions.clock import HOUR
 from txwatch.functions.measures import max_of
@@ -19,6 +20,7 @@ from txwatch.schemas import CARD
 from txwatch.sources.outputs import WORKING_BATCHES, BatchLog
 from txwatch.sources.sinks import Sink
 from txwatch.streaming.jobs import LiveJob, StreamOptions, start_stateful_query, wait_for
+from txwatch.streaming.paged_map import PagedMap
 from txwatch.streaming.replay import STRAIGHT_THROUGH, Pace, replay
 from txwatch.streaming.scoring import TYPED_FEEDS, start_scoring
 from txwatch.workspace import output_folder
@@ -39,6 +41,42 @@ def bursts(alerts: DataFrame) -> DataFrame:
     return grouped.agg(F.min("seq").alias("seq"), F.count("*").alias("n_alerts"))
 
 
+class Throttle(StatefulProcessor):
+    """Picks the bursts to send, for a whole shard of cards in one call."""
+
+    def __init__(self, cooldown: int):
+        self._cooldown, self._value = cooldown, StructType.fromDDL(COOLDOWN)
+        self._key = StructType([StructType.fromDDL(BURSTS)[name] for name in CARD])
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._state = PagedMap(handle, "cooldowns", self._key, self._value)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        numbers: dict[tuple, int] = {}
+
+        def numbered(chunk: pd.DataFrame) -> pd.DataFrame:
+            own = [numbers.setdefault(card, len(numbers)) for card in zip(*(chunk[name].tolist() for name in CARD))]
+            return chunk[["batch", "seq", "created_at", "n_alerts"]].assign(card=own)
+
+        waiting, cards, sent = pd.concat(map(numbered, rows)).sort_values(["batch", "seq"]), list(numbers), []
+        self._state.open(len(cards))
+        held = [self._state.getValue(card) or (None, 0) for card in cards]
+        for _, seq, created_at, n_alerts, card in waiting.itertuples(index=False, name=None):
+            sent_at, n_withheld = held[card]
+            if sent_at is None or created_at >= sent_at + self._cooldown:
+                sent.append((seq, *cards[card], created_at, n_withheld))
+                held[card] = created_at, n_alerts - 1
+            else:
+                held[card] = sent_at, n_withheld + n_alerts
+        for card, value in zip(cards, held):
+            self._state.updateValue(card, value)
+        self._state.flush()
+        if sent:
+            yield pd.DataFrame(sent, columns=["seq", *CARD, "created_at", "n_suppressed"])
+
+
 def start_notifying(
     transactions: DataFrame, rules: DataFrame, sink: Sink, options: StreamOptions, cooldown: int = HOUR
 ) -> LiveJob:
@@ -49,20 +87,10 @@ def start_notifying(
     spark = transactions.sparkSession
     queue = BatchLog(spark, f"{options.checkpoint}/bursts", BURSTS, WORKING_BATCHES)
 
-    def throttle(card: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        waiting = pd.concat(list(chunks)).sort_values(["batch", "seq"])
-        sent_at, n_withheld = state.get if state.exists else (np.iinfo(np.int64).min, 0)
-        newest, sent = np.maximum.accumulate(waiting["created_at"].to_numpy()), [-1]
-        while (place := max(newest.searchsorted(sent_at + cooldown), sent[-1] + 1)) < len(newest):
-            sent.append(place)
-            sent_at = int(newest[place])
-        alerts_before = np.append(0, waiting["n_alerts"].to_numpy().cumsum())
-        withheld = np.diff(alerts_before[[*sent[1:], -1]], prepend=-n_withheld - 1) - 1
-        state.update((sent_at, int(withheld[-1])))
-        yield waiting.iloc[sent[1:]].assign(n_suppressed=withheld[:-1]).drop(columns=["n_alerts", "batch"])
-
-    by_card = queue.stream().groupBy(*CARD)
-    notifications = by_card.applyInPandasWithState(throttle, NOTIFICATIONS, COOLDOWN, "append", "NoTimeout")
+    by_shard = queue.stream().withColumn("shard", F.pmod(F.xxhash64(*CARD), F.lit(options.fixed_shards(spark))))
+    notifications = by_shard.groupBy("shard").transformWithStateInPandas(
+        Throttle(cooldown), NOTIFICATIONS, "Append", "None"
+    )
     notifying = start_stateful_query(notifications, sink, options.eager(), "cooldowns")
 
     def enqueue(scored: DataFrame, batch_id: int) -> None:
