@@ -58,3 +58,18 @@ def test_the_cooldowns_of_thousands_of_cards_cost_a_few_state_calls(spark):
         sent += throttle.handleInputRows((0,), iter([waiting[1000:], waiting[:1000]]), None)
     assert pd.concat(sent).value_counts(["created_at", "n_suppressed"]).to_dict() == {(0, 0): 3000, (3600, 3): 3000}
     assert handle.calls.total() < 100
+
+
+def test_a_restarted_job_finds_the_history_of_large_and_small_batches(spark, tmp_path):
+    counts, n_written, options = {}, [], StreamOptions(str(tmp_path), shards=2, partitions=1)
+    for batch_id, seconds in enumerate([(0, 1000), (1000, 1003)]):
+        windows = LiveWindows(small_table(spark, [], PAYMENT), long_window(), options)
+        query = windows.start(lambda rows, _: counts.update(rows.select("seq", "own_count").collect()))
+        with LiveJob(query) as job:
+            windows.submit(steady_payments(spark, *seconds, n_keys=500), batch_id, 1000)
+            job.catch_up()
+            n_written += (step.stateOperators[0].numRowsUpdated for step in query.recentProgress if step.numInputRows)
+    assert counts == {seq: seq // 500 + 1 for seq in range(1003)}
+    held = windows.read_state().select("created_at", "key", "count").collect()
+    assert sorted(held) == [(second, str(second % 500), 1) for second in range(1003)]
+    assert n_written == [32, 3]
