@@ -90,3 +90,10 @@ def test_a_new_job_hands_on_its_first_answers_before_it_has_scored_its_backlog(s
     n_first, n_written = next(answers).num_rows, shard.handle.calls["written"]
     assert n_first + sum(map(len, answers)) == 100_000
     assert n_first < 50_000 and n_written < shard.handle.calls["written"]
+
+
+def test_a_card_that_is_just_too_quiet_to_be_cut_takes_little_memory(spark):
+    shard, counts = LocalShard(spark, own_window()), []
+    rows = shard.rows(steady_payments(spark, 0, 200_000))
+    assert peak_megabytes(lambda: counts.extend(answer["own_count"].to_numpy() for answer in shard.answers(rows))) < 20
+    assert (np.concatenate(counts) == np.arange(1, 200_001).clip(max=61)).all()
