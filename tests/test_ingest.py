@@ -114,3 +114,9 @@ def test_wrongly_formatted_messages_are_handed_back_once(spark, tmp_path):
     recovered, kept = (sorted(spark.read.parquet(f"{tmp_path}/out/{n}").collect()) for n in ("recovered", "quarantine"))
     assert [tuple(json.loads(row.payload).values()) for row in recovered] == [row[1:] for row in expected[: len(times)]]
     assert [row.payload for row in kept] == hopeless
+
+
+def test_the_largest_feed_is_written_to_the_ledger_only_once(spark, small_dir, tmp_path):
+    ledger = ingest.merge_transaction_feeds(spark, small_dir, str(tmp_path))
+    is_typed = "feed = 'card_transactions'"
+    assert spark.read.parquet(f"{tmp_path}/ledger").where(is_typed).count() == ledger.where(is_typed).count() > 0

@@ -15,7 +15,7 @@ from txwatch.sources import json_text
 from txwatch.sources.codecs import AVRO, BAD_VALUE, JSON, OK, rewrite_payloads
 from txwatch.sources.outputs import BatchLog, KeyedTable, latest_by, write_routed
 from txwatch.sources.tables import invalid_rows, read_table
-from txwatch.workspace import concurrently, materialize, output_folder, write_table
+from txwatch.workspace import concurrently, materialize, output_folder, stored_bytes, write_table
 
 # The feeds of the ledger. When two deliveries have the same `seq`, the earlier feed here wins.
 FEEDS = ("card_transactions", "transaction_avro", "transaction_json")
@@ -132,19 +132,21 @@ def merge_transaction_feeds(
     """Upsert the typed, Avro and JSON feeds into one `ledger` that holds each payment's latest delivery.
 
     The ledger counts deliveries per feed and keeps the greater count on a merge, so feeds may be
-    merged in any order and any number of times. Each merge publishes a new plain version of it.
+    merged in any order and any number of times. Each merge publishes a new plain version of it,
+    so the smaller feeds go first and the rows of the largest are shuffled and rewritten only once.
     """
     output = output_folder(spark, output_dir)
-    ledger = KeyedTable(spark, f"{output}/ledger", LEDGER, lambda rows: _latest_deliveries(rows, F.max))
+    ledger = KeyedTable(spark, f"{output}/ledger", LEDGER, _latest_deliveries)
 
     def accept(feed: str) -> DataFrame:
         checked = _checked_feed(read_table(spark, data_dir, feed), feed)
         tables = {"accepted": ["seq", *TRANSACTION.names], "quarantine": checked.columns}
         accepted, _ = write_routed(checked, f"{output}/{feed}", _by_status(), tables)
-        return accepted.withColumns({"feed": F.lit(feed), **{f"n_{name}": F.lit(int(name == feed)) for name in FEEDS}})
+        return accepted.withColumns({"feed": F.lit(feed), **{f"n_{name}": F.lit(None) for name in FEEDS}})
 
-    for deliveries in concurrently(spark, *(partial(accept, feed) for feed in dict.fromkeys(feeds))):
-        ledger.upsert(_latest_deliveries(deliveries, F.sum))
+    accepted = concurrently(spark, *(partial(accept, feed) for feed in dict.fromkeys(feeds)))
+    for deliveries in sorted(accepted, key=stored_bytes):
+        ledger.upsert(deliveries)
     n_deliveries = sum(F.col(f"n_{feed}") for feed in FEEDS)
     return ledger.read().select("id", *DELIVERY_COLUMNS, n_deliveries.alias("n_deliveries"))
 
@@ -162,11 +164,13 @@ def _checked_feed(rows: DataFrame, feed: str) -> DataFrame:
     return decoded.withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))
 
 
-def _latest_deliveries(rows: DataFrame, combine_counts: Callable[[str], Column]) -> DataFrame:
+def _latest_deliveries(rows: DataFrame) -> DataFrame:
+    """Fold ledger rows and new deliveries, which have no counts yet, in one shuffle."""
+
+    def count(feed: str) -> Column:
+        name = f"n_{feed}"
+        return F.greatest(F.max(name), F.count_if(F.col(name).isNull() & (F.col("feed") == feed))).alias(name)
+
     precedence = F.struct("seq", -F.find_in_set("feed", F.lit(",".join(FEEDS))))
-    counts = [f"n_{feed}" for feed in FEEDS]
-    return (
-        rows.groupBy("id")
-        .agg(latest_by(precedence, *DELIVERY_COLUMNS), *(combine_counts(name).alias(name) for name in counts))
-        .select("id", "latest.*", *counts)
-    )
+    folded = rows.groupBy("id").agg(latest_by(precedence, *DELIVERY_COLUMNS), *map(count, FEEDS))
+    return folded.select("id", "latest.*", *(f"n_{feed}" for feed in FEEDS))
