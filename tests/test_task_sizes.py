@@ -3,7 +3,9 @@
 from tests.brute_force import PAYMENT
 from tests.processors import steady_payments
 from txwatch.functions.measures import amount_measures
+from txwatch.operators.runs import RUN
 from txwatch.operators.windows import WindowSpec, trailing
+from txwatch.settings import ROWS_PER_RUN, overridden
 from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.streaming.live_windows import LiveWindows
 from txwatch.workspace import small_table
@@ -27,3 +29,16 @@ def test_stored_history_is_read_a_page_at_a_time(spark, tmp_path, capsys):
     held.explain()
     assert "FlatMapGroupsInArrow [shard" in capsys.readouterr().out
     assert sorted(held.collect()) == [(second, str(second % 300), 1) for second in range(600)]
+
+
+def test_many_windows_per_payment_make_the_runs_of_a_busy_card_shorter(spark, tmp_path):
+    durations, found = range(500, 5000, 500), []
+    spec = WindowSpec(["key"], {f"last{seconds}": trailing(seconds) for seconds in durations}, amount_measures())
+    windows, counts = live_windows(spark, tmp_path, spec), [f"{span}_count" for span in spec.spans]
+    with LiveJob(windows.start(lambda rows, _: found.extend(rows.select("seq", *counts).collect()))) as job:
+        with overridden(spark, {ROWS_PER_RUN.key: 5000}):
+            windows.submit(steady_payments(spark, 0, 60_000).where("seq < 15000"), 0, 15_000)
+        job.catch_up()
+    runs = spark.read.parquet(f"{tmp_path}/busy_rows").groupBy(RUN).count().collect()
+    assert max(run["count"] for run in runs) < 2500
+    assert sorted(found) == [(seq, *(min(seq, seconds) + 1 for seconds in durations)) for seq in range(15_000)]
