@@ -1,10 +1,14 @@
 """What one Python task of the windows holds at a time does not follow the size of the input."""
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from tests.brute_force import PAYMENT
-from tests.processors import steady_payments
+from tests.processors import LocalShard, steady_payments
 from txwatch.functions.measures import amount_measures
 from txwatch.operators.runs import RUN
-from txwatch.operators.windows import WindowSpec, trailing
+from txwatch.operators.windows import Functions, WindowSpec, trailing
 from txwatch.settings import ROWS_PER_RUN, overridden
 from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.streaming.live_windows import LiveWindows
@@ -42,3 +46,14 @@ def test_many_windows_per_payment_make_the_runs_of_a_busy_card_shorter(spark, tm
     runs = spark.read.parquet(f"{tmp_path}/busy_rows").groupBy(RUN).count().collect()
     assert max(run["count"] for run in runs) < 2500
     assert sorted(found) == [(seq, *(min(seq, seconds) + 1 for seconds in durations)) for seq in range(15_000)]
+
+
+def test_the_listed_amounts_of_a_busy_card_do_not_wait_in_memory(spark):
+    shard = LocalShard(spark, minute_window(functions=Functions("sum", F.lit(0), [np.median])))
+    summary = shard.summary(shard.rows(steady_payments(spark, 0, 300_000)))
+    shuffled = summary.take(np.random.default_rng(0).permutation(summary.num_rows))
+    before = pa.total_allocated_bytes()
+    held = [pa.total_allocated_bytes() - before for _ in shard.answers(shuffled)]
+    assert max(held) < summary.nbytes / 4
+    later = shard.answers(shard.rows(steady_payments(spark, 300_000, 300_001)))
+    assert [answer["own_count"].to_pylist() for answer in later] == [[61]]
