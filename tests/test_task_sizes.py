@@ -1,12 +1,18 @@
 """What one Python task of the windows holds at a time does not follow the size of the input."""
 
+import os
+import re
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.brute_force import PAYMENT
 from tests.processors import LocalShard, steady_payments
 from txwatch.functions.measures import amount_measures
+from txwatch.operators.groups import gather_groups, map_groups
 from txwatch.operators.runs import RUN
 from txwatch.operators.windows import Functions, WindowSpec, trailing
 from txwatch.settings import ROWS_PER_RUN, overridden
@@ -57,3 +63,17 @@ def test_the_listed_amounts_of_a_busy_card_do_not_wait_in_memory(spark):
     assert max(held) < summary.nbytes / 4
     later = shard.answers(shard.rows(steady_payments(spark, 300_000, 300_001)))
     assert [answer["own_count"].to_pylist() for answer in later] == [[61]]
+
+
+def test_a_waiting_worker_does_not_keep_the_memory_of_its_last_task(spark):
+    def megabytes(pid: int) -> int:
+        return int(re.search(r"RssAnon:\s+(\d+)", Path(f"/proc/{pid}/status").read_text())[1]) // 1024
+
+    def use_240_megabytes(*_) -> pa.Table:
+        worker = pa.table({"pid": [os.getpid()], "before": [megabytes(os.getpid())]})
+        assert pa.chunked_array([pa.repeat(1.0, 100_000) for _ in range(300)]).nbytes == 240e6
+        return worker
+
+    one_group, schema = gather_groups(spark.range(1), ["id"]), StructType.fromDDL("pid BIGINT, before BIGINT")
+    (worker,) = map_groups(one_group, ["id"], [], use_240_megabytes, schema).collect()
+    assert megabytes(worker.pid) - worker.before < 80
