@@ -14,7 +14,8 @@ from tests.processors import LocalShard, steady_payments
 from txwatch.functions.measures import amount_measures
 from txwatch.operators.groups import gather_groups, map_groups
 from txwatch.operators.runs import RUN
-from txwatch.operators.windows import Functions, WindowSpec, trailing
+from txwatch.operators.window_tasks import TIME, Layout
+from txwatch.operators.windows import Functions, WindowSpec, carry_history, summarize_runs, trailing
 from txwatch.settings import ROWS_PER_RUN, overridden
 from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.streaming.live_windows import LiveWindows
@@ -77,3 +78,13 @@ def test_a_waiting_worker_does_not_keep_the_memory_of_its_last_task(spark):
     one_group, schema = gather_groups(spark.range(1), ["id"]), StructType.fromDDL("pid BIGINT, before BIGINT")
     (worker,) = map_groups(one_group, ["id"], [], use_240_megabytes, schema).collect()
     assert megabytes(worker.pid) - worker.before < 80
+
+
+def test_summaries_are_cut_into_slabs_however_well_they_compress(spark):
+    class Measuring(Layout):
+        def carry(self, marks: pa.Table, slab: np.ndarray) -> pa.Table:
+            return marks[:1].drop_columns(TIME).append_column(TIME, pa.array([np.bincount(slab).max()]))
+
+    spec, located = minute_window(), steady_payments(spark, 0, 300_000).withColumn(RUN, F.expr("int(seq / 50000)"))
+    slabs = carry_history(summarize_runs(located, spec), Measuring(**vars(spec.layout)))
+    assert max(slab[TIME] for slab in slabs.collect()) < 3 * ROWS_PER_RUN.default
