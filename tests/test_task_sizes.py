@@ -19,6 +19,7 @@ from txwatch.operators.windows import Functions, WindowSpec, carry_history, summ
 from txwatch.settings import ROWS_PER_RUN, overridden
 from txwatch.streaming.jobs import LiveJob, StreamOptions
 from txwatch.streaming.live_windows import LiveWindows
+from txwatch.streaming.parcels import pack, unpack
 from txwatch.workspace import small_table
 
 
@@ -88,3 +89,23 @@ def test_summaries_are_cut_into_slabs_however_well_they_compress(spark):
     spec, located = minute_window(), steady_payments(spark, 0, 300_000).withColumn(RUN, F.expr("int(seq / 50000)"))
     slabs = carry_history(summarize_runs(located, spec), Measuring(**vars(spec.layout)))
     assert max(slab[TIME] for slab in slabs.collect()) < 3 * ROWS_PER_RUN.default
+
+
+def test_many_rows_travel_in_few_parcels_and_arrive_unchanged(spark):
+    columns = "id % 3 AS shard", "id", f"IF(id % 5 = 0, NULL, id + {2**60}) AS large", "repeat('翠', id % 4) AS text"
+    rows = spark.range(0, 30_000, numPartitions=2).selectExpr(*columns)
+    parcels, sent = pack(rows, ["shard"]).toPandas(), rows.toArrow()
+    assert sorted(parcels["shard"]) == [0, 0, 1, 1, 2, 2]
+    for shard, own in parcels.groupby("shard"):
+        expected = sent.filter(sent["shard"].to_numpy() == shard).drop_columns("shard")
+        assert pa.concat_tables(unpack(iter([own]), expected.schema)).sort_by("id") == expected
+
+
+def test_a_job_can_be_resumed_with_parcels(spark, tmp_path):
+    counts = {}
+    for batch_id, parcels in enumerate([False, True]):
+        windows = live_windows(spark, tmp_path, minute_window(), parcels=parcels)
+        with LiveJob(windows.start(lambda rows, _: counts.update(rows.select("seq", "own_count").collect()))) as job:
+            windows.submit(steady_payments(spark, 100 * batch_id, 100 * batch_id + 100, n_keys=10), batch_id, 100)
+            job.catch_up()
+    assert counts == {seq: min(seq // 10, 6) + 1 for seq in range(200)}
