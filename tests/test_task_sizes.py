@@ -22,6 +22,9 @@ from txwatch.streaming.live_windows import LiveWindows
 from txwatch.streaming.parcels import pack, unpack
 from txwatch.workspace import small_table
 
+# A pool must outlive all that was taken from it.
+WATCHED_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
+
 
 def minute_window(**more) -> WindowSpec:
     return WindowSpec(["key"], {"own": trailing(60)}, amount_measures(), **more)
@@ -109,3 +112,14 @@ def test_a_job_can_be_resumed_with_parcels(spark, tmp_path):
             windows.submit(steady_payments(spark, 100 * batch_id, 100 * batch_id + 100, n_keys=10), batch_id, 100)
             job.catch_up()
     assert counts == {seq: min(seq // 10, 6) + 1 for seq in range(200)}
+
+
+def test_the_rows_of_an_uncut_card_are_held_only_once(spark):
+    shard, usual = LocalShard(spark, minute_window()), pa.default_memory_pool()
+    rows = shard.rows(steady_payments(spark, 0, 400_000))
+    pa.set_memory_pool(WATCHED_POOL)
+    try:
+        assert shard.n_answers(rows) == 400_000
+    finally:
+        pa.set_memory_pool(usual)
+    assert WATCHED_POOL.max_memory() < 1.6 * rows.nbytes
